@@ -1,0 +1,11 @@
+-- The rows of "sold" with the description from each lookup.
+SELECT sold.*, airconditioningdesc, architecturalstyledesc, buildingclassdesc, heatingorsystemdesc,
+       propertylandusedesc, storydesc, typeconstructiondesc
+FROM sold
+LEFT JOIN airconditioningtype USING (airconditioningtypeid)
+LEFT JOIN architecturalstyletype USING (architecturalstyletypeid)
+LEFT JOIN buildingclasstype USING (buildingclasstypeid)
+LEFT JOIN heatingorsystemtype USING (heatingorsystemtypeid)
+LEFT JOIN propertylandusetype USING (propertylandusetypeid)
+LEFT JOIN storytype USING (storytypeid)
+LEFT JOIN typeconstructiontype USING (typeconstructiontypeid)

@@ -1,0 +1 @@
+SELECT * FROM ({exploration_splits}) WHERE split = 'train'
