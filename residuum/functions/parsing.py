@@ -15,12 +15,14 @@ _DIGITS = r"\A[0-9]++\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_QUOTED = r'(?s)\A"(.*)"\z'
 
 
 def clean_field(text: Column) -> Column:
     """The field without outer spaces and then one pair of enclosing quotes; null if empty."""
-    return F.nullif(F.regexp_replace(F.trim(text), _QUOTED, "$1"), F.lit(""))
+    trimmed = F.trim(text)
+    is_quoted = trimmed.startswith('"') & trimmed.endswith('"') & (trimmed != '"')
+    unquoted = F.when(is_quoted, F.substring(trimmed, 2, F.length(trimmed) - 2)).otherwise(trimmed)
+    return F.when(~trimmed.isin("", '""'), unquoted)
 
 
 def parse_identifier(text: Column) -> Column:

@@ -14,8 +14,9 @@ from residuum.functions import statistics
 from residuum.functions.columns import column, double
 from residuum.operators.joins import lookup_join
 from residuum.operators.ordering import position_in_group, running_sum, sort_into_blocks
+from residuum.operators.quantiles import grouped_quantiles
 from residuum.operators.shaping import stack
-from residuum.sources.scratch import literal_table, settle
+from residuum.sources.scratch import cached, literal_table, settle
 
 # The table of all pairs of groups is divided into this many tiles each way.
 _TILES = 16
@@ -85,6 +86,16 @@ def anova(df: DataFrame, factors: Sequence[str], value: str) -> DataFrame:
     return names.join(tests, "factor", "left").fillna({"n": 0, "num_groups": 0})
 
 
+def levene(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Test whether all non-null groups have the same variance, with the columns of :func:`anova`.
+
+    It is the ANOVA of the distances from each group's exact median (Brown and Forsythe, 1974).
+    """
+    centres = settle(grouped_quantiles(df, group, value, {"_median": 0.5}).drop("n"))
+    centred = lookup_join(df.select(column(group), column(value)), centres, group, "inner")
+    return anova(centred.withColumn(value, F.abs(column(value) - F.col("_median"))), [group], value)
+
+
 def pairwise_welch(df: DataFrame, group: str, value: str, within: Sequence[str] = ()) -> DataFrame:
     """Welch's test between every two non-null groups, separately for each stratum in ``within``.
 
@@ -125,7 +136,8 @@ def one_vs_rest_levene(df: DataFrame, group: str, value: str) -> DataFrame:
     order, and the rest's sums are those of all rows minus the group's.
     """
     values = df.select(column(group).alias("group"), column(value).cast("double").alias("value"))
-    ordered = sort_into_blocks(values.where("value IS NOT NULL"), [F.col("value")])
+    with cached(values.where("value IS NOT NULL")) as measured:
+        ordered = sort_into_blocks(measured, [F.col("value")])
     [(everyone,)] = ordered.agg(statistics.summarize(F.col("value"))).collect()
     ordered = ordered.withColumn("centred", F.col("value") - double(everyone.mean))
     groups = _with_middle_of_rest(ordered, _own_figures(ordered, everyone.n))
@@ -169,7 +181,8 @@ def _own_figures(ordered: DataFrame, total: int) -> DataFrame:
 def _with_middle_of_rest(ordered: DataFrame, groups: DataFrame) -> DataFrame:
     """Add ``median_rest`` and the sum of all values up to the rest's lower middle value."""
     wanted = groups.selectExpr("group", "explode(array(lower_middle, upper_middle)) AS position")
-    totals = running_sum(ordered.drop("group"), "centred", "total")
+    [(first, last)] = wanted.agg(F.min("position"), F.max("position")).collect()
+    totals = running_sum(ordered.drop("group"), "centred", "total", first or 0, last or 0)
     middles = (
         totals.join(wanted, "position")
         .groupBy("group")

@@ -2,28 +2,33 @@
 
 "Facts" is the side where a key may repeat without limit, such as sales; "entities" is the side
 that describes the keys, such as properties. Adaptive execution splits oversized partitions only
-for some join types and plan shapes, so the hottest keys are salted here and only milder skew is
-left to it.
+for some join types and plan shapes, and never for windows, so hot keys are salted here.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from residuum.functions.columns import column
-from residuum.operators.sketches import frequent_values
-
-# A key is hot from this share of the rows, so there are at most a few hundred hot keys.
-HOT_KEY_SHARE = 0.005
+from residuum.functions.columns import column, quoted
+from residuum.sources.scratch import literal_table
 
 # A lookup table of up to this size is broadcast even where automatic broadcasts are turned off.
 SMALL_LOOKUP_BYTES = 4 * 2**20
 
-_SALTS_PER_PARTITION = 4
-_SALT = "_salt"
+# Hot keys are spotted on this share of the rows. That affects the balance, never the result.
+PROBED_SHARE = 0.02
+_MIN_SIGHTINGS = 5
+
+# A key is hot from a quarter of an average partition, and gets 8 salts for each such quarter.
+_HOT_KEYS_PER_PARTITION = 4
+_SALTS_PER_HOT_KEY = 8
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -36,58 +41,93 @@ def _will_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
 
 
-def _salt_count(df: DataFrame) -> int:
-    return _SALTS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _row_salt(df: DataFrame, salts: int) -> Column:
-    """A salt that a retried task repeats. The partition number pulls identical rows apart."""
-    return F.pmod(F.hash(F.spark_partition_id(), *map(column, df.columns)), F.lit(salts))
-
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-def hot_keys(facts: DataFrame, key: str) -> list:
-    """The values of ``key`` worth salting. A table small enough to broadcast has none."""
-    if _will_broadcast(facts):
-        return []
-    frequent = frequent_values(facts, key, HOT_KEY_SHARE, error=HOT_KEY_SHARE / 2)
-    worth_splitting = frequent.where(F.col("estimated_rows") >= _salt_count(facts))
-    return sorted(row.value for row in worth_splitting.collect())
 
+@dataclass(frozen=True)
+class Salting:
+    """Into how many ``salts`` each hot value of ``key`` is divided.
 
-def salted_join(
-    facts: DataFrame, entities: DataFrame, on: Sequence[str], hot: Sequence, how: str = "inner"
-) -> DataFrame:
-    """An ``inner``, ``left`` or ``left_semi`` join that spreads the hot values of ``on[0]``.
-
-    The facts of a hot key are dealt out over many salts, and its entities are repeated once per
-    salt. In a left join the facts without a key are dealt out too.
+    The facts of a hot key are dealt out over its salts, and its entities are repeated once per
+    salt. There are at most four hot keys per shuffle partition, so their list can be broadcast.
+    An ``outer`` join keeps rows without a key, which would all hash alike, so it scatters them.
     """
-    if how not in ("inner", "left", "left_semi"):
-        raise ValueError(f"Cannot salt a {how} join")
-    if how != "left":
-        if not hot:
-            return facts.join(entities, list(on), how)
-        facts = facts.where(column(on[0]).isNotNull())
-    entities = entities.where(column(on[0]).isNotNull())
-    facts, entities = _add_salts(facts, entities, on[0], hot)
-    return facts.join(entities, [*on, _SALT], how).drop(_SALT)
 
-
-def _add_salts(
-    facts: DataFrame, entities: DataFrame, key: str, hot: Sequence
-) -> tuple[DataFrame, DataFrame]:
-    salts = _salt_count(facts)
-    is_hot, is_null = column(key).isin(list(hot)), column(key).isNull()
-    fact_salt = F.when(is_hot | is_null, _row_salt(facts, salts)).otherwise(0)
-    entity_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return facts.withColumn(_SALT, fact_salt), entities.withColumn(_SALT, F.explode(entity_salts))
+    COLUMN: ClassVar[str] = "_salt"
+
+    key: str
+    salts: Mapping[object, int]
+    outer: bool = False
+
+    @classmethod
+    def find(cls, facts: DataFrame, key: str, outer: bool = False) -> Salting:
+        """Look for hot keys, unless the table is so small that Spark would broadcast it."""
+        if _will_broadcast(facts):
+            return cls(key, {}, outer)
+        most = _HOT_KEYS_PER_PARTITION * _partitions(facts)
+        probe = facts.select(column(key).alias("key")).dropna().sample(PROBED_SHARE, seed=0)
+        seen = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
+        hot_from = max(seen.pop(None, 0) / most, _MIN_SIGHTINGS)
+        salts = {
+            value: math.ceil(_SALTS_PER_HOT_KEY * sightings / hot_from)
+            for value, sightings in seen.items()
+            if sightings >= hot_from
+        }
+        return cls(key, salts, outer)
+
+    @property
+    def keys(self) -> list[str]:
+        """The columns to join or partition on."""
+        return [self.key, self.COLUMN] if self.salts or self.outer else [self.key]
+
+    def is_hot(self) -> Column:
+        return column(self.key).isNotNull() & column(self.key).isin(list(self.salts))
+
+    def deal_out(self, facts: DataFrame) -> DataFrame:
+        """Give each fact one of its key's salts."""
+        return self._salted(facts, lambda salts: F.array(F.pmod(_row_hash(facts), salts)))
+
+    def join(self, facts: DataFrame, entities: DataFrame, how: str = "inner") -> DataFrame:
+        """Join facts that have been dealt out to the entities, repeated with every salt."""
+        repeated = self._salted(entities, lambda salts: F.sequence(F.lit(0), salts - 1))
+        return facts.join(repeated, self.keys, how).drop(self.COLUMN)
+
+    def _salted(self, df: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+        """One row per salt; ``choose`` picks a hot row's salts, given how many its key has."""
+        if self.COLUMN not in self.keys:
+            return df
+        rows, chosen = df, F.array(F.lit(0))
+        if self.salts:
+            schema = StructType([df.schema[self.key]]).add("_salts", "integer")
+            hot = literal_table(df.sparkSession, self.salts.items(), schema)
+            rows = df.join(F.broadcast(hot), self.key, "left")
+            chosen = F.when(F.col("_salts").isNotNull(), choose(F.col("_salts"))).otherwise(chosen)
+        if self.outer:
+            chosen = F.when(column(self.key).isNull(), F.array(_row_hash(df))).otherwise(chosen)
+        salted = rows.withColumn(self.COLUMN, F.explode_outer(chosen))
+        return salted.selectExpr(*map(quoted, df.columns), self.COLUMN)
+
+
+def _row_hash(df: DataFrame) -> Column:
+    """A hash that a retried task repeats. The partition number pulls identical rows apart."""
+    return F.expr(f"hash(spark_partition_id(), {', '.join(map(quoted, df.columns))})")
+
+
+def with_key(df: DataFrame, key: str) -> DataFrame:
+    """The rows that can match at all."""
+    return df.where(column(key).isNotNull())
 
 
 def skew_join(facts: DataFrame, entities: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join facts to entities, finding and salting hot keys unless Spark is going to broadcast."""
+    """An ``inner`` or ``left`` join that salts hot keys, unless Spark is going to broadcast."""
+    if how not in ("inner", "left"):
+        raise ValueError(f"Cannot salt a {how} join")
     if _will_broadcast(entities):
         return facts.join(entities, key, how)
-    return salted_join(facts, entities, [key], hot_keys(facts, key), how)
+    salting = Salting.find(facts, key, outer=how == "left")
+    kept = facts if salting.outer else with_key(facts, key)
+    return salting.join(salting.deal_out(kept), with_key(entities, key), how)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -100,16 +140,9 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left"
 def attach_facts(entities: DataFrame, facts: DataFrame, key: str, flag: str) -> DataFrame:
     """Every entity with each of its facts, or once with nulls; column ``flag`` tells which.
 
-    A plain left join would hand all facts of a hot key to one task, because the optional side of
-    an outer join cannot be split. So the matches and the entities without any are found apart.
+    A hot key is known to have facts, so a copy of its entity whose salt got none is dropped.
     """
-    matched = skew_join(facts, entities, key).withColumn(flag, F.lit(True))
-    keyless = entities.where(column(key).isNull())
-    keys_with_facts = facts.select(column(key)).distinct().withColumn(flag, F.lit(True))
-    unmatched = (
-        skew_join(entities.where(column(key).isNotNull()), keys_with_facts, key, "left")
-        .where(column(flag).isNull())
-        .drop(flag)
-    )
-    alone = keyless.unionByName(unmatched).withColumn(flag, F.lit(False))
-    return matched.unionByName(alone, allowMissingColumns=True)
+    facts = with_key(facts, key)
+    salting = Salting.find(facts, key, outer=True)
+    joined = salting.join(salting.deal_out(facts).withColumn(flag, F.lit(True)), entities, "right")
+    return joined.withColumn(flag, column(flag).isNotNull()).where(column(flag) | ~salting.is_hot())

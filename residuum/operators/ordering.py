@@ -11,6 +11,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from residuum.operators.joins import lookup_join
 from residuum.sources.scratch import literal_table, materialize
@@ -19,15 +20,14 @@ from residuum.sources.scratch import literal_table, materialize
 _ROW_COUNTER_MASK = 2**33 - 1
 
 
-def head(df: DataFrame, order_by: Sequence[Column], count: int) -> DataFrame:
-    """The first ``count`` rows by ascending sort keys, with their ``position`` from 1.
+def head(df: DataFrame, order_by: Sequence[str | Column], count: int) -> DataFrame:
+    """The first ``count`` rows in that order, with their ``position`` from 1.
 
     Every task keeps only its own first rows, so nothing is sorted as a whole.
     """
-    first = df.orderBy(*order_by).limit(count)
-    entry = F.struct(F.struct(*order_by).alias("key"), F.struct("*").alias("row"))
-    in_order = first.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return in_order.select(F.posexplode("entries")).selectExpr("pos + 1 AS position", "col.row.*")
+    first = df.orderBy(*order_by).take(count)
+    schema = StructType([StructField("position", IntegerType()), *df.schema])
+    return literal_table(df.sparkSession, ((i, *row) for i, row in enumerate(first, 1)), schema)
 
 
 def sort_into_blocks(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
@@ -48,11 +48,16 @@ def sort_into_blocks(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
     return _add_earlier_blocks(stored, "position", stored.groupBy("block").count())
 
 
-def running_sum(blocks: DataFrame, value: str, name: str) -> DataFrame:
-    """Add to the result of :func:`sort_into_blocks` the sum of ``value`` up to each row."""
-    amount = F.coalesce(value, F.lit(0))
-    within = blocks.withColumn(name, F.sum(amount).over(_up_to_row(["block"], "position")))
-    return _add_earlier_blocks(within, name, blocks.groupBy("block").agg(F.sum(amount)))
+def running_sum(blocks: DataFrame, value: str, name: str, first: int, last: int) -> DataFrame:
+    """The sorted rows from position ``first`` to ``last``, with the sum of ``value`` up to each.
+
+    The rows before ``first`` count towards the sums but are not shuffled.
+    """
+    amount, position = F.coalesce(value, F.lit(0)), F.col("position")
+    totals = blocks.groupBy(F.when(position < first, -1).otherwise(F.col("block"))).agg(F.sum(amount))
+    within = F.sum(amount).over(_up_to_row(["block"], "position"))
+    rows = blocks.where(position.between(first, last)).withColumn(name, within)
+    return _add_earlier_blocks(rows, name, totals)
 
 
 def position_in_group(blocks: DataFrame, group: str, name: str) -> DataFrame:

@@ -1,23 +1,19 @@
-"""Reduce the rows of each key to the ones that matter.
-
-These are aggregates rather than ranking windows: every task reduces its own rows first, so the
-rows of a hot key never meet in one place.
-"""
+"""Reduce the rows of each key to the ones that matter, without gathering a hot key in one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from residuum.functions.columns import column, quoted
-from residuum.operators.joins import hot_keys, salted_join
+from residuum.operators.joins import Salting, with_key
 
 
-def nulls_last(name: str) -> Column:
-    """A sort key for the functions below that puts null after every value instead of before."""
-    return F.struct(column(name).isNull(), column(name))
+def nulls_last(name: str) -> tuple[Column, Column]:
+    """Sort keys for the functions below that put null after every value instead of before."""
+    return column(name).isNull(), column(name)
 
 
 def first_per_key(
@@ -35,18 +31,39 @@ def last_per_key(
 
 
 def _one_per_key(df, key, choose, order_by, aggregates) -> DataFrame:
+    """An aggregate, so each task sends at most one row per key into the shuffle."""
     others = [quoted(name) for name in df.columns if name != key]
     chosen = choose(F.expr(f"struct({', '.join(others)})"), F.struct(*order_by))
     reduced = df.groupBy(column(key)).agg(chosen.alias("_row"), *aggregates)
     return reduced.select("*", "_row.*").selectExpr(*map(quoted, df.columns + reduced.columns[2:]))
 
 
-def latest_per_key(df: DataFrame, key: str, time: str, hot: Sequence | None = None) -> DataFrame:
-    """All rows at the greatest ``time`` of their key, ties included.
+def latest_per_key(df: DataFrame, key: str, time: str) -> DataFrame:
+    """All rows at the greatest ``time`` of their key, ties included; none without key or time."""
+    return _latest(df, Salting.find(df, key), time).drop(Salting.COLUMN)
+
+
+def join_latest(entities: DataFrame, facts: DataFrame, key: str, time: str) -> DataFrame:
+    """Each entity with the latest facts of its key. Entities without facts are left out.
+
+    Ranking and join share their partitioning, so each table is shuffled once.
+    """
+    salting = Salting.find(facts, key)
+    joined = salting.join(_latest(facts, salting, time), with_key(entities, key))
+    return joined.selectExpr(*map(quoted, dict.fromkeys(entities.columns + facts.columns)))
+
+
+def _latest(facts: DataFrame, salting: Salting, time: str) -> DataFrame:
+    """The latest facts with their salts.
 
-    Rows without a key or a time are left out. Pass the ``hot`` keys if they are known already.
+    Ranking within a salt would not see a hot key's other rows. So the few hot keys get their latest
+    time from an aggregate first, and their older rows never enter the shuffle.
     """
-    timed = df.where(column(key).isNotNull() & column(time).isNotNull())
-    latest = timed.groupBy(column(key)).agg(F.max(column(time)).alias(time))
-    hot = hot_keys(timed, key) if hot is None else hot
-    return salted_join(timed, latest, [key, time], hot, "left_semi")
+    key = salting.key
+    timed = with_key(facts, key).where(column(time).isNotNull())
+    if salting.salts:
+        newest = timed.where(salting.is_hot()).groupBy(column(key)).agg(F.max(time).alias("_newest"))
+        is_current = F.col("_newest").isNull() | (column(time) == F.col("_newest"))
+        timed = timed.join(F.broadcast(newest), key, "left").where(is_current).drop("_newest")
+    rank = F.rank().over(Window.partitionBy(*salting.keys).orderBy(column(time).desc()))
+    return salting.deal_out(timed).withColumn("_rank", rank).where("_rank = 1").drop("_rank")

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from residuum.functions import statistics
 from residuum.functions.columns import column, count_present
 from residuum.operators.histograms import equal_width_counts
+from residuum.operators.ordering import head
 from residuum.operators.quantiles import QUARTILES, quantiles
 from residuum.operators.shaping import (
     columns_of_type,
@@ -134,13 +135,13 @@ def rank_values(counts: DataFrame) -> DataFrame:
     """Add ``frequency_rank`` to the result of :func:`count_values`; ties share a rank.
 
     Ranking the values themselves would send a whole column to one task. Only the distinct counts
-    are ranked, and n rows cannot produce more than the square root of 2n of those.
+    are ranked and broadcast, and n rows cannot produce more than the square root of 2n of those.
     """
     keys = ["column_name", "num_rows"]
     as_frequent = F.sum("count").over(Window.partitionBy("column_name").orderBy(F.desc("num_rows")))
     rank = (as_frequent - F.col("count") + 1).alias("frequency_rank")
     ranks = counts.groupBy(keys).count().select(*keys, rank)
-    return counts.join(ranks, keys).select(*counts.columns, "frequency_rank")
+    return counts.join(F.broadcast(ranks), keys).select(*counts.columns, "frequency_rank")
 
 
 @dataclass(frozen=True)
@@ -205,7 +206,7 @@ def profile(df: DataFrame, keys: Sequence[str], head_rows: int = 3) -> Profile:
     """
     table = drop_columns(df, keys)
     return Profile(
-        head=settle(df.orderBy(*map(column, keys)).limit(head_rows)),
+        head=head(df, [column(key) for key in keys], head_rows),
         columns=settle(column_info(table)),
         numbers=describe(table),
         values=count_values(table, text_columns(table)),

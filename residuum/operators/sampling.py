@@ -6,18 +6,21 @@ partitioning, and a task that is run again after a failure draws the same rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from residuum.functions.columns import column, unit_hash
-from residuum.operators.joins import lookup_join
+from residuum.operators.joins import lookup_join, with_key
 from residuum.operators.quantiles import order_statistics
 from residuum.sources.scratch import settle
 
 TRAIN, VALIDATE, TEST = SPLITS = ("train", "validate", "test")
 
-# A group's candidates for a sample are thinned out in this many separate heats first.
-_HEATS = 256
+# A sample is picked from about this many times its size in candidates, plus a few.
+OVERSAMPLING = 1.5
+SPARE_CANDIDATES = 30
 
 
 def hash_split(key: Column, seed: int, cuts: tuple[float, float] = (0.6, 0.8)) -> Column:
@@ -54,23 +57,45 @@ def sample_per_group(df: DataFrame, group: str, size: int, seed: int) -> DataFra
     """Draw ``size`` rows from each non-null group without replacement, or all of a smaller one.
 
     ``group_rows`` tells how many the group had. Every row gets an exponentially distributed
-    waiting time, and the earliest win. Identical rows would hash alike, so they are counted
-    instead, and only the first ``size`` of their waiting times are generated, in rising order
-    (Renyi, 1953). A row with a billion copies costs no more than one with ``size``.
+    waiting time, and the earliest win. Only rows before a deadline are ranked. Should a group fall
+    short, the deadline is put off, so it never changes which rows win.
+    """
+    sizes = settle(with_key(df, group).groupBy(column(group)).agg(F.count("*").alias("group_rows")))
+    [(wanted,)] = sizes.agg(F.sum(F.least("group_rows", F.lit(size)))).collect()
+    distinct = df.groupBy(*map(column, df.columns)).agg(F.count("*").alias("_copies"))
+    distinct = lookup_join(distinct, sizes, group, "inner")
+    place = F.row_number().over(Window.partitionBy(column(group)).orderBy("_time"))
+    candidates = OVERSAMPLING * size + SPARE_CANDIDATES
+    while True:
+        share = candidates / F.col("group_rows")
+        deadline = F.when(share < 1, -F.log1p(-share)).otherwise(float("inf"))
+        arrived = _arrivals(distinct, df.columns, size, seed, deadline)
+        sample = settle(arrived.withColumn("_place", place).where(F.col("_place") <= size))
+        if sample.count() >= (wanted or 0):
+            return sample.select(*map(column, df.columns), "group_rows")
+        candidates *= 2
+
+
+def _arrivals(
+    distinct: DataFrame, names: Sequence[str], size: int, seed: int, deadline: Column
+) -> DataFrame:
+    """The copies of distinct rows whose waiting ``_time`` is before the deadline.
+
+    Identical rows would hash alike. So only the first ``size`` of their times are generated, in
+    rising order (Renyi, 1953), and a row with a billion copies costs no more than one with ``size``.
     """
-    names = [column(name) for name in df.columns]
-    copies, copy = F.col("_copies"), F.col("_copy")
-    bits = F.xxhash64(F.lit(seed), *(name.isNull() for name in names), *names, copy)
-    uniform = (F.shiftrightunsigned(bits, 11) + 1) / float(2**53)
-    earlier_copies = Window.partitionBy(*names).orderBy(copy)
-    drawn = (
-        df.groupBy(*names)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1)))
-        .withColumn("_time", F.sum(-F.log(uniform) / (copies - copy)).over(earlier_copies))
+    values = [column(name) for name in names]
+
+    def gap_before(copy: Column) -> Column:
+        bits = F.xxhash64(F.lit(seed), *(value.isNull() for value in values), *values, copy)
+        uniform = (F.shiftrightunsigned(bits, 11) + 1) / float(2**53)
+        return -F.log(uniform) / (F.col("_copies") - copy)
+
+    first, last = F.lit(0).cast("bigint"), F.least("_copies", F.lit(size)) - 1
+    earlier_copies = Window.partitionBy(*values).orderBy("_copy")
+    return (
+        distinct.where(gap_before(first) < deadline)
+        .withColumn("_copy", F.explode(F.sequence(first, last)))
+        .withColumn("_time", F.sum(gap_before(F.col("_copy"))).over(earlier_copies))
+        .where(F.col("_time") < deadline)
     )
-    for scope in ([column(group), F.pmod(bits, F.lit(_HEATS))], [column(group)]):
-        place = F.row_number().over(Window.partitionBy(*scope).orderBy("_time"))
-        drawn = drawn.withColumn("_place", place).where(F.col("_place") <= size)
-    sizes = settle(df.groupBy(column(group)).agg(F.count("*").alias("group_rows")))
-    return lookup_join(drawn.select(*names), sizes, group, "inner")

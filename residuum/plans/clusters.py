@@ -58,6 +58,18 @@ def kmeans_assign(
     return model.label(located, with_centroid=True).drop(*LOCATION)
 
 
+@job
+def kmeans_centroids(
+    spark: SparkSession,
+    data_dir: str,
+    features: Sequence[str] = (*LOCATION, "yearbuilt"),
+    k: int = CLUSTERS,
+) -> DataFrame:
+    """The centroids and sizes of clusters on any columns of the roll, by default place and age."""
+    roll = SourceTables(spark, data_dir).properties()
+    return fit_clustering(roll, features, k, CLUSTER_SEED).centroid_table(spark)
+
+
 @job
 def kmeans_elbow(
     spark: SparkSession, data_dir: str, counts: Sequence[int] = range(2, 12)

@@ -11,7 +11,7 @@ from residuum.catalog import job
 from residuum.operators import group_tests
 from residuum.operators.cohort_tests import Cohorts, compare_means, compare_spreads
 from residuum.operators.sampling import TRAIN
-from residuum.operators.shaping import union_labelled
+from residuum.operators.shaping import union_labelled, without
 from residuum.plans import housing
 from residuum.plans.housing import ERROR
 from residuum.plans.preparation import explored_homes, prepared_homes, training_homes
@@ -22,6 +22,8 @@ COUNTY_PAIRS = (("Los Angeles", "Orange"), ("Ventura", "Orange"), ("Los Angeles"
 GROUPINGS = ("fips", "regionidcity", "regionidzip", "propertylandusetypeid", "bedroomcnt")
 
 _TESTED_COLUMNS = (ERROR, "sq_footage", "month", "bedrooms", "county", "split")
+_MARKED_COHORTS = {"cohorts": Cohorts("in_a", "in_b")}
+_SIZES_AND_MEANS = ("n_a", "n_b", "mean_a", "mean_b")
 
 
 @job
@@ -81,6 +83,13 @@ def error_driver_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_error_cohorts(explored_homes(spark, data_dir, _TESTED_COLUMNS))
 
 
+def _cohort_sales(spark: SparkSession, data_dir: str, cohort_a: str, cohort_b: str) -> DataFrame:
+    """Each sale's error, and whether it meets two SQL conditions on itself and its property."""
+    tables = SourceTables(spark, data_dir)
+    sales = tables.scored_sales(*without(tables.properties().columns, ["parcelid"]))
+    return sales.select(ERROR, F.expr(cohort_a).alias("in_a"), F.expr(cohort_b).alias("in_b"))
+
+
 @job
 def overlapping_cohort_levene(
     spark: SparkSession,
@@ -92,11 +101,37 @@ def overlapping_cohort_levene(
 
     The cohorts are SQL conditions on any columns of a sale and its property.
     """
-    tables = SourceTables(spark, data_dir)
-    sales = tables.scored_sales(*(n for n in tables.properties().columns if n != "parcelid"))
-    marked = sales.select(ERROR, F.expr(cohort_a).alias("in_a"), F.expr(cohort_b).alias("in_b"))
-    with cached(marked):
-        return compare_spreads(marked, ERROR, {"": Cohorts("in_a", "in_b")}).drop("comparison")
+    with cached(_cohort_sales(spark, data_dir, cohort_a, cohort_b)) as sales:
+        return compare_spreads(sales, ERROR, _MARKED_COHORTS).drop("comparison")
+
+
+@job
+def welch_t_test(
+    spark: SparkSession, data_dir: str, cohort_a: str = "fips = 6037", cohort_b: str = "fips = 6059"
+) -> DataFrame:
+    """Test any two cohorts of sales for equal mean error, allowing for unequal variances."""
+    sales = _cohort_sales(spark, data_dir, cohort_a, cohort_b)
+    return compare_means(sales, ERROR, _MARKED_COHORTS).select(*_SIZES_AND_MEANS, "welch.*")
+
+
+@job
+def student_t_test(
+    spark: SparkSession,
+    data_dir: str,
+    cohort_a: str = "bedroomcnt <= 4",
+    cohort_b: str = "bedroomcnt > 4",
+) -> DataFrame:
+    """Test any two cohorts of sales for equal mean error, assuming equal variances."""
+    sales = _cohort_sales(spark, data_dir, cohort_a, cohort_b)
+    return compare_means(sales, ERROR, _MARKED_COHORTS).select(*_SIZES_AND_MEANS, "student.*")
+
+
+@job
+def levene_test(spark: SparkSession, data_dir: str, factor: str = "fips") -> DataFrame:
+    """Test whether the error varies equally in all counties, or in the groups of another column."""
+    sales = SourceTables(spark, data_dir).scored_sales(factor)
+    with cached(sales.select(factor, ERROR)) as errors:
+        return group_tests.levene(errors, factor, ERROR)
 
 
 @job

@@ -42,7 +42,7 @@ def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     train = training_homes(spark, data_dir, EXPLORED_COLUMNS)
     names = numeric_columns(train, exclude=["id"])
-    order = [F.col("r").isNull(), F.round(-F.col("r") * 1e9).cast("bigint"), F.col("column_name")]
+    order = [F.round("r", 9).desc_nulls_last(), "column_name"]
     ranked = head(correlation.correlate_with(train, names, ERROR), order, len(names))
     return ranked.select("column_name", "r", "position")
 

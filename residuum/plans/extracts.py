@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from residuum.catalog import job
-from residuum.operators.joins import attach_facts, hot_keys, salted_join, skew_join
-from residuum.operators.per_key import first_per_key, latest_per_key, nulls_last
+from residuum.operators.joins import attach_facts, skew_join
+from residuum.operators.per_key import join_latest
 from residuum.plans import housing
+from residuum.plans.sales import first_per_parcel
 from residuum.plans.tables import REGISTER, SourceTables
 from residuum.sources.csv_files import CSV
 from residuum.sources.database import Database
@@ -39,28 +40,20 @@ PARCEL_RANGE_QUERY = "SELECT MIN(parcelid) AS lo, MAX(parcelid) AS hi FROM prope
 
 def with_latest_sales(properties: DataFrame, sales: DataFrame) -> DataFrame:
     """Each property with all sales on its parcel's latest date. Unsold ones are left out."""
-    hot = hot_keys(sales, "parcelid")
-    latest = latest_per_key(sales, "parcelid", "transactiondate", hot)
-    sold = salted_join(latest, properties, ["parcelid"], hot)
-    return sold.selectExpr(*properties.columns, *SALE_FACTS)
-
-
-def earliest_per_parcel(rows: DataFrame) -> DataFrame:
-    """Each parcel's row with the earliest sale; on a tie, the one with the smallest error."""
-    return first_per_key(rows, "parcelid", ["transactiondate", nulls_last("logerror")])
+    return join_latest(properties, sales, "parcelid", "transactiondate")
 
 
 def first_sales_extract(tables: SourceTables, sales: DataFrame) -> DataFrame:
     """The rows of :func:`extract_year` for the given sales.
 
-    Both sides are reduced to one row per parcel first, so the join has no hot key and can reuse
-    their partitioning.
+    Each parcel's listing and sale are chosen on narrow rows. The wide rows are then fetched by
+    their unique id, so neither join has a hot key.
     """
-    properties = tables.properties()
-    listings = first_per_key(properties.where(housing.is_located()), "parcelid", ["id"])
-    first_sales = earliest_per_parcel(sales.where(housing.sold_within(housing.STUDY_YEAR)))
-    sold = listings.join(first_sales, "parcelid").selectExpr(*properties.columns, *SALE_FACTS)
-    return tables.describe_codes(sold)
+    located = tables.properties().where(housing.is_located())
+    listings = located.groupBy("parcelid").agg(F.min("id").alias("id"))
+    first_sales = first_per_parcel(sales.where(housing.sold_within(housing.STUDY_YEAR)))
+    chosen = listings.join(first_sales, "parcelid").select("id", *SALE_FACTS)
+    return tables.describe_codes(located.join(chosen, "id"))
 
 
 @job
@@ -144,6 +137,23 @@ def date_window_extract(
     return skew_join(sales, homes, "parcelid").select(*homes.columns, *SALE_FACTS, "sale_month")
 
 
+@job
+def described_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole roll, sold or not, with the description of each of its seven codes."""
+    tables = SourceTables(spark, data_dir)
+    return tables.describe_codes(tables.properties())
+
+
+@job
+def sold_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The properties that have been sold, with how often and when last."""
+    tables = SourceTables(spark, data_dir)
+    figures = [F.count("*").alias("num_sales"), F.max("transactiondate").alias("last_sold")]
+    history = tables.sales().groupBy("parcelid").agg(*figures)
+    sold = skew_join(tables.properties().select("id", "parcelid"), history, "parcelid")
+    return sold.select("id", *history.columns)
+
+
 @job
 def entity_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every property with all its sales, or once if unsold, and whether its parcel is registered."""

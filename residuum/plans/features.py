@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from residuum.catalog import job
-from residuum.operators.sampling import TRAIN, exact_split, only
+from residuum.operators.sampling import TRAIN, exact_split, hash_split, only
 from residuum.operators.scaling import Scaler, fit_min_max, fit_standard
 from residuum.operators.shaping import numeric_columns
 from residuum.plans import housing
@@ -16,6 +16,13 @@ from residuum.sources.saved import load_model, save_model
 from residuum.sources.scratch import new_folder
 
 
+@job
+def three_way_split(spark: SparkSession, data_dir: str, seed: int = housing.SPLIT_SEED) -> DataFrame:
+    """The split of every id on the roll: about 60/20/20, and unchanged as the roll grows."""
+    roll = SourceTables(spark, data_dir).properties()
+    return roll.select("id", hash_split(F.col("id"), seed).alias("split"))
+
+
 @job
 def split_exact_sizes(
     spark: SparkSession, data_dir: str, seed: int = housing.SPLIT_SEED

@@ -75,6 +75,11 @@ def is_one_dwelling() -> Column:
     return has_rooms & (F.coalesce("unitcnt", F.lit(1.0)) <= 1) & (F.col(AREA) > MIN_AREA)
 
 
+def is_single_unit_home() -> Column:
+    """Whether a property is of the kind that the study covers."""
+    return has_single_unit_use() & is_one_dwelling()
+
+
 def sold_within(period: tuple[date, date]) -> Column:
     """Whether a sale has a parcel and is dated in the period, both ends included."""
     return F.col("parcelid").isNotNull() & F.col("transactiondate").between(*period)

@@ -62,14 +62,13 @@ PREPARED_COLUMNS = (
     "county",
 )
 
-# The columns added for exploration, each with the prepared column that it is derived from.
+# The bands and the month added for exploration, each with the column that it is derived from.
 _DERIVED_FROM = {
     "sq_footage_bins": "sq_footage",
     "month": "transactiondate",
     "month_bins": "transactiondate",
-    "split": "id",
 }
-EXPLORED_COLUMNS = (*PREPARED_COLUMNS, *_DERIVED_FROM)
+EXPLORED_COLUMNS = (*PREPARED_COLUMNS, *_DERIVED_FROM, "split")
 
 _SOURCE_COLUMN = {new: old for old, new in housing.READABLE_NAMES.items()} | {"county": "fips"}
 
@@ -99,11 +98,6 @@ class Recipe:
 STUDY_RECIPE = Recipe()
 
 
-def is_candidate() -> Column:
-    """Whether a property is a single-unit home that can be lived in."""
-    return housing.has_single_unit_use() & housing.is_one_dwelling()
-
-
 @dataclass(frozen=True)
 class Cleaning:
     """A recipe fitted to the candidate homes of an extract whose rows carry ``flags``."""
@@ -121,7 +115,7 @@ class Cleaning:
         dense = flags.dense_columns(candidates, recipe.column_share)
         cleaning = cls(recipe, flags, dense, [name for name in dense if name in wanted])
         fenced = [name for name in recipe.outlier_columns if name in cleaning.kept_columns]
-        filled = candidates.where(cleaning.is_filled_enough())
+        filled = cleaning._dense_and_filled(candidates)
         return replace(cleaning, fences=fit_fences(filled, fenced, recipe.outlier_factor))
 
     def is_filled_enough(self) -> Column:
@@ -136,39 +130,44 @@ class Cleaning:
 
     def apply(self, candidates: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The surviving rows with the given prepared columns. One that was dropped is null."""
-        homes = candidates.where(self.is_filled_enough() & inside(self.fences) & self.is_complete())
-        types = dict(homes.dtypes)
-        fills = {name: value for name, value in self.recipe.fills.items() if name in types}
-        dropped = [n for n in self.flags.names if n in types and n not in self.kept_columns]
-        homes = fill_missing(homes, fills)
-        homes = homes.withColumns({name: F.lit(None).cast(types[name]) for name in dropped})
+        homes = self._dense_and_filled(candidates).where(inside(self.fences) & self.is_complete())
+        dropped = set(self.flags.names) - set(self.kept_columns)
+        nulls = {name: F.lit(None).cast(kind) for name, kind in homes.dtypes if name in dropped}
+        homes = homes.withColumns(nulls)
         if "county" in columns:
             homes = homes.withColumn("county", housing.county())
         return homes.withColumnsRenamed(housing.READABLE_NAMES).selectExpr(*columns)
 
-
-def _fit_to_extract(extract: DataFrame, recipe: Recipe) -> tuple[DataFrame, Cleaning]:
-    flags = PresenceFlags(tuple(without(extract.columns, ["id"])))
-    flagged = flags.add_to(extract)
-    narrow = flagged.where(is_candidate()).select(flags.COLUMN, *recipe.outlier_columns)
-    return flagged, Cleaning.fit(materialize(narrow), flags, recipe)
+    def _dense_and_filled(self, candidates: DataFrame) -> DataFrame:
+        fills = {name: v for name, v in self.recipe.fills.items() if name in candidates.columns}
+        return fill_missing(candidates.where(self.is_filled_enough()), fills)
 
 
 def clean_extract(extract: DataFrame, recipe: Recipe = STUDY_RECIPE) -> DataFrame:
     """The prepared homes of a saved extract, which is read twice."""
-    flagged, cleaning = _fit_to_extract(extract, recipe)
-    return cleaning.apply(flagged.where(is_candidate()), PREPARED_COLUMNS)
+    flags = PresenceFlags(tuple(without(extract.columns, ["id"])))
+    candidates = flags.add_to(extract.where(housing.is_single_unit_home()))
+    narrow = materialize(candidates.select(flags.COLUMN, *recipe.outlier_columns))
+    return Cleaning.fit(narrow, flags, recipe).apply(candidates, PREPARED_COLUMNS)
+
+
+def _split() -> Column:
+    return hash_split(F.col("id"), housing.SPLIT_SEED)
 
 
 def _narrow_extract(
     tables: SourceTables, wanted: Column, columns: Sequence[str]
 ) -> tuple[DataFrame, PresenceFlags]:
-    """A scratch copy of some columns of the extract, flagged for all, for the wanted properties."""
+    """A scratch copy of some columns of the extract, flagged for all, for the wanted properties.
+
+    ``split`` may be among the columns, which saves hashing the ids again in every later pass.
+    """
     properties = tables.describe_codes(tables.properties().where(housing.is_located() & wanted))
     flags = PresenceFlags((*without(properties.columns, ["id"]), *SALE_FACTS))
     columns = list(dict.fromkeys([flags.COLUMN, *columns]))
     before_join = [name for name in columns if name not in (*SALE_FACTS, "parcelid")]
-    narrow = flags.add_to(properties).selectExpr("parcelid", *before_join)
+    flagged = flags.add_to(properties).withColumn("split", _split())
+    narrow = flagged.selectExpr("parcelid", *before_join)
     sold = flags.add_to(with_latest_sales(narrow, tables.sales()))
     return materialize(sold.selectExpr(*columns)), flags
 
@@ -182,27 +181,31 @@ def prepared_homes(
     stored. The result is cheap to read again.
     """
     sources = [_SOURCE_COLUMN.get(name, name) for name in columns]
-    candidates, flags = _narrow_extract(tables, is_candidate(), [*sources, *recipe.outlier_columns])
+    needed = [*sources, *recipe.outlier_columns]
+    candidates, flags = _narrow_extract(tables, housing.is_single_unit_home(), needed)
     return Cleaning.fit(candidates, flags, recipe).apply(candidates, columns)
 
 
-def add_bins_and_split(homes: DataFrame, columns: Sequence[str] = EXPLORED_COLUMNS) -> DataFrame:
-    """The named columns of prepared homes, deriving the bands, the month and the split."""
+def _with_bands(homes: DataFrame, columns: Sequence[str]) -> DataFrame:
     derived = {
         "sq_footage_bins": housing.AREA_BANDS.label(F.col("sq_footage")),
         "month": housing.month_number().cast("bigint"),
         "month_bins": housing.MONTH_BANDS.label(housing.month_number()),
-        "split": hash_split(F.col("id"), housing.SPLIT_SEED),
     }
     wanted = {name: value for name, value in derived.items() if name in columns}
     return homes.withColumns(wanted).selectExpr(*columns)
 
 
+def add_bands_and_split(homes: DataFrame) -> DataFrame:
+    """Prepared homes with their area band, month, month band and split."""
+    return _with_bands(homes.withColumn("split", _split()), EXPLORED_COLUMNS)
+
+
 def explored_homes(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """``split`` and some further columns of :func:`exploration_splits`, from the source tables."""
     columns = list(dict.fromkeys([*columns, "split"]))
-    prepared = list(dict.fromkeys(_DERIVED_FROM.get(name, name) for name in columns))
-    return add_bins_and_split(prepared_homes(SourceTables(spark, data_dir), prepared), columns)
+    stored = list(dict.fromkeys(_DERIVED_FROM.get(name, name) for name in columns))
+    return _with_bands(prepared_homes(SourceTables(spark, data_dir), stored), columns)
 
 
 def training_homes(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
@@ -276,7 +279,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str, recipe: Recipe = STUDY_R
     judged = ["propertylandusetypeid", "unitcnt", "bedroomcnt", "bathroomcnt", housing.AREA]
     columns = ["id", housing.ERROR, *judged, *recipe.outlier_columns]
     rows, flags = _narrow_extract(SourceTables(spark, data_dir), F.lit(True), columns)
-    stages = _stages(Cleaning.fit(rows.where(is_candidate()), flags, recipe))
+    stages = _stages(Cleaning.fit(rows.where(housing.is_single_unit_home()), flags, recipe))
 
     failures = [F.when(~stage.keeps.eqNullSafe(True), place) for place, stage in enumerate(stages)]
     marked = rows.select("id", housing.ERROR, F.coalesce(*failures, F.lit(len(stages))).alias("last"))

@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType
 from residuum.catalog import job
 from residuum.operators import profiling
 from residuum.operators.histograms import equal_width_counts
+from residuum.operators.ordering import head
 from residuum.operators.quantiles import QUARTILES, grouped_quantiles
 from residuum.operators.shaping import (
     columns_of_type,
@@ -29,6 +30,12 @@ from residuum.sources.scratch import new_folder
 _log = logging.getLogger(__name__)
 
 
+@job
+def head_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """A preview of the roll: its first five rows by id."""
+    return head(SourceTables(spark, data_dir).properties(), ["id"], count)
+
+
 @job
 def schema_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shape of the roll and of the sales, with each column's stored type and value count."""

@@ -18,6 +18,28 @@ from residuum.sources.saved import SavedTable
 from residuum.sources.scratch import new_folder
 
 
+@job
+def single_unit_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The located single-unit homes on the roll, with their county and with defaults filled in."""
+    tables = SourceTables(spark, data_dir)
+    homes = tables.properties().where(housing.is_located() & housing.is_single_unit_home())
+    described = tables.describe_codes(homes, ["propertylandusetype", "heatingorsystemtype"])
+    filled = fill_missing(described, housing.DEFAULTS).withColumnsRenamed(housing.READABLE_NAMES)
+    return filled.select(
+        "id",
+        "parcelid",
+        "bedrooms",
+        "bathrooms",
+        "sq_footage",
+        housing.county().alias("county"),
+        "propertylandusedesc",
+        "heatingorsystemdesc",
+        "unitcnt",
+        "lotsizesquarefeet",
+        "buildingqualitytypeid",
+    )
+
+
 @job
 def handle_missing(
     spark: SparkSession,
@@ -52,6 +74,18 @@ def fill_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return fill_missing(marked, fit_medians(roll, list(marks)))
 
 
+@job
+def iqr_filter(
+    spark: SparkSession,
+    data_dir: str,
+    columns: Sequence[str] = housing.OUTLIER_COLUMNS,
+    factor: float = housing.OUTLIER_FACTOR,
+) -> DataFrame:
+    """Keep the properties that are no outliers in area, value, bedrooms and bathrooms, in turn."""
+    values = SourceTables(spark, data_dir).properties().select("id", *columns)
+    return outliers.remove_outliers(values, columns, factor)
+
+
 @job
 def iqr_filter_anchored(spark: SparkSession, data_dir: str, factor: float = 1.5) -> DataFrame:
     """Keep the properties whose building and land values lie within the total value's bounds."""

@@ -6,11 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from residuum.catalog import job
+from residuum.operators.joins import lookup_join, with_key
 from residuum.operators.ordering import head, sort_into_blocks
-from residuum.operators.per_key import last_per_key, nulls_last
+from residuum.operators.per_key import first_per_key, last_per_key, latest_per_key, nulls_last
 from residuum.operators.shaping import union_labelled
 from residuum.plans import housing
 from residuum.plans.tables import SourceTables
+from residuum.sources.scratch import literal_table
+
+_SHORTLIST_FACTOR = 20
+
+
+def first_per_parcel(sales: DataFrame) -> DataFrame:
+    """Each parcel's row with the earliest date; on a tie, the smallest error. Nulls come last."""
+    order = [*nulls_last("transactiondate"), *nulls_last("logerror")]
+    return first_per_key(with_key(sales, "parcelid"), "parcelid", order)
 
 
 def last_per_parcel(sales: DataFrame, *aggregates: Column) -> DataFrame:
@@ -20,6 +30,18 @@ def last_per_parcel(sales: DataFrame, *aggregates: Column) -> DataFrame:
     return last_per_key(dated.select("parcelid", *order), "parcelid", order, *aggregates)
 
 
+@job
+def first_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exactly one sale per parcel, its earliest. An undated one is kept only for want of others."""
+    return first_per_parcel(SourceTables(spark, data_dir).sales())
+
+
+@job
+def latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All sales on their parcel's latest date, ties and repeats included."""
+    return latest_per_key(SourceTables(spark, data_dir).sales(), "parcelid", "transactiondate")
+
+
 @job
 def last_transaction_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one 2017 sale per parcel, the last, with the number of others that it stands for."""
@@ -42,10 +64,23 @@ def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def extreme_error_head(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """The five worst overestimates and the five worst underestimates, with area and value."""
-    facts = [housing.AREA, "taxvaluedollarcnt"]
-    sales = SourceTables(spark, data_dir).scored_sales("id", *facts)
-    sales = sales.select("id", "parcelid", "transactiondate", "logerror", *facts)
-    ties = [F.col("id"), nulls_last("transactiondate")]
-    sides = {"highest": -F.col("logerror"), "lowest": F.col("logerror")}
-    worst = {side: head(sales, [error, *ties], count) for side, error in sides.items()}
+    tables = SourceTables(spark, data_dir)
+    sides = {"highest": F.desc("logerror"), "lowest": F.asc("logerror")}
+    worst = {side: _worst_sales(tables, order, count) for side, order in sides.items()}
     return union_labelled("side", worst)
+
+
+def _worst_sales(tables: SourceTables, by_error: Column, count: int) -> DataFrame:
+    """Look among the few sales that beat all others, and join all sales only if that falls short."""
+    facts = [housing.AREA, "taxvaluedollarcnt"]
+
+    def first_of(pairs: DataFrame) -> DataFrame:
+        shown = pairs.select("id", "parcelid", "transactiondate", "logerror", *facts)
+        return head(shown, [by_error, "id", F.asc_nulls_last("transactiondate")], count)
+
+    sales = tables.sales().dropna(subset=["parcelid", "logerror"])
+    leading = sales.orderBy(by_error).take(_SHORTLIST_FACTOR * count)
+    unrivalled = [sale for sale in leading if sale.logerror != leading[-1].logerror]
+    shortlist = literal_table(tables.spark, unrivalled, sales.schema)
+    found = first_of(lookup_join(tables.properties(), shortlist, "parcelid", "inner"))
+    return found if found.count() == count else first_of(tables.scored_sales("id", *facts))

@@ -1,7 +1,7 @@
--- The rows of "sold" with the description from each lookup.
-SELECT sold.*, airconditioningdesc, architecturalstyledesc, buildingclassdesc, heatingorsystemdesc,
+-- The rows of "coded" with the description from each lookup.
+SELECT coded.*, airconditioningdesc, architecturalstyledesc, buildingclassdesc, heatingorsystemdesc,
        propertylandusedesc, storydesc, typeconstructiondesc
-FROM sold
+FROM coded
 LEFT JOIN airconditioningtype USING (airconditioningtypeid)
 LEFT JOIN architecturalstyletype USING (architecturalstyletypeid)
 LEFT JOIN buildingclasstype USING (buildingclasstypeid)

@@ -1,6 +1,6 @@
-WITH sold AS (
+WITH coded AS (
     SELECT home.*, logerror, transactiondate
     FROM ({roll}) home JOIN ({latest_sales}) USING (parcelid)
     WHERE latitude + longitude IS NOT NULL
 )
-{described_sales}
+{described_codes}

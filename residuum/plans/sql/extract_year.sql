@@ -1,4 +1,4 @@
-WITH sold AS (
+WITH coded AS (
     SELECT home.*, logerror, transactiondate
     FROM ({roll}) home JOIN ({sales}) USING (parcelid)
     WHERE latitude + longitude IS NOT NULL AND year(transactiondate) = 2017
@@ -6,4 +6,4 @@ WITH sold AS (
         PARTITION BY parcelid ORDER BY transactiondate, id, logerror NULLS LAST
     ) = 1
 )
-{described_sales}
+{described_codes}

@@ -1,17 +1,9 @@
-WITH levels AS (
-    SELECT name AS factor, count(*) AS size, avg(logerror) AS mean, var_pop(logerror) AS var,
-           sum(sum(logerror)) OVER whole / sum(count(*)) OVER whole AS overall
+WITH factors AS (
+    SELECT unnest(['fips', 'regionidcity', 'regionidzip', 'propertylandusetypeid', 'bedroomcnt'])
+               AS factor
+), observations AS (
+    SELECT name AS factor, value AS level, logerror AS x
     FROM (UNPIVOT ({scored_sales})
           ON fips, regionidcity, regionidzip, propertylandusetypeid, bedroomcnt)
-    GROUP BY name, value
-    WINDOW whole AS (PARTITION BY name)
-), ratios AS (
-    SELECT factor, coalesce(sum(size), 0)::BIGINT AS n, count(size) AS num_groups,
-           if(num_groups > 1, num_groups - 1, NULL) AS d1, nullif(n - num_groups, 0) AS df,
-           (sum(size * (mean - overall) ** 2) / d1) / (nullif(sum(size * var), 0) / df) AS f
-    FROM (SELECT unnest(['fips', 'regionidcity', 'regionidzip', 'propertylandusetypeid',
-                         'bedroomcnt']) AS factor)
-    LEFT JOIN levels USING (factor)
-    GROUP BY factor
 )
-SELECT factor, n, num_groups, f AS f_statistic, p_value FROM ({f_tails})
+FROM ({one_way_anova})

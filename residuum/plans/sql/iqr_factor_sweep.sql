@@ -1,18 +1,9 @@
-WITH RECURSIVE reached AS (
-    SELECT unnest([1.5, 2, 2.99])::DOUBLE AS k, 1 AS step,
-           [calculatedfinishedsquarefeet, taxvaluedollarcnt, bedroomcnt, bathroomcnt] AS x
-    FROM ({roll})
-    UNION ALL
-    SELECT k, step + 1, x
-    FROM reached
-    JOIN (SELECT k, quantile_cont(x[step], [0.25, 0.75]) AS q FROM reached GROUP BY k) USING (k)
-    WHERE x[step] > q[1] - k * (q[2] - q[1]) AND x[step] < q[2] + k * (q[2] - q[1])
-), steps AS (
-    SELECT k, step, count(x) AS rows_in,
+WITH steps AS (
+    SELECT k, step, count(id) AS rows_in,
            quantile_cont(x[step], 0.25) AS q1, quantile_cont(x[step], 0.75) AS q3
     FROM (SELECT k, unnest(range(1, 6))::INT AS step
           FROM (SELECT unnest([1.5, 2, 2.99])::DOUBLE AS k))
-    LEFT JOIN reached USING (k, step)
+    LEFT JOIN ({outlier_steps}) USING (k, step)
     GROUP BY k, step
 )
 SELECT k, step,

@@ -14,7 +14,7 @@ from residuum.plans.comparisons import compare_error_cohorts
 from residuum.plans.correlations import check_suspected_features
 from residuum.plans.extracts import extract_latest
 from residuum.plans.models import select_model
-from residuum.plans.preparation import add_bins_and_split, clean_extract
+from residuum.plans.preparation import add_bands_and_split, clean_extract
 from residuum.sources.saved import SavedTable
 from residuum.sources.scratch import literal_table, new_folder
 
@@ -35,7 +35,7 @@ def _stages(
     return {
         "extract_latest": lambda: extract_latest(spark, data_dir),
         "prepare_properties": lambda: clean_extract(saved("extract_latest")),
-        "exploration_splits": lambda: add_bins_and_split(saved("prepare_properties")),
+        "exploration_splits": lambda: add_bands_and_split(saved("prepare_properties")),
         "error_driver_report": lambda: compare_error_cohorts(homes()),
         "correlation_test": lambda: check_suspected_features(only(homes(), TRAIN)),
         "cluster_error_report": lambda: report_cluster_errors(only(homes(), TRAIN), output_dir),

@@ -81,15 +81,18 @@ def check_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
         .when((F.size("_parts") == len(fields)) & all_of(fits), ACCEPTED)
         .otherwise(REJECTED)
     )
-    accepted = F.col("status") == ACCEPTED
+    accepted = F.col("_status") == ACCEPTED
+    typed = [F.when(accepted, value).alias(field.name) for field, value in zip(fields, values)]
     cleaned = {f"_{f.name}": parsing.clean_field(F.get("_parts", i)) for i, f in enumerate(fields)}
+    # A filter on plain columns would be pushed below the projections, and repeat all parsing for
+    # every mention of a field. One on a generator's output stays where it is.
+    outcome = F.inline(F.array(F.struct(F.col("_status").alias("status"), *typed)))
     return (
         lines.withColumn("_parts", F.split("line_text", ","))
         .withColumns(cleaned)
         .withColumns({field.name: field.parse(text) for field, text in zip(fields, texts)})
-        .withColumn("status", status)
-        .withColumns({field.name: F.when(accepted, value) for field, value in zip(fields, values)})
-        .drop("_parts", *cleaned)
+        .withColumn("_status", status)
+        .select(*lines.columns, outcome)
     )
 
 
@@ -100,15 +103,16 @@ def infer_types(lines: DataFrame, width: int) -> DataFrame:
     are reduced to one flag per type before the shuffle, so a huge file needs no huge task.
     """
     value = F.col("value")
+    commas = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(",")))
     fitting = [
         F.when(F.count(parse(value)) == F.count(value), name)
         for name, parse in INFERRED_TYPES.items()
     ]
     return (
-        lines.where(~_is_header() & (F.regexp_count("line_text", F.lit(",")) == width - 1))
+        lines.where(~_is_header() & (commas == width - 1))
         .select("file_name", F.posexplode(F.split("line_text", ",")).alias("place", "text"))
         .withColumn("value", parsing.clean_field(F.col("text")))
-        .withColumn("value", F.nullif(value, F.lit(parsing.NOT_A_NUMBER)))
+        .withColumn("value", F.when(value != parsing.NOT_A_NUMBER, value))
         .groupBy("file_name", (F.col("place") + 1).alias("position"))
         .agg(
             F.when(F.count(value) > 0, F.coalesce(*fitting, F.lit("string"))).alias("inferred_type"),

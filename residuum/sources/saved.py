@@ -12,7 +12,7 @@ import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -26,6 +26,8 @@ MODEL_FILE = "model.json"
 # A "full" version supersedes all earlier ones; a "more" version adds to them.
 FULL, MORE = "full", "more"
 
+Model = TypeVar("Model")
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -167,7 +169,7 @@ def save_model(spark: SparkSession, path: str, model) -> None:
     _write_version(spark, path, FULL, None, write)
 
 
-def load_model[Model](spark: SparkSession, path: str, model_type: type[Model]) -> Model:
+def load_model(spark: SparkSession, path: str, model_type: type[Model]) -> Model:
     """The model that :func:`save_model` saved last under ``path``."""
     versions = _current_versions(spark, path)
     if not versions:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from residuum.operators.shaping import nan_to_null
 from residuum.plans.tables import SCHEMAS, SourceTables
+from residuum.sources.scratch import literal_table
 
 # A backlog is taken in batches of about this size, which bounds the work that a stop can lose.
 BATCH_BYTES_SETTING = "spark.residuum.stream.batchBytes"
@@ -32,16 +33,25 @@ def drain(
     """Pass all that has arrived to ``store`` with each batch's number, and then stop.
 
     After a failure Spark replays the last batch under the same number. Saved tables skip a number
-    that they already hold, so every row takes effect exactly once.
+    that they already hold, so every row takes effect exactly once. Batches count from 1. If nothing
+    has arrived, an empty batch 0 creates the tables that do not exist yet.
     """
+    handled = []
+
+    def handle(rows: DataFrame, batch_id: int) -> None:
+        store(rows, batch_id + 1)
+        handled.append(batch_id)
+
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(availableNow=True)
-        .foreachBatch(store)
+        .foreachBatch(handle)
         .start()
     )
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not handled:
+        store(literal_table(stream.sparkSession, [], stream.schema), 0)

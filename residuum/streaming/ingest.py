@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from residuum.catalog import job
 from residuum.operators.joins import skew_join
-from residuum.operators.missing import fill_missing
 from residuum.plans import housing
 from residuum.plans.deliveries import SALE_FIELDS, accepted_sales, rejected_lines
-from residuum.plans.extracts import earliest_per_parcel, first_sales_extract
-from residuum.plans.preparation import is_candidate
+from residuum.plans.extracts import first_sales_extract
+from residuum.plans.roll_cleaning import single_unit_homes
+from residuum.plans.sales import first_per_parcel
 from residuum.plans.tables import CSV_LINES, SALES, SourceTables
 from residuum.sources.csv_files import ACCEPTED, REJECTED, SKIPPED, check_lines
 from residuum.sources.saved import KeyedTable, SavedTable
@@ -106,7 +106,7 @@ def stream_year_extract(
     An earlier sale that arrives late replaces its parcel's stored row.
     """
     folder, tables = output_dir or new_folder(spark), SourceTables(spark, data_dir)
-    extract = KeyedTable(spark, f"{folder}/first_sales", combine=earliest_per_parcel)
+    extract = KeyedTable(spark, f"{folder}/first_sales", combine=first_per_parcel)
 
     def store(sales: DataFrame, batch: int) -> None:
         extract.upsert(first_sales_extract(tables, sales), batch)
@@ -115,25 +115,6 @@ def stream_year_extract(
     return extract.read()
 
 
-def _single_unit_homes(tables: SourceTables) -> DataFrame:
-    homes = tables.properties().where(housing.is_located() & is_candidate())
-    described = tables.describe_codes(homes, ["propertylandusetype", "heatingorsystemtype"])
-    filled = fill_missing(described, housing.DEFAULTS).withColumnsRenamed(housing.READABLE_NAMES)
-    return filled.select(
-        "id",
-        "parcelid",
-        "bedrooms",
-        "bathrooms",
-        "sq_footage",
-        housing.county().alias("county"),
-        "propertylandusedesc",
-        "heatingorsystemdesc",
-        "unitcnt",
-        "lotsizesquarefeet",
-        "buildingqualitytypeid",
-    )
-
-
 @job
 def stream_single_unit_enrich(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -143,7 +124,7 @@ def stream_single_unit_enrich(
     The join runs batch by batch, so that it can salt whichever parcels are hot in that batch.
     """
     folder, tables = output_dir or new_folder(spark), SourceTables(spark, data_dir)
-    homes, enriched = _single_unit_homes(tables), SavedTable(spark, f"{folder}/enriched")
+    homes, enriched = single_unit_homes(spark, data_dir), SavedTable(spark, f"{folder}/enriched")
     columns = dict.fromkeys(["id", "parcelid", "transactiondate", "logerror", *homes.columns])
 
     def store(sales: DataFrame, batch: int) -> None:
