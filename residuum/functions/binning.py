@@ -41,9 +41,8 @@ class Bands:
 
 def grid_bin(value: Column, low: float | None, high: float | None, bins: int) -> Column:
     """Which of ``bins`` equal parts of [low, high] holds ``value``; 0 if the range is a point."""
-    if low == high:
-        return F.lit(0)
-    return F.least(F.floor(float(bins) * (value - low) / (high - low)), F.lit(bins - 1)).cast("int")
+    place = F.lit(0) if low == high else F.floor(float(bins) * (value - low) / (high - low))
+    return F.when(value.isNotNull(), F.least(place, F.lit(bins - 1)).cast("int"))
 
 
 def leading_bits(value: Column, bits: int) -> Column:

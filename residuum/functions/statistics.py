@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 # Apache Commons Math ships with Spark, so p-values need no Python worker.
 _BETA_FUNCTIONS = "org.apache.commons.math3.special.Beta"
 
+_ROUNDING = 2.0**-51
+
 
 def mean(value: Column) -> Column:
     """Aggregate: the mean, free of rounding error for a constant sample."""
@@ -37,6 +39,16 @@ def summarize(value: Column) -> Column:
     )
 
 
+def without_rounding_noise(distances: Column, median: Column) -> Column:
+    """A summary of distances from a median, with spread that only rounding explains set to 0.
+
+    Two values are equally far from their median, even if rounding that median says otherwise.
+    """
+    noise = distances["n"] * F.pow(_ROUNDING * (F.abs(median) + distances["mean"]), 2)
+    squares = F.when(distances["squares"] <= noise, 0.0).otherwise(distances["squares"])
+    return distances.withField("squares", squares)
+
+
 def sizes_and_means(a: Column, b: Column) -> list[Column]:
     """The columns ``n_a``, ``n_b``, ``mean_a`` and ``mean_b`` of two summarised samples."""
     sides = {"a": a, "b": b}

@@ -6,7 +6,6 @@ Null measurements are skipped, and a row whose condition is null is not in the c
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -80,8 +79,8 @@ def compare_spreads(df: DataFrame, value: str, comparisons: Mapping[str, Cohorts
     """
     series = _series(value, comparisons)
     centres = medians(df, series)
-    distances = _summarize(df, [F.abs(x - (centre or 0.0)) for x, centre in zip(series, centres)])
-    samples = [_without_noise(sample, centre) for sample, centre in zip(distances, centres)]
+    samples = _summarize(df, [F.abs(x - (centre or 0.0)) for x, centre in zip(series, centres)])
+    a, b = (statistics.without_rounding_noise(F.col(s), F.col(f"median_{s}")) for s in "ab")
     return literal_table(
         df.sparkSession,
         zip(comparisons, samples[::2], samples[1::2], centres[::2], centres[1::2]),
@@ -92,18 +91,10 @@ def compare_spreads(df: DataFrame, value: str, comparisons: Mapping[str, Cohorts
         F.col("b.n").alias("n_b"),
         "median_a",
         "median_b",
-        *statistics.two_sample_anova(F.col("a"), F.col("b")).columns(),
+        *statistics.two_sample_anova(a, b).columns(),
     )
 
 
-def _without_noise(distances: dict, median: float | None) -> dict:
-    """Two values are equally far from their median, even if rounding the median says otherwise."""
-    if median is None:
-        return distances
-    noise = distances["n"] * (2 * math.ulp(abs(median) + distances["mean"])) ** 2
-    return distances | {"squares": 0.0} if distances["squares"] <= noise else distances
-
-
 def _series(value: str, comparisons: Mapping[str, Cohorts]) -> list[Column]:
     """The measurement within each cohort: a and b of the first comparison, then of the next."""
     conditions = [side for cohorts in comparisons.values() for side in cohorts.conditions()]

@@ -81,9 +81,15 @@ def anova(df: DataFrame, factors: Sequence[str], value: str) -> DataFrame:
     """
     levels = stack("factor", {name: [column(name).alias("level")] for name in factors})
     stacked = df.select(levels, column(value).alias("value")).where("level IS NOT NULL")
-    tests = anova_of_summaries(summarize_groups(stacked, ["factor", "level"], "value"), "factor")
-    names = literal_table(df.sparkSession, [[name] for name in factors], "factor string")
-    return names.join(tests, "factor", "left").fillna({"n": 0, "num_groups": 0})
+    return _anova_table(summarize_groups(stacked, ["factor", "level"], "value"), factors)
+
+
+def _anova_table(groups: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """One row for each factor, even for one without any group."""
+    found = {row.factor: row for row in anova_of_summaries(groups, "factor").collect()}
+    rows = [found.get(name, (name, 0, 0, None, None)) for name in factors]
+    schema = "factor string, n bigint, num_groups bigint, f_statistic double, p_value double"
+    return literal_table(groups.sparkSession, rows, schema)
 
 
 def levene(df: DataFrame, group: str, value: str) -> DataFrame:
@@ -91,9 +97,19 @@ def levene(df: DataFrame, group: str, value: str) -> DataFrame:
 
     It is the ANOVA of the distances from each group's exact median (Brown and Forsythe, 1974).
     """
-    centres = settle(grouped_quantiles(df, group, value, {"_median": 0.5}).drop("n"))
-    centred = lookup_join(df.select(column(group), column(value)), centres, group, "inner")
-    return anova(centred.withColumn(value, F.abs(column(value) - F.col("_median"))), [group], value)
+    values = _group_and_value(df, group, value)
+    medians = settle(grouped_quantiles(values, "group", "value", {"median": 0.5}).drop("n"))
+    distances = lookup_join(values, medians, "group", "inner").withColumns(
+        {"factor": F.lit(group), "distance": F.expr("abs(value - median)")}
+    )
+    sample = statistics.without_rounding_noise(F.struct("n", "mean", "squares"), F.col("median"))
+    groups = summarize_groups(distances, ["factor", "group", "median"], "distance")
+    return _anova_table(groups.withColumn("squares", sample["squares"]), [group])
+
+
+def _group_and_value(df: DataFrame, group: str, value: str) -> DataFrame:
+    pairs = df.select(column(group).alias("group"), column(value).cast("double").alias("value"))
+    return pairs.where("value IS NOT NULL")
 
 
 def pairwise_welch(df: DataFrame, group: str, value: str, within: Sequence[str] = ()) -> DataFrame:
@@ -135,9 +151,8 @@ def one_vs_rest_levene(df: DataFrame, group: str, value: str) -> DataFrame:
     values are sorted once. A group's own rows tell where the middle of its rest lies in that
     order, and the rest's sums are those of all rows minus the group's.
     """
-    values = df.select(column(group).alias("group"), column(value).cast("double").alias("value"))
-    with cached(values.where("value IS NOT NULL")) as measured:
-        ordered = sort_into_blocks(measured, [F.col("value")])
+    with cached(_group_and_value(df, group, value)) as values:
+        ordered = sort_into_blocks(values, [F.col("value")])
     [(everyone,)] = ordered.agg(statistics.summarize(F.col("value"))).collect()
     ordered = ordered.withColumn("centred", F.col("value") - double(everyone.mean))
     groups = _with_middle_of_rest(ordered, _own_figures(ordered, everyone.n))

@@ -144,5 +144,6 @@ def attach_facts(entities: DataFrame, facts: DataFrame, key: str, flag: str) ->
     """
     facts = with_key(facts, key)
     salting = Salting.find(facts, key, outer=True)
-    joined = salting.join(salting.deal_out(facts).withColumn(flag, F.lit(True)), entities, "right")
-    return joined.withColumn(flag, column(flag).isNotNull()).where(column(flag) | ~salting.is_hot())
+    marked = salting.deal_out(facts).withColumn("_found", F.lit(True))
+    joined = salting.join(marked, entities, "right").withColumn(flag, F.col("_found").isNotNull())
+    return joined.where(column(flag) | ~salting.is_hot()).drop("_found")

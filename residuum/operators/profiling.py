@@ -20,7 +20,6 @@ from residuum.operators.shaping import (
     numeric_columns,
     per_column,
     stack,
-    text_columns,
     union_all,
     without,
 )
@@ -202,14 +201,15 @@ def _items(df: DataFrame, figures: Mapping[str, str]) -> DataFrame:
 def profile(df: DataFrame, keys: Sequence[str], head_rows: int = 3) -> Profile:
     """Summarise a table, which should be cheap to read again. ``keys`` only order its head.
 
-    Numbers, dates and times are counted in ten bins, and text value by value.
+    Numbers, dates and times are counted in ten bins, and all else value by value.
     """
     table = drop_columns(df, keys)
+    binned = columns_of_type(table, _BINNED_TYPES)
     return Profile(
         head=head(df, [column(key) for key in keys], head_rows),
         columns=settle(column_info(table)),
         numbers=describe(table),
-        values=count_values(table, text_columns(table)),
-        bins=equal_width_counts(table, columns_of_type(table, _BINNED_TYPES), closed="right"),
+        values=count_values(table, without(table.columns, binned)),
+        bins=equal_width_counts(table, binned, closed="right"),
         missing_per_row=missing_per_row(table),
     )

@@ -81,6 +81,8 @@ def order_statistics(
 
     ``ranks`` turns an expression's number of values into the zero-based ranks to pick.
     """
+    if not series:
+        return []
     rows = df.select(*(value.alias(f"s{number}") for number, value in enumerate(series)))
     wholes = [_Bucket(number) for number in range(len(series))]
     parts = _divide(_stacked(rows, wholes), wholes, leading_bits(F.col("value"), FIRST_PASS_BITS))

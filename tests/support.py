@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -14,10 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from residuum.definitions import definition
 from residuum.plans.tables import SCHEMAS
+from residuum.sources.scratch import literal_table
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """Rows that Spark has to treat like a real table, in several partitions."""
+    return literal_table(spark, rows, schema).repartition(3)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """A statement's result in DuckDB, over views of the tables in a folder."""
     with duckdb.connect() as connection:
@@ -40,7 +54,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def _order(row: Sequence) -> tuple:
     """Sort by the exact values first, so that rounding cannot change the order."""
-    exact = [str(value) for value in row if not isinstance(value, float)]
+    exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
 
 
