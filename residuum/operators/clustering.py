@@ -163,11 +163,10 @@ def fit_clusterings(
     width = 1.0 if scale else max(high - low for low, high in ranges.values()) or 1.0
 
     with cached(_scaled_points(df, scaler)) as points:
-        starts = [
-            _Model(features, centres)
-            for features in feature_sets
-            for centres in seed_centres(points, {n: lowest[n] for n in features}, width, counts, seed)
-        ]
+        starts = []
+        for features in feature_sets:
+            seeds = seed_centres(points, {n: lowest[n] for n in features}, width, counts, seed)
+            starts += [_Model(features, centres) for centres in seeds]
         fitted = _converge(points, starts, TOLERANCE * width)
 
     def in_order(model: _Model, found: _Assignment) -> Clustering:

@@ -60,7 +60,8 @@ def correlate_with(df: DataFrame, names: Sequence[str], target: str) -> DataFram
     x, y = F.col("x"), F.col("y")
     values = F.array(*map(column, names)).cast("array<double>")
     moments = (
-        df.select(F.posexplode(values).alias("place", "x"), column(target).cast("double").alias("y"))
+        df.select(F.posexplode(values), column(target).cast("double"))
+        .toDF("place", "x", "y")
         .dropna()
         .groupBy("place")
         .agg(

@@ -54,7 +54,9 @@ def tweedie_deviance(actual: Column, predicted: Column, power: float) -> Column:
     )
 
 
-def with_group_mean(df: DataFrame, train: DataFrame, group: str, target: str, name: str) -> DataFrame:
+def with_group_mean(
+    df: DataFrame, train: DataFrame, group: str, target: str, name: str
+) -> DataFrame:
     """Add a naive prediction: the target's mean over the ``train`` rows of the row's group.
 
     Rows without a group form one of their own.

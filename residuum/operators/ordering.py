@@ -54,7 +54,8 @@ def running_sum(blocks: DataFrame, value: str, name: str, first: int, last: int)
     The rows before ``first`` count towards the sums but are not shuffled.
     """
     amount, position = F.coalesce(value, F.lit(0)), F.col("position")
-    totals = blocks.groupBy(F.when(position < first, -1).otherwise(F.col("block"))).agg(F.sum(amount))
+    block = F.when(position < first, -1).otherwise(F.col("block"))
+    totals = blocks.groupBy(block).agg(F.sum(amount))
     within = F.sum(amount).over(_up_to_row(["block"], "position"))
     rows = blocks.where(position.between(first, last)).withColumn(name, within)
     return _add_earlier_blocks(rows, name, totals)

@@ -113,5 +113,6 @@ def fence_report(df: DataFrame, chains: Sequence[Sequence[Fence]]) -> DataFrame:
 def _quartiles(df: DataFrame, series: list[Column], rank_error: float | None) -> list[Sequence]:
     if rank_error is None:
         return quantiles(df, series, _OUTER_QUARTILES)
-    estimates = [estimated_quantiles(s.cast("double"), _OUTER_QUARTILES, rank_error) for s in series]
+    values = [value.cast("double") for value in series]
+    estimates = [estimated_quantiles(value, _OUTER_QUARTILES, rank_error) for value in values]
     return [pair or (None, None) for pair in df.agg(*estimates).collect()[0]]

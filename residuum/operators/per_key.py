@@ -62,7 +62,8 @@ def _latest(facts: DataFrame, salting: Salting, time: str) -> DataFrame:
     key = salting.key
     timed = with_key(facts, key).where(column(time).isNotNull())
     if salting.salts:
-        newest = timed.where(salting.is_hot()).groupBy(column(key)).agg(F.max(time).alias("_newest"))
+        hot = timed.where(salting.is_hot())
+        newest = hot.groupBy(column(key)).agg(F.max(column(time)).alias("_newest"))
         is_current = F.col("_newest").isNull() | (column(time) == F.col("_newest"))
         timed = timed.join(F.broadcast(newest), key, "left").where(is_current).drop("_newest")
     rank = F.rank().over(Window.partitionBy(*salting.keys).orderBy(column(time).desc()))

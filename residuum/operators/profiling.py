@@ -20,7 +20,7 @@ from residuum.operators.shaping import (
     numeric_columns,
     per_column,
     stack,
-    union_all,
+    union_labelled,
     without,
 )
 from residuum.sources.scratch import literal_table, settle
@@ -185,12 +185,12 @@ class Profile:
             "values": self.values,
             "bins": self.bins.select("column_name", "bin", "num_rows"),
         }
-        return union_all(
-            figures.toDF("column_name", "item", "value").selectExpr(
-                f"'{name}' AS section", "column_name", "string(item) AS item", "double(value) AS value"
-            )
+        typed = ("column_name", "string(item) AS item", "double(value) AS value")
+        uniform = {
+            name: figures.toDF("column_name", "item", "value").selectExpr(*typed)
             for name, figures in sections.items()
-        )
+        }
+        return union_labelled("section", uniform)
 
 
 def _items(df: DataFrame, figures: Mapping[str, str]) -> DataFrame:

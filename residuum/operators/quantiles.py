@@ -174,7 +174,8 @@ def grouped_quantiles(
 
     targets = settle(
         _count_buckets(values, ["group"], leading_bits(F.col("value"), FIRST_PASS_BITS))
-        .withColumns({"below": _before(["group"]), "n": F.expr("sum(size) OVER (PARTITION BY group)")})
+        .withColumn("below", _before(["group"]))
+        .withColumn("n", F.sum("size").over(Window.partitionBy("group")))
         .withColumn("rank", F.explode(F.array_distinct(ranks)))
         .where(_HOLDS_RANK)
         .drop("bucket")

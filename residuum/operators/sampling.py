@@ -82,7 +82,7 @@ def _arrivals(
     """The copies of distinct rows whose waiting ``_time`` is before the deadline.
 
     Identical rows would hash alike. So only the first ``size`` of their times are generated, in
-    rising order (Renyi, 1953), and a row with a billion copies costs no more than one with ``size``.
+    rising order (Renyi, 1953), and a billion copies cost no more than ``size`` of them.
     """
     values = [column(name) for name in names]
 

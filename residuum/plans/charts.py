@@ -126,9 +126,8 @@ def category_strip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of the error per county within each three-month band, as binned counts."""
     sales = SourceTables(spark, data_dir).scored_sales("fips")
     dated = sales.where(F.col("transactiondate").isNotNull())
-    strips = materialize(dated.select("transactiondate", "fips", ERROR)).withColumns(
-        {"month_bins": housing.MONTH_BANDS.label(housing.month_number()), "county": housing.county()}
-    )
+    band = housing.MONTH_BANDS.label(housing.month_number()).alias("month_bins")
+    strips = materialize(dated.select(band, housing.county().alias("county"), ERROR))
     return histograms.grid_counts(strips, None, ERROR, by=["month_bins", "county"])
 
 

@@ -156,7 +156,7 @@ def sold_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def entity_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every property with all its sales, or once if unsold, and whether its parcel is registered."""
+    """Every property with all its sales, or once if unsold, and whether it is registered."""
     tables = SourceTables(spark, data_dir)
     register = tables.read(REGISTER).withColumn("is_registered", F.lit(True))
     listed = skew_join(tables.properties().select("id", "parcelid"), register, "parcelid", "left")

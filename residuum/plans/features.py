@@ -17,7 +17,9 @@ from residuum.sources.scratch import new_folder
 
 
 @job
-def three_way_split(spark: SparkSession, data_dir: str, seed: int = housing.SPLIT_SEED) -> DataFrame:
+def three_way_split(
+    spark: SparkSession, data_dir: str, seed: int = housing.SPLIT_SEED
+) -> DataFrame:
     """The split of every id on the roll: about 60/20/20, and unchanged as the roll grows."""
     roll = SourceTables(spark, data_dir).properties()
     return roll.select("id", hash_split(F.col("id"), seed).alias("split"))
@@ -51,7 +53,7 @@ def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @job
 def inverse_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Scale the roll's location and area, and restore them with nothing but the saved ``scaler``."""
+    """Scale the roll's location and area, and restore them from the saved ``scaler`` alone."""
     roll = SourceTables(spark, data_dir).properties()
     roll = roll.select("id", *housing.LOCATION, F.col(housing.AREA).alias("area"))
     names, path = roll.columns[1:], f"{output_dir or new_folder(spark)}/scaler"

@@ -129,7 +129,7 @@ def tweedie_regression(spark: SparkSession, data_dir: str, power: float = 1.5) -
 def polynomial_regression(
     spark: SparkSession, data_dir: str, degrees: Sequence[int] = (2, 3)
 ) -> DataFrame:
-    """Predict the error of each held-out home with polynomials of degree 2 and 3 fitted on train."""
+    """Predict the error of each held-out home with polynomials of degree 2 and 3."""
     homes = explored_homes(spark, data_dir, ["id", *MODEL_FEATURES, ERROR])
     design = polynomial_design(only(homes, TRAIN), MODEL_FEATURES, ERROR, max(degrees))
     models = {d: design and design.up_to_degree(d).least_squares() for d in degrees}

@@ -110,7 +110,7 @@ class Cleaning:
 
     @classmethod
     def fit(cls, candidates: DataFrame, flags: PresenceFlags, recipe: Recipe) -> Cleaning:
-        """Find the dense columns and the outlier bounds. Only flags and outlier columns are read."""
+        """Find the dense columns and the outlier bounds, from the flags and outlier columns."""
         wanted = without(flags.names, recipe.drop)
         dense = flags.dense_columns(candidates, recipe.column_share)
         cleaning = cls(recipe, flags, dense, [name for name in dense if name in wanted])
@@ -281,8 +281,9 @@ def cleaning_funnel(spark: SparkSession, data_dir: str, recipe: Recipe = STUDY_R
     rows, flags = _narrow_extract(SourceTables(spark, data_dir), F.lit(True), columns)
     stages = _stages(Cleaning.fit(rows.where(housing.is_single_unit_home()), flags, recipe))
 
-    failures = [F.when(~stage.keeps.eqNullSafe(True), place) for place, stage in enumerate(stages)]
-    marked = rows.select("id", housing.ERROR, F.coalesce(*failures, F.lit(len(stages))).alias("last"))
+    failures = [F.when(stage.keeps, None).otherwise(place) for place, stage in enumerate(stages)]
+    last_survived = F.coalesce(*failures, F.lit(len(stages)))
+    marked = rows.select("id", housing.ERROR, last_survived.alias("last"))
     by_row = marked.groupBy("last").agg(
         F.count("*").alias("rows"),
         F.count(housing.ERROR).alias("errors"),

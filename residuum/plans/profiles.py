@@ -100,11 +100,12 @@ def exact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
     """Estimate the quartiles of the error and of the roll's measures in a single pass."""
     tables = SourceTables(spark, data_dir)
-    roll, sales = (
-        approximate_quantiles(df, columns_of_type(df, DoubleType), [*QUARTILES.values()], rank_error)
-        for df in (tables.properties(), tables.sales())
-    )
-    return roll.unionByName(sales)
+
+    def estimate(df: DataFrame) -> DataFrame:
+        measures = columns_of_type(df, DoubleType)
+        return approximate_quantiles(df, measures, list(QUARTILES.values()), rank_error)
+
+    return estimate(tables.properties()).unionByName(estimate(tables.sales()))
 
 
 @job
@@ -113,10 +114,11 @@ def approx_frequent_values(
 ) -> DataFrame:
     """The most frequent zoning texts and the most traded parcels, with estimated counts."""
     tables = SourceTables(spark, data_dir)
+    sources = {"propertyzoningdesc": tables.properties(), "parcelid": tables.sales()}
     as_text = F.col("value").cast("string")
     found = {
         name: frequent_values(rows, name, min_share, error).withColumn("value", as_text)
-        for name, rows in [("propertyzoningdesc", tables.properties()), ("parcelid", tables.sales())]
+        for name, rows in sources.items()
     }
     return union_labelled("column_name", found)
 

@@ -71,7 +71,7 @@ def extreme_error_head(spark: SparkSession, data_dir: str, count: int = 5) -> Da
 
 
 def _worst_sales(tables: SourceTables, by_error: Column, count: int) -> DataFrame:
-    """Look among the few sales that beat all others, and join all sales only if that falls short."""
+    """Look among the few sales that beat all others; join all sales only if that falls short."""
     facts = [housing.AREA, "taxvaluedollarcnt"]
 
     def first_of(pairs: DataFrame) -> DataFrame:

@@ -108,6 +108,7 @@ def infer_types(lines: DataFrame, width: int) -> DataFrame:
         F.when(F.count(parse(value)) == F.count(value), name)
         for name, parse in INFERRED_TYPES.items()
     ]
+    first_fitting = F.coalesce(*fitting, F.lit("string"))
     return (
         lines.where(~_is_header() & (commas == width - 1))
         .select("file_name", F.posexplode(F.split("line_text", ",")).alias("place", "text"))
@@ -115,7 +116,7 @@ def infer_types(lines: DataFrame, width: int) -> DataFrame:
         .withColumn("value", F.when(value != parsing.NOT_A_NUMBER, value))
         .groupBy("file_name", (F.col("place") + 1).alias("position"))
         .agg(
-            F.when(F.count(value) > 0, F.coalesce(*fitting, F.lit("string"))).alias("inferred_type"),
+            F.when(F.count(value) > 0, first_fitting).alias("inferred_type"),
             F.count(value).alias("num_values"),
             F.count_if(value.isNull()).alias("num_missing"),
         )

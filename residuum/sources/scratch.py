@@ -65,10 +65,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def settle(summary: DataFrame) -> DataFrame:
-    """Compute a per-group summary once, for reuse.
+    """Compute a per-group summary now, so that later plans can reuse it.
 
     A small summary becomes a literal table, which later plans read without touching storage. One
-    with more than ``SMALL_SUMMARY_ROWS`` rows stays on the cluster as a scratch table.
+    that turns out to have more than ``SMALL_SUMMARY_ROWS`` rows is computed anew, whole, into a
+    scratch table.
     """
     rows = summary.limit(SMALL_SUMMARY_ROWS + 1).toArrow()
     if rows.num_rows > SMALL_SUMMARY_ROWS:

@@ -17,11 +17,15 @@ DEFAULT_BATCH_BYTES = 256 * 2**30
 
 def arrivals(tables: SourceTables, table: str) -> DataFrame:
     """A table's files as a stream with the declared schema, and with NaN turned into null."""
-    batch_bytes = tables.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-    reader = tables.spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
+    options = {
+        "maxBytesPerTrigger": tables.spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)),
+        # By default, a file that is a week older than the newest one would be ignored.
+        "maxFileAge": "36500d",
+    }
     # The file source refuses the path of a single file, but not a pattern that matches just it.
     folder, _, name = tables.path(table).rpartition("/")
-    return nan_to_null(reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{name}}}"))
+    reader = tables.spark.readStream.schema(SCHEMAS[table]).options(**options)
+    return nan_to_null(reader.parquet(f"{folder}/{{{name}}}"))
 
 
 def drain(

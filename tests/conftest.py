@@ -21,8 +21,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "4g",
-        # Thousands of tiny queries finish sooner without the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = create_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -37,7 +37,7 @@ AWKWARD_TEXTS = [
     "\ttab",
     "#note",
     "café",
-    "café",
+    "cafe\u0301",
     "\U0001f3e0",
     "～",
     "long " * 3000,
@@ -182,8 +182,8 @@ def odd_tables(homes: int = 600, seed: int = 5) -> dict[str, list[dict]]:
         "whole numbers.csv": [HEADER, "-1,+2,", "3,NaN,"],
         "only a header.csv": [HEADER],
     }
-    numbered = [(name, no, text) for name, texts in files.items() for no, text in enumerate(texts, 1)]
-    codes = [1, 2, 3, 4, 246, 261, 266, 279]
+    numbered = [(name, *entry) for name, texts in files.items() for entry in enumerate(texts, 1)]
+    described = list(zip([1, 2, 3, 4, 246, 261, 266, 279], AWKWARD_TEXTS[5:]))
     return {
         PROPERTIES: roll,
         SALES: sales,
@@ -193,7 +193,7 @@ def odd_tables(homes: int = 600, seed: int = 5) -> dict[str, list[dict]]:
             for line_id, (name, no, text) in enumerate(numbered)
         ],
         **{
-            table: [{f"{table}id": code, name: text} for code, text in zip(codes, AWKWARD_TEXTS[5:])]
+            table: [{f"{table}id": code, name: text} for code, text in described]
             for table, name in LOOKUPS.items()
         },
     }

@@ -76,7 +76,8 @@ def test_each_fence_is_fitted_on_the_survivors_of_the_last(spark):
 
 def test_min_max_scaling_neither_clips_nor_divides_by_zero(spark):
     schema = "x int, constant double, void double"
-    scaler = fit_min_max(frame(spark, [(0, 3, None), (10, 3, None)], schema), ["x", "constant", "void"])
+    train = frame(spark, [(0, 3, None), (10, 3, None)], schema)
+    scaler = fit_min_max(train, train.columns)
     scaled = scaler.transform(frame(spark, [(15, 3, 1), (None, 5, 1)], schema))
     assert_same_rows(scaled, [(1.5, 0.0, None), (None, 2.0, None)])
     assert_same_rows(scaler.inverse_transform(scaled), [(15.0, 3.0, None), (None, 5.0, None)])
@@ -95,8 +96,9 @@ def test_the_scaling_job_saves_its_scaler(spark, odd_dir, tmp_path):
 
 
 def test_a_recipe_cannot_drop_what_the_extract_lacks(spark, odd_dir):
+    recipe = preparation.Recipe(drop=["poolcnt"])
     with pytest.raises(ValueError, match="poolcnt"):
-        preparation.clean_extract(extract_latest(spark, odd_dir), preparation.Recipe(drop=["poolcnt"]))
+        preparation.clean_extract(extract_latest(spark, odd_dir), recipe)
 
 
 def test_splits_are_saved_as_three_tables(spark, odd_dir, tmp_path):
@@ -122,6 +124,7 @@ def test_the_worst_errors_are_found_behind_orphans_and_ties(spark, tmp_path):
     orphans = [sale(-1, 10.0 + n, None) for n in range(300)]
     ties = [sale(n % 2, -9.0, date(2017, 1, 1 + n % 28) if n % 5 else None) for n in range(300)]
     roll = [{"id": 1, "parcelid": 0}, {"id": 0, "parcelid": 1}]
-    folder = write_tables(tmp_path, {PROPERTIES: roll, SALES: [*orphans, *ties, sale(0, 1.0, None)]})
+    sales = [*orphans, *ties, sale(0, 1.0, None)]
+    folder = write_tables(tmp_path, {PROPERTIES: roll, SALES: sales})
     expected = run_sql(folder, definition("extreme_error_head"))
     assert_same_table(extreme_error_head(spark, folder).toArrow(), expected)

@@ -180,7 +180,8 @@ def test_the_overlay_counts_every_property_in_its_cell(spark, odd_dir, located):
         return place.clip(upper=49).to_numpy(int)
 
     occupied, counts = np.unique(np.c_[labels, bins(located)], axis=0, return_counts=True)
-    np.testing.assert_array_equal(cells[["x_bin", "y_bin", "num_rows"]], np.c_[occupied[:, 1:], counts])
+    np.testing.assert_array_equal(cells[["x_bin", "y_bin"]], occupied[:, 1:])
+    np.testing.assert_array_equal(cells.num_rows, counts)
     np.testing.assert_array_equal(centroids[["x_bin", "y_bin"]], bins(centroids))
     np.testing.assert_array_equal(centroids.num_rows, np.bincount(labels))
 

@@ -46,7 +46,8 @@ def test_running_totals_carry_over_between_blocks(spark):
 
 
 @pytest.mark.parametrize(
-    ("rows", "sizes"), [(1, (0, 0, 1)), (2, (0, 1, 1)), (7, (3, 2, 2)), (10_001, (6000, 2000, 2001))]
+    ("rows", "sizes"),
+    [(1, (0, 0, 1)), (2, (0, 1, 1)), (7, (3, 2, 2)), (10_001, (6000, 2000, 2001))],
 )
 def test_exact_split_has_exact_sizes(spark, rows, sizes):
     counts = Counter(split for _, split in rows_of(exact_split(spark.range(rows), "id", seed=1)))
@@ -72,7 +73,8 @@ def test_the_roll_is_split_whole(spark, odd_dir):
 def population(spark):
     """Half of the large group is copies of one row."""
     large = spark.range(20_000).selectExpr("'large' AS g", "if(id % 2 = 0, -1, id) AS x")
-    return large.union(frame(spark, [("small", 1), ("small", 1), ("small", None)], "g string, x long"))
+    small = frame(spark, [("small", 1), ("small", 1), ("small", None)], "g string, x long")
+    return large.union(small)
 
 
 def test_copies_are_drawn_as_often_as_their_share(population):

@@ -36,7 +36,8 @@ def samples(spark, monkeypatch):
     monkeypatch.setattr(exact, "FIRST_PASS_BITS", 4)
     monkeypatch.setattr(exact, "BUCKETS_PER_PASS", 64)
     rows = [(name, x) for name, values in SAMPLES.items() for x in values.tolist()]
-    return frame(spark, [*rows, ("single", None), ("void", None), (None, 1.0)], "g string, x double")
+    rows += [("single", None), ("void", None), (None, 1.0)]
+    return frame(spark, rows, "g string, x double")
 
 
 def test_quartiles_are_interpolated(spark):
@@ -108,7 +109,7 @@ def test_estimated_outlier_bounds_are_applied_exactly(spark, odd_dir, tmp_path):
 def test_frequent_values_stand_out_from_more_values_than_the_sketch_holds(spark):
     shares = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 300 = 1 THEN -2 WHEN id % 150 = 2 THEN -3"
     df = spark.range(300_000, numPartitions=8).selectExpr(f"{shares} ELSE id END AS x")
-    found = {row.value: row.estimated_rows for row in frequent_values(df, "x", 0.005, 0.001).collect()}
+    found = dict(frequent_values(df, "x", 0.005, 0.001).drop("n").collect())
     assert found == {-1: pytest.approx(100_000, abs=150), -3: pytest.approx(2000, abs=150)}
 
 

@@ -112,7 +112,8 @@ def test_only_r2_minds_a_bias_and_scores_are_only_appended(spark, line, tmp_path
     assert flat.explained_variance is None and flat.r2 is None
     for scores in ([score], [flat, score]):
         MetricsLog(SavedTable(spark, str(tmp_path))).record(scores)
-    assert_same_rows(SavedTable(spark, str(tmp_path)).read(), [(1, *score), (2, *flat), (3, *score)])
+    recorded = SavedTable(spark, str(tmp_path)).read()
+    assert_same_rows(recorded, [(1, *score), (2, *flat), (3, *score)])
 
 
 def test_least_squares_in_original_units(spark, odd_dir, splits, tmp_path):
@@ -180,8 +181,9 @@ def test_the_best_model_on_validate_is_scored_on_test_and_saved(spark, odd_dir,
 
     assert SavedTable(spark, f"{tmp_path}/validate_metrics").read().count() == 6
     saved = load_model(spark, f"{tmp_path}/model", RegressionModel)
-    inputs = frame(spark, train[FEATURES][:1].to_numpy(), ", ".join(f"{f} double" for f in FEATURES))
-    assert rows_of(inputs.select(saved.prediction())) == [pytest.approx(predictors[winner](train[:1]))]
+    schema = ", ".join(f"{name} double" for name in FEATURES)
+    [found] = rows_of(frame(spark, train[FEATURES].values[:1], schema).select(saved.prediction()))
+    assert found == pytest.approx(predictors[winner](train[:1]))
 
 
 def test_every_penalty_is_scored_and_the_best_is_marked(spark, odd_dir, splits):

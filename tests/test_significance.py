@@ -48,12 +48,16 @@ def test_undefined_tests_are_null(spark):
         assert set(row.student) == set(row.welch) == {None}
     spreads = compare_spreads(df, "x", hopeless | {"pairs": between("e", "f")})
     assert set(rows_of(spreads.select("statistic", "df", "p_value"))) == {(None, None, None)}
-    for names in (["c", "d"], ["e", "f"], ["a"], ["a", "one"]):
-        part = df.where(F.col("g").isin(names))
-        assert {row.statistic for row in group_tests.one_vs_rest_levene(part, "g", "x").collect()} == {None}
-    for names in (["c", "d"], ["a"]):
-        assert group_tests.anova(df.where(F.col("g").isin(names)), ["g"], "x").first().p_value is None
-    assert group_tests.levene(df.where("g IN ('e', 'f')"), "g", "x").first().p_value is None
+
+    def among(*names):
+        return df.where(F.col("g").isin(*names))
+
+    for part in (among("c", "d"), among("e", "f"), among("a"), among("a", "one")):
+        tests = group_tests.one_vs_rest_levene(part, "g", "x")
+        assert {row.statistic for row in tests.collect()} == {None}
+    for part in (among("c", "d"), among("a")):
+        assert group_tests.anova(part, ["g"], "x").first().p_value is None
+    assert group_tests.levene(among("e", "f"), "g", "x").first().p_value is None
 
 
 def test_the_rest_includes_rows_without_a_category(spark):
@@ -120,7 +124,7 @@ def test_each_pair_is_correlated_on_its_own_rows(spark):
     for a, b in np.ndindex(5, 5):
         u, v = x[~np.isnan(x[:, a] + x[:, b])][:, [a, b]].T
         r = np.corrcoef(u - u[0], v - v[0])[0, 1] if np.ptp(u) and np.ptp(v) else None
-        expected.append((f"c{a}", f"c{b}", len(u), r))
+        expected.append((f"c{a}", f"c{b}", len(u), pytest.approx(r, abs=1e-7)))
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "64"}):
         found = sorted(rows_of(correlation.correlate_all(df, df.columns)))
-    assert found == [(*pair, r if r is None else pytest.approx(r, abs=1e-7)) for *pair, r in expected]
+    assert found == expected

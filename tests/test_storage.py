@@ -19,7 +19,7 @@ from tests.support import assert_same_rows, assert_same_table, frame, plan_of, r
 
 
 def half_written(table_folder):
-    """What a job leaves behind when it is stopped in the middle of a write. The bytes are made up."""
+    """What a job leaves behind when it is stopped in mid-write. The content is made up."""
     version = table_folder / "0000000000-full-stopped"
     version.mkdir(parents=True)
     (version / "part-00000").write_text("id,parcelid\n1,")
@@ -46,7 +46,7 @@ def test_a_failed_write_changes_nothing_and_nothing_is_removed(spark, tmp_path):
     leftover = half_written(tmp_path)
     table = SavedTable(spark, str(tmp_path)).replace(spark.range(3))
     with pytest.raises(Exception, match="stopped"):
-        table.replace(spark.range(9).select(F.when(F.col("id") == 8, F.raise_error("stopped")).cast("int")))
+        table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) AS id"))
     assert table.read().count() == 3 and leftover.exists()
 
 
@@ -113,7 +113,7 @@ def test_csv_types_are_inferred_from_all_rows(spark, tmp_path):
         (preparation.prepare_properties, "extract_latest"),
     ],
 )
-def test_a_complete_extract_is_reused_and_a_partial_one_is_not(spark, odd_dir, tmp_path, job, saved_as):
+def test_only_a_complete_extract_is_reused(spark, odd_dir, tmp_path, job, saved_as):
     half_written(tmp_path / saved_as)
     job(spark, odd_dir, str(tmp_path))
     without_sources = job(spark, f"{tmp_path}/no such folder", str(tmp_path))

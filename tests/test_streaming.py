@@ -48,9 +48,10 @@ def test_no_row_is_lost_or_doubled_by_a_stop(spark, tmp_path, monkeypatch, job,
         assert_same_table(job(spark, folder, output).toArrow(), run_sql(folder, sql))
         for rows in later:
             deliver(tmp_path / "data", source, rows)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="purpose"):
+        with monkeypatch.context() as patch:
             stop_after_next_write(patch)
-            job(spark, folder, output)
+            with pytest.raises(StreamingQueryException, match="on purpose"):
+                job(spark, folder, output)
         resumed = job(spark, folder, output).toArrow()
 
     assert_same_table(resumed, run_sql(folder, sql))
