@@ -1,14 +1,13 @@
-"""Equi-joins that stay balanced when a few keys hold much of the data.
+"""Equi-joins that stay balanced when a few keys hold much of either table.
 
-"Facts" is the side where a key may repeat without limit, such as sales; "entities" is the side
-that describes the keys, such as properties. Adaptive execution splits oversized partitions only
-for some join types and plan shapes, and never for windows, so hot keys are salted here.
+Adaptive execution splits oversized partitions only for some join types and plan shapes, and never
+for windows. So hot keys are salted here.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -26,9 +25,9 @@ SMALL_LOOKUP_BYTES = 4 * 2**20
 PROBED_SHARE = 0.02
 _MIN_SIGHTINGS = 5
 
-# A key is hot from a quarter of an average partition, and gets 8 salts for each such quarter.
+# A key is hot from a quarter of an average partition, and is cut into 8 pieces per such quarter.
 _HOT_KEYS_PER_PARTITION = 4
-_SALTS_PER_HOT_KEY = 8
+_PIECES_PER_HOT_KEY = 8
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -41,109 +40,115 @@ def _will_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def with_key(df: DataFrame, key: str) -> DataFrame:
+    """The rows that can match at all."""
+    return df.where(column(key).isNotNull())
+
+
+def hot_keys(df: DataFrame, key: str) -> dict[object, int]:
+    """The hot values of ``key``, each with the number of pieces to cut its rows into.
+
+    There are at most four per shuffle partition, and none in a table small enough to broadcast.
+    """
+    if _will_broadcast(df):
+        return {}
+    most = _HOT_KEYS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probe = df.select(column(key).alias("key")).dropna().sample(PROBED_SHARE, seed=0)
+    seen = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
+    hot_from = max(seen.pop(None, 0) / most, _MIN_SIGHTINGS)
+    return {
+        value: math.ceil(_PIECES_PER_HOT_KEY * sightings / hot_from)
+        for value, sightings in seen.items()
+        if sightings >= hot_from
+    }
 
 
 @dataclass(frozen=True)
 class Salting:
-    """Into how many ``salts`` each hot value of ``key`` is divided.
+    """How the :func:`hot_keys` of the two sides of a join are spread.
 
-    The facts of a hot key are dealt out over its salts, and its entities are repeated once per
-    salt. There are at most four hot keys per shuffle partition, so their list can be broadcast.
-    An ``outer`` join keeps rows without a key, which would all hash alike, so it scatters them.
+    Each row of a hot key goes to one piece of its own side, and is repeated for every piece of the
+    other side. The salt names such a pair of pieces, so any two rows meet exactly once. A ``left``
+    join also scatters its rows without a key, which would all hash alike.
     """
 
     COLUMN: ClassVar[str] = "_salt"
 
     key: str
-    salts: Mapping[object, int]
-    outer: bool = False
-
-    @classmethod
-    def find(cls, facts: DataFrame, key: str, outer: bool = False) -> Salting:
-        """Look for hot keys, unless the table is so small that Spark would broadcast it."""
-        if _will_broadcast(facts):
-            return cls(key, {}, outer)
-        most = _HOT_KEYS_PER_PARTITION * _partitions(facts)
-        probe = facts.select(column(key).alias("key")).dropna().sample(PROBED_SHARE, seed=0)
-        seen = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
-        hot_from = max(seen.pop(None, 0) / most, _MIN_SIGHTINGS)
-        salts = {
-            value: math.ceil(_SALTS_PER_HOT_KEY * sightings / hot_from)
-            for value, sightings in seen.items()
-            if sightings >= hot_from
-        }
-        return cls(key, salts, outer)
+    left_pieces: Mapping[object, int]
+    right_pieces: Mapping[object, int]
+    how: str = "inner"
+
+    def __post_init__(self) -> None:
+        if self.how not in ("inner", "left"):
+            raise ValueError(f"Cannot salt a {self.how} join")
+
+    @property
+    def hot(self) -> list:
+        """The values that are hot on either side."""
+        return list({**self.left_pieces, **self.right_pieces})
 
     @property
     def keys(self) -> list[str]:
         """The columns to join or partition on."""
-        return [self.key, self.COLUMN] if self.salts or self.outer else [self.key]
-
-    def is_hot(self) -> Column:
-        return column(self.key).isNotNull() & column(self.key).isin(list(self.salts))
-
-    def deal_out(self, facts: DataFrame) -> DataFrame:
-        """Give each fact one of its key's salts."""
-        return self._salted(facts, lambda salts: F.array(F.pmod(_row_hash(facts), salts)))
-
-    def join(self, facts: DataFrame, entities: DataFrame, how: str = "inner") -> DataFrame:
-        """Join facts that have been dealt out to the entities, repeated with every salt."""
-        repeated = self._salted(entities, lambda salts: F.sequence(F.lit(0), salts - 1))
-        return facts.join(repeated, self.keys, how).drop(self.COLUMN)
-
-    def _salted(self, df: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
-        """One row per salt; ``choose`` picks a hot row's salts, given how many its key has."""
+        return [self.key, self.COLUMN] if self.hot or self.how == "left" else [self.key]
+
+    def salt_left(self, left: DataFrame) -> DataFrame:
+        """The left rows with their salts."""
+        scatter = _row_hash_sql(left)
+        first = f"pmod({scatter}, _left) * _right"
+        salts = f"sequence({first}, {first} + _right - 1)"
+        if self.how == "left":
+            return self._salted(left, salts, f"if({quoted(self.key)} IS NULL, {scatter}, 0)")
+        return self._salted(with_key(left, self.key), salts)
+
+    def join(self, salted_left: DataFrame, right: DataFrame) -> DataFrame:
+        """Salt the right rows and join them to the result of :meth:`salt_left`."""
+        salts = f"sequence(pmod({_row_hash_sql(right)}, _right), _left * _right - 1, _right)"
+        salted = self._salted(with_key(right, self.key), salts).withColumn("_found", F.lit(True))
+        joined = salted_left.join(salted, self.keys, self.how)
+        return joined.where(F.col("_found") | ~self._is_repeated()).drop(self.COLUMN, "_found")
+
+    def _is_repeated(self) -> Column:
+        """Such a left row is known to match, so a copy that met an empty piece must not stay."""
+        return column(self.key).isNotNull() & column(self.key).isin(list(self.right_pieces))
+
+    def _salted(self, df: DataFrame, hot_salts: str, other_salt: str = "0") -> DataFrame:
         if self.COLUMN not in self.keys:
             return df
-        rows, chosen = df, F.array(F.lit(0))
-        if self.salts:
-            schema = StructType([df.schema[self.key]]).add("_salts", "integer")
-            hot = literal_table(df.sparkSession, self.salts.items(), schema)
-            rows = df.join(F.broadcast(hot), self.key, "left")
-            chosen = F.when(F.col("_salts").isNotNull(), choose(F.col("_salts"))).otherwise(chosen)
-        if self.outer:
-            chosen = F.when(column(self.key).isNull(), F.array(_row_hash(df))).otherwise(chosen)
-        salted = rows.withColumn(self.COLUMN, F.explode_outer(chosen))
-        return salted.selectExpr(*map(quoted, df.columns), self.COLUMN)
-
-
-def _row_hash(df: DataFrame) -> Column:
+        if not self.hot:
+            return df.withColumn(self.COLUMN, F.expr(other_salt))
+        pieces = literal_table(
+            df.sparkSession,
+            [(k, self.left_pieces.get(k, 1), self.right_pieces.get(k, 1)) for k in self.hot],
+            StructType([df.schema[self.key]]).add("_left", "long").add("_right", "long"),
+        )
+        salt = f"explode_outer(if(_left IS NULL, array({other_salt}), {hot_salts}))"
+        marked = df.join(F.broadcast(pieces), self.key, "left")
+        return marked.selectExpr(*map(quoted, df.columns), f"{salt} AS {self.COLUMN}")
+
+
+def _row_hash_sql(df: DataFrame) -> str:
     """A hash that a retried task repeats. The partition number pulls identical rows apart."""
-    return F.expr(f"hash(spark_partition_id(), {', '.join(map(quoted, df.columns))})")
-
+    return f"hash(spark_partition_id(), {', '.join(map(quoted, df.columns))})"
 
-def with_key(df: DataFrame, key: str) -> DataFrame:
-    """The rows that can match at all."""
-    return df.where(column(key).isNotNull())
 
+def skew_join(
+    left: DataFrame, right: DataFrame, key: str, how: str = "inner", right_is_even: bool = False
+) -> DataFrame:
+    """An ``inner`` or ``left`` join that salts hot keys, unless Spark is going to broadcast.
 
-def skew_join(facts: DataFrame, entities: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An ``inner`` or ``left`` join that salts hot keys, unless Spark is going to broadcast."""
-    if how not in ("inner", "left"):
-        raise ValueError(f"Cannot salt a {how} join")
-    if _will_broadcast(entities):
-        return facts.join(entities, key, how)
-    salting = Salting.find(facts, key, outer=how == "left")
-    kept = facts if salting.outer else with_key(facts, key)
-    return salting.join(salting.deal_out(kept), with_key(entities, key), how)
+    Finding hot keys costs a scan of each side's key. ``right_is_even`` spares the right side's, if
+    that is known to have only a few rows per key.
+    """
+    if _will_broadcast(right) or (how == "inner" and _will_broadcast(left)):
+        return left.join(right, key, how)
+    salting = Salting(key, hot_keys(left, key), {} if right_is_even else hot_keys(right, key), how)
+    return salting.join(salting.salt_left(left), right)
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+def lookup_join(df: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join a table that is expected to be small: broadcast if it is, salted if it is not."""
     if estimated_bytes(lookup) <= SMALL_LOOKUP_BYTES:
-        return facts.join(F.broadcast(lookup), key, how)
-    return skew_join(facts, lookup, key, how)
-
-
-def attach_facts(entities: DataFrame, facts: DataFrame, key: str, flag: str) -> DataFrame:
-    """Every entity with each of its facts, or once with nulls; column ``flag`` tells which.
-
-    A hot key is known to have facts, so a copy of its entity whose salt got none is dropped.
-    """
-    facts = with_key(facts, key)
-    salting = Salting.find(facts, key, outer=True)
-    marked = salting.deal_out(facts).withColumn("_found", F.lit(True))
-    joined = salting.join(marked, entities, "right").withColumn(flag, F.col("_found").isNotNull())
-    return joined.where(column(flag) | ~salting.is_hot()).drop("_found")
+        return df.join(F.broadcast(lookup), key, how)
+    return skew_join(df, lookup, key, how, right_is_even=True)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from residuum.functions.columns import column, quoted
-from residuum.operators.joins import Salting, with_key
+from residuum.operators.joins import Salting, hot_keys
 
 
 def nulls_last(name: str) -> tuple[Column, Column]:
@@ -40,31 +40,31 @@ def _one_per_key(df, key, choose, order_by, aggregates) -> DataFrame:
 
 def latest_per_key(df: DataFrame, key: str, time: str) -> DataFrame:
     """All rows at the greatest ``time`` of their key, ties included; none without key or time."""
-    return _latest(df, Salting.find(df, key), time).drop(Salting.COLUMN)
+    return _latest(df, time, Salting(key, hot_keys(df, key), {})).drop(Salting.COLUMN)
 
 
-def join_latest(entities: DataFrame, facts: DataFrame, key: str, time: str) -> DataFrame:
-    """Each entity with the latest facts of its key. Entities without facts are left out.
+def join_latest(events: DataFrame, entities: DataFrame, time: str, salting: Salting) -> DataFrame:
+    """Each entity with the latest events of its key. Entities without events are left out.
 
-    Ranking and join share their partitioning, so each table is shuffled once.
+    ``salting`` names the key and has the events on its left. Ranking and join share their
+    partitioning, so each table is shuffled once.
     """
-    salting = Salting.find(facts, key)
-    joined = salting.join(_latest(facts, salting, time), with_key(entities, key))
-    return joined.selectExpr(*map(quoted, dict.fromkeys(entities.columns + facts.columns)))
+    joined = salting.join(_latest(events, time, salting), entities)
+    return joined.selectExpr(*map(quoted, dict.fromkeys(entities.columns + events.columns)))
 
 
-def _latest(facts: DataFrame, salting: Salting, time: str) -> DataFrame:
-    """The latest facts with their salts.
+def _latest(events: DataFrame, time: str, salting: Salting) -> DataFrame:
+    """The latest events with their salts.
 
     Ranking within a salt would not see a hot key's other rows. So the few hot keys get their latest
     time from an aggregate first, and their older rows never enter the shuffle.
     """
-    key = salting.key
-    timed = with_key(facts, key).where(column(time).isNotNull())
-    if salting.salts:
-        hot = timed.where(salting.is_hot())
+    key, timed = salting.key, events.where(column(time).isNotNull())
+    if salting.hot:
+        hot = timed.where(column(key).isin(salting.hot))
         newest = hot.groupBy(column(key)).agg(F.max(column(time)).alias("_newest"))
         is_current = F.col("_newest").isNull() | (column(time) == F.col("_newest"))
-        timed = timed.join(F.broadcast(newest), key, "left").where(is_current).drop("_newest")
+        timed = timed.join(F.broadcast(newest), key, "left").where(is_current)
     rank = F.rank().over(Window.partitionBy(*salting.keys).orderBy(column(time).desc()))
-    return salting.deal_out(timed).withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    salted = salting.salt_left(timed.selectExpr(*map(quoted, events.columns)))
+    return salted.withColumn("_rank", rank).where("_rank = 1").drop("_rank")

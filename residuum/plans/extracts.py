@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from residuum.catalog import job
-from residuum.operators.joins import attach_facts, skew_join
+from residuum.operators.joins import Salting, hot_keys, skew_join
 from residuum.operators.per_key import join_latest
 from residuum.plans import housing
 from residuum.plans.sales import first_per_parcel
@@ -38,9 +38,11 @@ LATEST_SALES_QUERY = """
 PARCEL_RANGE_QUERY = "SELECT MIN(parcelid) AS lo, MAX(parcelid) AS hi FROM properties_2017"
 
 
-def with_latest_sales(properties: DataFrame, sales: DataFrame) -> DataFrame:
-    """Each property with all sales on its parcel's latest date. Unsold ones are left out."""
-    return join_latest(properties, sales, "parcelid", "transactiondate")
+def with_latest_sales(tables: SourceTables, properties: DataFrame) -> DataFrame:
+    """Rows of the roll with all sales on their parcel's latest date. Unsold ones are left out."""
+    sales = tables.sales()
+    hot = (hot_keys(table, "parcelid") for table in (sales, tables.properties().select("parcelid")))
+    return join_latest(sales, properties, "transactiondate", Salting("parcelid", *hot))
 
 
 def first_sales_extract(tables: SourceTables, sales: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def extract_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = SourceTables(spark, data_dir)
     located = tables.properties().where(housing.is_located())
-    return tables.describe_codes(with_latest_sales(located, tables.sales()))
+    return tables.describe_codes(with_latest_sales(tables, located))
 
 
 def csv_extract(spark: SparkSession, data_dir: str, path: str, refresh: bool = False) -> DataFrame:
@@ -150,8 +152,8 @@ def sold_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = SourceTables(spark, data_dir)
     figures = [F.count("*").alias("num_sales"), F.max("transactiondate").alias("last_sold")]
     history = tables.sales().groupBy("parcelid").agg(*figures)
-    sold = skew_join(tables.properties().select("id", "parcelid"), history, "parcelid")
-    return sold.select("id", *history.columns)
+    roll = tables.properties().select("id", "parcelid")
+    return skew_join(roll, history, "parcelid", right_is_even=True).select("id", *history.columns)
 
 
 @job
@@ -159,9 +161,12 @@ def entity_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every property with all its sales, or once if unsold, and whether it is registered."""
     tables = SourceTables(spark, data_dir)
     register = tables.read(REGISTER).withColumn("is_registered", F.lit(True))
-    listed = skew_join(tables.properties().select("id", "parcelid"), register, "parcelid", "left")
+    sales = tables.sales().withColumn("has_transaction", F.lit(True))
+    roll = tables.properties().select("id", "parcelid")
+    listed = skew_join(roll, register, "parcelid", "left", right_is_even=True)
+    salting = Salting("parcelid", hot_keys(roll, "parcelid"), hot_keys(sales, "parcelid"), "left")
     return (
-        attach_facts(listed, tables.sales(), "parcelid", "has_transaction")
-        .fillna({"is_registered": False})
+        salting.join(salting.salt_left(listed), sales)
+        .fillna(False)
         .select("id", "parcelid", *SALE_FACTS, "has_transaction", "is_registered")
     )

@@ -168,7 +168,7 @@ def _narrow_extract(
     before_join = [name for name in columns if name not in (*SALE_FACTS, "parcelid")]
     flagged = flags.add_to(properties).withColumn("split", _split())
     narrow = flagged.selectExpr("parcelid", *before_join)
-    sold = flags.add_to(with_latest_sales(narrow, tables.sales()))
+    sold = flags.add_to(with_latest_sales(tables, narrow))
     return materialize(sold.selectExpr(*columns)), flags
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from residuum.operators import joins
-from residuum.operators.joins import Salting, attach_facts, lookup_join, skew_join
+from residuum.operators.joins import Salting, hot_keys, lookup_join, skew_join
 from residuum.operators.per_key import (
     first_per_key,
     join_latest,
@@ -51,23 +51,33 @@ def latest_facts():
     return [fact for fact in dated if fact[1] == newest[fact[0]]]
 
 
-def test_only_the_hot_key_is_salted(tables):
-    assert list(Salting.find(tables[0], "key").salts) == [HOT]
+def test_only_the_hot_key_is_found(tables):
+    assert list(hot_keys(tables[0], "key")) == [HOT] and not hot_keys(tables[1], "key")
 
 
 def test_a_table_that_can_be_broadcast_is_not_probed(spark):
-    assert not Salting.find(literal_table(spark, FACTS, "key long, d int, x double"), "key").salts
+    assert not hot_keys(literal_table(spark, FACTS, "key long, day int, amount double"), "key")
 
 
-def test_inner_join_is_whole_and_balanced(spark, tables):
+@pytest.mark.parametrize("sides", [tuple, reversed])
+def test_inner_join_is_whole_and_balanced(spark, tables, sides):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        rows = rows_of(skew_join(*tables, "key").withColumn("task", F.spark_partition_id()))
+        joined = skew_join(*sides(tables), "key")
+        rows = rows_of(joined.select("key", "day", "amount", "name", F.spark_partition_id()))
     assert Counter(row[:-1] for row in rows) == Counter(matches(FACTS))
     copies = Counter(row[-1] for row in rows if row[:3] == (HOT, 50, 0.5))
     assert len(copies) > 1
     assert max(Counter(row[-1] for row in rows).values()) < len(rows) / 3
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_rows_of_a_key_that_is_hot_on_both_sides_meet_once(tables, how):
+    facts, entities = tables
+    salting = Salting("key", {HOT: 5, 8: 2}, {HOT: 3, 100: 4}, how)
+    joined = salting.join(salting.salt_left(facts), entities)
+    assert Counter(rows_of(joined)) == Counter(rows_of(facts.join(entities, "key", how)))
+
+
 def test_left_join_keeps_unmatched_and_keyless_facts(tables):
     known = {key for key, _ in ENTITIES if key is not None}
     expected = matches(FACTS) + [(*fact, None) for fact in FACTS if fact[0] not in known]
@@ -82,9 +92,10 @@ def test_other_join_types_are_refused(tables):
 def test_entities_without_facts_appear_once(tables):
     facts, entities = tables
     only_copies = facts.where((F.col("key") != HOT) | (F.col("day") == 50))
-    expected = [(*row, True) for row in matches(f for f in FACTS if f[0] != HOT or f[1] == 50)]
-    expected += [(None, None, None, "c", False), (9, None, None, "e", False)]
-    assert Counter(rows_of(attach_facts(entities, only_copies, "key", "has"))) == Counter(expected)
+    expected = matches(fact for fact in FACTS if fact[0] != HOT or fact[1] == 50)
+    expected += [(None, None, None, "c"), (9, None, None, "e")]
+    joined = skew_join(entities, only_copies, "key", "left").select("key", "day", "amount", "name")
+    assert Counter(rows_of(joined)) == Counter(expected)
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(tables, monkeypatch):
@@ -101,7 +112,7 @@ def test_latest_rows_include_ties_and_copies(tables):
 
 def test_joining_the_latest_rows_shuffles_each_table_once(tables):
     facts, entities = tables
-    joined = join_latest(entities, facts, "key", "day")
+    joined = join_latest(facts, entities, "day", Salting("key", hot_keys(facts, "key"), {100: 3}))
     salted_shuffles = [line for line in plan_of(joined).splitlines() if "hashpartitioning" in line]
     assert sum(Salting.COLUMN in line for line in salted_shuffles) == 2
     found = rows_of(joined.select("key", "day", "amount", "name"))
