@@ -1,90 +1,125 @@
-"""The command line: list the jobs, run one of them, or run the whole study."""
+"""The command line: import the source tables, run single jobs, or run the whole study."""
 
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import inspect
 import json
 import logging
 from collections.abc import Sequence
+from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from residuum.catalog import Job, all_jobs
+from residuum.plans.acquisition import import_tables
+from residuum.plans.homes import STUDY_FOLDER_SETTING
 from residuum.plans.study import run_study
 from residuum.session import create_session
 from residuum.sources.csv_files import CSV
+from residuum.sources.database import Database
 from residuum.sources.saved import PARQUET, SavedTable
 
 _FORMATS = {"parquet": PARQUET, "csv": CSV}
+_NOT_OPTIONS = ("spark", "data_dir", "output_dir")
 
 
-def _option(text: str) -> tuple[str, object]:
-    name, _, value = text.partition("=")
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    return SparkSession.getActiveSession() or create_session(master=arguments.master)
+
+
+def _defaults(job: Job) -> dict[str, object]:
+    parameters = inspect.signature(job).parameters.values()
+    return {p.name: p.default for p in parameters if p.name not in _NOT_OPTIONS}
+
+
+def _option(text: str, job: Job) -> tuple[str, object]:
+    """Read ``name=value``. A JSON object changes single fields of a default such as a recipe."""
+    name, _, written = text.partition("=")
+    if name not in _defaults(job):
+        raise argparse.ArgumentError(None, f"{job.__name__} has no option {name!r}")
     try:
-        return name, json.loads(value)
+        value = json.loads(written)
     except json.JSONDecodeError:
-        return name, value
+        value = written
+    default = _defaults(job)[name]
+    if dataclasses.is_dataclass(default):
+        return name, dataclasses.replace(default, **value)
+    return name, written if isinstance(default, str) else value
+
+
+def _list(_: argparse.Namespace) -> None:
+    for name, job in all_jobs().items():
+        print(name, *(f"[{option}]" for option in _defaults(job)))
+        print(f"    {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _import(arguments: argparse.Namespace) -> None:
+    connection = json.loads(Path(arguments.database).read_text(encoding="utf-8"))
+    url = connection.pop("url")
+    database = Database(url, {name: str(value) for name, value in connection.items()})
+    import_tables(_session(arguments), database, arguments.data, arguments.connections)
 
 
-def _parser(job_names: Sequence[str]) -> argparse.ArgumentParser:
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--data", required=True, help="folder of the source tables")
-    folders.add_argument("--output", required=True, help="folder for results, tables and models")
-    folders.add_argument("--master", help="Spark master, unless spark-submit names one")
+def _run(arguments: argparse.Namespace) -> None:
+    """Each job gets a folder of its own, with its ``result`` next to whatever else it saves."""
+    job, folder = all_jobs()[arguments.job], f"{arguments.output}/{arguments.job}"
+    options = dict(_option(text, job) for text in arguments.set)
+    if "output_dir" in inspect.signature(job).parameters:
+        options["output_dir"] = folder
+    spark = _session(arguments)
+    if arguments.study:
+        spark.conf.set(STUDY_FOLDER_SETTING, arguments.study)
+    result = SavedTable(spark, f"{folder}/result", _FORMATS[arguments.format])
+    result.replace(job(spark, arguments.data, **options)).read().show(truncate=30)
 
+
+def _study(arguments: argparse.Namespace) -> None:
+    run_study(_session(arguments), arguments.data, arguments.output, arguments.stop_after).show()
+
+
+def _parser() -> argparse.ArgumentParser:
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--data", required=True, help="folder of the source tables")
+    common.add_argument("--master", help="Spark master, unless spark-submit names one")
     parser = argparse.ArgumentParser(prog="residuum", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs and their options")
-    run = commands.add_parser("run", parents=[folders], help="run one job and save its result")
-    run.add_argument("job", choices=job_names, metavar="JOB")
+    commands = parser.add_subparsers(required=True)
+
+    commands.add_parser("list", help="list the jobs and their options").set_defaults(action=_list)
+
+    fetch = commands.add_parser("import", parents=[common], help="copy the tables from a database")
+    fetch.add_argument("--database", required=True, help="JSON file with url and JDBC properties")
+    fetch.add_argument("--connections", type=int, default=8, help="parallel reads per table")
+    fetch.set_defaults(action=_import)
+
+    run = commands.add_parser("run", parents=[common], help="run one job and save its result")
+    run.add_argument("job", choices=all_jobs(), metavar="JOB")
+    run.add_argument("--output", required=True, help="folder for results, tables and models")
     run.add_argument("--format", choices=_FORMATS, default="parquet", help="format of the result")
+    run.add_argument("--study", help="folder where the prepared homes are kept between jobs")
     run.add_argument(
         "--set",
-        type=_option,
         action="append",
         default=[],
         metavar="NAME=VALUE",
         help="an option of the job; the value is JSON or plain text",
     )
-    study = commands.add_parser("study", parents=[folders], help="run or resume the whole study")
+    run.set_defaults(action=_run)
+
+    study = commands.add_parser("study", parents=[common], help="run or resume the whole study")
+    study.add_argument("--output", required=True, help="folder for the stages' tables and models")
     study.add_argument("--stop-after", metavar="STAGE", help="the last stage to run")
+    study.set_defaults(action=_study)
     return parser
 
 
-def _options(job: Job) -> list[str]:
-    parameters = inspect.signature(job).parameters
-    return [name for name in parameters if name not in ("spark", "data_dir", "output_dir")]
-
-
-def _run_job(spark: SparkSession, job: Job, arguments: argparse.Namespace) -> DataFrame:
-    """Each job gets a folder of its own, with its ``result`` next to whatever else it saves."""
-    folder, options = f"{arguments.output}/{arguments.job}", dict(arguments.set)
-    if "output_dir" in inspect.signature(job).parameters:
-        options["output_dir"] = folder
-    result = SavedTable(spark, f"{folder}/result", _FORMATS[arguments.format])
-    return result.replace(job(spark, arguments.data, **options)).read()
-
-
 def main(argv: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
-    parser = _parser(list(jobs))
-    arguments = parser.parse_args(argv)
-    if arguments.command == "list":
-        for name, job in jobs.items():
-            print(name, *(f"[{option}]" for option in _options(job)))
-            print(f"    {inspect.getdoc(job).splitlines()[0]}")
-        return
-    if arguments.command == "run":
-        for name, _ in arguments.set:
-            if name not in _options(jobs[arguments.job]):
-                parser.error(f"{arguments.job} has no option {name!r}")
-
     logging.basicConfig(format="%(message)s")
     logging.getLogger("residuum").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or create_session(master=arguments.master)
-    if arguments.command == "study":
-        result = run_study(spark, arguments.data, arguments.output, arguments.stop_after)
-    else:
-        result = _run_job(spark, jobs[arguments.job], arguments)
-    result.show(truncate=30)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    try:
+        arguments.action(arguments)
+    except argparse.ArgumentError as error:
+        parser.error(str(error))

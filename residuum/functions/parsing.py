@@ -1,13 +1,14 @@
-"""Strict parsers for the fields of CSV lines.
+"""Strict conversions of text to typed values.
 
 Spark's casts are lenient: they take ``2017-11`` for a date and ``inf`` or ``1f`` for a number.
-These expressions check the spelling first and give null for whatever does not fit.
+The parsers here check the spelling first and give null for whatever does not fit.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 NOT_A_NUMBER = "NaN"
 
@@ -44,3 +45,11 @@ def parse_decimal(text: Column) -> Column:
 def parse_day(text: Column) -> Column:
     """A real calendar day written ``yyyy-MM-dd``, from the year 1."""
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+
+
+def cast_or_fail(value: Column, data_type: DataType) -> Column:
+    """A cast, such as of text to a timestamp, that fails on a bad value even outside ANSI mode."""
+    converted = value.try_cast(data_type)
+    complaint = F.concat(F.lit(f"Not a {data_type.simpleString()}: "), value.cast("string"))
+    is_bad = value.isNotNull() & converted.isNull()
+    return F.when(is_bad, F.raise_error(complaint)).otherwise(converted)

@@ -11,6 +11,7 @@ from residuum.functions import statistics
 from residuum.functions.columns import column, double
 from residuum.operators.joins import lookup_join
 from residuum.operators.quantiles import QUARTILES, grouped_quantiles
+from residuum.operators.shaping import group_and_value
 from residuum.sources.scratch import settle
 
 _CELLS_PER_BANDWIDTH = 64
@@ -67,8 +68,7 @@ def density_curves(
     the cell's summed kernels to within rounding error (the fast Gauss transform of Greengard and
     Strain, 1991), so the work per row does not depend on the number of points.
     """
-    values = df.select(column(group).alias("group"), column(value).cast("double").alias("value"))
-    values = values.dropna()
+    values = group_and_value(df, group, value).dropna()
     curves = _lay_out_curves(values, points, overhang, limits, by_share)
     sums = _kernel_sums(_cells(values, curves), curves, points)
     return (

@@ -26,6 +26,7 @@ def score_predictions(df: DataFrame, target: str, predictions: Mapping[str, Colu
     actual, residual = F.col("actual"), F.col("actual") - F.col("predicted")
     total = statistics.squared_deviations(actual)
     predicted = F.array(*predictions.values()).cast("array<double>")
+    # The plain explode would make Spark compute all predictions again, just to see that they exist.
     scores = (
         df.select(column(target).cast("double").alias("actual"), predicted.alias("predictions"))
         .select("actual", F.posexplode_outer("predictions").alias("place", "predicted"))
@@ -44,9 +45,11 @@ def score_predictions(df: DataFrame, target: str, predictions: Mapping[str, Colu
 
 
 def tweedie_deviance(actual: Column, predicted: Column, power: float) -> Column:
-    """A row's Tweedie deviance, for any power other than 1 and 2."""
-    if power in (1, 2):
-        raise ValueError("The deviances of power 1 and 2 are limits that this formula lacks")
+    """A row's Tweedie deviance, for a positive target."""
+    if power == 1:
+        return 2 * (actual * F.log(actual / predicted) - actual + predicted)
+    if power == 2:
+        return 2 * (F.log(predicted / actual) + actual / predicted - 1)
     return 2 * (
         F.pow(actual, 2 - power) / ((1 - power) * (2 - power))
         - actual * F.pow(predicted, 1 - power) / (1 - power)

@@ -7,23 +7,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from residuum.functions import statistics
 from residuum.functions.columns import column, double
 from residuum.operators.joins import lookup_join
-from residuum.operators.ordering import position_in_group, running_sum, sort_into_blocks
 from residuum.operators.quantiles import grouped_quantiles
-from residuum.operators.shaping import stack
-from residuum.sources.scratch import cached, literal_table, settle
+from residuum.operators.shaping import group_and_value, stack
+from residuum.sources.scratch import literal_table, settle
 
 # The table of all pairs of groups is divided into this many tiles each way.
 _TILES = 16
 
-# A sum of squares below this share of the sums that it was subtracted from is rounding noise.
-_NOISE = 1e-13
-
 
 def summarize_groups(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per combination of ``keys`` with values: their ``n``, ``mean`` and ``squares``."""
@@ -97,7 +93,7 @@ def levene(df: DataFrame, group: str, value: str) -> DataFrame:
 
     It is the ANOVA of the distances from each group's exact median (Brown and Forsythe, 1974).
     """
-    values = _group_and_value(df, group, value)
+    values = group_and_value(df, group, value)
     medians = settle(grouped_quantiles(values, "group", "value", {"median": 0.5}).drop("n"))
     distances = lookup_join(values, medians, "group", "inner").withColumns(
         {"factor": F.lit(group), "distance": F.expr("abs(value - median)")}
@@ -107,11 +103,6 @@ def levene(df: DataFrame, group: str, value: str) -> DataFrame:
     return _anova_table(groups.withColumn("squares", sample["squares"]), [group])
 
 
-def _group_and_value(df: DataFrame, group: str, value: str) -> DataFrame:
-    pairs = df.select(column(group).alias("group"), column(value).cast("double").alias("value"))
-    return pairs.where("value IS NOT NULL")
-
-
 def pairwise_welch(df: DataFrame, group: str, value: str, within: Sequence[str] = ()) -> DataFrame:
     """Welch's test between every two non-null groups, separately for each stratum in ``within``.
 
@@ -142,87 +133,3 @@ def pairwise_welch(df: DataFrame, group: str, value: str, within: Sequence[str]
             *statistics.welch(a, b).columns("t_statistic"),
         )
     )
-
-
-def one_vs_rest_levene(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Levene's test, centred on exact medians, of each non-null group against all other rows.
-
-    Copying the rest for every group would multiply the rows by the number of groups. Instead all
-    values are sorted once. A group's own rows tell where the middle of its rest lies in that
-    order, and the rest's sums are those of all rows minus the group's.
-    """
-    with cached(_group_and_value(df, group, value)) as values:
-        ordered = sort_into_blocks(values, [F.col("value")])
-    [(everyone,)] = ordered.agg(statistics.summarize(F.col("value"))).collect()
-    ordered = ordered.withColumn("centred", F.col("value") - double(everyone.mean))
-    groups = _with_middle_of_rest(ordered, _own_figures(ordered, everyone.n))
-    own, rest = _distance_samples(everyone)
-    outcome = statistics.two_sample_anova(F.col("own"), F.col("rest"))
-    return groups.withColumns({"own": own, "rest": rest}).select(
-        F.col("group").alias(group),
-        "n_group",
-        "n_rest",
-        "median_group",
-        "median_rest",
-        outcome.statistic.alias("statistic"),
-        outcome.p_value.alias("p_value"),
-    )
-
-
-def _own_figures(ordered: DataFrame, total: int) -> DataFrame:
-    """What a group's rows tell about itself and about the positions of its rest's middle values."""
-    own = ordered.where("group IS NOT NULL")
-    sizes = settle(own.groupBy("group").agg(F.count("*").alias("n_group")))
-    # A row precedes the k-th row of the rest if fewer than k rows of the rest precede it.
-    before_lower = "position - place < (n_rest + 1) div 2"
-    before_upper = "position - place < n_rest div 2 + 1"
-    figures = {
-        "median_group": "avg(value) FILTER (WHERE abs(2 * place - n_group - 1) <= 1)",
-        "distance_sum": "sum(centred * sign(2 * place - n_group - 1))",
-        "own_sum": "sum(centred)",
-        "own_squares": "sum(centred * centred)",
-        "own_sum_before": f"sum(if({before_lower}, centred, 0))",
-        "lower_middle": f"(n_rest + 1) div 2 + count_if({before_lower})",
-        "upper_middle": f"n_rest div 2 + 1 + count_if({before_upper})",
-    }
-    return settle(
-        lookup_join(position_in_group(own, "group", "place"), sizes, "group", "inner")
-        .withColumn("n_rest", total - F.col("n_group"))
-        .groupBy("group", "n_group", "n_rest")
-        .agg(*(F.expr(f"{formula} AS {name}") for name, formula in figures.items()))
-    )
-
-
-def _with_middle_of_rest(ordered: DataFrame, groups: DataFrame) -> DataFrame:
-    """Add ``median_rest`` and the sum of all values up to the rest's lower middle value."""
-    wanted = groups.selectExpr("group", "explode(array(lower_middle, upper_middle)) AS position")
-    [(first, last)] = wanted.agg(F.min("position"), F.max("position")).collect()
-    totals = running_sum(ordered.drop("group"), "centred", "total", first or 0, last or 0)
-    middles = (
-        totals.join(wanted, "position")
-        .groupBy("group")
-        .agg(F.avg("value").alias("median_rest"), F.min_by("total", "position").alias("sum_before"))
-    )
-    return groups.join(middles, "group", "left")
-
-
-def _distance_samples(everyone: Row) -> tuple[Column, Column]:
-    """Summaries of the distances from the median, for the group and for its rest."""
-    all_squares = double(everyone.squares)
-
-    def sample(n: Column, total: Column, squares: Column, median: Column, distance: Column):
-        mean = F.try_divide(distance, n)
-        spread = squares - 2 * median * total + n * median * median - distance * mean
-        spread = F.when(spread > _NOISE * all_squares, spread).otherwise(0.0)
-        return F.struct(n.alias("n"), mean.alias("mean"), spread.alias("squares"))
-
-    own_sum, own_squares, n_rest = F.col("own_sum"), F.col("own_squares"), F.col("n_rest")
-    own_median = F.col("median_group") - double(everyone.mean)
-    rest_median = F.col("median_rest") - double(everyone.mean)
-    # Centred values add up to 0, and the distances are the upper half less the lower half.
-    lower_half = F.col("sum_before") - F.col("own_sum_before")
-    rest_distance = -own_sum - 2 * lower_half + (n_rest % 2) * rest_median
-    return (
-        sample(F.col("n_group"), own_sum, own_squares, own_median, F.col("distance_sum")),
-        sample(n_rest, -own_sum, all_squares - own_squares, rest_median, rest_distance),
-    )

@@ -35,9 +35,13 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _settings(df: DataFrame):
+    """The session's settings with units and fallbacks resolved."""
+    return df.sparkSession._jsparkSession.sessionState().conf()
+
+
 def _will_broadcast(df: DataFrame) -> bool:
-    settings = df.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= _settings(df).autoBroadcastJoinThreshold()
 
 
 def with_key(df: DataFrame, key: str) -> DataFrame:
@@ -52,7 +56,7 @@ def hot_keys(df: DataFrame, key: str) -> dict[object, int]:
     """
     if _will_broadcast(df):
         return {}
-    most = _HOT_KEYS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = _HOT_KEYS_PER_PARTITION * _settings(df).numShufflePartitions()
     probe = df.select(column(key).alias("key")).dropna().sample(PROBED_SHARE, seed=0)
     seen = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
     hot_from = max(seen.pop(None, 0) / most, _MIN_SIGHTINGS)

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,8 @@ from residuum.functions.columns import column, count_present, quoted
 from residuum.operators.quantiles import medians
 from residuum.operators.shaping import without
 
+_FLAGS_PER_NUMBER = 63
+
 
 def required_count(share: float, total: int) -> int:
     """How many of ``total`` values must be present; halves go to the even neighbour."""
@@ -60,40 +61,43 @@ def fill_missing(df: DataFrame, fills: Mapping[str, object]) -> DataFrame:
 
 @dataclass(frozen=True)
 class PresenceFlags:
-    """One bit per column in a single number, telling whether the row has a value there.
+    """One bit per column, packed into whole numbers, telling whether the row has a value there.
 
     Rules about missing values look at every column, while an analysis needs a few. With the flags
     standing in for the rest, a wide table is scanned once and only narrow rows are shuffled,
     stored and read again.
     """
 
-    COLUMN: ClassVar[str] = "_present"
-
     names: tuple[str, ...]
 
-    def __post_init__(self) -> None:
-        if len(self.names) > 63:
-            raise ValueError(f"At most 63 columns fit into the flags, got {len(self.names)}")
+    @property
+    def columns(self) -> list[str]:
+        """The names of the numbers that hold the flags."""
+        return list(self._words())
 
     def add_to(self, df: DataFrame) -> DataFrame:
         """Flag the columns that ``df`` has. Flags from before a join are kept."""
-        available = df.columns
-        bits = [
-            f"if({quoted(name)} IS NULL, 0L, {self._mask([name])})"
-            for name in self.names
-            if name in available
-        ]
-        earlier = self.COLUMN if self.COLUMN in available else "0L"
-        return df.withColumn(self.COLUMN, F.expr(" | ".join([earlier, *bits])))
+        available, words = df.columns, {}
+        for word, bits in self._words().items():
+            flags = [f"if({quoted(n)} IS NULL, 0, {bits[n]}L)" for n in bits if n in available]
+            words[word] = F.expr(" | ".join([word if word in available else "0L", *flags]))
+        return df.withColumns(words)
 
     def count(self, names: Collection[str]) -> Column:
         """How many of the named columns have a value in the row."""
-        return F.expr(f"bit_count({self.COLUMN} & {self._mask(names)})")
+        masks = {word: sum(bits.get(n, 0) for n in names) for word, bits in self._words().items()}
+        return F.expr(" + ".join(f"bit_count({word} & {mask}L)" for word, mask in masks.items()))
 
     def dense_columns(self, df: DataFrame, share: float) -> list[str]:
         """The flagged columns that have a value in at least ``share`` of the rows."""
-        is_present = {name: f"{self.COLUMN} & {self._mask([name])} > 0" for name in self.names}
+        words = self._words().items()
+        is_present = {name: f"{word} & {bits[name]}L > 0" for word, bits in words for name in bits}
         return _dense(df, is_present, share)
 
-    def _mask(self, names: Collection[str]) -> str:
-        return f"{sum(1 << self.names.index(name) for name in names)}L"
+    def _words(self) -> dict[str, dict[str, int]]:
+        """Each number's columns, with the value of their bits."""
+        words: dict[str, dict[str, int]] = {}
+        for place, name in enumerate(self.names):
+            word, bit = divmod(place, _FLAGS_PER_NUMBER)
+            words.setdefault(f"_present_{word}", {})[name] = 1 << bit
+        return words

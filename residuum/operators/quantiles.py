@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from residuum.functions.binning import leading_bits
-from residuum.functions.columns import any_of, column
+from residuum.functions.columns import any_of
 from residuum.operators.joins import lookup_join
+from residuum.operators.shaping import group_and_value
 from residuum.sources.scratch import materialize, settle
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -167,8 +168,7 @@ def grouped_quantiles(
     df: DataFrame, group: str, value: str, probabilities: Mapping[str, float]
 ) -> DataFrame:
     """Per non-null group with values: ``n`` and an interpolated quantile per named probability."""
-    values = df.select(column(group).alias("group"), column(value).cast("double").alias("value"))
-    values = values.dropna()
+    values = group_and_value(df, group, value).dropna()
     places = {name: (F.col("n") - 1) * p for name, p in probabilities.items()}
     ranks = F.array(*(side(place) for place in places.values() for side in (F.floor, F.ceil)))
 

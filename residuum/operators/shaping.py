@@ -65,6 +65,12 @@ def as_numbers(df: DataFrame, names: Iterable[str]) -> dict[str, Column]:
     return {name: as_number(name).cast("double") for name in names}
 
 
+def group_and_value(df: DataFrame, group: str, value: str) -> DataFrame:
+    """The rows that have a measurement, as the columns ``group`` and ``value``, a double."""
+    pairs = df.select(column(group).alias("group"), column(value).cast("double").alias("value"))
+    return pairs.where("value IS NOT NULL")
+
+
 def stack(key: str, rows: Mapping[object, Sequence[Column]]) -> Column:
     """Generator: one output row per entry of ``rows``, with the entry's name in column ``key``.
 

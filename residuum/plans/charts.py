@@ -13,8 +13,8 @@ from residuum.operators.distributions import box_summary, density_curves
 from residuum.operators.sampling import sample_per_group
 from residuum.operators.shaping import stack, union_labelled
 from residuum.plans import housing
+from residuum.plans.homes import training_homes
 from residuum.plans.housing import AREA, ERROR
-from residuum.plans.preparation import training_homes
 from residuum.plans.tables import SourceTables
 from residuum.sources.scratch import materialize
 
@@ -75,15 +75,52 @@ def violin_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_summary(materialize(sales.select("bedroomcnt", ERROR)), "bedroomcnt", ERROR)
 
 
+@job
+def training_box_plots(
+    spark: SparkSession,
+    data_dir: str,
+    groupings: Sequence[str] = ("sq_footage_bins", "month_bins", "bedrooms", "county"),
+) -> DataFrame:
+    """Quartiles and whiskers of the training homes' error by area, month, bedrooms and county."""
+    train = training_homes(spark, data_dir, [*groupings, ERROR])
+    return _ungrouped(box_summary(_in_every_grouping(train, groupings), "group", ERROR))
+
+
+def _in_every_grouping(homes: DataFrame, groupings: Sequence[str]) -> DataFrame:
+    """Each error once per grouping that gives its home a label, so that all share their passes."""
+    labels = [F.col(name).cast("string").alias(name) for name in groupings]
+    labelled = homes.unpivot(ERROR, labels, "grouped_by", "label").where("label IS NOT NULL")
+    return labelled.select(F.struct("grouped_by", "label").alias("group"), ERROR)
+
+
+def _ungrouped(figures: DataFrame) -> DataFrame:
+    return figures.select("group.*", "*").drop("group")
+
+
 @job
 def violin_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violin outlines of the training homes' error per area band and per three-month band."""
     bands = ("sq_footage_bins", "month_bins")
-    train = training_homes(spark, data_dir, [*bands, ERROR])
-    labelled = train.unpivot(ERROR, list(bands), "grouped_by", "label").where("label IS NOT NULL")
-    violins = labelled.select(F.struct("grouped_by", "label").alias("violin"), ERROR)
-    curves = density_curves(violins, "violin", ERROR, points=100, overhang=2.0, by_share=False)
-    return curves.select("violin.*", "point", "x", "density")
+    errors = _in_every_grouping(training_homes(spark, data_dir, [*bands, ERROR]), bands)
+    curves = density_curves(errors, "group", ERROR, points=100, overhang=2.0, by_share=False)
+    return _ungrouped(curves).drop("n")
+
+
+@job
+def training_scatter_grids(
+    spark: SparkSession,
+    data_dir: str,
+    axes: Sequence[str] = ("sq_footage", "transactiondate", "month", "bedrooms"),
+) -> DataFrame:
+    """The training homes' error against area, date, month and bedrooms, as counts per cell."""
+    train = training_homes(spark, data_dir, [*axes, ERROR])
+    grid = histograms.Grid.fit(train, [*axes, ERROR])
+    return (
+        grid.locate(train, y_bin=ERROR, **{axis: axis for axis in axes})
+        .unpivot("y_bin", list(axes), "x_column", "x_bin")
+        .groupBy("x_column", "x_bin", "y_bin")
+        .agg(F.count("*").alias("num_rows"))
+    )
 
 
 @job

@@ -21,8 +21,8 @@ from residuum.operators.regression import Design
 from residuum.operators.sampling import TEST, TRAIN, VALIDATE, only
 from residuum.operators.scaling import fit_min_max
 from residuum.operators.shaping import stack, union_labelled
+from residuum.plans.homes import EXPLORED_COLUMNS, prepared_homes, training_homes
 from residuum.plans.housing import CLUSTER_SEED, ERROR, LOCATION, MODEL_FEATURES, is_located
-from residuum.plans.preparation import EXPLORED_COLUMNS, explored_homes, training_homes
 from residuum.plans.tables import SourceTables
 from residuum.sources.saved import SavedTable, load_model, save_model
 from residuum.sources.scratch import literal_table, new_folder
@@ -122,7 +122,7 @@ def kmeans_holdout_assign(
     The labels come from the saved ``clustering``, just as they would in a later run.
     """
     path = f"{output_dir or new_folder(spark)}/clustering"
-    homes = explored_homes(spark, data_dir, ["id", *PLACE_AND_SIZE])
+    homes = prepared_homes(spark, data_dir, ["id", *PLACE_AND_SIZE, "split"])
     save_model(spark, path, fit_clustering(only(homes, TRAIN), PLACE_AND_SIZE, k, CLUSTER_SEED))
     labelled = load_model(spark, path, Clustering).label(homes.distinct(), with_centroid=True)
     return labelled.drop(*PLACE_AND_SIZE)
@@ -199,7 +199,7 @@ def per_cluster_regression(spark: SparkSession, data_dir: str, k: int = CLUSTERS
     Both are scored on the cluster's validate homes; a score is null without such homes or without a
     unique fit. A single scan summarises every cluster and split for all fits and scores.
     """
-    homes = explored_homes(spark, data_dir, [*MODEL_FEATURES, ERROR])
+    homes = prepared_homes(spark, data_dir, [*MODEL_FEATURES, ERROR, "split"])
     model = fit_clustering(only(homes, TRAIN), LOCATION, k, CLUSTER_SEED)
     labelled = model.label(homes.where(F.col("split") != TEST))
     parts = group_covariances(labelled, [*MODEL_FEATURES, ERROR], by=["split", "cluster"])

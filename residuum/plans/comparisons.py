@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from residuum.catalog import job
 from residuum.operators import group_tests
 from residuum.operators.cohort_tests import Cohorts, compare_means, compare_spreads
+from residuum.operators.one_vs_rest import one_vs_rest_levene
 from residuum.operators.sampling import TRAIN
 from residuum.operators.shaping import union_labelled, without
 from residuum.plans import housing
+from residuum.plans.homes import prepared_homes, training_homes
 from residuum.plans.housing import ERROR
-from residuum.plans.preparation import explored_homes, prepared_homes, training_homes
 from residuum.plans.tables import SourceTables
 from residuum.sources.scratch import cached
 
@@ -32,7 +33,7 @@ def county_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is the study's lead question, answered all the way from the source tables.
     """
-    homes = prepared_homes(SourceTables(spark, data_dir), ["county", ERROR])
+    homes = prepared_homes(spark, data_dir, ["county", ERROR])
     return group_tests.mean_deviation(homes, "county", ERROR)
 
 
@@ -80,7 +81,7 @@ def error_driver_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Means are compared by Student's test where the study found equal variances (month, bedrooms)
     and by Welch's elsewhere. All tests use the train split, except those between two counties.
     """
-    return compare_error_cohorts(explored_homes(spark, data_dir, _TESTED_COLUMNS))
+    return compare_error_cohorts(prepared_homes(spark, data_dir, _TESTED_COLUMNS))
 
 
 def _cohort_sales(spark: SparkSession, data_dir: str, cohort_a: str, cohort_b: str) -> DataFrame:
@@ -166,7 +167,7 @@ def threshold_test_sweep(
 def one_vs_rest_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test for every city whether its error variance differs from that of all other sales."""
     sales = SourceTables(spark, data_dir).scored_sales("regionidcity")
-    return group_tests.one_vs_rest_levene(sales, "regionidcity", ERROR)
+    return one_vs_rest_levene(sales, "regionidcity", ERROR)
 
 
 @job

@@ -11,8 +11,8 @@ from residuum.operators.joins import skew_join
 from residuum.operators.ordering import head
 from residuum.operators.shaping import numeric_columns
 from residuum.plans import housing
+from residuum.plans.homes import EXPLORED_COLUMNS, training_homes
 from residuum.plans.housing import ERROR
-from residuum.plans.preparation import EXPLORED_COLUMNS, training_homes
 from residuum.plans.tables import SourceTables
 
 SUSPECTED_FEATURES = (*housing.LOCATION, "sq_footage", "bedrooms")

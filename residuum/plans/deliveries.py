@@ -57,6 +57,11 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(SourceTables(spark, data_dir).read(CSV_LINES), len(SALE_FIELDS))
 
 
+def last_sales_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that :func:`latest_transaction_upsert` keeps current."""
+    return KeyedTable(spark, f"{output_dir}/last_sales", combine=last_per_parcel)
+
+
 @job
 def latest_transaction_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -69,8 +74,7 @@ def latest_transaction_upsert(
     """
     tables = SourceTables(spark, data_dir)
     first_load = last_per_parcel(tables.sales())
-    path = f"{output_dir or new_folder(spark)}/last_sales"
-    table = KeyedTable(spark, path, combine=last_per_parcel)
+    table = last_sales_table(spark, output_dir or new_folder(spark))
     if not table.exists():
         first_load = table.replace(first_load).read()
     delivered = check_lines(tables.read(CSV_LINES), SALE_FIELDS)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,29 +12,11 @@ from residuum.plans import housing
 from residuum.plans.sales import first_per_parcel
 from residuum.plans.tables import REGISTER, SourceTables
 from residuum.sources.csv_files import CSV
-from residuum.sources.database import Database
 from residuum.sources.saved import SavedTable
 from residuum.sources.scratch import new_folder
 
 SALE_FACTS = ("logerror", "transactiondate")
 
-# Located properties with their latest sales, in SQL that any relational database answers from an
-# index on the sales' parcel and date.
-LATEST_SALES_QUERY = """
-    SELECT home.id, home.parcelid, home.latitude, home.longitude,
-           sale.logerror, sale.transactiondate
-    FROM properties_2017 home
-    JOIN predictions_2017 sale ON sale.parcelid = home.parcelid
-    WHERE home.latitude IS NOT NULL
-      AND home.longitude IS NOT NULL
-      AND sale.transactiondate IS NOT NULL
-      AND NOT EXISTS (
-          SELECT 1 FROM predictions_2017 later
-          WHERE later.parcelid = sale.parcelid AND later.transactiondate > sale.transactiondate
-      )
-"""
-PARCEL_RANGE_QUERY = "SELECT MIN(parcelid) AS lo, MAX(parcelid) AS hi FROM properties_2017"
-
 
 def with_latest_sales(tables: SourceTables, properties: DataFrame) -> DataFrame:
     """Rows of the roll with all sales on their parcel's latest date. Unsold ones are left out."""
@@ -106,20 +86,12 @@ def cached_extract(
     return csv_extract(spark, data_dir, path)
 
 
-def load_from_database(
-    spark: SparkSession, database: Database, query: str = LATEST_SALES_QUERY, connections: int = 8
-) -> DataFrame:
-    """Let a database that holds the source tables answer ``query``, by ranges of ``parcelid``."""
-    loaded = database.query_in_parts(spark, query, "parcelid", connections, PARCEL_RANGE_QUERY)
-    return loaded.toDF(*(name.lower() for name in loaded.columns))
-
-
 @job
 def date_window_extract(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    period: tuple[date, date] = housing.PEAK_SEASON,
+    period: tuple[str, str] = housing.PEAK_SEASON,
 ) -> DataFrame:
     """Store all sales by month, and extract the single-unit homes sold from May to August 2017.
 
@@ -132,7 +104,7 @@ def date_window_extract(
     # Rebalancing gives each month few files, yet splits a month that is too big for one task.
     store.replace(dated.hint("rebalance", "sale_month"), partition_by=["sale_month"])
 
-    months = F.col("sale_month").between(*(f"{day:%Y-%m}" for day in period))
+    months = F.col("sale_month").between(*(housing.month_name(F.lit(day)) for day in period))
     sales = store.read().where(months & housing.sold_within(period))
     homes = tables.properties().where(housing.has_single_unit_use() & housing.is_located())
     homes = homes.select("id", "parcelid", "propertylandusetypeid", *housing.LOCATION)

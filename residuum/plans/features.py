@@ -10,7 +10,7 @@ from residuum.operators.sampling import TRAIN, exact_split, hash_split, only
 from residuum.operators.scaling import Scaler, fit_min_max, fit_standard
 from residuum.operators.shaping import numeric_columns
 from residuum.plans import housing
-from residuum.plans.preparation import EXPLORED_COLUMNS, explored_homes
+from residuum.plans.homes import EXPLORED_COLUMNS, prepared_homes
 from residuum.plans.tables import SourceTables
 from residuum.sources.saved import load_model, save_model
 from residuum.sources.scratch import new_folder
@@ -36,7 +36,7 @@ def split_exact_sizes(
 @job
 def min_max_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Scale every numeric column of all splits by its range on train, and save the ``scaler``."""
-    homes = explored_homes(spark, data_dir, EXPLORED_COLUMNS)
+    homes = prepared_homes(spark, data_dir, EXPLORED_COLUMNS)
     scaler = fit_min_max(only(homes, TRAIN), numeric_columns(homes, exclude=["id"]))
     save_model(spark, f"{output_dir or new_folder(spark)}/scaler", scaler)
     return scaler.transform(homes).select("id", "split", *scaler.columns)
@@ -45,7 +45,7 @@ def min_max_scale(spark: SparkSession, data_dir: str, output_dir: str | None = N
 @job
 def standard_scale(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the model features of all splits into z-scores fitted on train; save the ``scaler``."""
-    homes = explored_homes(spark, data_dir, ["id", "split", *housing.MODEL_FEATURES])
+    homes = prepared_homes(spark, data_dir, ["id", "split", *housing.MODEL_FEATURES])
     scaler = fit_standard(only(homes, TRAIN), housing.MODEL_FEATURES)
     save_model(spark, f"{output_dir or new_folder(spark)}/scaler", scaler)
     return scaler.transform(homes)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,8 +12,8 @@ from residuum.functions.columns import map_codes
 ERROR = "logerror"
 AREA = "calculatedfinishedsquarefeet"
 
-STUDY_YEAR = (date(2017, 1, 1), date(2017, 12, 31))
-PEAK_SEASON = (date(2017, 5, 1), date(2017, 8, 31))
+STUDY_YEAR = ("2017-01-01", "2017-12-31")
+PEAK_SEASON = ("2017-05-01", "2017-08-31")
 
 # Land-use codes of single-unit homes: single family, rural residence, mobile home, townhouse,
 # cluster home, condominium and inferred single family.
@@ -80,7 +78,7 @@ def is_single_unit_home() -> Column:
     return has_single_unit_use() & is_one_dwelling()
 
 
-def sold_within(period: tuple[date, date]) -> Column:
+def sold_within(period: tuple[str, str]) -> Column:
     """Whether a sale has a parcel and is dated in the period, both ends included."""
     return F.col("parcelid").isNotNull() & F.col("transactiondate").between(*period)
 

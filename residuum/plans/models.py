@@ -23,8 +23,8 @@ from residuum.operators.regression import (
     polynomial_design,
 )
 from residuum.operators.sampling import TEST, TRAIN, VALIDATE, only
+from residuum.plans.homes import prepared_homes, training_homes
 from residuum.plans.housing import ERROR, MODEL_FEATURES, READABLE_NAMES
-from residuum.plans.preparation import explored_homes, training_homes
 from residuum.plans.tables import SourceTables
 from residuum.sources.saved import SavedTable, load_model, save_model
 from residuum.sources.scratch import cached, literal_table, new_folder
@@ -64,7 +64,7 @@ def predicted(model: RegressionModel | None) -> Column:
 @job
 def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, on every split, the baseline that always predicts the training mean of the error."""
-    splits = summarize_groups(explored_homes(spark, data_dir, [ERROR]), ["split"], ERROR)
+    splits = summarize_groups(prepared_homes(spark, data_dir, [ERROR, "split"]), ["split"], ERROR)
     prediction = double(next((row.mean for row in only(splits, TRAIN).collect()), None))
     bias = F.col("mean") - prediction
     return splits.select(
@@ -130,7 +130,7 @@ def polynomial_regression(
     spark: SparkSession, data_dir: str, degrees: Sequence[int] = (2, 3)
 ) -> DataFrame:
     """Predict the error of each held-out home with polynomials of degree 2 and 3."""
-    homes = explored_homes(spark, data_dir, ["id", *MODEL_FEATURES, ERROR])
+    homes = prepared_homes(spark, data_dir, ["id", *MODEL_FEATURES, ERROR, "split"])
     design = polynomial_design(only(homes, TRAIN), MODEL_FEATURES, ERROR, max(degrees))
     models = {d: design and design.up_to_degree(d).least_squares() for d in degrees}
     predictions = [predicted(model).alias(f"prediction_degree_{d}") for d, model in models.items()]
@@ -168,7 +168,7 @@ def model_selection(spark: SparkSession, data_dir: str, output_dir: str | None =
     One summary of the train split serves all fits, and test plays no part in the choice. Appends to
     the table ``validate_metrics`` and saves the winning ``model``.
     """
-    homes = explored_homes(spark, data_dir, [*MODEL_FEATURES, ERROR])
+    homes = prepared_homes(spark, data_dir, [*MODEL_FEATURES, ERROR, "split"])
     return select_model(homes, output_dir or new_folder(spark))
 
 
@@ -176,8 +176,9 @@ class _Holdout:
     """Train and validate, summarised by one scan, to fit and score any number of linear models."""
 
     def __init__(self, spark: SparkSession, data_dir: str, features: Sequence[str]) -> None:
-        homes = explored_homes(spark, data_dir, [*features, ERROR]).where(F.col("split") != TEST)
-        parts = group_covariances(homes, [*features, ERROR], by=["split"])
+        homes = prepared_homes(spark, data_dir, [*features, ERROR, "split"])
+        seen = homes.where(F.col("split") != TEST)
+        parts = group_covariances(seen, [*features, ERROR], by=["split"])
         train, validate = parts.get((TRAIN,)), parts.get((VALIDATE,))
         self.train = train and Design.from_covariance(train)
         self.validate = train and validate and Design.from_covariance(validate, self.train.scaler)

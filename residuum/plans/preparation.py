@@ -1,4 +1,4 @@
-"""Clean the extract into the null-free table of single-unit homes, and divide it into splits.
+"""Clean the extract into the null-free table of single-unit homes.
 
 The steps, in order:
 
@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +23,12 @@ from pyspark.sql import functions as F
 from residuum.catalog import job
 from residuum.operators.missing import PresenceFlags, fill_missing, required_count
 from residuum.operators.outliers import Fence, fit_fences, inside
-from residuum.operators.sampling import SPLITS, TRAIN, hash_split, only
-from residuum.operators.shaping import aggregate_each, union_all, without
+from residuum.operators.shaping import without
 from residuum.plans import housing
-from residuum.plans.extracts import SALE_FACTS, extract_latest, with_latest_sales
+from residuum.plans.extracts import extract_latest
 from residuum.plans.tables import SourceTables
 from residuum.sources.saved import SavedTable
-from residuum.sources.scratch import materialize, new_folder
+from residuum.sources.scratch import materialize
 
 PREPARED_COLUMNS = (
     "id",
@@ -62,16 +60,6 @@ PREPARED_COLUMNS = (
     "county",
 )
 
-# The bands and the month added for exploration, each with the column that it is derived from.
-_DERIVED_FROM = {
-    "sq_footage_bins": "sq_footage",
-    "month": "transactiondate",
-    "month_bins": "transactiondate",
-}
-EXPLORED_COLUMNS = (*PREPARED_COLUMNS, *_DERIVED_FROM, "split")
-
-_SOURCE_COLUMN = {new: old for old, new in housing.READABLE_NAMES.items()} | {"county": "fips"}
-
 
 @dataclass(frozen=True)
 class Recipe:
@@ -147,72 +135,10 @@ def clean_extract(extract: DataFrame, recipe: Recipe = STUDY_RECIPE) -> DataFram
     """The prepared homes of a saved extract, which is read twice."""
     flags = PresenceFlags(tuple(without(extract.columns, ["id"])))
     candidates = flags.add_to(extract.where(housing.is_single_unit_home()))
-    narrow = materialize(candidates.select(flags.COLUMN, *recipe.outlier_columns))
+    narrow = materialize(candidates.select(*flags.columns, *recipe.outlier_columns))
     return Cleaning.fit(narrow, flags, recipe).apply(candidates, PREPARED_COLUMNS)
 
 
-def _split() -> Column:
-    return hash_split(F.col("id"), housing.SPLIT_SEED)
-
-
-def _narrow_extract(
-    tables: SourceTables, wanted: Column, columns: Sequence[str]
-) -> tuple[DataFrame, PresenceFlags]:
-    """A scratch copy of some columns of the extract, flagged for all, for the wanted properties.
-
-    ``split`` may be among the columns, which saves hashing the ids again in every later pass.
-    """
-    properties = tables.describe_codes(tables.properties().where(housing.is_located() & wanted))
-    flags = PresenceFlags((*without(properties.columns, ["id"]), *SALE_FACTS))
-    columns = list(dict.fromkeys([flags.COLUMN, *columns]))
-    before_join = [name for name in columns if name not in (*SALE_FACTS, "parcelid")]
-    flagged = flags.add_to(properties).withColumn("split", _split())
-    narrow = flagged.selectExpr("parcelid", *before_join)
-    sold = flags.add_to(with_latest_sales(tables, narrow))
-    return materialize(sold.selectExpr(*columns)), flags
-
-
-def prepared_homes(
-    tables: SourceTables, columns: Sequence[str] = PREPARED_COLUMNS, recipe: Recipe = STUDY_RECIPE
-) -> DataFrame:
-    """Some columns of the prepared homes, straight from the source tables.
-
-    The rows equal those of :func:`prepare_properties`, but the wide extract is never shuffled or
-    stored. The result is cheap to read again.
-    """
-    sources = [_SOURCE_COLUMN.get(name, name) for name in columns]
-    needed = [*sources, *recipe.outlier_columns]
-    candidates, flags = _narrow_extract(tables, housing.is_single_unit_home(), needed)
-    return Cleaning.fit(candidates, flags, recipe).apply(candidates, columns)
-
-
-def _with_bands(homes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    derived = {
-        "sq_footage_bins": housing.AREA_BANDS.label(F.col("sq_footage")),
-        "month": housing.month_number().cast("bigint"),
-        "month_bins": housing.MONTH_BANDS.label(housing.month_number()),
-    }
-    wanted = {name: value for name, value in derived.items() if name in columns}
-    return homes.withColumns(wanted).selectExpr(*columns)
-
-
-def add_bands_and_split(homes: DataFrame) -> DataFrame:
-    """Prepared homes with their area band, month, month band and split."""
-    return _with_bands(homes.withColumn("split", _split()), EXPLORED_COLUMNS)
-
-
-def explored_homes(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    """``split`` and some further columns of :func:`exploration_splits`, from the source tables."""
-    columns = list(dict.fromkeys([*columns, "split"]))
-    stored = list(dict.fromkeys(_DERIVED_FROM.get(name, name) for name in columns))
-    return _with_bands(prepared_homes(SourceTables(spark, data_dir), stored), columns)
-
-
-def training_homes(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    """Some columns of the train split, which is all that exploration may look at."""
-    return only(explored_homes(spark, data_dir, columns), TRAIN).drop("split")
-
-
 @job
 def prepare_properties(
     spark: SparkSession,
@@ -228,80 +154,3 @@ def prepare_properties(
     folder = output_dir or SourceTables(spark, data_dir).extract_folder()
     saved = SavedTable(spark, f"{folder}/extract_latest")
     return clean_extract(saved.read_or_build(lambda: extract_latest(spark, data_dir)), recipe)
-
-
-@job
-def exploration_splits(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """The prepared homes with area and month bands, divided about 60/20/20 by a hash of their id.
-
-    Saves the tables ``train``, ``validate`` and ``test`` and returns their rows together.
-    """
-    folder = output_dir or new_folder(spark)
-    homes = explored_homes(spark, data_dir, EXPLORED_COLUMNS)
-    parts = [SavedTable(spark, f"{folder}/{split}").replace(only(homes, split)) for split in SPLITS]
-    return union_all(part.read() for part in parts)
-
-
-class _Stage(NamedTuple):
-    name: str
-    keeps: Column
-    num_columns: int
-
-
-def _stages(cleaning: Cleaning) -> list[_Stage]:
-    every_row = F.lit(True)
-    extracted, dense = len(cleaning.flags.names), len(cleaning.dense_columns)
-    with_county = len(cleaning.kept_columns) + 1
-    admits = {fence.column: fence.admits() for fence in cleaning.fences}
-    short_names = housing.READABLE_NAMES | {housing.AREA: "area"}
-    return [
-        _Stage("extract", every_row, extracted),
-        _Stage("land_use", housing.has_single_unit_use(), extracted),
-        _Stage("rooms_units_area", housing.is_one_dwelling(), extracted),
-        _Stage("sparse_columns", every_row, dense),
-        _Stage("sparse_rows", cleaning.is_filled_enough(), dense),
-        *(
-            _Stage(f"iqr_{short_names.get(name, name)}", admits.get(name, every_row), with_county)
-            for name in cleaning.recipe.outlier_columns
-        ),
-        _Stage("null_rows", cleaning.is_complete(), with_county),
-    ]
-
-
-@job
-def cleaning_funnel(spark: SparkSession, data_dir: str, recipe: Recipe = STUDY_RECIPE) -> DataFrame:
-    """The rows, properties, columns and mean error that are left after each cleaning step.
-
-    Each row is marked with the last stage that it survives, so one scan serves all stages.
-    """
-    judged = ["propertylandusetypeid", "unitcnt", "bedroomcnt", "bathroomcnt", housing.AREA]
-    columns = ["id", housing.ERROR, *judged, *recipe.outlier_columns]
-    rows, flags = _narrow_extract(SourceTables(spark, data_dir), F.lit(True), columns)
-    stages = _stages(Cleaning.fit(rows.where(housing.is_single_unit_home()), flags, recipe))
-
-    failures = [F.when(stage.keeps, None).otherwise(place) for place, stage in enumerate(stages)]
-    last_survived = F.coalesce(*failures, F.lit(len(stages)))
-    marked = rows.select("id", housing.ERROR, last_survived.alias("last"))
-    by_row = marked.groupBy("last").agg(
-        F.count("*").alias("rows"),
-        F.count(housing.ERROR).alias("errors"),
-        F.sum(housing.ERROR).alias("total"),
-    )
-    by_id = marked.groupBy("id").agg(F.max("last").alias("last")).selectExpr("last", "1 AS ids")
-
-    def figures(position: int, stage: _Stage) -> list[Column]:
-        def left(amount: str) -> Column:
-            return F.expr(f"coalesce(sum({amount}) FILTER (WHERE last >= {position}), 0)")
-
-        return [
-            F.lit(position).alias("position"),
-            left("rows").alias("num_rows"),
-            left("ids").alias("num_ids"),
-            F.lit(stage.num_columns).alias("num_columns"),
-            F.try_divide(left("total"), left("errors")).alias("mean_logerror"),
-        ]
-
-    report = {stage.name: figures(position, stage) for position, stage in enumerate(stages, 1)}
-    return aggregate_each(union_all([by_row, by_id]), "stage", report)

@@ -22,7 +22,8 @@ from residuum.operators.shaping import (
 )
 from residuum.operators.sketches import approximate_quantiles, frequent_values
 from residuum.plans import housing
-from residuum.plans.preparation import prepared_homes
+from residuum.plans.homes import prepared_homes
+from residuum.plans.preparation import PREPARED_COLUMNS
 from residuum.plans.tables import PROPERTIES, SALES, SourceTables
 from residuum.sources.saved import SavedTable
 from residuum.sources.scratch import new_folder
@@ -131,7 +132,7 @@ def table_profile(spark: SparkSession, data_dir: str, output_dir: str | None = N
     and saved as the tables ``head`` and ``columns``.
     """
     folder = output_dir or new_folder(spark)
-    profile = profiling.profile(prepared_homes(SourceTables(spark, data_dir)), keys=["id"])
+    profile = profiling.profile(prepared_homes(spark, data_dir, PREPARED_COLUMNS), keys=["id"])
     types = profile.columns.select("position", "column_name", "data_type")
     for name, part in {"head": profile.head, "columns": types}.items():
         SavedTable(spark, f"{folder}/{name}").replace(part.coalesce(1))

@@ -13,8 +13,9 @@ from residuum.plans.clusters import report_cluster_errors
 from residuum.plans.comparisons import compare_error_cohorts
 from residuum.plans.correlations import check_suspected_features
 from residuum.plans.extracts import extract_latest
+from residuum.plans.homes import add_bands_and_split
 from residuum.plans.models import select_model
-from residuum.plans.preparation import add_bands_and_split, clean_extract
+from residuum.plans.preparation import clean_extract
 from residuum.sources.saved import SavedTable
 from residuum.sources.scratch import literal_table, new_folder
 

@@ -23,8 +23,8 @@ MARKER_FILE = "_COMPLETE"
 SCHEMA_FILE = "_schema.json"
 MODEL_FILE = "model.json"
 
-# A "full" version supersedes all earlier ones; a "more" version adds to them.
-FULL, MORE = "full", "more"
+# A "full" version supersedes all earlier ones, "more" adds rows, and "changes" must be merged in.
+FULL, MORE, CHANGES = "full", "more", "changes"
 
 Model = TypeVar("Model")
 
@@ -93,7 +93,9 @@ class SavedTable:
 
     def read(self) -> DataFrame:
         """The rows stored now, with the schema they were written with."""
-        return self._read(_current_versions(self.spark, self.path))
+        versions = _current_versions(self.spark, self.path)
+        rows = self._read(versions)
+        return self._merged(rows) if any(version.kind == CHANGES for version in versions) else rows
 
     def replace(
         self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()
@@ -111,6 +113,9 @@ class SavedTable:
             self.replace(build())
         return self.read()
 
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        raise ValueError(f"{self.path} holds upserts, so it must be read as a KeyedTable")
+
     def _read(self, versions: Sequence[_Version]) -> DataFrame:
         if not versions:
             raise FileNotFoundError(f"No complete table under {self.path}")
@@ -145,19 +150,18 @@ class KeyedTable(SavedTable):
     combine: Callable[[DataFrame], DataFrame]
     max_pending: int = 16
 
-    def read(self) -> DataFrame:
-        """One row per key."""
-        versions = _current_versions(self.spark, self.path)
-        rows = self._read(versions)
-        return rows if len(versions) == 1 else self.combine(rows)
-
     def upsert(self, changes: DataFrame, batch: int | None = None) -> SavedTable:
         """Merge in ``changes``, which has at most one row per key."""
         versions = _current_versions(self.spark, self.path)
+        if not versions:
+            return self.replace(changes, batch)
         if len(versions) <= self.max_pending:
-            return self.append(changes, batch)
+            return self._write(changes, CHANGES, batch)
         return self.replace(self.combine(self._read(versions).unionByName(changes)), batch)
 
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self.combine(rows)
+
 
 def save_model(spark: SparkSession, path: str, model) -> None:
     """Save a fitted scaler or model as JSON, superseding an earlier one under ``path``."""

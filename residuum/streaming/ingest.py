@@ -42,7 +42,7 @@ def stream_csv_ingest(
     Appends to the tables ``accepted`` and ``quarantine``, and returns the table ``tally``.
     """
     folder = output_dir or new_folder(spark)
-    tally = KeyedTable(spark, f"{folder}/tally", combine=_add_up_files)
+    tally = KeyedTable(spark, f"{folder}/tally", combine=_add_up_files, max_pending=0)
 
     def store(lines: DataFrame, batch: int) -> None:
         ones = {f"num_{status}": (F.col("status") == status).cast("int") for status in _STATUSES}
@@ -72,6 +72,11 @@ def _keep_latest_day(days: DataFrame) -> DataFrame:
     )
 
 
+def latest_sales_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that :func:`stream_latest_transactions` keeps current."""
+    return KeyedTable(spark, f"{output_dir}/latest_sales", combine=_keep_latest_day)
+
+
 @job
 def stream_latest_transactions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -81,7 +86,7 @@ def stream_latest_transactions(
     An older sale that arrives late is counted, but never displaces a newer day.
     """
     folder = output_dir or new_folder(spark)
-    table = KeyedTable(spark, f"{folder}/latest_sales", combine=_keep_latest_day)
+    table = latest_sales_table(spark, folder)
 
     def store(sales: DataFrame, batch: int) -> None:
         days = sales.groupBy("parcelid", "transactiondate").agg(
@@ -97,6 +102,11 @@ def stream_latest_transactions(
     return table.read()
 
 
+def first_sales_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    """The table that :func:`stream_year_extract` keeps current."""
+    return KeyedTable(spark, f"{output_dir}/first_sales", combine=first_per_parcel)
+
+
 @job
 def stream_year_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -106,7 +116,7 @@ def stream_year_extract(
     An earlier sale that arrives late replaces its parcel's stored row.
     """
     folder, tables = output_dir or new_folder(spark), SourceTables(spark, data_dir)
-    extract = KeyedTable(spark, f"{folder}/first_sales", combine=first_per_parcel)
+    extract = first_sales_table(spark, folder)
 
     def store(sales: DataFrame, batch: int) -> None:
         extract.upsert(first_sales_extract(tables, sales), batch)

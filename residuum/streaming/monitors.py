@@ -10,9 +10,9 @@ from residuum.functions import statistics
 from residuum.operators.joins import skew_join
 from residuum.operators.regression import RegressionModel, linear_design
 from residuum.plans import housing
+from residuum.plans.homes import training_homes
 from residuum.plans.housing import ERROR, MODEL_FEATURES
 from residuum.plans.models import predicted
-from residuum.plans.preparation import training_homes
 from residuum.plans.tables import SALES, SourceTables
 from residuum.sources.saved import KeyedTable, SavedTable, is_saved, load_model, save_model
 from residuum.sources.scratch import new_folder

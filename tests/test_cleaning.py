@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from residuum.definitions import definition
 from residuum.operators import missing, outliers, shaping
 from residuum.operators.scaling import Scaler, fit_min_max, fit_standard
-from residuum.plans import features, preparation
+from residuum.plans import features, funnel, homes, preparation
 from residuum.plans.extracts import extract_latest
 from residuum.plans.sales import extreme_error_head
 from residuum.plans.tables import PROPERTIES, SALES
@@ -56,8 +56,15 @@ def test_presence_flags_outlive_their_columns(spark):
     both = flags.add_to(left.withColumn("c", F.lit("")))
     assert sorted(rows_of(both.select(flags.count(["b", "c"])))) == [(1,), (1,), (2,)]
     assert flags.dense_columns(both, 0.5) == ["a", "c"]
-    with pytest.raises(ValueError, match="63"):
-        missing.PresenceFlags(tuple(map(str, range(64))))
+
+
+def test_presence_flags_cover_tables_of_any_width(spark):
+    names = tuple(f"c{place}" for place in range(130))
+    flags = missing.PresenceFlags(names)
+    row = [None if place % 3 == 0 else place for place in range(130)]
+    df = flags.add_to(frame(spark, [row], ", ".join(f"{name} int" for name in names)))
+    assert flags.dense_columns(df.select(flags.columns), 1) == [f"c{x}" for x in row if x]
+    assert rows_of(df.select(flags.count(names[60:]))) == [(46,)]
 
 
 @pytest.mark.parametrize(
@@ -102,13 +109,13 @@ def test_a_recipe_cannot_drop_what_the_extract_lacks(spark, odd_dir):
 
 
 def test_splits_are_saved_as_three_tables(spark, odd_dir, tmp_path):
-    together = preparation.exploration_splits(spark, odd_dir, str(tmp_path))
+    together = homes.exploration_splits(spark, odd_dir, str(tmp_path))
     for split, rows in together.groupBy("split").count().collect():
         saved = SavedTable(spark, f"{tmp_path}/{split}").read()
         assert rows_of(saved.groupBy("split").count()) == [(split, rows)]
 
 
-@pytest.mark.parametrize("job", [preparation.prepare_properties, preparation.cleaning_funnel])
+@pytest.mark.parametrize("job", [preparation.prepare_properties, funnel.cleaning_funnel])
 def test_the_data_decides_which_columns_are_sparse(spark, tmp_path, job):
     tables = odd_tables(homes=200)
     for home in tables[PROPERTIES][:150]:

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from residuum.functions import parsing, statistics
 from residuum.functions.binning import Bands, grid_bin, leading_bits
 from residuum.functions.columns import map_codes, sql_double
 from residuum.sources.scratch import literal_table
+from tests.support import settings
 
 
 @pytest.fixture
@@ -76,6 +78,16 @@ def test_parsers_accept_only_their_own_spelling(apply, parse, good, bad):
     assert apply(parse, [*good, *bad], "string") == [*good.values(), *[None] * len(bad)]
 
 
+def test_a_bad_timestamp_is_an_error_even_outside_ansi_mode(spark, apply):
+    def convert(text):
+        return parsing.cast_or_fail(text, TimestampNTZType())
+
+    with settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        assert apply(convert, ["2017-03-01", None], "string") == [datetime(2017, 3, 1), None]
+        with pytest.raises(Exception, match="Not a timestamp_ntz: soon"):
+            apply(convert, ["soon"], "string")
+
+
 @pytest.mark.parametrize(
     ("t", "df", "p"), [(2.228139, 10, 0.05), (1, 1, 0.5), (0, 5, 1), (1.959964, 1e9, 0.05)]
 )

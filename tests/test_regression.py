@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from residuum.operators import covariance
-from residuum.operators.evaluation import MetricsLog, score_predictions
+from residuum.operators.evaluation import MetricsLog, score_predictions, tweedie_deviance
 from residuum.operators.regression import (
     RegressionModel,
     fit_tweedie,
@@ -99,6 +99,13 @@ def test_the_lasso_agrees_with_mllib(spark):
     assert design.lasso(0.2).weights == pytest.approx(expected.tolist(), abs=1e-5)
 
 
+@pytest.mark.parametrize("power", [1, 2])
+def test_the_deviance_is_continuous_in_its_power(line, power):
+    deviances = (F.avg(tweedie_deviance(F.col("y"), F.col("x"), p)) for p in (power, power + 1e-6))
+    at, near = line.agg(*deviances).first()
+    assert at == pytest.approx(near, rel=1e-4)
+
+
 def test_too_many_groups_are_an_error_and_not_a_partial_result(line, monkeypatch):
     monkeypatch.setattr(covariance, "MAX_GROUPS", 4)
     with pytest.raises(ValueError, match="more than 4 groups"):

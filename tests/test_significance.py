@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from residuum.operators import correlation, group_tests
 from residuum.operators.cohort_tests import Cohorts, compare_means, compare_spreads
+from residuum.operators.one_vs_rest import one_vs_rest_levene
 from residuum.sources import scratch
 from tests.support import assert_same_rows, frame, rows_of, settings
 
@@ -53,7 +54,7 @@ def test_undefined_tests_are_null(spark):
         return df.where(F.col("g").isin(*names))
 
     for part in (among("c", "d"), among("e", "f"), among("a"), among("a", "one")):
-        tests = group_tests.one_vs_rest_levene(part, "g", "x")
+        tests = one_vs_rest_levene(part, "g", "x")
         assert {row.statistic for row in tests.collect()} == {None}
     for part in (among("c", "d"), among("a")):
         assert group_tests.anova(part, ["g"], "x").first().p_value is None
@@ -88,7 +89,7 @@ def test_many_groups_match_brute_force(spark, monkeypatch, small_summary_rows):
         statistic = f_statistic([np.abs(x - np.median(x)) for x in samples])
         expected.append((group, *map(len, samples), *map(np.median, samples), statistic))
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert_same_rows(group_tests.one_vs_rest_levene(df, "g", "x").drop("p_value"), expected)
+        assert_same_rows(one_vs_rest_levene(df, "g", "x").drop("p_value"), expected)
 
     overall = f_statistic([values[groups == group] for group in range(25)])
     assert group_tests.anova(df, ["g"], "x").first().f_statistic == pytest.approx(overall, 1e-9)

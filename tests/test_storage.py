@@ -10,12 +10,23 @@ from pyspark.sql import functions as F
 
 from residuum.definitions import definition
 from residuum.plans import deliveries, extracts, preparation, study
+from residuum.plans.comparisons import county_error_summary
+from residuum.plans.homes import STUDY_FOLDER_SETTING
+from residuum.plans.models import mean_baseline
 from residuum.plans.tables import SALES
 from residuum.sources import scratch
 from residuum.sources.csv_files import CSV, read_csv, write_csv
 from residuum.sources.saved import KeyedTable, SavedTable
 from tests.odd_tables import AWKWARD_TEXTS, deliver, odd_tables, write_tables
-from tests.support import assert_same_rows, assert_same_table, frame, plan_of, rows_of, run_sql
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    frame,
+    plan_of,
+    rows_of,
+    run_sql,
+    settings,
+)
 
 
 def half_written(table_folder):
@@ -62,6 +73,8 @@ def test_upserts_are_merged_on_reading_and_folded_in_time(spark, tmp_path):
         folders.append(len({path.rpartition("/")[0] for path in table.read().inputFiles()}))
     assert sorted(rows_of(table.read())) == [("a", 3), ("b", 1), ("c", 1)]
     assert folders == [1, 2, 3, 1, 2]
+    with pytest.raises(ValueError, match="KeyedTable"):
+        SavedTable(spark, str(tmp_path)).read()
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark, monkeypatch):
@@ -168,3 +181,10 @@ def test_the_study_resumes_from_its_saved_stages_alone(spark, odd_dir, tmp_path)
         saved = SavedTable(spark, f"{tmp_path}/{row.stage}").read().toArrow()
         assert_same_table(saved, run_sql(odd_dir, definition(row.stage)))
         assert saved.num_rows == row.num_rows
+
+
+def test_analyses_can_share_the_homes_of_a_study_folder(spark, odd_dir, tmp_path):
+    with settings(spark, {STUDY_FOLDER_SETTING: str(tmp_path)}):
+        county_error_summary(spark, odd_dir)
+        without_sources = mean_baseline(spark, f"{tmp_path}/no such folder")
+    assert_same_table(without_sources.toArrow(), run_sql(odd_dir, definition("mean_baseline")))
