@@ -7,6 +7,7 @@ import dataclasses
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -50,9 +51,11 @@ def _option(text: str, job: Job) -> tuple[str, object]:
 
 
 def _list(_: argparse.Namespace) -> None:
+    lines = []
     for name, job in all_jobs().items():
-        print(name, *(f"[{option}]" for option in _defaults(job)))
-        print(f"    {inspect.getdoc(job).splitlines()[0]}")
+        lines.append(" ".join([name, *(f"[{option}]" for option in _defaults(job))]))
+        lines.append(f"    {inspect.getdoc(job).splitlines()[0]}")
+    sys.stdout.write("\n".join(lines) + "\n")
 
 
 def _import(arguments: argparse.Namespace) -> None:

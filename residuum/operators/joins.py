@@ -99,12 +99,9 @@ class Salting:
 
     def salt_left(self, left: DataFrame) -> DataFrame:
         """The left rows with their salts."""
-        scatter = _row_hash_sql(left)
-        first = f"pmod({scatter}, _left) * _right"
-        salts = f"sequence({first}, {first} + _right - 1)"
-        if self.how == "left":
-            return self._salted(left, salts, f"if({quoted(self.key)} IS NULL, {scatter}, 0)")
-        return self._salted(with_key(left, self.key), salts)
+        first = f"pmod({_row_hash_sql(left)}, _left) * _right"
+        kept = left if self.how == "left" else with_key(left, self.key)
+        return self._salted(kept, f"sequence({first}, {first} + _right - 1)")
 
     def join(self, salted_left: DataFrame, right: DataFrame) -> DataFrame:
         """Salt the right rows and join them to the result of :meth:`salt_left`."""
@@ -117,9 +114,12 @@ class Salting:
         """Such a left row is known to match, so a copy that met an empty piece must not stay."""
         return column(self.key).isNotNull() & column(self.key).isin(list(self.right_pieces))
 
-    def _salted(self, df: DataFrame, hot_salts: str, other_salt: str = "0") -> DataFrame:
+    def _salted(self, df: DataFrame, hot_salts: str) -> DataFrame:
         if self.COLUMN not in self.keys:
             return df
+        # A constant would do for ordinary keys, but the planner would drop it from the join keys.
+        key = quoted(self.key)
+        other_salt = f"if({key} IS NULL, {_row_hash_sql(df)}, hash({key}))"
         if not self.hot:
             return df.withColumn(self.COLUMN, F.expr(other_salt))
         pieces = literal_table(
@@ -156,3 +156,12 @@ def lookup_join(df: DataFrame, lookup: DataFrame, key: str, how: str = "left") -
     if estimated_bytes(lookup) <= SMALL_LOOKUP_BYTES:
         return df.join(F.broadcast(lookup), key, how)
     return skew_join(df, lookup, key, how, right_is_even=True)
+
+
+def prefilter(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Drop rows that cannot match ``other``, provided that a broadcast makes this cheap.
+
+    It spares a large table its shuffles when only a small batch is going to be joined to it.
+    """
+    keys = other.select(column(key))
+    return df.join(keys, key, "left_semi") if _will_broadcast(keys) else df

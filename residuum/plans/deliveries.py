@@ -21,6 +21,12 @@ SALE_FIELDS = (
 _SALE_COLUMNS = [field.name for field in SALE_FIELDS]
 
 
+def check_deliveries(lines: DataFrame) -> DataFrame:
+    """Delivered lines with their status and typed fields. Only rejected ones keep their text."""
+    raw_text = F.when(F.col("status") == REJECTED, F.col("line_text"))
+    return check_lines(lines, SALE_FIELDS).withColumn("line_text", raw_text)
+
+
 def accepted_sales(checked: DataFrame) -> DataFrame:
     """The typed rows among checked lines, each with the line and file that it came from."""
     return checked.where(F.col("status") == ACCEPTED).select("line_id", "file_name", *_SALE_COLUMNS)
@@ -42,7 +48,7 @@ def csv_transactions_load(
     Headers and blank lines are in neither.
     """
     folder = output_dir or new_folder(spark)
-    with cached(check_lines(SourceTables(spark, data_dir).read(CSV_LINES), SALE_FIELDS)) as checked:
+    with cached(check_deliveries(SourceTables(spark, data_dir).read(CSV_LINES))) as checked:
         accepted = SavedTable(spark, f"{folder}/accepted").replace(accepted_sales(checked))
         quarantine = SavedTable(spark, f"{folder}/quarantine").replace(rejected_lines(checked))
     good = accepted.read().withColumn("accepted", F.lit(True))
@@ -77,7 +83,7 @@ def latest_transaction_upsert(
     table = last_sales_table(spark, output_dir or new_folder(spark))
     if not table.exists():
         first_load = table.replace(first_load).read()
-    delivered = check_lines(tables.read(CSV_LINES), SALE_FIELDS)
+    delivered = check_deliveries(tables.read(CSV_LINES))
     table.upsert(last_per_parcel(accepted_sales(delivered)))
 
     sale = F.struct("transactiondate", "logerror")

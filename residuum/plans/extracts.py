@@ -20,18 +20,18 @@ SALE_FACTS = ("logerror", "transactiondate")
 
 def with_latest_sales(tables: SourceTables, properties: DataFrame) -> DataFrame:
     """Rows of the roll with all sales on their parcel's latest date. Unsold ones are left out."""
-    sales = tables.sales()
-    hot = (hot_keys(table, "parcelid") for table in (sales, tables.properties().select("parcelid")))
-    return join_latest(sales, properties, "transactiondate", Salting("parcelid", *hot))
+    sales, listed = tables.sales(), tables.properties().select("parcelid")
+    salting = Salting("parcelid", hot_keys(sales, "parcelid"), hot_keys(listed, "parcelid"))
+    return join_latest(sales, properties, "transactiondate", salting)
 
 
-def first_sales_extract(tables: SourceTables, sales: DataFrame) -> DataFrame:
-    """The rows of :func:`extract_year` for the given sales.
+def first_sales_extract(tables: SourceTables, roll: DataFrame, sales: DataFrame) -> DataFrame:
+    """The rows of :func:`extract_year` for some parcels of the roll and some sales.
 
     Each parcel's listing and sale are chosen on narrow rows. The wide rows are then fetched by
     their unique id, so neither join has a hot key.
     """
-    located = tables.properties().where(housing.is_located())
+    located = roll.where(housing.is_located())
     listings = located.groupBy("parcelid").agg(F.min("id").alias("id"))
     first_sales = first_per_parcel(sales.where(housing.sold_within(housing.STUDY_YEAR)))
     chosen = listings.join(first_sales, "parcelid").select("id", *SALE_FACTS)
@@ -47,7 +47,9 @@ def extract_year(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     tables = SourceTables(spark, data_dir)
     saved = SavedTable(spark, f"{output_dir or tables.extract_folder()}/extract_year")
-    return saved.read_or_build(lambda: first_sales_extract(tables, tables.sales()))
+    if not saved.exists():
+        saved.replace(first_sales_extract(tables, tables.properties(), tables.sales()))
+    return saved.read()
 
 
 @job

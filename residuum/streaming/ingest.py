@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from residuum.catalog import job
-from residuum.operators.joins import skew_join
+from residuum.operators.joins import prefilter, skew_join
 from residuum.plans import housing
-from residuum.plans.deliveries import SALE_FIELDS, accepted_sales, rejected_lines
+from residuum.plans.deliveries import accepted_sales, check_deliveries, rejected_lines
 from residuum.plans.extracts import first_sales_extract
 from residuum.plans.roll_cleaning import single_unit_homes
 from residuum.plans.sales import first_per_parcel
 from residuum.plans.tables import CSV_LINES, SALES, SourceTables
-from residuum.sources.csv_files import ACCEPTED, REJECTED, SKIPPED, check_lines
+from residuum.sources.csv_files import ACCEPTED, REJECTED, SKIPPED
 from residuum.sources.saved import KeyedTable, SavedTable
 from residuum.sources.scratch import cached, new_folder
 from residuum.streaming.feeds import arrivals, drain
@@ -47,7 +47,7 @@ def stream_csv_ingest(
     def store(lines: DataFrame, batch: int) -> None:
         ones = {f"num_{status}": (F.col("status") == status).cast("int") for status in _STATUSES}
         days = dict.fromkeys(["first_day", "last_day"], F.col("transactiondate"))
-        with cached(check_lines(lines, SALE_FIELDS)) as checked:
+        with cached(check_deliveries(lines)) as checked:
             SavedTable(spark, f"{folder}/accepted").append(accepted_sales(checked), batch)
             SavedTable(spark, f"{folder}/quarantine").append(rejected_lines(checked), batch)
             tally.upsert(_add_up_files(checked.withColumns(ones | days)), batch)
@@ -119,7 +119,8 @@ def stream_year_extract(
     extract = first_sales_table(spark, folder)
 
     def store(sales: DataFrame, batch: int) -> None:
-        extract.upsert(first_sales_extract(tables, sales), batch)
+        roll = prefilter(tables.properties(), sales, "parcelid")
+        extract.upsert(first_sales_extract(tables, roll, sales), batch)
 
     drain(arrivals(tables, SALES).where(housing.sold_within(housing.STUDY_YEAR)), folder, store)
     return extract.read()

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from residuum.catalog import Job
 from residuum.session import create_session
 from tests.odd_tables import odd_tables, write_tables
 
@@ -46,3 +50,30 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without rows."""
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+class Run(NamedTuple):
+    """What a job returned, and the folder where it saved anything else."""
+
+    result: DataFrame
+    output_dir: str
+
+
+@pytest.fixture(scope="module")
+def started_runs(request, spark, odd_dir, tmp_path_factory) -> Iterator[dict[Job, Future]]:
+    """Start all jobs that the module's selected tests name, as tiny jobs mostly wait."""
+
+    def execute(job: Job, output_dir: str) -> Run:
+        saves = "output_dir" in inspect.signature(job).parameters
+        return Run(job(spark, odd_dir, output_dir) if saves else job(spark, odd_dir), output_dir)
+
+    tests = [item for item in request.session.items if item.path == request.path]
+    jobs = [mark.kwargs["job"] for test in tests for mark in test.iter_markers("runs")]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {job: pool.submit(execute, job, str(tmp_path_factory.mktemp("run"))) for job in jobs}
+
+
+@pytest.fixture
+def run(request, started_runs) -> Run:
+    """The run, on the odd tables, of the job that the test's ``runs`` mark names."""
+    return started_runs[request.node.get_closest_marker("runs").kwargs["job"]].result()

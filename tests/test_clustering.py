@@ -97,25 +97,28 @@ def test_refining_gives_ties_to_the_earlier_centre_and_leaves_empty_ones(spark):
     assert (model.centres, model.sizes) == ([[0.5], [2], [50]], [2, 1, 0])
 
 
-def test_the_roll_is_labelled_by_its_saved_clustering(spark, odd_dir, located, tmp_path):
-    found = table(clusters.kmeans_assign(spark, odd_dir, str(tmp_path)), "id")
-    centroids = table(SavedTable(spark, f"{tmp_path}/centroids").read(), "cluster")
+@pytest.mark.runs(job=clusters.kmeans_assign)
+def test_the_roll_is_labelled_by_its_saved_clustering(run, spark, located):
+    found = table(run.result, "id")
+    centroids = table(SavedTable(spark, f"{run.output_dir}/centroids").read(), "cluster")
     labels = checked_labels(located, centroids, PLACE)
     assert found.id.tolist() == located.id.tolist()
     assert found.cluster.tolist() == [f"cluster_{label}" for label in labels]
     assert found.centroid_longitude.tolist() == centroids.longitude[labels].tolist()
-    saved = load_model(spark, f"{tmp_path}/clustering", Clustering)
+    saved = load_model(spark, f"{run.output_dir}/clustering", Clustering)
     assert saved.sizes == np.bincount(labels).tolist() and len(saved.sizes) == 5
 
 
-def test_centroids_of_any_columns(spark, odd_dir, located):
-    found = table(clusters.kmeans_centroids(spark, odd_dir), "cluster")
+@pytest.mark.runs(job=clusters.kmeans_centroids)
+def test_centroids_of_any_columns(run, located):
+    found = table(run.result, "cluster")
     labels = checked_labels(located.dropna(subset="yearbuilt"), found, [*PLACE, "yearbuilt"])
     assert found.n.tolist() == np.bincount(labels).tolist()
 
 
-def test_the_elbow_follows_from_its_centroids(spark, odd_dir, located):
-    found = table(clusters.kmeans_elbow(spark, odd_dir), "k", "cluster")
+@pytest.mark.runs(job=clusters.kmeans_elbow)
+def test_the_elbow_follows_from_its_centroids(run, located):
+    found = table(run.result, "k", "cluster")
     assert found.groupby("k").size().to_dict() == {k: k for k in range(2, 12)}
     for _, model in found.groupby("k"):
         labels = checked_labels(located, model, PLACE, scale=False)
@@ -136,8 +139,9 @@ def test_the_warm_start_equals_plain_lloyd(spark, data_dir):
     assert_same_rows(clusters.kmeans_warm_start(spark, data_dir), expected)
 
 
-def test_held_out_homes_get_the_clusters_of_train(spark, odd_dir, homes, train):
-    found = table(clusters.kmeans_holdout_assign(spark, odd_dir), "id")
+@pytest.mark.runs(job=clusters.kmeans_holdout_assign)
+def test_held_out_homes_get_the_clusters_of_train(run, homes, train):
+    found = table(run.result, "id")
     centroids = found.groupby("cluster").first().rename(columns=lambda c: c.split("centroid_")[-1])
     checked_labels(train, centroids, PLACE_AND_SIZE)
     unit, distinct = np.ptp(train[PLACE_AND_SIZE].to_numpy(), axis=0), homes.drop_duplicates("id")
@@ -146,18 +150,20 @@ def test_held_out_homes_get_the_clusters_of_train(spark, odd_dir, homes, train):
     assert found.cluster.tolist() == centroids.index[nearest].tolist()
 
 
-def test_cluster_errors_follow_from_the_centroids(spark, odd_dir, train, tmp_path):
-    found = table(clusters.cluster_error_report(spark, odd_dir, str(tmp_path)), "cluster")
+@pytest.mark.runs(job=clusters.cluster_error_report)
+def test_cluster_errors_follow_from_the_centroids(run, spark, train):
+    found = table(run.result, "cluster")
     errors = train.logerror.groupby(checked_labels(train, found, PLACE_AND_SIZE))
     assert found.n.tolist() == errors.size().tolist()
     np.testing.assert_allclose(found["mean"], errors.mean())
     np.testing.assert_allclose(found.difference, abs(errors.mean() - train.logerror.mean()))
-    saved = SavedTable(spark, f"{tmp_path}/clustered_train").read()
+    saved = SavedTable(spark, f"{run.output_dir}/clustered_train").read()
     assert dict(rows_of(saved.groupBy("cluster").count())) == dict(zip(found.cluster, found.n))
 
 
-def test_each_feature_set_is_clustered_and_tested(spark, odd_dir, train):
-    found = table(clusters.cluster_target_test(spark, odd_dir), "cluster")
+@pytest.mark.runs(job=clusters.cluster_target_test)
+def test_each_feature_set_is_clustered_and_tested(run, train):
+    found = table(run.result, "cluster")
     assert len(found) == 25
     for name, model in found.groupby("feature_set"):
         features = name.split("+")
@@ -169,8 +175,9 @@ def test_each_feature_set_is_clustered_and_tested(spark, odd_dir, train):
         np.testing.assert_allclose(model.f_statistic, explained / 4 / residual * (len(train) - 5))
 
 
-def test_the_overlay_counts_every_property_in_its_cell(spark, odd_dir, located):
-    found = table(clusters.cluster_overlay(spark, odd_dir), "cluster", "x_bin", "y_bin")
+@pytest.mark.runs(job=clusters.cluster_overlay)
+def test_the_overlay_counts_every_property_in_its_cell(run, located):
+    found = table(run.result, "cluster", "x_bin", "y_bin")
     centroids, cells = found[found.kind == "centroid"], found[found.kind == "cell"]
     labels = checked_labels(located, centroids, PLACE)
 
@@ -186,8 +193,9 @@ def test_the_overlay_counts_every_property_in_its_cell(spark, odd_dir, located):
     np.testing.assert_array_equal(centroids.num_rows, np.bincount(labels))
 
 
-def test_each_cluster_gets_its_own_model(spark, odd_dir, homes, train):
-    found = table(clusters.per_cluster_regression(spark, odd_dir), "cluster")
+@pytest.mark.runs(job=clusters.per_cluster_regression)
+def test_each_cluster_gets_its_own_model(run, homes, train):
+    found = table(run.result, "cluster")
     labels, validate = checked_labels(train, found, PLACE), homes[homes.split == "validate"]
     unit = np.ptp(train[PLACE].to_numpy(), axis=0)
     held_out = distances(validate[PLACE] / unit, found[PLACE] / unit).argmin(axis=1)

@@ -84,6 +84,14 @@ def test_left_join_keeps_unmatched_and_keyless_facts(tables):
     assert Counter(rows_of(skew_join(*tables, "key", "left"))) == Counter(expected)
 
 
+def test_left_join_scatters_keyless_rows_even_without_hot_keys(spark, tables):
+    mostly_keyless = spark.range(4000).selectExpr("if(id % 10 = 0, id, NULL) AS key", "id")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = skew_join(mostly_keyless, tables[1], "key", "left")
+        tasks = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert tasks.total() == 4000 and max(tasks.values()) < 1000
+
+
 def test_other_join_types_are_refused(tables):
     with pytest.raises(ValueError, match="full"):
         skew_join(*tables, "key", "full")
@@ -106,6 +114,13 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(tables, monkeypatch):
     assert Counter(rows_of(small)) == Counter(rows_of(large))
 
 
+def test_a_table_is_prefiltered_only_by_a_broadcast(spark, tables):
+    facts, batch = tables[0], tables[1].where("name = 'd'")
+    assert joins.prefilter(facts, batch, "key") is facts
+    with settings(spark, dict.fromkeys(NO_BROADCASTS, "1m")):
+        assert rows_of(joins.prefilter(facts, batch, "key")) == [(8, None, 1.0)]
+
+
 def test_latest_rows_include_ties_and_copies(tables):
     assert Counter(rows_of(latest_per_key(tables[0], "key", "day"))) == Counter(latest_facts())
 

@@ -123,20 +123,22 @@ def test_only_r2_minds_a_bias_and_scores_are_only_appended(spark, line, tmp_path
     assert_same_rows(recorded, [(1, *score), (2, *flat), (3, *score)])
 
 
-def test_least_squares_in_original_units(spark, odd_dir, splits, tmp_path):
+@pytest.mark.runs(job=models.ols_regression)
+def test_least_squares_in_original_units(run, spark, splits):
     train = splits["train"]
-    rows = models.ols_regression(spark, odd_dir, str(tmp_path)).collect()
+    rows = run.result.collect()
     assert [row.term for row in rows] == ["intercept", *FEATURES]
     intercept, *weights = (row.coefficient for row in rows)
     np.testing.assert_allclose(intercept + train[FEATURES] @ weights, fit(train)(train), atol=1e-10)
     assert rows[0][2:] == pytest.approx((len(train), rmse(train, fit(train))))
-    saved = load_model(spark, f"{tmp_path}/model", RegressionModel)
+    saved = load_model(spark, f"{run.output_dir}/model", RegressionModel)
     assert list(saved.in_original_units().weights) == weights
 
 
-def test_lasso_coefficients_meet_the_optimality_conditions(spark, odd_dir, splits):
+@pytest.mark.runs(job=models.lasso_regression)
+def test_lasso_coefficients_meet_the_optimality_conditions(run, splits):
     x, y = matrix(splits["train"], splits["train"]), splits["train"].logerror
-    found = models.lasso_regression(spark, odd_dir).toArrow().to_pandas()
+    found = run.result.toArrow().to_pandas()
     assert len(found) == 24
     for alpha, terms in found.groupby("alpha"):
         weights = terms.coefficient.to_numpy()
@@ -146,9 +148,10 @@ def test_lasso_coefficients_meet_the_optimality_conditions(spark, odd_dir, split
         assert np.abs(pull).max() <= alpha + 1e-10
 
 
-def test_the_tweedie_deviance_is_at_its_minimum(spark, odd_dir, splits):
+@pytest.mark.runs(job=models.tweedie_regression)
+def test_the_tweedie_deviance_is_at_its_minimum(run, splits):
     x, y = matrix(splits["train"], splits["train"]), splits["train"].tax_value.to_numpy()
-    rows = models.tweedie_regression(spark, odd_dir).collect()
+    rows = run.result.collect()
     mean = np.exp(x @ [row.coefficient for row in rows])
     remaining_step = np.linalg.solve(x.T * mean**0.5 @ x, x.T @ ((y - mean) / mean**0.5))
     assert np.abs(remaining_step).max() < 1e-6
@@ -156,16 +159,18 @@ def test_the_tweedie_deviance_is_at_its_minimum(spark, odd_dir, splits):
     assert rows[0][2:] == pytest.approx((len(y), deviance))
 
 
-def test_polynomials_predict_each_held_out_home(spark, odd_dir, splits):
+@pytest.mark.runs(job=models.polynomial_regression)
+def test_polynomials_predict_each_held_out_home(run, splits):
     expected = []
     for name in ("validate", "test"):
         homes = splits[name].drop_duplicates("id")
         predictions = (fit(splits["train"], degree=degree)(homes) for degree in (2, 3))
         expected += zip(homes.id, homes.split, *predictions)
-    assert_same_rows(models.polynomial_regression(spark, odd_dir), expected, tolerance=1e-6)
+    assert_same_rows(run.result, expected, tolerance=1e-6)
 
 
-def test_the_best_model_on_validate_is_scored_on_test_and_saved(spark, odd_dir, splits, tmp_path):
+@pytest.mark.runs(job=models.model_selection)
+def test_the_best_model_on_validate_is_scored_on_test_and_saved(run, spark, splits):
     train = splits["train"]
     predictors = {
         "ols": fit(train),
@@ -184,17 +189,18 @@ def test_the_best_model_on_validate_is_scored_on_test_and_saved(spark, odd_dir,
             error, total = (residual**2).mean(), actual.var(ddof=0)
             scores = error**0.5, 1 - residual.var(ddof=0) / total, 1 - error / total
             expected.append((split, name, len(actual), *scores, name == winner))
-    assert_same_rows(models.model_selection(spark, odd_dir, str(tmp_path)), expected, 1e-7)
+    assert_same_rows(run.result, expected, 1e-7)
 
-    assert SavedTable(spark, f"{tmp_path}/validate_metrics").read().count() == 6
-    saved = load_model(spark, f"{tmp_path}/model", RegressionModel)
+    assert SavedTable(spark, f"{run.output_dir}/validate_metrics").read().count() == 6
+    saved = load_model(spark, f"{run.output_dir}/model", RegressionModel)
     schema = ", ".join(f"{name} double" for name in FEATURES)
     [found] = rows_of(frame(spark, train[FEATURES].values[:1], schema).select(saved.prediction()))
     assert found == pytest.approx(predictors[winner](train[:1]))
 
 
-def test_every_penalty_is_scored_and_the_best_is_marked(spark, odd_dir, splits):
-    rows = models.penalty_search(spark, odd_dir).collect()
+@pytest.mark.runs(job=models.penalty_search)
+def test_every_penalty_is_scored_and_the_best_is_marked(run, splits):
+    rows = run.result.collect()
     for name, penalty in {"lasso": "l1", "tweedie": "l2"}.items():
         tried = [row for row in rows if row.model == name]
         assert [row.alpha for row in tried] == [0.0001, 0.001, 0.01, 0.1, 1, 10]
@@ -206,8 +212,9 @@ def test_every_penalty_is_scored_and_the_best_is_marked(spark, odd_dir, splits):
         assert [row.validate_rmse for row in tried if row.is_best] == [lowest]
 
 
-def test_every_subset_of_features_is_scored(spark, odd_dir, splits):
-    rows = models.feature_subset_search(spark, odd_dir).collect()
+@pytest.mark.runs(job=models.feature_subset_search)
+def test_every_subset_of_features_is_scored(run, splits):
+    rows = run.result.collect()
     assert len({row.features for row in rows}) == len(rows) == 255
     for row in rows:
         features = row.features.split("+")
@@ -217,7 +224,8 @@ def test_every_subset_of_features_is_scored(spark, odd_dir, splits):
         assert [row.train_rmse, row.validate_rmse] == pytest.approx(expected, rel=1e-9)
 
 
-def test_the_whole_roll_is_scored(spark, odd_dir, splits):
+@pytest.mark.runs(job=models.score_all_properties)
+def test_the_whole_roll_is_scored(run, odd_dir, splits):
     roll, seen = defined_rows(odd_dir, "roll").rename(columns=READABLE_NAMES), splits["train"]
     inputs = roll[FEATURES]
     familiar = ((inputs >= seen[FEATURES].min()) & (inputs <= seen[FEATURES].max())).all(axis=1)
@@ -225,7 +233,7 @@ def test_the_whole_roll_is_scored(spark, odd_dir, splits):
         (number, None, None) if np.isnan(prediction) else (number, prediction, within)
         for number, prediction, within in zip(roll.id, fit(seen)(roll), familiar)
     ]
-    assert_same_rows(models.score_all_properties(spark, odd_dir).drop("parcelid"), expected)
+    assert_same_rows(run.result.drop("parcelid"), expected)
 
 
 def test_the_monitor_scores_every_month_and_keeps_its_model(spark, odd_dir, splits, tmp_path):
