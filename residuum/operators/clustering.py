@@ -67,7 +67,7 @@ class Clustering:
 
     def number(self) -> Column:
         """The nearest cluster of a row in original units, from 0; null if a feature is null."""
-        axes = [self.scaler.scaled_sql(name) for name in self.features]
+        axes = [self.scaler.operand_sql(name) for name in self.features]
         return F.expr(_nearest_sql(_distances_sql(axes, self.centres)))
 
     def label(self, df: DataFrame, with_centroid: bool = False) -> DataFrame:
@@ -91,7 +91,7 @@ def _distances_sql(axes: Sequence[str], centres) -> str:
 
 
 def _nearest_sql(distances: str) -> str:
-    return f"int(array_position({distances}, array_min({distances}))) - 1"
+    return f"int(array_position({distances}, nanvl(array_min({distances}), NULL))) - 1"
 
 
 class _Model(NamedTuple):
@@ -136,8 +136,7 @@ def _assign(points: DataFrame, models: Mapping[int, _Model]) -> dict[int, _Assig
 
 
 def _scaled_points(df: DataFrame, scaler: Scaler) -> DataFrame:
-    """The complete rows, scaled. Declaring them non-null keeps the generated code small."""
-    values = [f"coalesce({scaler.scaled_sql(n)}, 0D) AS {quoted(n)}" for n in scaler.columns]
+    values = [f"{scaler.operand_sql(name)} AS {quoted(name)}" for name in scaler.columns]
     return df.dropna(subset=scaler.columns).selectExpr(*values)
 
 

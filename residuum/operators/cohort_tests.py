@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from residuum.functions import statistics
 from residuum.functions.columns import column
 from residuum.operators.quantiles import medians
+from residuum.operators.shaping import long_form
 from residuum.sources.scratch import literal_table
 
 _SAMPLE = "struct<n: bigint, mean: double, squares: double>"
@@ -102,11 +103,6 @@ def _series(value: str, comparisons: Mapping[str, Cohorts]) -> list[Column]:
 
 
 def _summarize(df: DataFrame, series: Sequence[Column]) -> list[dict]:
-    found = dict(
-        df.select(F.posexplode(F.array(*series)).alias("place", "value"))
-        .where("value IS NOT NULL")
-        .groupBy("place")
-        .agg(statistics.summarize(F.col("value")))
-        .collect()
-    )
+    summary = statistics.summarize(F.col("value"))
+    found = dict(long_form(df, series).groupBy("place").agg(summary).collect())
     return [found[i].asDict() if i in found else _NO_VALUES for i in range(len(series))]

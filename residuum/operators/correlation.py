@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from residuum.functions import statistics
 from residuum.functions.columns import column
 from residuum.operators.covariance import pairwise_moments
+from residuum.operators.shaping import long_form
 from residuum.sources.scratch import literal_table
 
 # A correlation this close to 1 or -1 is perfect but for rounding.
@@ -57,11 +58,9 @@ def lower_triangle(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def correlate_with(df: DataFrame, names: Sequence[str], target: str) -> DataFrame:
     """Each column's correlation with ``target``: ``column_name``, ``n`` and ``r``."""
-    x, y = F.col("x"), F.col("y")
-    values = F.array(*map(column, names)).cast("array<double>")
+    x, y = F.col("value"), F.col("target")
     moments = (
-        df.select(F.posexplode(values), column(target).cast("double"))
-        .toDF("place", "x", "y")
+        long_form(df, list(map(column, names)), column(target).cast("double").alias("target"))
         .dropna()
         .groupBy("place")
         .agg(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from residuum.functions import statistics
 from residuum.functions.columns import column
 from residuum.operators.joins import lookup_join
+from residuum.operators.shaping import long_form
 from residuum.sources.saved import SavedTable
 from residuum.sources.scratch import literal_table, settle
 
@@ -23,13 +24,10 @@ def score_predictions(df: DataFrame, target: str, predictions: Mapping[str, Colu
     Rows without a target or without that prediction are skipped. Explained variance forgives a
     constant bias and ``r2`` does not. Both are null if the target does not vary.
     """
-    actual, residual = F.col("actual"), F.col("actual") - F.col("predicted")
+    actual, residual = F.col("actual"), F.col("actual") - F.col("value")
     total = statistics.squared_deviations(actual)
-    predicted = F.array(*predictions.values()).cast("array<double>")
-    # The plain explode would make Spark compute all predictions again, just to see that they exist.
     scores = (
-        df.select(column(target).cast("double").alias("actual"), predicted.alias("predictions"))
-        .select("actual", F.posexplode_outer("predictions").alias("place", "predicted"))
+        long_form(df, list(predictions.values()), column(target).cast("double").alias("actual"))
         .dropna()
         .groupBy("place")
         .agg(

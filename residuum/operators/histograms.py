@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from residuum.functions.binning import Bands, grid_bin
 from residuum.functions.columns import column
-from residuum.operators.shaping import as_numbers
+from residuum.operators.joins import lookup_join
+from residuum.operators.shaping import as_numbers, long_form
 from residuum.sources.scratch import literal_table
 
 Range = tuple[float | None, float | None]
@@ -63,21 +64,24 @@ def equal_width_counts(
         ],
         "place int, column_name string, bin int, lower_edge double, upper_edge double",
     )
-
-    def of_column(figures: list[float]) -> Column:
-        return F.lit(figures).cast("array<double>")[F.col("place")]
+    spacing = literal_table(
+        df.sparkSession,
+        [(place, low, (high - low) / bins) for place, (low, high) in enumerate(ranges.values())],
+        "place int, low double, width double",
+    )
 
     # Dividing by the width could put a value on the wrong side of an edge by a rounding error.
-    passes = ">=" if closed == "left" else ">"
-    passed = " + ".join(["0", *(f"int(value {passes} low + {i} * width)" for i in range(1, bins))])
+    def search(first: int, last: int) -> str:
+        if first == last:
+            return str(first)
+        edge = (first + last + 1) // 2
+        passed = f"value {'>=' if closed == 'left' else '>'} low + {edge} * width"
+        return f"if({passed}, {search(edge, last)}, {search(first, edge - 1)})"
+
     middle = bins // 2 if closed == "left" else (bins - 1) // 2
-    values = F.array(*as_numbers(df, ranges).values()).cast("array<double>")
-    binned = (
-        df.select(F.posexplode(values).alias("place", "value"))
-        .where("value IS NOT NULL")
-        .withColumn("low", of_column([low for low, _ in ranges.values()]))
-        .withColumn("width", of_column([(high - low) / bins for low, high in ranges.values()]))
-        .selectExpr("place", f"if(width = 0, {middle}, {passed}) AS bin")
+    values = long_form(df, list(as_numbers(df, ranges).values()))
+    binned = lookup_join(values, spacing, "place", "inner").selectExpr(
+        "place", f"if(width = 0, {middle}, {search(0, bins - 1)}) AS bin"
     )
     counted = _with_counts(all_bins, binned)
     return counted.select("column_name", "bin", "lower_edge", "upper_edge", "num_rows")

@@ -17,9 +17,11 @@ from residuum.operators.quantiles import QUARTILES, quantiles
 from residuum.operators.shaping import (
     columns_of_type,
     drop_columns,
+    long_form,
     numeric_columns,
     per_column,
     stack,
+    union_all,
     union_labelled,
     without,
 )
@@ -72,8 +74,11 @@ def missing_per_row(df: DataFrame, keys: Collection[str] = ()) -> DataFrame:
 
 
 def extremes(df: DataFrame, keys: Collection[str] = ()) -> DataFrame:
-    """Each column's smallest and largest value: as numbers if it is numeric, else as text."""
-    numeric = numeric_columns(df)
+    """Each column's smallest and largest value: as numbers if it is numeric, else as text.
+
+    The two kinds are aggregated apart, since text would force a slower aggregate on all columns.
+    """
+    numeric = numeric_columns(df, keys)
 
     def both_ends(name: str) -> list[Column]:
         ends = {"min": F.min(column(name)), "max": F.max(column(name))}
@@ -84,19 +89,15 @@ def extremes(df: DataFrame, keys: Collection[str] = ()) -> DataFrame:
             for end, value in ends.items()
         ]
 
-    return per_column(df, without(df.columns, keys), both_ends)
-
-
-def _long_form(df: DataFrame, names: Sequence[str], data_type: str) -> DataFrame:
-    """One row per non-null ``value``, with the ``place`` of its column among ``names``."""
-    values = F.array(*map(column, names)).cast(f"array<{data_type}>")
-    return df.select(F.posexplode(values).alias("place", "value")).where("value IS NOT NULL")
+    others = without(df.columns, [*keys, *numeric])
+    return union_all(per_column(df, names, both_ends) for names in (numeric, others) if names)
 
 
 def describe(df: DataFrame, keys: Collection[str] = ()) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of every numeric column."""
     names = numeric_columns(df, keys)
-    found = quantiles(df, [column(name) for name in names], list(QUARTILES.values()))
+    values = [column(name) for name in names]
+    found = quantiles(df, values, list(QUARTILES.values()))
     quartiles = literal_table(
         df.sparkSession,
         [(place, name, *found[place]) for place, name in enumerate(names)],
@@ -104,7 +105,7 @@ def describe(df: DataFrame, keys: Collection[str] = ()) -> DataFrame:
     )
     value = F.col("value")
     moments = (
-        _long_form(df, names, "double")
+        long_form(df, values)
         .groupBy("place")
         .agg(
             F.count(value).alias("n"),
@@ -124,8 +125,8 @@ def describe(df: DataFrame, keys: Collection[str] = ()) -> DataFrame:
 
 def count_values(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """``num_rows`` per column and distinct non-null value, with the values written as text."""
-    as_text = df.select(*(column(name).cast("string").alias(name) for name in names))
-    counts = _long_form(as_text, names, "string").groupBy("place", "value").count()
+    texts = [column(name).cast("string") for name in names]
+    counts = long_form(df, texts, data_type="string").groupBy("place", "value").count()
     name = F.lit(list(names)).cast("array<string>")[F.col("place")]
     return counts.select(name.alias("column_name"), "value", F.col("count").alias("num_rows"))
 

@@ -55,7 +55,7 @@ class RegressionModel:
         """The model's value for a row of unscaled features; null if one that it uses is null."""
         products = (_term_sql(self.scaler, term) for term in self.terms)
         parts = (f"{sql_double(weight)} * {x}" for weight, x in zip(self.weights, products))
-        linear = F.expr(" + ".join([sql_double(self.intercept), *parts]))
+        linear = F.expr(f"nanvl({' + '.join([sql_double(self.intercept), *parts])}, NULL)")
         return F.exp(linear) if self.log_link else linear
 
     def coefficients(self) -> dict[str, float]:
@@ -73,7 +73,7 @@ class RegressionModel:
 
 
 def _term_sql(scaler: Scaler, term: Term) -> str:
-    return "(" + " * ".join(map(scaler.scaled_sql, term)) + ")"
+    return "(" + " * ".join(map(scaler.operand_sql, term)) + ")"
 
 
 @dataclass(frozen=True, eq=False)

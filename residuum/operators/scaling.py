@@ -52,14 +52,21 @@ class Scaler:
         """The same scaler for some of its columns."""
         return Scaler({n: self.offsets[n] for n in names}, {n: self.scales[n] for n in names})
 
-    def scaled_sql(self, name: str) -> str:
-        """One scaled column as SQL text, for use inside longer formulas."""
+    def operand_sql(self, name: str) -> str:
+        """One scaled column as SQL text for long formulas, with NaN in place of null.
+
+        NaN spreads through arithmetic by itself, whereas a null check for every operator makes the
+        generated code too long for the JVM to compile.
+        """
+        return f"coalesce({self._scaled_sql(name)}, double('NaN'))"
+
+    def _scaled_sql(self, name: str) -> str:
         offset, scale = sql_double(self.offsets[name]), sql_double(self.scales[name])
-        return f"(({quoted(name)} - {offset}) / {scale})"
+        return f"({quoted(name)} - {offset}) / {scale}"
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the fitted columns by their scaled values."""
-        return df.withColumns({name: F.expr(self.scaled_sql(name)) for name in self.columns})
+        return df.withColumns({name: F.expr(self._scaled_sql(name)) for name in self.columns})
 
     def inverse_transform(self, df: DataFrame) -> DataFrame:
         """Return scaled columns to their original units."""

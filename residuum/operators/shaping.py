@@ -71,11 +71,21 @@ def group_and_value(df: DataFrame, group: str, value: str) -> DataFrame:
     return pairs.where("value IS NOT NULL")
 
 
-def stack(key: str, rows: Mapping[object, Sequence[Column]]) -> Column:
-    """Generator: one output row per entry of ``rows``, with the entry's name in column ``key``.
+def long_form(
+    df: DataFrame, values: Sequence[Column], *beside: Column, data_type: str = "double"
+) -> DataFrame:
+    """One row per non-null ``value``, with the ``place`` of its expression among ``values``.
 
-    Stacking lets a single scan and a single small aggregate serve many columns or cohorts.
+    One scan and one small aggregate, grouped by place, then serve any number of expressions.
     """
+    # The plain explode would make Spark compute the array twice, once to see that it is not empty.
+    stacked = F.posexplode_outer("_values").alias("place", "value")
+    arrays = df.select(F.array(*values).cast(f"array<{data_type}>").alias("_values"), *beside)
+    return arrays.select(stacked, "*").drop("_values").where("value IS NOT NULL")
+
+
+def stack(key: str, rows: Mapping[object, Sequence[Column]]) -> Column:
+    """Generator: one output row per entry of ``rows``, with the entry's name in column ``key``."""
     return F.inline(_records(key, rows))
 
 
