@@ -22,13 +22,10 @@ _TILES = 16
 
 
 def summarize_groups(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per combination of ``keys`` with values: their ``n``, ``mean`` and ``squares``."""
-    summaries = (
-        df.where(column(value).isNotNull())
-        .groupBy(*map(column, keys))
-        .agg(statistics.summarize(column(value).cast("double")).alias("_sample"))
-    )
-    return settle(summaries.select(*map(column, keys), "_sample.*"))
+    """Per combination of ``keys``: its ``rows``, and its values' ``n``, ``mean``, ``squares``."""
+    sample = statistics.summarize(column(value).cast("double")).alias("_sample")
+    summaries = df.groupBy(*map(column, keys)).agg(F.count("*").alias("rows"), sample)
+    return settle(summaries.select("*", "_sample.*").drop("_sample"))
 
 
 def _pooled_mean() -> Column:
@@ -36,11 +33,12 @@ def _pooled_mean() -> Column:
 
 
 def mean_deviation(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Per non-null group: ``n``, ``mean`` and its absolute ``difference`` from all rows' mean."""
+    """Per non-null group: its ``n`` rows, their ``mean``, and its distance from all rows' mean."""
     groups = summarize_groups(df, [group], value)
     [(overall,)] = groups.agg(_pooled_mean()).collect()
     difference = F.abs(F.col("mean") - double(overall)).alias("difference")
-    return groups.where(column(group).isNotNull()).select(column(group), "n", "mean", difference)
+    named = groups.where(column(group).isNotNull())
+    return named.select(column(group), F.col("rows").alias("n"), "mean", difference)
 
 
 def anova_of_summaries(groups: DataFrame, factor: str) -> DataFrame:
@@ -76,7 +74,7 @@ def anova(df: DataFrame, factors: Sequence[str], value: str) -> DataFrame:
     common type, as all numeric ones do.
     """
     levels = stack("factor", {name: [column(name).alias("level")] for name in factors})
-    stacked = df.select(levels, column(value).alias("value")).where("level IS NOT NULL")
+    stacked = df.select(levels, column(value).alias("value")).dropna()
     return _anova_table(summarize_groups(stacked, ["factor", "level"], "value"), factors)
 
 
@@ -109,7 +107,7 @@ def pairwise_welch(df: DataFrame, group: str, value: str, within: Sequence[str]
     One row per ``group_a`` below ``group_b``. Rows are reduced to one summary per group first and
     only those are paired, by an equi-join on tiles that shares the output among tasks.
     """
-    groups = summarize_groups(df.dropna(subset=[*within, group]), [*within, group], value)
+    groups = summarize_groups(df.dropna(subset=[*within, group, value]), [*within, group], value)
 
     def side(own: str, other: str) -> DataFrame:
         return groups.select(

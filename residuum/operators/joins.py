@@ -21,14 +21,14 @@ from residuum.sources.scratch import literal_table
 # A lookup table of up to this size is broadcast even where automatic broadcasts are turned off.
 SMALL_LOOKUP_BYTES = 4 * 2**20
 
-# Hot keys are spotted on this share of the rows. That affects the balance, never the result.
-PROBED_SHARE = 0.02
-_MIN_SIGHTINGS = 5
-
 # A key is hot from a quarter of an average partition, and is cut into 8 pieces per such quarter.
 _HOT_KEYS_PER_PARTITION = 4
 _PIECES_PER_HOT_KEY = 8
 
+# Hot keys are spotted on a probe that is just large enough to see each about this often. What the
+# probe finds affects the balance of a join, never its result.
+_SIGHTINGS = 50
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The planner's estimate of a frame's size. It starts no job."""
@@ -52,19 +52,16 @@ def with_key(df: DataFrame, key: str) -> DataFrame:
 def hot_keys(df: DataFrame, key: str) -> dict[object, int]:
     """The hot values of ``key``, each with the number of pieces to cut its rows into.
 
-    There are at most four per shuffle partition, and none in a table small enough to broadcast.
+    There is room for only about four per shuffle partition, so their list may be broadcast. A table
+    that is small enough to be broadcast itself has none.
     """
-    if _will_broadcast(df):
+    keys = df.select(column(key).alias("key"))
+    if _will_broadcast(df) or not (rows := keys.count()):
         return {}
-    most = _HOT_KEYS_PER_PARTITION * _settings(df).numShufflePartitions()
-    probe = df.select(column(key).alias("key")).dropna().sample(PROBED_SHARE, seed=0)
-    seen = dict(probe.rollup("key").count().orderBy(F.desc("count")).take(most + 1))
-    hot_from = max(seen.pop(None, 0) / most, _MIN_SIGHTINGS)
-    return {
-        value: math.ceil(_PIECES_PER_HOT_KEY * sightings / hot_from)
-        for value, sightings in seen.items()
-        if sightings >= hot_from
-    }
+    hot_from = rows / (_HOT_KEYS_PER_PARTITION * _settings(df).numShufflePartitions())
+    probe = keys.sample(min(_SIGHTINGS / hot_from, 1.0), seed=0).dropna()
+    seen = probe.groupBy("key").count().where(F.col("count") >= _SIGHTINGS)
+    return {value: math.ceil(_PIECES_PER_HOT_KEY * n / _SIGHTINGS) for value, n in seen.collect()}
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -25,9 +26,10 @@ def head(df: DataFrame, order_by: Sequence[str | Column], count: int) -> DataFra
 
     Every task keeps only its own first rows, so nothing is sorted as a whole.
     """
-    first = df.orderBy(*order_by).take(count)
+    first = df.orderBy(*order_by).limit(count).toArrow()
+    numbered = first.add_column(0, "position", pa.array(range(1, len(first) + 1), pa.int32()))
     schema = StructType([StructField("position", IntegerType()), *df.schema])
-    return literal_table(df.sparkSession, ((i, *row) for i, row in enumerate(first, 1)), schema)
+    return df.sparkSession.createDataFrame(numbered, schema)
 
 
 def sort_into_blocks(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:

@@ -15,9 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from residuum.functions.columns import all_of, column, double
-from residuum.operators.quantiles import quantiles
+from residuum.operators.quantiles import estimate_quantiles, quantiles
 from residuum.operators.shaping import aggregate_each
-from residuum.operators.sketches import estimated_quantiles
 
 _OUTER_QUARTILES = (0.25, 0.75)
 
@@ -60,7 +59,7 @@ def sweep_fences(
     """Fit one chain of fences per factor. All factors share the passes of each step.
 
     With ``anchor``, every step takes its quartiles from that column instead of its own. With
-    ``rank_error``, quartiles are estimated to within that share of the rows, in one pass.
+    ``rank_error``, quartiles are estimated to within that share of the rows.
     """
     chains: list[tuple[Fence, ...]] = [() for _ in factors]
     for name in names:
@@ -113,6 +112,4 @@ def fence_report(df: DataFrame, chains: Sequence[Sequence[Fence]]) -> DataFrame:
 def _quartiles(df: DataFrame, series: list[Column], rank_error: float | None) -> list[Sequence]:
     if rank_error is None:
         return quantiles(df, series, _OUTER_QUARTILES)
-    values = [value.cast("double") for value in series]
-    estimates = [estimated_quantiles(value, _OUTER_QUARTILES, rank_error) for value in values]
-    return [pair or (None, None) for pair in df.agg(*estimates).collect()[0]]
+    return [pair for _, pair in estimate_quantiles(df, series, _OUTER_QUARTILES, rank_error)]

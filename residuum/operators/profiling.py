@@ -13,7 +13,7 @@ from residuum.functions import statistics
 from residuum.functions.columns import column, count_present
 from residuum.operators.histograms import equal_width_counts
 from residuum.operators.ordering import head
-from residuum.operators.quantiles import QUARTILES, quantiles
+from residuum.operators.quantiles import QUARTILES, estimate_quantiles, quantiles
 from residuum.operators.shaping import (
     columns_of_type,
     drop_columns,
@@ -123,6 +123,20 @@ def describe(df: DataFrame, keys: Collection[str] = ()) -> DataFrame:
     )
 
 
+def approximate_quantiles(
+    df: DataFrame, names: Sequence[str], probabilities: Sequence[float], rank_error: float
+) -> DataFrame:
+    """Per column and probability: the exact number ``n`` of values and the ``estimate``."""
+    found = estimate_quantiles(df, [column(name) for name in names], probabilities, rank_error)
+    rows = [
+        (name, probability, n, estimate)
+        for name, (n, estimates) in zip(names, found)
+        for probability, estimate in zip(probabilities, estimates)
+    ]
+    schema = "column_name string, probability double, n bigint, estimate double"
+    return literal_table(df.sparkSession, rows, schema)
+
+
 def count_values(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """``num_rows`` per column and distinct non-null value, with the values written as text."""
     texts = [column(name).cast("string") for name in names]

@@ -1,4 +1,4 @@
-"""Exact quantiles without sorting or gathering the rows.
+"""Quantiles without sorting or gathering the rows.
 
 Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here a pass
 counts the values in a bounded number of ordered buckets, and running totals tell which bucket
@@ -7,14 +7,15 @@ and measurements usually two; further passes see a tiny part of the data.
 
 :func:`quantiles` serves a fixed list of expressions and returns numbers, for use as bounds and
 centres. :func:`grouped_quantiles` serves groups that the data defines, however many there are,
-and so keeps its bookkeeping in DataFrames.
+and so keeps its bookkeeping in DataFrames. Both are exact. :func:`estimate_quantiles` stops as soon
+as a bucket's end is close enough to the rank, which is mostly after the first pass.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,6 +31,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # The first pass tells values apart by this many leading binary digits.
 FIRST_PASS_BITS = 8
+_EXTRA_BITS_FOR_ESTIMATES = 2
 
 # A later pass makes about this many buckets: in all for expressions, per rank for groups.
 BUCKETS_PER_PASS = 2**15
@@ -53,11 +55,11 @@ class _Bucket(NamedTuple):
     low: float = 0.0
     high: float = 0.0
 
-    def value_at(self, rank: int) -> float | None:
-        """The value with that rank, if the bucket's ends reveal it."""
-        if rank == self.below or self.low == self.high:
+    def value_near(self, rank: int, slack: int) -> float | None:
+        """A value at most ``slack`` ranks away from that rank, if the bucket's ends reveal one."""
+        if rank - slack <= self.below or self.low == self.high:
             return self.low
-        return self.high if rank == self.below + self.size - 1 else None
+        return self.high if rank + slack >= self.below + self.size - 1 else None
 
 
 class Ranked(NamedTuple):
@@ -76,38 +78,47 @@ class Ranked(NamedTuple):
 
 
 def order_statistics(
-    df: DataFrame, series: Sequence[Column], ranks: Callable[[int], Iterable[int]]
+    df: DataFrame,
+    series: Sequence[Column],
+    ranks: Callable[[int], Iterable[int]],
+    rank_error: float = 0.0,
 ) -> list[Ranked]:
     """Pick values by rank from numeric expressions of one type, skipping nulls.
 
-    ``ranks`` turns an expression's number of values into the zero-based ranks to pick.
+    ``ranks`` turns an expression's number of values into the zero-based ranks to pick. A value's
+    true rank may differ from the wanted one by ``rank_error`` times that number.
     """
     if not series:
         return []
     rows = df.select(*(value.alias(f"s{number}") for number, value in enumerate(series)))
     wholes = [_Bucket(number) for number in range(len(series))]
-    parts = _divide(_stacked(rows, wholes), wholes, leading_bits(F.col("value"), FIRST_PASS_BITS))
+    bits = FIRST_PASS_BITS + (_EXTRA_BITS_FOR_ESTIMATES if rank_error else 0)
+    parts = _divide(_stacked(rows, wholes), wholes, leading_bits(F.col("value"), bits))
     sizes = [sum(part.size for part in parts[whole]) for whole in wholes]
-    results = [Ranked(n, {}) for n in sizes]
-    searches = {(w, rank) for w, n in zip(wholes, sizes) for rank in ranks(n) if 0 <= rank < n}
-    scanned = max(sizes)
-    while True:
-        pending = set()
+    results, scanned = [Ranked(n, {}) for n in sizes], max(sizes)
+
+    def narrow(searches: Iterable[tuple[_Bucket, int]]) -> Iterator[tuple[_Bucket, int]]:
+        """Record the ranks that the latest parts reveal, and pass on the others with their part."""
         for bucket, rank in searches:
             part = parts[bucket][bisect_right(parts[bucket], rank, key=lambda b: b.below) - 1]
-            if (value := part.value_at(rank)) is None:
-                pending.add((part, rank))
+            value = part.value_near(rank, int(rank_error * sizes[part.series]))
+            if value is None:
+                yield part, rank
             else:
                 results[part.series].value_at[rank] = value
-        if not pending:
-            return results
-        searches, buckets = pending, sorted({bucket for bucket, _ in pending})
+
+    pending = [(w, rank) for w, n in zip(wholes, sizes) for rank in ranks(n) if 0 <= rank < n]
+    while pending := set(narrow(pending)):
+        buckets = sorted({bucket for bucket, _ in pending})
         fan_out = max(BUCKETS_PER_PASS // len(buckets), 2)
         remaining = sum(bucket.size for bucket in buckets)
-        if remaining < _SET_ASIDE_SHARE * scanned and any(b.size > fan_out for b in buckets):
+        needs_more_passes = not rank_error and any(bucket.size > fan_out for bucket in buckets)
+        if needs_more_passes and remaining < _SET_ASIDE_SHARE * scanned:
             inside = any_of(F.col(f"s{b.series}").between(b.low, b.high) for b in buckets)
-            rows, scanned = materialize(rows.where(inside)), remaining
+            open_series = sorted({f"s{bucket.series}" for bucket in buckets})
+            rows, scanned = materialize(rows.where(inside).select(open_series)), remaining
         parts = _divide_evenly(rows, buckets, fan_out)
+    return results
 
 
 def _stacked(rows: DataFrame, buckets: Sequence[_Bucket]) -> DataFrame:
@@ -155,6 +166,22 @@ def quantiles(
     return [[ranked.quantile(p) for p in probabilities] for ranked in found]
 
 
+def estimate_quantiles(
+    df: DataFrame, series: Sequence[Column], probabilities: Sequence[float], rank_error: float
+) -> list[tuple[int, list[float | None]]]:
+    """Each expression's exact number of values, and one of them for each probability.
+
+    The share of values below an estimate is within ``rank_error`` of its probability. Unlike with a
+    sketch, the estimates do not depend on the order of the rows.
+    """
+
+    def nearest(n: int) -> list[int]:
+        return [round((n - 1) * p) for p in probabilities]
+
+    found = order_statistics(df, [value.cast("double") for value in series], nearest, rank_error)
+    return [(n, [value_at.get(rank) for rank in nearest(n)]) for n, value_at in found]
+
+
 def medians(df: DataFrame, series: Sequence[Column]) -> list[float | None]:
     """The exact median of each expression."""
     return [median for (median,) in quantiles(df, series, [0.5])]

@@ -1,45 +1,19 @@
-"""One-pass estimates with a guaranteed error and bounded memory."""
+"""The most frequent values of a column, from sketches of bounded size."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from residuum.functions.columns import column
-from residuum.operators.shaping import per_column
 
 # The frequent-items sketch errs by at most this many times (rows / tracked items).
 _FREQUENCY_ERROR_FACTOR = 3.5
 
-
-def estimated_quantiles(value: Column, probabilities: Sequence[float], rank_error: float) -> Column:
-    """Aggregate: an array of values whose ranks are within ``rank_error`` of the probabilities.
-
-    The sketch is asked for half the allowed error, which leaves room for the merging of partial
-    sketches and for rounding to whole ranks.
-    """
-    return F.percentile_approx(value, list(probabilities), math.ceil(2 / rank_error))
-
-
-def approximate_quantiles(
-    df: DataFrame, names: Sequence[str], probabilities: Sequence[float], rank_error: float
-) -> DataFrame:
-    """Per column and probability: the exact number ``n`` of values and the ``estimate``."""
-
-    def aggregates(name: str) -> list[Column]:
-        value = column(name).cast("double")
-        estimates = estimated_quantiles(value, probabilities, rank_error)
-        return [F.count(value).alias("n"), estimates.alias("estimates")]
-
-    asked = F.posexplode(F.lit(list(probabilities))).alias("place", "probability")
-    return (
-        per_column(df, names, aggregates)
-        .select("*", asked)
-        .select("column_name", "probability", "n", F.get("estimates", "place").alias("estimate"))
-    )
+# Sketches are merged in this many groups first, so that no task gets one from every partition.
+_MERGE_GROUPS = 512
 
 
 def frequent_values(df: DataFrame, name: str, min_share: float, error: float) -> DataFrame:
@@ -54,11 +28,16 @@ def frequent_values(df: DataFrame, name: str, min_share: float, error: float) ->
     cutoff = min_share - error / 2
     candidates = math.ceil(1 / (min_share - error))
     tracked = max(candidates, math.ceil(_FREQUENCY_ERROR_FACTOR / (error / 2)))
-    top = F.expr(f"approx_top_k(value, {candidates}, {tracked})")
+    sketch = F.expr(f"approx_top_k_accumulate(value, {tracked})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {candidates})")
     return (
         df.select(column(name).alias("value"))
         .where(F.col("value").isNotNull())
-        .agg(top.alias("top"), F.count("*").alias("n"))
+        .withColumn("part", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("part")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
+        .groupBy(F.lit(0).alias("whole"))
+        .agg(top.alias("top"), F.sum("n").alias("n"))
         .select(F.inline("top").alias("value", "estimated_rows"), "n")
         .where(F.col("estimated_rows") >= cutoff * F.col("n"))
     )

@@ -118,6 +118,7 @@ def training_scatter_grids(
     return (
         grid.locate(train, y_bin=ERROR, **{axis: axis for axis in axes})
         .unpivot("y_bin", list(axes), "x_column", "x_bin")
+        .dropna()
         .groupBy("x_column", "x_bin", "y_bin")
         .agg(F.count("*").alias("num_rows"))
     )
@@ -144,7 +145,7 @@ def scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     return (
         placed.select(stack("chart", charts), "county", "y_bin")
-        .where("facet IS NOT NULL")
+        .dropna()
         .groupBy("x_column", "facet_column", "facet", "county", "x_bin", "y_bin")
         .agg(F.count("*").alias("num_rows"))
     )

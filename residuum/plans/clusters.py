@@ -172,7 +172,7 @@ def cluster_target_test(spark: SparkSession, data_dir: str, k: int = CLUSTERS) -
     clusters = stack("feature_set", {name: [numbered[name].alias("cluster")] for name in models})
     groups = summarize_groups(numbered.select(clusters, ERROR), ["feature_set", "cluster"], ERROR)
     tests = anova_of_summaries(groups, "feature_set").drop("n", "num_groups")
-    described = centroids.join(groups.drop("squares"), ["feature_set", "cluster"])
+    described = centroids.join(groups.drop("rows", "squares"), ["feature_set", "cluster"])
     return described.join(tests, "feature_set")
 
 

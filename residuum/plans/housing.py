@@ -24,6 +24,22 @@ MIN_AREA = 350
 COUNTIES = {6037: "Los Angeles", 6059: "Orange"}
 OTHER_COUNTY = "Ventura"
 
+# A column must have values in this share of the rows, and a row in this share of such columns.
+MIN_COLUMN_SHARE = 0.5
+MIN_ROW_SHARE = 0.7
+
+# Columns that the study does without: identifiers, near copies of other columns and free text.
+REDUNDANT_COLUMNS = (
+    "parcelid",
+    "calculatedbathnbr",
+    "finishedsquarefeet12",
+    "fullbathcnt",
+    "heatingorsystemtypeid",
+    "propertycountylandusecode",
+    "propertyzoningdesc",
+    "censustractandblock",
+)
+
 # What a missing value stands for: one unit, no heating, and the typical lot size and grade.
 DEFAULTS = {
     "unitcnt": 1.0,
@@ -45,6 +61,7 @@ READABLE_NAMES = {
 OUTLIER_COLUMNS = (AREA, "taxvaluedollarcnt", "bedroomcnt", "bathroomcnt")
 OUTLIER_FACTOR = 2.99
 
+# The edges of the bands of living area, in square feet, and of the month of sale.
 AREA_BANDS = Bands((0, 1000, 2000, 3000, 4000, 10000))
 MONTH_BANDS = Bands((0, 3, 6, 9, 12))
 AREA_THRESHOLDS = AREA_BANDS.edges[1:-1]

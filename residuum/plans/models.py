@@ -69,10 +69,10 @@ def mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     bias = F.col("mean") - prediction
     return splits.select(
         "split",
-        "n",
+        F.col("rows").alias("n"),
         prediction.alias("prediction"),
         bias.alias("mean_residual"),
-        F.sqrt(F.col("squares") / F.col("n") + bias * bias).alias("rmse"),
+        F.sqrt(F.try_divide("squares", "n") + bias * bias).alias("rmse"),
     )
 
 

@@ -65,19 +65,9 @@ PREPARED_COLUMNS = (
 class Recipe:
     """The choices behind the cleaning steps. The defaults are the study's."""
 
-    column_share: float = 0.5
-    row_share: float = 0.7
-    # Identifiers, near copies of other columns and free text.
-    drop: Sequence[str] = (
-        "parcelid",
-        "calculatedbathnbr",
-        "finishedsquarefeet12",
-        "fullbathcnt",
-        "heatingorsystemtypeid",
-        "propertycountylandusecode",
-        "propertyzoningdesc",
-        "censustractandblock",
-    )
+    column_share: float = housing.MIN_COLUMN_SHARE
+    row_share: float = housing.MIN_ROW_SHARE
+    drop: Sequence[str] = housing.REDUNDANT_COLUMNS
     fills: Mapping[str, object] = field(default_factory=housing.DEFAULTS.copy)
     outlier_columns: Sequence[str] = housing.OUTLIER_COLUMNS
     outlier_factor: float = housing.OUTLIER_FACTOR

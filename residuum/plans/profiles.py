@@ -20,7 +20,7 @@ from residuum.operators.shaping import (
     text_columns,
     union_labelled,
 )
-from residuum.operators.sketches import approximate_quantiles, frequent_values
+from residuum.operators.sketches import frequent_values
 from residuum.plans import housing
 from residuum.plans.homes import prepared_homes
 from residuum.plans.preparation import PREPARED_COLUMNS
@@ -99,12 +99,12 @@ def exact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_quantiles(spark: SparkSession, data_dir: str, rank_error: float = 0.001) -> DataFrame:
-    """Estimate the quartiles of the error and of the roll's measures in a single pass."""
+    """Estimate the quartiles of the error and of the roll's measures, to a known error in rank."""
     tables = SourceTables(spark, data_dir)
 
     def estimate(df: DataFrame) -> DataFrame:
         measures = columns_of_type(df, DoubleType)
-        return approximate_quantiles(df, measures, list(QUARTILES.values()), rank_error)
+        return profiling.approximate_quantiles(df, measures, list(QUARTILES.values()), rank_error)
 
     return estimate(tables.properties()).unionByName(estimate(tables.sales()))
 

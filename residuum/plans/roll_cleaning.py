@@ -109,7 +109,7 @@ def iqr_factor_sweep(
 def approx_iqr_filter(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rank_error: float = 0.001
 ) -> DataFrame:
-    """Remove outliers with estimated quartiles, in one pass per column, and report the bounds.
+    """Remove outliers with estimated quartiles, which take fewer passes, and report the bounds.
 
     Saves the surviving rows as the table ``inliers``. The reported counts are exact.
     """

@@ -79,7 +79,7 @@ def _worst_sales(tables: SourceTables, by_error: Column, count: int) -> DataFram
         return head(shown, [by_error, "id", F.asc_nulls_last("transactiondate")], count)
 
     sales = tables.sales().dropna(subset=["parcelid", "logerror"])
-    leading = sales.orderBy(by_error).take(_SHORTLIST_FACTOR * count)
+    leading = head(sales, [by_error], _SHORTLIST_FACTOR * count).drop("position").collect()
     unrivalled = [sale for sale in leading if sale.logerror != leading[-1].logerror]
     shortlist = literal_table(tables.spark, unrivalled, sales.schema)
     found = first_of(lookup_join(tables.properties(), shortlist, "parcelid", "inner"))

@@ -3,8 +3,8 @@ extracted AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM ({extra
 land_use AS (FROM extracted WHERE propertylandusetypeid IN (261, 262, 263, 264, 265, 266, 279)),
 candidates AS MATERIALIZED (
     FROM land_use
-    WHERE least(bedroomcnt, bathroomcnt) > 0 AND bedroomcnt + bathroomcnt IS NOT NULL
-      AND (unitcnt > 1) IS NOT true AND calculatedfinishedsquarefeet > 350
+    WHERE bedroomcnt > 0 AND bathroomcnt > 0
+      AND (unitcnt <= 1 OR unitcnt IS NULL) AND calculatedfinishedsquarefeet > 350
 ),
 cells AS MATERIALIZED (
     UNPIVOT (SELECT row_no, COLUMNS(* EXCLUDE (row_no, id)) IS NOT NULL FROM candidates)

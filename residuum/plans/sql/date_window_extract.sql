@@ -3,4 +3,4 @@ SELECT id, parcelid, propertylandusetypeid, latitude, longitude, logerror, trans
 FROM ({roll}) JOIN ({sales}) USING (parcelid)
 WHERE transactiondate BETWEEN DATE '2017-05-01' AND DATE '2017-08-31'
   AND propertylandusetypeid IN (261, 262, 263, 264, 265, 266, 279)
-  AND latitude + longitude IS NOT NULL
+  AND latitude IS NOT NULL AND longitude IS NOT NULL

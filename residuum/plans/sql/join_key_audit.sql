@@ -1,6 +1,6 @@
 WITH home_checks AS (
     SELECT count(parcelid) OVER (PARTITION BY parcelid) > 1 AS repeated_parcel,
-           latitude + longitude IS NULL AS unlocated,
+           latitude IS NULL OR longitude IS NULL AS unlocated,
            NOT EXISTS (FROM predictions_2017 other WHERE other.parcelid = home.parcelid) AS unsold,
            NOT EXISTS (FROM unique_properties other WHERE other.parcelid = home.parcelid)
                AS unregistered,

@@ -9,4 +9,4 @@ WITH placed AS (
            unnest([area_bin, value_bin, value_bin]) AS x_bin, y_bin
     FROM placed
 )
-SELECT *, count(*) AS num_rows FROM charts WHERE facet IS NOT NULL GROUP BY ALL
+SELECT *, count(*) AS num_rows FROM charts WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL

@@ -6,7 +6,7 @@ SELECT id, parcelid, bedroomcnt AS bedrooms, bathroomcnt AS bathrooms,
 FROM ({roll})
 LEFT JOIN propertylandusetype USING (propertylandusetypeid)
 LEFT JOIN heatingorsystemtype USING (heatingorsystemtypeid)
-WHERE latitude + longitude IS NOT NULL
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL
   AND propertylandusetypeid IN (261, 262, 263, 264, 265, 266, 279)
-  AND bedroomcnt > 0 AND bathroomcnt > 0 AND (unitcnt > 1) IS NOT true
+  AND bedroomcnt > 0 AND bathroomcnt > 0 AND (unitcnt <= 1 OR unitcnt IS NULL)
   AND calculatedfinishedsquarefeet > 350

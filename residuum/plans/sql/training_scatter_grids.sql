@@ -7,4 +7,5 @@ WITH placed AS (
 )
 SELECT replace(name, '_bin', '') AS x_column, value AS x_bin, y_bin, count(*) AS num_rows
 FROM (UNPIVOT placed ON COLUMNS(* EXCLUDE y_bin))
+WHERE y_bin IS NOT NULL
 GROUP BY ALL

@@ -7,6 +7,7 @@ HDFS, an object store or a shared mount.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
@@ -43,13 +44,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away with the application. An existing one is an error."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
+def create_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new, random name. It alone goes away when the application ends."""
+    folder = f"{parent}/residuum-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return folder
 
 
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:

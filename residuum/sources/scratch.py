@@ -41,9 +41,7 @@ def application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     if owner not in _application_folders:
-        folder = f"{shared}/residuum-{uuid.uuid4().hex}"
-        filesystem.create_temporary_folder(spark, folder)
-        _application_folders[owner] = folder
+        _application_folders[owner] = filesystem.create_temporary_folder(spark, shared)
     return _application_folders[owner]
 
 

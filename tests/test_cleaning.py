@@ -11,7 +11,10 @@ from residuum.definitions import definition
 from residuum.operators import missing, outliers, shaping
 from residuum.operators.scaling import Scaler, fit_min_max, fit_standard
 from residuum.plans import features, funnel, homes, preparation
+from residuum.plans.charts import scatter_grid
+from residuum.plans.comparisons import county_error_summary
 from residuum.plans.extracts import extract_latest
+from residuum.plans.models import mean_baseline
 from residuum.plans.sales import extreme_error_head
 from residuum.plans.tables import PROPERTIES, SALES
 from residuum.sources.saved import SavedTable, load_model
@@ -124,6 +127,14 @@ def test_the_data_decides_which_columns_are_sparse(spark, tmp_path, job):
     assert_same_table(job(spark, folder).toArrow(), run_sql(folder, definition(job.__name__)))
 
 
+@pytest.mark.parametrize("job", [county_error_summary, mean_baseline, scatter_grid])
+def test_homes_still_count_when_the_error_itself_is_sparse(spark, tmp_path, job):
+    tables = odd_tables(homes=100)
+    tables[SALES] = [sale | {"logerror": None} for sale in tables[SALES]]
+    folder = write_tables(tmp_path, tables)
+    assert_same_table(job(spark, folder).toArrow(), run_sql(folder, definition(job.__name__)))
+
+
 def test_the_worst_errors_are_found_behind_orphans_and_ties(spark, tmp_path):
     def sale(parcel, error, day):
         return {"parcelid": parcel, "logerror": error, "transactiondate": day}

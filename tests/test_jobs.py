@@ -1,4 +1,7 @@
-"""Every job against its SQL definition, on sample, odd and empty tables."""
+"""Every job against its SQL definition, on sample, odd and empty tables.
+
+The odd tables are treated as too large to broadcast, so that they take the salted paths.
+"""
 
 from __future__ import annotations
 
@@ -8,11 +11,11 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from residuum.catalog import all_jobs
 from residuum.definitions import definition, has_definition
-from tests.support import assert_same_table, plan_of, run_sql
+from tests.support import NO_BROADCASTS, assert_same_table, plan_of, run_sql
 
 JOBS = all_jobs()
 DEFINED = [name for name in JOBS if has_definition(name)]
@@ -37,16 +40,20 @@ class Outcome(NamedTuple):
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
     """The selected tests' job runs by folder and name. Tiny jobs mostly wait, so they overlap."""
+    as_if_large = spark.newSession()
+    for key, value in NO_BROADCASTS.items():
+        as_if_large.conf.set(key, value)
 
-    def run(folder: str, name: str) -> Outcome:
-        result = JOBS[name](spark, folder)
+    def run(session: SparkSession, folder: str, name: str) -> Outcome:
+        result = JOBS[name](session, folder)
         return Outcome(result, result.toArrow())
 
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
     runs: dict[tuple[str, str], Future] = {}
     pool = ThreadPoolExecutor(max_workers=6)
     for tables, name in dict.fromkeys((case["tables"], case["name"]) for case in cases):
-        runs[tables, name] = pool.submit(run, request.getfixturevalue(tables), name)
+        session = as_if_large if tables == "odd_dir" else spark
+        runs[tables, name] = pool.submit(run, session, request.getfixturevalue(tables), name)
     yield runs
     pool.shutdown(cancel_futures=True)
 

@@ -1,4 +1,4 @@
-"""Exact quantiles against sorting, and sketches against their error bounds."""
+"""Exact quantiles against sorting, and estimates against their error bounds."""
 
 from __future__ import annotations
 
@@ -83,6 +83,16 @@ def assert_within_rank_error(values, probability, estimate):
     assert (values <= estimate).sum() >= (probability - 0.001) * len(values) - 1
 
 
+def test_estimates_rise_and_keep_their_rank_error_on_hard_samples(samples):
+    wanted = list(PROBABILITIES.values())
+    series = [F.when(F.col("g") == name, F.col("x")) for name in SAMPLES]
+    found = exact.estimate_quantiles(samples, series, wanted, rank_error=0.001)
+    for values, (n, estimates) in zip(SAMPLES.values(), found):
+        assert n == len(values) and estimates == sorted(estimates)
+        for probability, estimate in zip(wanted, estimates):
+            assert_within_rank_error(values, probability, estimate)
+
+
 def test_estimated_quartiles_keep_their_rank_error(spark, odd_dir):
     columns = dict(defined_rows(odd_dir, "roll")) | dict(defined_rows(odd_dir, "sales"))
     estimates = approx_quantiles(spark, odd_dir).collect()
