@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -32,7 +33,7 @@ class Bands:
         """The name of the band that holds ``value``."""
         return self._choose(value, self.labels)
 
-    def _choose(self, value: Column, outcomes) -> Column:
+    def _choose(self, value: Column, outcomes: Sequence[object]) -> Column:
         chosen = F.when(value <= self.edges[0], None)
         for upper_edge, outcome in zip(self.edges[1:], outcomes, strict=True):
             chosen = chosen.when(value <= upper_edge, outcome)

@@ -7,7 +7,7 @@ centres can be the start, and the result does not depend on how the rows are par
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -80,10 +80,10 @@ class Clustering:
         return df.withColumn("cluster", self.number()).withColumns(added)
 
 
-def _distances_sql(axes: Sequence[str], centres) -> str:
+def _distances_sql(axes: Sequence[str], centres: Iterable[Sequence[float]]) -> str:
     """An array of the squared distances from a row to each centre."""
 
-    def distance(centre) -> str:
+    def distance(centre: Sequence[float]) -> str:
         gaps = [f"({axis} - {sql_double(x)})" for axis, x in zip(axes, centre)]
         return " + ".join(f"{gap} * {gap}" for gap in gaps)
 
@@ -116,9 +116,7 @@ def _assign(points: DataFrame, models: Mapping[int, _Model]) -> dict[int, _Assig
     """Give every row to its nearest centre, in all models at once."""
     axes = [quoted(name) for name in points.columns]
     distances = [f"{model.distances_sql()} AS _d{key}" for key, model in models.items()]
-    choices = ", ".join(
-        f"{key}, {_nearest_sql(f'_d{key}')}, array_min(_d{key})" for key in models
-    )
+    choices = ", ".join(f"{key}, {_nearest_sql(f'_d{key}')}, array_min(_d{key})" for key in models)
     clusters = (
         points.selectExpr(*axes, *distances)
         .selectExpr(*axes, f"stack({len(models)}, {choices}) AS (_model, _cluster, _distance)")
@@ -215,13 +213,15 @@ def refine_clustering(
     """
     if not len(start):
         return Clustering(scaler, [], [], 0.0)
-    model, previous = _Model(scaler.columns, np.array(start, dtype=float)), None
+    model = previous = _Model(scaler.columns, np.array(start, dtype=float))
+    previous_sizes = None
     with cached(_scaled_points(df, scaler)) as points:
         for _ in range(max_steps):
             found = _assign(points, {0: model})[0]
-            if previous and found.sizes == previous[1] and _agree(points, previous[0], model):
+            if found.sizes == previous_sizes and _agree(points, previous, model):
                 break
-            previous, model = (model, found.sizes), model._replace(centres=found.means)
+            previous, previous_sizes = model, found.sizes
+            model = model._replace(centres=found.means)
     return Clustering(scaler, found.means.tolist(), found.sizes, found.inertia)
 
 

@@ -84,7 +84,13 @@ def density_curves(
     )
 
 
-def _lay_out_curves(values, points, overhang, limits, by_share) -> DataFrame:
+def _lay_out_curves(
+    values: DataFrame,
+    points: int,
+    overhang: float,
+    limits: tuple[float, float] | None,
+    by_share: bool,
+) -> DataFrame:
     """Per group with spread: a ``curve`` number, its bandwidth, its grid and a kernel's height."""
     value, n = F.col("value"), F.count("*")
     deviation = statistics.sample_deviation(statistics.squared_deviations(value), n)

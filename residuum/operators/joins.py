@@ -13,9 +13,10 @@ from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, IntegralType, StructType
 
 from residuum.functions.columns import column, quoted
+from residuum.operators.shaping import columns_of_type
 from residuum.sources.scratch import literal_table
 
 # A lookup table of up to this size is broadcast even where automatic broadcasts are turned off.
@@ -96,13 +97,13 @@ class Salting:
 
     def salt_left(self, left: DataFrame) -> DataFrame:
         """The left rows with their salts."""
-        first = f"pmod({_row_hash_sql(left)}, _left) * _right"
+        first = f"pmod({self._scatter_sql(left)}, _left) * _right"
         kept = left if self.how == "left" else with_key(left, self.key)
         return self._salted(kept, f"sequence({first}, {first} + _right - 1)")
 
     def join(self, salted_left: DataFrame, right: DataFrame) -> DataFrame:
         """Salt the right rows and join them to the result of :meth:`salt_left`."""
-        salts = f"sequence(pmod({_row_hash_sql(right)}, _right), _left * _right - 1, _right)"
+        salts = f"sequence(pmod({self._scatter_sql(right)}, _right), _left * _right - 1, _right)"
         salted = self._salted(with_key(right, self.key), salts).withColumn("_found", F.lit(True))
         joined = salted_left.join(salted, self.keys, self.how)
         return joined.where(F.col("_found") | ~self._is_repeated()).drop(self.COLUMN, "_found")
@@ -116,7 +117,7 @@ class Salting:
             return df
         # A constant would do for ordinary keys, but the planner would drop it from the join keys.
         key = quoted(self.key)
-        other_salt = f"if({key} IS NULL, {_row_hash_sql(df)}, hash({key}))"
+        other_salt = f"if({key} IS NULL, {self._scatter_sql(df)}, hash({key}))"
         if not self.hot:
             return df.withColumn(self.COLUMN, F.expr(other_salt))
         pieces = literal_table(
@@ -128,10 +129,14 @@ class Salting:
         marked = df.join(F.broadcast(pieces), self.key, "left")
         return marked.selectExpr(*map(quoted, df.columns), f"{salt} AS {self.COLUMN}")
 
+    def _scatter_sql(self, df: DataFrame) -> str:
+        """A hash that tells rows of one key apart, and that a retried task repeats.
 
-def _row_hash_sql(df: DataFrame) -> str:
-    """A hash that a retried task repeats. The partition number pulls identical rows apart."""
-    return f"hash(spark_partition_id(), {', '.join(map(quoted, df.columns))})"
+        The partition number separates even identical rows. One more column refines it, without
+        keeping the scan from pruning the rest. It is no double, as a recomputed sum may differ.
+        """
+        exact = columns_of_type(df, (IntegralType, DateType), exclude=[self.key])
+        return f"hash({', '.join(['spark_partition_id()', *map(quoted, exact[:1])])})"
 
 
 def skew_join(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +30,13 @@ def last_per_key(
     return _one_per_key(df, key, F.max_by, order_by, aggregates)
 
 
-def _one_per_key(df, key, choose, order_by, aggregates) -> DataFrame:
+def _one_per_key(
+    df: DataFrame,
+    key: str,
+    choose: Callable[[Column, Column], Column],
+    order_by: Sequence[str | Column],
+    aggregates: Sequence[Column],
+) -> DataFrame:
     """An aggregate, so each task sends at most one row per key into the shuffle."""
     others = [quoted(name) for name in df.columns if name != key]
     chosen = choose(F.expr(f"struct({', '.join(others)})"), F.struct(*order_by))

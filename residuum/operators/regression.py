@@ -11,9 +11,10 @@ unpenalised and skip rows with a null input.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
@@ -117,10 +118,6 @@ class Design:
                 chosen.append(term)
         return chosen
 
-    def has_unique_fit(self) -> bool:
-        """Whether least squares on all terms has just one solution."""
-        return len(self.independent_terms()) == len(self.terms)
-
     def baseline(self) -> RegressionModel:
         """The model that always predicts the target's mean."""
         return self._model([], np.zeros(0))
@@ -134,6 +131,10 @@ class Design:
         solution = np.linalg.lstsq(gram / np.outer(level, level), moment / level, _COLLINEAR)[0]
         return self._model(terms, solution / level)
 
+    def unique_least_squares(self) -> RegressionModel | None:
+        """Least squares on all terms, or ``None`` if several fits are equally good."""
+        return self.least_squares() if len(self.independent_terms()) == len(self.terms) else None
+
     def ridge(self, alpha: float) -> RegressionModel:
         """Minimise half the mean squared residual plus ``alpha / 2`` times the squared weights.
 
@@ -190,6 +191,30 @@ class Design:
         return RegressionModel(self.scaler, tuple(terms), tuple(weights.tolist()), intercept)
 
 
+class Errors(NamedTuple):
+    """A model's RMSE on the rows it was fitted on and on held-out ones; ``None`` without rows."""
+
+    train: float | None
+    held_out: float | None
+
+
+def fit_and_score(
+    fit: Callable[[Design], RegressionModel | None],
+    train: Covariance | None,
+    held_out: Covariance | None,
+) -> Errors:
+    """Try a linear model on the covariances of two sets of rows, without reading a row again."""
+    if train is None:
+        return Errors(None, None)
+    design = Design.from_covariance(train)
+    model = fit(design)
+    if model is None:
+        return Errors(None, None)
+    if held_out is None:
+        return Errors(design.rmse(model), None)
+    return Errors(design.rmse(model), Design.from_covariance(held_out, design.scaler).rmse(model))
+
+
 def linear_design(df: DataFrame, features: Sequence[str], target: str) -> Design | None:
     """Summarise rows for models that are linear in the features, in one scan; ``None`` if empty."""
     found = group_covariances(df, [*features, target], by=[])

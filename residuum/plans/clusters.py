@@ -17,7 +17,7 @@ from residuum.operators.clustering import (
 from residuum.operators.covariance import Covariance, group_covariances
 from residuum.operators.group_tests import anova_of_summaries, mean_deviation, summarize_groups
 from residuum.operators.histograms import Grid
-from residuum.operators.regression import Design
+from residuum.operators.regression import Design, fit_and_score
 from residuum.operators.sampling import TEST, TRAIN, VALIDATE, only
 from residuum.operators.scaling import fit_min_max
 from residuum.operators.shaping import stack, union_labelled
@@ -78,7 +78,8 @@ def kmeans_elbow(
 
     The number of clusters at which the inertia stops falling steeply is the one to choose.
     """
-    models = fit_clusterings(_located(spark, data_dir), [LOCATION], counts, CLUSTER_SEED, False)
+    located = _located(spark, data_dir)
+    models = fit_clusterings(located, [LOCATION], counts, CLUSTER_SEED, scale=False)
     rows = [
         (k, number, *centre, size, model.inertia)
         for k, model in zip(counts, models)
@@ -210,19 +211,11 @@ def per_cluster_regression(spark: SparkSession, data_dir: str, k: int = CLUSTERS
     for cluster, *centroid, _ in model.centroid_table(spark).collect():
         train, validate = parts.get((TRAIN, cluster)), parts.get((VALIDATE, cluster))
         sizes = [part.n if part else 0 for part in (train, validate)]
-        scores = [_held_out_rmse(fitted_on, validate) for fitted_on in (train, overall)]
-        rows.append((cluster, *centroid, *sizes, *scores))
+        own = fit_and_score(Design.unique_least_squares, train, validate)
+        shared = fit_and_score(Design.unique_least_squares, overall, validate)
+        rows.append((cluster, *centroid, *sizes, own.held_out, shared.held_out))
     schema = """
         cluster string, latitude double, longitude double, n_train bigint, n_validate bigint,
         rmse_cluster double, rmse_overall double
     """
     return literal_table(spark, rows, schema)
-
-
-def _held_out_rmse(train: Covariance | None, held_out: Covariance | None) -> float | None:
-    if not (train and held_out):
-        return None
-    design = Design.from_covariance(train)
-    if not design.has_unique_fit():
-        return None
-    return Design.from_covariance(held_out, design.scaler).rmse(design.least_squares())

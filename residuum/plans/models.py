@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import combinations
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +13,14 @@ from pyspark.sql import functions as F
 from residuum.catalog import job
 from residuum.functions.columns import all_of, double
 from residuum.operators import evaluation
-from residuum.operators.covariance import group_covariances
+from residuum.operators.covariance import Covariance, group_covariances
 from residuum.operators.evaluation import SCORE_SCHEMA, MetricsLog, score_predictions
 from residuum.operators.group_tests import summarize_groups
 from residuum.operators.histograms import value_ranges
 from residuum.operators.regression import (
     Design,
     RegressionModel,
+    fit_and_score,
     fit_tweedie,
     linear_design,
     polynomial_design,
@@ -44,6 +47,9 @@ CANDIDATE_FEATURES = (
 )
 
 BASELINE = "baseline"
+_TIE = 1e-12
+
+Choice = TypeVar("Choice", str, float)
 
 # How each competing model is fitted from a design of degree 3.
 CONTENDERS = {
@@ -132,7 +138,7 @@ def polynomial_regression(
     """Predict the error of each held-out home with polynomials of degree 2 and 3."""
     homes = prepared_homes(spark, data_dir, ["id", *MODEL_FEATURES, ERROR, "split"])
     design = polynomial_design(only(homes, TRAIN), MODEL_FEATURES, ERROR, max(degrees))
-    models = {d: design and design.up_to_degree(d).least_squares() for d in degrees}
+    models = {d: design.up_to_degree(d).least_squares() if design else None for d in degrees}
     predictions = [predicted(model).alias(f"prediction_degree_{d}") for d, model in models.items()]
     held_out = homes.where(F.col("split") != TRAIN).drop(ERROR).distinct()
     return held_out.select("id", "split", *predictions)
@@ -142,16 +148,22 @@ def _score(homes: DataFrame, models: Mapping[str, RegressionModel | None]) -> li
     return score_predictions(homes, ERROR, {name: predicted(m) for name, m in models.items()})
 
 
+def _lowest(errors: Mapping[Choice, float | None]) -> Choice:
+    """The choice with the lowest error. Of those that tie but for rounding, it is the smallest."""
+    known = {choice: error for choice, error in errors.items() if error is not None}
+    limit = min(known.values(), default=0.0) * (1 + _TIE)
+    return min([choice for choice, error in known.items() if error <= limit] or errors)
+
+
 def select_model(homes: DataFrame, output_dir: str) -> DataFrame:
     """The rows and saved outputs of :func:`model_selection` for homes that have their split."""
     spark = homes.sparkSession
     design = polynomial_design(only(homes, TRAIN), MODEL_FEATURES, ERROR, degree=3)
-    models = {name: design and fit(design) for name, fit in CONTENDERS.items()}
+    models = {name: fit(design) if design else None for name, fit in CONTENDERS.items()}
 
     on_validate = _score(only(homes, VALIDATE), models)
     MetricsLog(SavedTable(spark, f"{output_dir}/validate_metrics")).record(on_validate)
-    ranking = [(s.rmse is None, s.rmse or 0.0, s.model) for s in on_validate if s.model != BASELINE]
-    winner = min(ranking)[-1]
+    winner = _lowest({score.model: score.rmse for score in on_validate if score.model != BASELINE})
     if models[winner]:
         save_model(spark, f"{output_dir}/model", models[winner])
 
@@ -172,23 +184,13 @@ def model_selection(spark: SparkSession, data_dir: str, output_dir: str | None =
     return select_model(homes, output_dir or new_folder(spark))
 
 
-class _Holdout:
-    """Train and validate, summarised by one scan, to fit and score any number of linear models."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, features: Sequence[str]) -> None:
-        homes = prepared_homes(spark, data_dir, [*features, ERROR, "split"])
-        seen = homes.where(F.col("split") != TEST)
-        parts = group_covariances(seen, [*features, ERROR], by=["split"])
-        train, validate = parts.get((TRAIN,)), parts.get((VALIDATE,))
-        self.train = train and Design.from_covariance(train)
-        self.validate = train and validate and Design.from_covariance(validate, self.train.scaler)
-
-    def errors(self, fit, setting) -> tuple[float | None, float | None]:
-        """The RMSE on both splits of a ``Design`` method fitted with one setting."""
-        if not self.train:
-            return None, None
-        model = fit(self.train, setting)
-        return self.train.rmse(model), self.validate and self.validate.rmse(model)
+def _train_and_validate(
+    spark: SparkSession, data_dir: str, features: Sequence[str]
+) -> tuple[Covariance | None, Covariance | None]:
+    """Both splits, summarised by one scan, to fit and score any number of linear models."""
+    homes = prepared_homes(spark, data_dir, [*features, ERROR, "split"])
+    parts = group_covariances(homes.where(F.col("split") != TEST), [*features, ERROR], by=["split"])
+    return parts.get((TRAIN,)), parts.get((VALIDATE,))
 
 
 @job
@@ -196,11 +198,11 @@ def penalty_search(
     spark: SparkSession, data_dir: str, alphas: Sequence[float] = PENALTY_GRID
 ) -> DataFrame:
     """Try a grid of penalties for the lasso and the power-0 Tweedie model; mark each one's best."""
-    holdout, rows = _Holdout(spark, data_dir, MODEL_FEATURES), []
+    splits, rows = _train_and_validate(spark, data_dir, MODEL_FEATURES), []
     for name, fit in {"lasso": Design.lasso, "tweedie": Design.ridge}.items():
-        errors = {alpha: holdout.errors(fit, alpha) for alpha in alphas}
-        _, best = min((on_validate or 0.0, alpha) for alpha, (_, on_validate) in errors.items())
-        rows += [(name, alpha, *errors[alpha], alpha == best) for alpha in errors]
+        errors = {alpha: fit_and_score(partial(fit, alpha=alpha), *splits) for alpha in alphas}
+        best = _lowest({alpha: found.held_out for alpha, found in errors.items()})
+        rows += [(name, alpha, *found, alpha == best) for alpha, found in errors.items()]
     schema = "model string, alpha double, train_rmse double, validate_rmse double, is_best boolean"
     return literal_table(spark, rows, schema)
 
@@ -210,12 +212,11 @@ def feature_subset_search(
     spark: SparkSession, data_dir: str, candidates: Sequence[str] = CANDIDATE_FEATURES
 ) -> DataFrame:
     """Score least squares on every subset of eight candidate features, from a single scan."""
-    holdout = _Holdout(spark, data_dir, candidates)
-    rows = [
-        ("+".join(subset), size, *holdout.errors(Design.least_squares, [(f,) for f in subset]))
-        for size in range(1, len(candidates) + 1)
-        for subset in combinations(candidates, size)
-    ]
+    splits, rows = _train_and_validate(spark, data_dir, candidates), []
+    for size in range(1, len(candidates) + 1):
+        for subset in combinations(candidates, size):
+            fit = partial(Design.least_squares, terms=[(feature,) for feature in subset])
+            rows.append(("+".join(subset), size, *fit_and_score(fit, *splits)))
     schema = "features string, num_features int, train_rmse double, validate_rmse double"
     return literal_table(spark, rows, schema)
 

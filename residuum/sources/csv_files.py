@@ -15,20 +15,16 @@ from residuum.sources.saved import FileFormat
 
 # RFC 4180 quoting. With Spark's defaults, outer spaces are trimmed on writing and a line break
 # inside a value splits the row on reading. An empty string is written like a null.
-CSV = FileFormat(
-    "csv",
-    {
-        "header": "true",
-        "encoding": "UTF-8",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "emptyValue": "",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "mode": "FAILFAST",
-    },
-)
+_DIALECT = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "mode": "FAILFAST",
+}
+CSV = FileFormat("csv", _DIALECT | {"multiLine": "true", "lineSep": "\n"})
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 
@@ -40,9 +36,15 @@ INFERRED_TYPES = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """Read CSV files with a header. Without a schema, an extra pass infers it from all values."""
-    return spark.read.options(**CSV.options).csv(path, schema, inferSchema=schema is None)
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False
+) -> DataFrame:
+    """Read CSV files with a header. Without a schema, an extra pass infers it from all values.
+
+    ``multi_line`` allows line breaks inside quoted values, but then each file takes a single task.
+    """
+    reader = spark.read.options(**(CSV.options if multi_line else _DIALECT))
+    return reader.csv(path, schema, inferSchema=schema is None)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -21,9 +21,11 @@ def shuffles(plan):
     return len(re.findall(r"Arguments: hashpartitioning", plan))
 
 
-def test_a_join_reads_only_the_columns_that_it_needs(spark, odd_dir):
-    plan = plan_of(SourceTables(spark, odd_dir).scored_sales("fips"))
-    assert "ReadSchema: struct<parcelid:bigint,fips:double>" in plan and shuffles(plan) == 2
+def test_a_salted_join_reads_only_the_columns_that_it_needs(spark, odd_dir):
+    joined = SourceTables(spark, odd_dir).scored_sales("fips", "taxamount", "propertyzoningdesc")
+    plan = plan_of(joined.select("fips", "logerror"))
+    assert "ReadSchema: struct<parcelid:bigint,fips:double>" in plan
+    assert "_salt" in plan and shuffles(plan) == 2
 
 
 def test_dates_are_filtered_in_the_scan_and_parcels_are_reduced_before_the_shuffle(spark, odd_dir):

@@ -71,8 +71,8 @@ def test_slopes_match_their_closed_forms(line):
 
 def test_constant_and_collinear_features_do_no_harm(line):
     simple, padded = (linear_design(line, names, "y") for names in (["x"], ["flat", "x", "twin"]))
-    assert simple.has_unique_fit() and padded.independent_terms() == [("x",)]
-    best = simple.rmse(simple.least_squares())
+    assert padded.unique_least_squares() is None and padded.independent_terms() == [("x",)]
+    best = simple.rmse(simple.unique_least_squares())
     assert padded.rmse(padded.least_squares()) == pytest.approx(best)
     assert padded.rmse(padded.lasso(1e-9)) == pytest.approx(best)
     weights = fit_tweedie(line, ["flat", "x", "twin"], "y", 1.5).weights

@@ -118,6 +118,13 @@ def test_csv_types_are_inferred_from_all_rows(spark, tmp_path):
     assert [kind for _, kind in inferred.dtypes] == ["bigint", "double", "date", "string"]
 
 
+def test_csv_files_from_elsewhere_may_end_their_lines_either_way(spark, tmp_path):
+    (tmp_path / "dos.csv").write_bytes(b'name,n\r\n"a, b",1\r\n')
+    assert rows_of(read_csv(spark, f"{tmp_path}/dos.csv")) == [("a, b", 1)]
+    (tmp_path / "notes.csv").write_bytes(b'name,n\n"a\nb",1\n')
+    assert rows_of(read_csv(spark, f"{tmp_path}/notes.csv", multi_line=True)) == [("a\nb", 1)]
+
+
 @pytest.mark.parametrize(
     ("job", "saved_as"),
     [
