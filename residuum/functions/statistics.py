@@ -39,6 +39,22 @@ def summarize(value: Column) -> Column:
     )
 
 
+def pool(part: Column) -> Column:
+    """Aggregate: one :func:`summarize` struct for all values behind several of them.
+
+    It loses digits where the mean is thousands of times the spread, so centre such values first.
+    """
+    n, total = F.sum(part["n"]), F.sum(part["n"] * part["mean"])
+    between = F.sum(part["n"] * part["mean"] * part["mean"]) - total * total / n
+    all_alike = F.min(part["mean"]) == F.max(part["mean"])
+    spread = F.when(all_alike, 0.0).otherwise(F.greatest(between, F.lit(0.0)))
+    return F.struct(
+        n.alias("n"),
+        F.when(all_alike, F.min(part["mean"])).otherwise(total / n).alias("mean"),
+        (F.sum(part["squares"]) + spread).alias("squares"),
+    )
+
+
 def without_rounding_noise(distances: Column, median: Column) -> Column:
     """A summary of distances from a median, with spread that only rounding explains set to 0.
 

@@ -1,6 +1,8 @@
 """Compare a measurement between the groups that a column defines.
 
-Groups may be many and of any size. Null measurements are skipped.
+Groups may be many and of any size. Null measurements are skipped. Except for :func:`levene`,
+``value`` may also name a column of ``statistics.summarize`` structs, which lets the caller add up
+measurements before a join.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from residuum.functions import statistics
 from residuum.functions.columns import column, double
@@ -23,8 +26,11 @@ _TILES = 16
 
 def summarize_groups(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per combination of ``keys``: its ``rows``, and its values' ``n``, ``mean``, ``squares``."""
-    sample = statistics.summarize(column(value).cast("double")).alias("_sample")
-    summaries = df.groupBy(*map(column, keys)).agg(F.count("*").alias("rows"), sample)
+    if isinstance(df.schema[value].dataType, StructType):
+        rows, sample = F.sum(column(value)["n"]), statistics.pool(column(value))
+    else:
+        rows, sample = F.count("*"), statistics.summarize(column(value).cast("double"))
+    summaries = df.groupBy(*map(column, keys)).agg(rows.alias("rows"), sample.alias("_sample"))
     return settle(summaries.select("*", "_sample.*").drop("_sample"))
 
 

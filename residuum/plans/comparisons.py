@@ -40,9 +40,9 @@ def county_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def group_mean_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each postal area's mean error and its distance from that of all sales."""
-    sales = SourceTables(spark, data_dir).scored_sales("regionidzip")
-    regions = sales.withColumnRenamed("regionidzip", "region")
-    return group_tests.mean_deviation(regions, "region", ERROR)
+    listings = SourceTables(spark, data_dir).error_summaries("regionidzip")
+    regions = listings.withColumnRenamed("regionidzip", "region")
+    return group_tests.mean_deviation(regions, "region", "errors")
 
 
 def _thresholds(name: str, *limits: int) -> dict[str, Cohorts]:
@@ -173,8 +173,8 @@ def one_vs_rest_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def pairwise_group_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch's test of the mean error between every two cities, uncorrected for multiple tests."""
-    sales = SourceTables(spark, data_dir).scored_sales("regionidcity")
-    tests = group_tests.pairwise_welch(sales, "regionidcity", ERROR)
+    listings = SourceTables(spark, data_dir).error_summaries("regionidcity")
+    tests = group_tests.pairwise_welch(listings, "regionidcity", "errors")
     return tests.withColumnsRenamed({"group_a": "city_a", "group_b": "city_b"})
 
 
@@ -191,4 +191,5 @@ def group_anova(
     spark: SparkSession, data_dir: str, factors: Sequence[str] = GROUPINGS
 ) -> DataFrame:
     """Test whether the mean error depends on county, city, postal area, land use or bedrooms."""
-    return group_tests.anova(SourceTables(spark, data_dir).scored_sales(*factors), factors, ERROR)
+    listings = SourceTables(spark, data_dir).error_summaries(*factors)
+    return group_tests.anova(listings, factors, "errors")

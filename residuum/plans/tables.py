@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from residuum.functions import statistics
 from residuum.operators.joins import lookup_join, skew_join
 from residuum.operators.shaping import nan_to_null
 from residuum.sources import filesystem
@@ -77,6 +78,17 @@ class SourceTables:
         scored = self.sales().where(F.col("logerror").isNotNull())
         return skew_join(scored, self.properties().select("parcelid", *facts), "parcelid")
 
+    def error_summaries(self, *facts: str) -> DataFrame:
+        """:meth:`scored_sales` with one row per listing, whose ``errors`` summarise its sales.
+
+        The sales of a parcel add up before they are shuffled, however many there are.
+        """
+        scored = self.sales().dropna(subset=["parcelid", "logerror"])
+        errors = statistics.summarize(F.col("logerror")).alias("errors")
+        by_parcel = scored.groupBy("parcelid").agg(errors)
+        roll = self.properties().select("parcelid", *facts)
+        return skew_join(roll, by_parcel, "parcelid", right_is_even=True)
+
     def describe_codes(self, df: DataFrame, lookups: Iterable[str] = LOOKUPS) -> DataFrame:
         """Add each lookup's description. A null or unknown code gets null and keeps its row."""
         described = df

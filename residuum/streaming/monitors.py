@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from residuum.catalog import job
 from residuum.functions import statistics
+from residuum.functions.columns import double
 from residuum.operators.joins import skew_join
 from residuum.operators.regression import RegressionModel, linear_design
 from residuum.plans import housing
@@ -18,27 +19,20 @@ from residuum.sources.saved import KeyedTable, SavedTable, is_saved, load_model,
 from residuum.sources.scratch import new_folder
 from residuum.streaming.feeds import arrivals, drain
 
-_COUNTY_MONTH = ("county", "month_start")
-
 
 def _dated_errors(tables: SourceTables) -> DataFrame:
     return arrivals(tables, SALES).dropna(subset=[ERROR, "transactiondate"])
 
 
 def _pool_county_months(parts: DataFrame) -> DataFrame:
-    """Merge the few partial summaries of each county and month, without losing precision."""
-    same = Window.partitionBy(*_COUNTY_MONTH)
-    centre = F.expr("sum(n * mean)").over(same) / F.sum("n").over(same)
-    squares = F.expr("sum(coalesce(std * std, 0) * (n - 1) + n * power(mean - centre, 2))")
-    return (
-        parts.withColumn("centre", centre)
-        .groupBy(*_COUNTY_MONTH)
-        .agg(
-            F.sum("n").alias("n"),
-            F.min("centre").alias("mean"),
-            statistics.sample_deviation(squares, F.sum("n")).alias("std"),
-            F.expr("sum(n * mean_abs) / sum(n) AS mean_abs"),
-        )
+    """Merge summaries of the same county and month. A single sale is a summary with n = 1."""
+    squares = F.expr("coalesce(std * std, 0) * (n - 1) AS squares")
+    pooled = statistics.pool(F.struct("n", "mean", squares))
+    return parts.groupBy("county", "month_start").agg(
+        pooled["n"].alias("n"),
+        pooled["mean"].alias("mean"),
+        statistics.sample_deviation(pooled["squares"], pooled["n"]).alias("std"),
+        F.expr("sum(n * mean_abs) / sum(n) AS mean_abs"),
     )
 
 
@@ -56,18 +50,16 @@ def stream_monthly_county_error(
     summary = KeyedTable(spark, path, combine=_pool_county_months, max_pending=0)
 
     def store(sales: DataFrame, batch: int) -> None:
-        error, n = F.col(ERROR), F.count("*")
-        part = (
-            skew_join(sales, tables.properties().select("parcelid", "fips"), "parcelid")
-            .groupBy(housing.county().alias("county"), housing.month_start().alias("month_start"))
-            .agg(
-                n.alias("n"),
-                statistics.mean(error).alias("mean"),
-                statistics.sample_deviation(statistics.squared_deviations(error), n).alias("std"),
-                F.avg(F.abs(error)).alias("mean_abs"),
-            )
+        roll = tables.properties().select("parcelid", "fips")
+        single_sales = skew_join(sales, roll, "parcelid").select(
+            housing.county().alias("county"),
+            housing.month_start().alias("month_start"),
+            F.lit(1).alias("n"),
+            F.col(ERROR).alias("mean"),
+            double(None).alias("std"),
+            F.abs(ERROR).alias("mean_abs"),
         )
-        summary.upsert(part, batch)
+        summary.upsert(_pool_county_months(single_sales), batch)
 
     drain(_dated_errors(tables), folder, store)
     return summary.read()
@@ -110,6 +102,7 @@ def _frozen_models(tables: SourceTables, folder: str) -> dict[str, RegressionMod
 
 
 def _pool_months(parts: DataFrame) -> DataFrame:
+    """Merge scores of the same month. A single sale's RMSE is its absolute residual."""
     scores = [name for name in parts.columns if name.startswith("rmse_")]
     pooled = [F.expr(f"sqrt(sum(n * {rmse} * {rmse}) / sum(n)) AS {rmse}") for rmse in scores]
     return parts.groupBy("month_start").agg(F.sum("n").alias("n"), *pooled)

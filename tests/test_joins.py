@@ -78,6 +78,17 @@ def test_rows_of_a_key_that_is_hot_on_both_sides_meet_once(tables, how):
     assert Counter(rows_of(joined)) == Counter(rows_of(facts.join(entities, "key", how)))
 
 
+def test_a_join_is_whole_when_shuffle_files_are_lost_halfway(spark, tables):
+    context = spark.sparkContext
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = skew_join(tables[0].repartition(5), tables[1], "key").rdd
+        before = context.runJob(rows, list, range(4))
+        environment = context._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        after = context.runJob(rows, list, range(4, 8))
+    assert before and Counter(map(tuple, before + after)) == Counter(matches(FACTS))
+
+
 def test_left_join_keeps_unmatched_and_keyless_facts(tables):
     known = {key for key, _ in ENTITIES if key is not None}
     expected = matches(FACTS) + [(*fact, None) for fact in FACTS if fact[0] not in known]

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from residuum.functions import statistics
 from residuum.operators import correlation, group_tests
 from residuum.operators.cohort_tests import Cohorts, compare_means, compare_spreads
 from residuum.operators.one_vs_rest import one_vs_rest_levene
@@ -97,6 +98,14 @@ def test_many_groups_match_brute_force(spark, monkeypatch, small_summary_rows):
     assert sorted(rows_of(pairs)) == list(combinations(range(25), 2))
 
 
+def test_summaries_made_before_a_join_give_the_same_tests(spark):
+    df = grouped(spark, a=A * 3, b=B, c=[0.1] * 147, d=[0.7] * 93)
+    summary = statistics.summarize(F.col("x")).alias("x")
+    parts = df.withColumn("part", F.spark_partition_id()).groupBy("g", "part").agg(summary)
+    for compare in (group_tests.pairwise_welch, group_tests.mean_deviation):
+        assert_same_rows(compare(parts, "g", "x"), rows_of(compare(df, "g", "x")))
+
+
 def test_correlation_test_matches_known_values(spark):
     rows = [(x, y, 0.1, 3 * y + 0.1, None) for x, y in zip([1, 2, 3, 4, 7], [2, 5, 4, 9, 15])]
     df = frame(spark, rows, "x int, y int, flat double, twin double, void double")
