@@ -2,7 +2,8 @@
 
 They sit in the ``sql`` folder beside the jobs, each named after its job. They state a result in
 the most direct way, without regard for scale, so that the tests can hold the Spark plans against
-them. ``{name}`` in a file stands for the text of ``name.sql``.
+them. ``{name}`` in a file stands for the text of ``name.sql``, which is another job's definition or
+one of the shared ``parts``.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/**/*.sql")}
 
 
 def has_definition(name: str) -> bool:

@@ -47,8 +47,8 @@ def cleaning_funnel(spark: SparkSession, data_dir: str, recipe: Recipe = STUDY_R
 
     Each row is marked with the last stage that it survives, so one scan serves all stages.
     """
-    judged = ["propertylandusetypeid", "unitcnt", "bedroomcnt", "bathroomcnt", housing.AREA]
-    columns = ["id", housing.ERROR, *judged, *recipe.outlier_columns]
+    filtered = ["propertylandusetypeid", "unitcnt", "bedroomcnt", "bathroomcnt", housing.AREA]
+    columns = ["id", housing.ERROR, *filtered, *recipe.outlier_columns]
     rows, flags = narrow_extract(SourceTables(spark, data_dir), F.lit(True), columns)
     stages = _stages(Cleaning.fit(rows.where(housing.is_single_unit_home()), flags, recipe))
 

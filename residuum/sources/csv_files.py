@@ -70,7 +70,7 @@ def check_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
     Headers and blank lines are skipped. A line is accepted if its commas divide it into just the
     given fields and each of them fits; the typed fields of all other lines are null. Every line
-    is judged alone, so one stray quote cannot swallow the lines after it.
+    is checked alone, so one stray quote cannot swallow the lines after it.
     """
     texts = [F.col(f"_{field.name}") for field in fields]
     values = [F.col(field.name) for field in fields]

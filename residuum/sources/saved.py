@@ -69,6 +69,8 @@ def _write_version(
     """Write the next version, or the one with the given number unless it was written before."""
     last = max((version.number for version in _current_versions(spark, path)), default=-1)
     number = last + 1 if number is None else number
+    if 0 < number < last:
+        raise ValueError(f"{path} is past batch {number}; was the stream's checkpoint lost?")
     if number > last:
         folder = f"{path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
         write(folder)
@@ -80,7 +82,8 @@ class SavedTable:
     """A table under ``path``, written by one job at a time.
 
     The writing methods take an optional ``batch`` number that must rise from write to write. A
-    batch that is already stored is skipped, which makes a replayed micro-batch harmless.
+    repeat of the last one is skipped, which makes a replayed micro-batch harmless. Batch 0 is
+    written only if the table does not exist yet.
     """
 
     spark: SparkSession

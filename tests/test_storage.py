@@ -48,8 +48,10 @@ def test_a_table_is_replaced_and_appended_to(spark, tmp_path):
 
 def test_a_replayed_batch_is_stored_once(spark, tmp_path):
     table = SavedTable(spark, str(tmp_path))
-    for batch in (1, 2, 2, 1):
+    for batch in (1, 2, 2, 0):
         table.append(spark.range(batch, batch + 1), batch)
+    with pytest.raises(ValueError, match="checkpoint lost"):
+        table.append(spark.range(1, 2), batch=1)
     assert sorted(rows_of(table.read())) == [(1,), (2,)]
 
 
