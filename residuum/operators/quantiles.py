@@ -2,8 +2,8 @@
 
 Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here a pass
 counts the values in a bounded number of ordered buckets, and running totals tell which bucket
-holds each wanted rank. The next pass divides only those buckets. Counts and codes take one pass
-and measurements usually two; further passes see a tiny part of the data.
+holds each wanted rank. The next pass divides only those buckets. Small counts take one pass,
+measurements usually two, and billions of distinct values a few more.
 
 :func:`quantiles` serves a fixed list of expressions and returns numbers, for use as bounds and
 centres. :func:`grouped_quantiles` serves groups that the data defines, however many there are,
