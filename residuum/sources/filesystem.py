@@ -24,16 +24,21 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file. An existing file is an error."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. An existing file is an error."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file. An existing file is an error."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
