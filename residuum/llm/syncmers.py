@@ -2,12 +2,13 @@
 
 A k-mer is a closed syncmer if the smallest of its inner s-mers, by hash, is its first or its last.
 That depends on the k-mer alone, so a passage has the same anchors wherever it stands. About two in
-``k - s + 1`` k-mers are chosen, and any ``2k - s - 1`` bytes hold at least one.
+``k - s + 1`` k-mers are chosen, and any ``2k - s - 1`` symbols hold at least one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +16,25 @@ from pyspark.sql import functions as F
 
 from residuum.llm.documents import text_of
 
-KMER_BYTES = 32
-SMER_BYTES = 8
+
+@dataclass(frozen=True)
+class Scheme:
+    """A text is read as the matches of ``symbol``. A k-mer has ``k`` of them, an s-mer ``s``."""
+
+    symbol: str
+    k: int
+    s: int
+
+    def __post_init__(self) -> None:
+        if not 0 < self.s < self.k - 1:
+            raise ValueError("s must be positive and at least 2 less than k")
+
+
+# Anchors over words ignore the layout. Long runs are divided, and from U+2E80 on, where the scripts
+# without spaces are, each character is a symbol.
+WORDS = Scheme(r"[\x{21}-\x{2E7F}]{1,32}|\S", k=8, s=2)
+# Anchors over characters find shorter matches, at several times the cost.
+CHARACTERS = Scheme(r"(?s).", k=20, s=8)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -24,53 +42,52 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def anchors(text: Column, k: int = KMER_BYTES, s: int = SMER_BYTES) -> Column:
-    """The closed syncmers of a text's UTF-8 bytes, each with ``position`` from 0 and ``hash``.
+def _hash_at(symbols: Column, start: Column, count: int) -> Column:
+    return F.xxhash64(symbols[start], *(symbols[start + step] for step in range(1, count)))
+
+
+def anchors(text: Column, scheme: Scheme = WORDS) -> Column:
+    """The closed syncmers of a text, each with its ``hash`` and its ``position`` in symbols from 0.
 
     An edge that ties for the smallest s-mer counts. A text that is too short to hold a syncmer,
     even an empty one, is its own single anchor.
     """
-    if not 0 < s < k - 1:
-        raise ValueError("s must be positive and at least 2 less than k")
-    last = k - s
-
-    def chosen(smers: Column) -> Column:
-        count = F.greatest(F.size(smers) - last, F.lit(0))
-        edges = F.zip_with(
-            F.slice(smers, 1, count), F.slice(smers, last + 1, count), lambda a, b: F.least(a, b)
-        )
+    last = scheme.k - scheme.s
+
+    def starts(items: Column, width: int) -> Column:
+        count = F.size(items) - width + 1
+        return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
-        def position_if_closed(edge: Column, position: Column) -> Column:
-            # Nested to the right, the test ends at the first smaller s-mer, mostly within a few.
-            tests = [edge <= smers[position + inner] for inner in range(last - 1, 0, -1)]
-            return F.when(reduce(lambda rest, test: test & rest, tests), position)
+    def closed(smers: Column) -> Column:
+        def smallest_at_edge(start: Column) -> Column:
+            inner = [smers[start + step] for step in range(1, last)]
+            return F.least(smers[start], smers[start + last]) <= reduce(F.least, inner)
 
-        return F.array_compact(F.transform(edges, position_if_closed))
+        return F.filter(starts(smers, last + 1), smallest_at_edge)
 
-    def of_bytes(data: Column) -> Column:
-        def anchor(position: Column, content: Column) -> Column:
-            return F.struct(position.alias("position"), F.xxhash64(content).alias("hash"))
+    def of_symbols(symbols: Column) -> Column:
+        def anchor(position: Column, value: Column) -> Column:
+            return F.struct(position.alias("position"), value.alias("hash"))
 
-        starts = F.sequence(F.lit(1), F.greatest(F.length(data) - s + 1, F.lit(1)))
-        smers = F.transform(starts, lambda start: F.hash(F.substring(data, start, s)))
+        smers = F.transform(starts(symbols, scheme.s), lambda at: _hash_at(symbols, at, scheme.s))
         found = F.transform(
-            _once(smers, chosen), lambda at: anchor(at, F.substring(data, at + 1, k))
+            _once(smers, closed), lambda at: anchor(at, _hash_at(symbols, at, scheme.k))
         )
-        whole = F.array(anchor(F.lit(0), data))
+        whole = F.array(anchor(F.lit(0), F.xxhash64(symbols)))
         return _once(found, lambda some: F.when(F.size(some) > 0, some).otherwise(whole))
 
-    return _once(text.cast("binary"), of_bytes)
+    return _once(F.regexp_extract_all(text, F.lit(scheme.symbol), 0), of_symbols)
 
 
 def add_anchors(
-    docs: DataFrame, text: str = "text", name: str = "anchors", k: int = KMER_BYTES, s: int = SMER_BYTES
+    docs: DataFrame, text: str = "text", name: str = "anchors", scheme: Scheme = WORDS
 ) -> DataFrame:
     """Add the :func:`anchors` of each whole text as column ``name``, replacing one of that name.
 
     A null text counts as empty. Rows are independent and nothing is shuffled, so equal texts get
     equal anchors, repeated rows stay, and an empty table stays empty.
     """
-    return docs.withColumn(name, anchors(text_of(text), k, s))
+    return docs.withColumn(name, anchors(text_of(text), scheme))
 
 
 def fingerprint(found: Column) -> Column:
