@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
+from itertools import pairwise
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from residuum.llm import byte_bpe
+from residuum.llm.arrays import from_lists
+from residuum.llm.batches import map_columns
 from residuum.llm.documents import in_fold
 from residuum.llm.language_id import fit_languages, identify_language
+from residuum.llm.packing import cut_into_pieces, pack
+from residuum.llm.subwords import vocabulary_path
 from residuum.llm.tables import read_documents, read_table
 from residuum.llm.url_rules import RULE_SCHEMA, judge_urls
 from residuum.sources.scratch import literal_table
 
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+
 # The crawl policy: host, path and verdict.
 URL_RULES = (
     ("net", "/", "block"),
@@ -31,3 +44,36 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = literal_table(spark, URL_RULES, RULE_SCHEMA)
     judged = judge_urls(read_table(spark, data_dir, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def _ids_sha256(id_lists: pa.Array) -> pa.Array:
+    ids, offsets = from_lists(id_lists)
+    packed = ids.astype("<u4")
+    return pa.array([hashlib.sha256(packed[a:b]).hexdigest() for a, b in pairwise(offsets)])
+
+
+def token_digests(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document and decode its ids again, with checksums to audit both by."""
+    ranks = vocabulary_path(BYTE_RANKS, tokenizer_dir)
+    both = byte_bpe.decode(byte_bpe.encode(read_documents(spark, data_dir), ranks), ranks)
+    return both.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        map_columns(_ids_sha256, ["ids"], "string").alias("ids_sha256"),
+        F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
+    )
+
+
+def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of ``docs`` lies in the training sequences, with a checksum for its ids."""
+    pieces = cut_into_pieces(docs, vocabulary_path(PACKING_TOKENIZER, tokenizer_dir))
+    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def packed_documents(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The :func:`packing_manifest` of all documents, for sequences of 2048 tokens."""
+    return packing_manifest(read_documents(spark, data_dir), tokenizer_dir)
