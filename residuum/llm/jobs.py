@@ -14,9 +14,12 @@ from residuum.llm.arrays import from_lists
 from residuum.llm.batches import map_columns
 from residuum.llm.documents import in_fold
 from residuum.llm.language_id import fit_languages, identify_language
+from residuum.llm.line_dedup import remove_repeated_lines
 from residuum.llm.packing import cut_into_pieces, pack
 from residuum.llm.subwords import vocabulary_path
 from residuum.llm.tables import read_documents, read_table
+from residuum.llm.toxicity import score_toxicity
+from residuum.llm.toxicity_training import fit_toxicity
 from residuum.llm.url_rules import RULE_SCHEMA, judge_urls
 from residuum.sources.scratch import literal_table
 
@@ -77,3 +80,17 @@ def packed_documents(
 ) -> DataFrame:
     """The :func:`packing_manifest` of all documents, for sequences of 2048 tokens."""
     return packing_manifest(read_documents(spark, data_dir), tokenizer_dir)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic every document is. The labels of a third are ``held_out``, to measure on."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(3, 1)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the blocks of lines that an earlier document has."""
+    cleaned = remove_repeated_lines(read_documents(spark, data_dir))
+    return cleaned.select("doc_id", "text", "lines_removed")
