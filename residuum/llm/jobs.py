@@ -14,7 +14,10 @@ from residuum.llm.arrays import from_lists
 from residuum.llm.batches import map_columns
 from residuum.llm.documents import in_fold
 from residuum.llm.language_id import fit_languages, identify_language
+from residuum.llm.language_model import fit_language_model, score_texts
 from residuum.llm.line_dedup import remove_repeated_lines
+from residuum.llm.near_dedup import label_near_duplicates
+from residuum.llm.neighbours import build_graph, search
 from residuum.llm.packing import cut_into_pieces, pack
 from residuum.llm.subwords import vocabulary_path
 from residuum.llm.tables import read_documents, read_table
@@ -94,3 +97,25 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the blocks of lines that an earlier document has."""
     cleaned = remove_repeated_lines(read_documents(spark, data_dir))
     return cleaned.select("doc_id", "text", "lines_removed")
+
+
+def language_model_scores(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How likely every document is. A seventh is ``held_out`` from learning, to measure on."""
+    docs, held_out = read_documents(spark, data_dir).select("doc_id", "text"), in_fold(7, 2)
+    model = fit_language_model(docs.where(~held_out), vocabulary_path(BYTE_RANKS, tokenizer_dir))
+    return score_texts(docs.withColumn("held_out", held_out), model)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the smallest id of its class of near duplicates."""
+    labelled = label_near_duplicates(read_documents(spark, data_dir))
+    is_duplicate = F.col("class_id") != F.col("doc_id")
+    return labelled.select("doc_id", "class_id", is_duplicate.alias("is_duplicate"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the ten nearest to each whose id is a multiple of 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return search(build_graph(embeddings), embeddings.where(F.col("vec_id") % 100 == 0), k=10)
