@@ -207,7 +207,7 @@ def search(
     k: int = 10,
     id_column: str = "vec_id",
     vector: str = "embedding",
-    beam_width: int = 200,
+    beam_width: int = 400,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query, other than those with its own id.
 
