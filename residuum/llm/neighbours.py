@@ -133,14 +133,13 @@ def build_graph(
     id_column: str = "vec_id",
     vector: str = "embedding",
     degree: int = 20,
-    max_rounds: int = 6,
     settled_share: float = 0.1,
 ) -> NeighbourGraph:
     """Index every row. Equal vectors share a node, so a flood of copies cannot crowd the graph.
 
-    Each node starts with ``degree`` random neighbours. The descent ends when less than
-    ``settled_share`` of the edges are new, or after ``max_rounds``; a search needs no exact graph,
-    and :func:`measure_recall` tells whether it is good enough.
+    Each node starts with ``degree`` random neighbours. The descent ends with the first round that
+    replaces at most ``settled_share`` of the edges. A search needs no exact graph, and
+    :func:`measure_recall` tells whether it is good enough.
 
     Rows without an id take no part, nor do vectors that are null, empty, zero, or hold a null or
     non-finite component, or whose length is not the most common one. An empty table gives an empty
@@ -158,10 +157,9 @@ def build_graph(
     edges = points.select(node, F.explode(drawn).alias("neighbour")).withColumns(
         {"distance": F.lit(float("inf")), "fresh": F.lit(True), "rank": F.lit(0)}
     )
-    for _ in range(max_rounds):
+    edges = _descend(points, edges, degree)
+    while edges.where("fresh").count() > settled_share * size * degree:
         edges = _descend(points, edges, degree)
-        if edges.where("fresh").count() <= settled_share * size * degree:
-            break
 
     near = _neighbourhoods(edges, degree).groupBy(F.col("centre").alias("node"))
     near = near.agg(F.collect_list("node").alias("near"))
