@@ -54,8 +54,9 @@ def common_lines(
 ) -> list[int]:
     """The places in ``later`` that lie in aligned blocks of at least ``min_chars`` characters.
 
-    One alignment keeps both orders, so it misses a block that was moved or comes twice. The lines
-    that it leaves over are therefore aligned again, until none is left that ``earlier`` has.
+    One alignment keeps both orders, so it misses a block that was moved. The lines that it leaves
+    over are therefore aligned again, until none is left that ``earlier`` has. Turning ``earlier``
+    around each time keeps the passes few, whatever the order of the blocks.
     """
     shared = set(later).intersection(earlier)
     theirs = [place for place, line in enumerate(earlier) if line in shared]
@@ -73,6 +74,7 @@ def common_lines(
             if sum(sizes[block.start : block.stop]) >= min_chars:
                 doomed.update(block)
         waiting = [place for place in waiting if place not in settled]
+        theirs, their_lines = theirs[::-1], their_lines[::-1]
     return sorted(doomed)
 
 
