@@ -76,9 +76,10 @@ def _units(processes: _Processes, horizon: np.ndarray) -> _Processes:
         bag, span, held, draw, time = processes.where(alive & (processes.span > 1))
         half, coin = span // 2, scramble(draw + span.astype(np.uint64))
         upper, fresh = (coin & np.uint64(1)).view(np.int64), scramble(coin)
+        later = time + _waiting_time(fresh, half)
         processes = _concatenate(
             _Processes(bag, half, held - half * upper, draw, time),
-            _Processes(bag, half, held - half * (1 - upper), fresh, time + _waiting_time(fresh, half)),
+            _Processes(bag, half, held - half * (1 - upper), fresh, later),
         )
     return _concatenate(*found)
 

@@ -65,7 +65,9 @@ def map_texts(
     return F.arrow_udf(apply, schema)(text)
 
 
-def map_columns(kernel: Callable[..., pa.Array], columns: list[Column | str], schema: str) -> Column:
+def map_columns(
+    kernel: Callable[..., pa.Array], columns: list[Column | str], schema: str
+) -> Column:
     """The column that ``kernel`` computes from one Arrow array per input column."""
 
     def apply(*arrays: pa.Array) -> pa.Array:

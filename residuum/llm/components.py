@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         parents = materialize(edges.groupBy("node").agg(F.min("component").alias("parent")))
         ends = lookup_join(edges, parents, "node", "inner")
         ends = lookup_join(ends, parents.toDF("component", "above"), "component")
-        one = F.when(F.col("component") == F.col("parent"), F.col("node")).otherwise(F.col("parent"))
+        one = F.expr("if(component = parent, node, parent)")
         other = F.coalesce("above", "component")
         moved = (one != F.col("node")) | F.col("above").isNotNull()
         edges = materialize(

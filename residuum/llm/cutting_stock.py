@@ -4,7 +4,7 @@ A pattern is a multiset of lengths that fits one bin. The program asks how many
 each pattern, so that all items are covered by as few bins as possible (Gilmore and Gomory, 1961).
 Its size depends on the capacity only, never on the number of items.
 
-Throughout, ``demand[n]`` is the number of items of length ``n``, and the capacity is its last index.
+Throughout, ``demand[n]`` counts the items of length ``n``, and the capacity is its last index.
 """
 
 from __future__ import annotations
@@ -137,7 +137,7 @@ def best_fit(demand: np.ndarray, started: Counter | None = None) -> Counter:
 def plan_bins(demand: np.ndarray) -> Counter:
     """Whole numbers of bins per pattern that hold exactly the demanded items.
 
-    The fractional solution is rounded, and the rest solved again. The last few items go by best fit.
+    The fractional solution is rounded and the rest solved again. The last items go by best fit.
     """
     left, plan = demand.copy(), Counter()
     lengths = np.arange(len(demand))

@@ -80,7 +80,7 @@ class FuzzyLexicon:
             if number == len(self._table):
                 self._table = np.vstack([self._table, np.full_like(self._table, _UNBUILT)])
                 self._accepted = np.vstack([self._accepted, self._accepted])
-            ended = [(fewest[node], *self._endings[node]) for node in nodes if node in self._endings]
+            ended = [(fewest[n], *self._endings[n]) for n in nodes if n in self._endings]
             close = [(edits, term) for edits, term, tolerated in ended if edits <= tolerated]
             self._accepted[number] = min(close, default=(-1, -1))
         return number

@@ -75,7 +75,8 @@ def token_digests(
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` lies in the training sequences, with a checksum for its ids."""
     pieces = cut_into_pieces(docs, vocabulary_path(PACKING_TOKENIZER, tokenizer_dir))
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pack(pieces.select("doc_id", "piece", "start", "length", checksum))
 
 
 def packed_documents(

@@ -9,8 +9,9 @@ hashes, and no text is shuffled for that.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import groupby, pairwise
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -88,17 +89,17 @@ def _block_around(later: Sequence[int], earlier: Sequence[int], place: int, othe
     return range(start, end)
 
 
-def _occurrences(lines: Sequence[int], blocks: set[tuple[int, ...]]) -> list[range]:
-    """Wherever one of the blocks stands in ``lines``."""
-    by_opening = {key: list(group) for key, group in groupby(sorted(blocks), lambda b: b[0])}
-    found, reached = [], dict.fromkeys(map(id, blocks), 0)
-    for start, line in enumerate(lines):
-        for block in by_opening.get(line, ()):
-            end = start + len(block)
-            if reached[id(block)] <= start and end <= len(lines) and tuple(lines[start:end]) == block:
-                found.append(range(start, end))
-                reached[id(block)] = end
-    return found
+def _occurrences(lines: Sequence[int], blocks: set[tuple[int, ...]]) -> Iterator[range]:
+    """Wherever one of the blocks stands in ``lines`` without overlapping itself."""
+    places = defaultdict(list)
+    for place, line in enumerate(lines):
+        places[line].append(place)
+    for block in blocks:
+        end = 0
+        for start in places[block[0]]:
+            if start >= end and tuple(lines[start : start + len(block)]) == block:
+                end = start + len(block)
+                yield range(start, end)
 
 
 def _rows(lists: pa.Array) -> list[list[int]]:
@@ -115,8 +116,9 @@ def _outlines(docs: DataFrame, key: Column, text: str, min_chars: int) -> DataFr
         return to_struct(**{name: pa.array(part, types[kind]) for (name, kind), part in fields})
 
     schema = ", ".join(f"{name} array<{kind}>" for name, kind in _OUTLINE.items())
-    found = docs.select(key.alias("document"), map_texts(outline_all, text_of(text), schema).alias("o"))
-    return materialize(found.select(F.monotonically_increasing_id().alias("row"), "document", "o.*"))
+    outlined = map_texts(outline_all, text_of(text), schema).alias("outline")
+    found = docs.select(key.alias("document"), outlined).select("document", "outline.*")
+    return materialize(found.withColumn("row", F.monotonically_increasing_id()))
 
 
 def _overlapping_pairs(outlines: DataFrame) -> DataFrame:

@@ -104,7 +104,8 @@ def _verified(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> Data
 
     The hot side is joined last and straight from storage, so adaptive execution can split it.
     """
-    both = materialize(pairs.distinct()).join(bags, "node").join(bags.toDF("other", "theirs"), "other")
+    ours = materialize(pairs.distinct()).join(bags, "node")
+    both = ours.join(bags.toDF("other", "theirs"), "other")
     overlap = F.size(F.array_intersect("units", "theirs"))
     # Going through a generator keeps the costly overlap from being copied into the filter.
     counted = both.withColumn("overlap", F.explode(F.array(overlap)))
@@ -148,8 +149,8 @@ def _possible_pairs(unsettled: DataFrame, bags: DataFrame, similarity: Similarit
     lists = materialize(prefixes.groupBy("unit").agg(main, F.min("size").alias("smallest")))
     viable = prefixes.join(lists, "unit").where(similarity.reached(left, size, F.col("smallest")))
     viable = materialize(viable.select("unit", "node", "component", "size", "left", "main"))
-    partners = viable.drop("main").toDF("unit", "other", "other_component", "other_size", "other_left")
-    once = (F.col("component") < F.col("other_component")) | (F.col("other_component") == F.col("main"))
+    partners = viable.drop("main").toDF("unit", "other", "other_class", "other_size", "other_left")
+    once = F.expr("component < other_class OR other_class = main")
     return (
         viable.where("component != main")
         .join(partners, "unit")
@@ -165,7 +166,7 @@ def find_duplicates(
     similarity: Similarity = Similarity(),
 ) -> DataFrame:
     """The ``document`` key of all that are in a class of several rows, with its ``original``."""
-    keyed = docs.select(document_key(id_column, text).alias("document"), text_of(text).alias("text"))
+    keyed = docs.select(document_key(id_column, text), text_of(text)).toDF("document", "text")
     sketch = map_texts(
         similarity.sketch, F.col("text"), "digest binary, buckets array<long>", _CHUNK_BYTES
     )
@@ -187,8 +188,8 @@ def find_duplicates(
     to_centres = others.select("node", F.col("centre").alias("other"))
     components = connected_components(_verified(to_centres, bags, similarity))
     if not (unsettled := _unsettled(others, components)).isEmpty():
-        links = materialize(_verified(_possible_pairs(unsettled, bags, similarity), bags, similarity))
-        if not links.isEmpty():
+        pairs = _possible_pairs(unsettled, bags, similarity)
+        if not (links := materialize(_verified(pairs, bags, similarity))).isEmpty():
             components = connected_components(components.union(links))
 
     placed = materialize(_with_component(nodes.drop("buckets"), components))

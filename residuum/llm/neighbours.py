@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours: a graph built by NN-descent (Dong et al., 2011) and searched greedily.
+"""Approximate nearest neighbours, by greedy search in a graph from NN-descent (Dong et al., 2011).
 
 The graph is a table, and both building and searching are rounds of joins on it. No task holds more
 than one batch of neighbourhoods, and every round is stored before the next begins.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,9 @@ from residuum.llm.batches import map_partitions
 from residuum.operators.ordering import sort_into_blocks
 from residuum.sources.scratch import materialize
 
-# A member of a neighbourhood is offered at most this many of the others per round.
-_OFFERS = 4
+# While nearly anything is an improvement, a member of a neighbourhood is offered only this many of
+# the others. The number rises with the share of the edges that the last round left in place.
+_FEWEST_OFFERS = 4
 # Every node also keeps this many random links, which lead out of closed clusters.
 _LONG_LINKS = 3
 _ENTRY_POINTS = 32
@@ -59,8 +61,8 @@ def _finish_round(df: DataFrame) -> DataFrame:
     return stored
 
 
-def _local_join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Introduce the members of each neighbourhood, if one is fresh and it is within their radius."""
+def _local_join(offers: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Offer each member of a neighbourhood the nearest others in its radius, if either is fresh."""
     for batch in batches:
         members = batch["members"].flatten()
         sizes = batch["members"].value_lengths().to_numpy()
@@ -78,11 +80,13 @@ def _local_join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         squares = norms[:, :, None] + norms[:, None, :] - 2 * (points @ points.swapaxes(1, 2))
         eligible = (fresh[:, :, None] | fresh[:, None, :]) & (node[:, :, None] != node[:, None, :])
         squares[~(eligible & present[:, None, :])] = np.inf
-        for _ in range(_OFFERS):
+        for _ in range(offers):
             nearest = squares.argmin(2)[:, :, None]
             distance = np.sqrt(np.take_along_axis(squares, nearest, 2)[:, :, 0].clip(0))
             np.put_along_axis(squares, nearest, np.inf, 2)
             closer = present & (distance < radius)
+            if not closer.any():
+                break
             offered = np.take_along_axis(node, nearest[:, :, 0], 1)
             yield pa.record_batch(
                 {"node": node[closer], "neighbour": offered[closer], "distance": distance[closer]}
@@ -91,21 +95,20 @@ def _local_join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _neighbourhoods(edges: DataFrame, size: int) -> DataFrame:
     """For each ``centre``, its neighbours and the nearest nodes that have it as a neighbour."""
-    outward = edges.select(F.col("node").alias("centre"), F.col("neighbour").alias("node"), "distance", "fresh")
-    inward = edges.select(F.col("neighbour").alias("centre"), "node", "distance", "fresh")
-    both = outward.withColumn("inward", F.lit(False)).union(inward.withColumn("inward", F.lit(True)))
+    ends = "stack(2, node, neighbour, false, neighbour, node, true) AS (centre, node, inward)"
+    both = edges.selectExpr(ends, "distance", "fresh")
     nearest = _first(both, 2 * size, ["centre"], ["inward", "distance", "node"])
     return nearest.groupBy("centre", "node").agg(F.max("fresh").alias("fresh"))
 
 
-def _descend(points: DataFrame, edges: DataFrame, degree: int) -> DataFrame:
+def _descend(points: DataFrame, edges: DataFrame, degree: int, settled: float) -> DataFrame:
     """One round: neighbours of neighbours are compared, and each node keeps its nearest."""
     radii = edges.where(F.col("rank") == degree).select("node", F.col("distance").alias("radius"))
     reach = materialize(points.join(radii, "node", "left").fillna({"radius": float("inf")}))
     members = _neighbourhoods(edges, degree).join(reach, "node").groupBy("centre")
     member = F.struct("node", "fresh", "radius", "vector")
     offers = map_partitions(
-        _local_join,
+        partial(_local_join, max(_FEWEST_OFFERS, round(2 * degree * settled))),
         members.agg(F.sort_array(F.collect_list(member)).alias("members")),
         "node long, neighbour long, distance double",
     )
@@ -133,12 +136,12 @@ def build_graph(
     id_column: str = "vec_id",
     vector: str = "embedding",
     degree: int = 20,
-    settled_share: float = 0.1,
+    tolerance: float = 0.1,
 ) -> NeighbourGraph:
     """Index every row. Equal vectors share a node, so a flood of copies cannot crowd the graph.
 
     Each node starts with ``degree`` random neighbours. The descent ends with the first round that
-    replaces at most ``settled_share`` of the edges. A search needs no exact graph, and
+    replaces at most ``tolerance`` of the edges. A search needs no exact graph, and
     :func:`measure_recall` tells whether it is good enough.
 
     Rows without an id take no part, nor do vectors that are null, empty, zero, or hold a null or
@@ -157,9 +160,10 @@ def build_graph(
     edges = points.select(node, F.explode(drawn).alias("neighbour")).withColumns(
         {"distance": F.lit(float("inf")), "fresh": F.lit(True), "rank": F.lit(0)}
     )
-    edges = _descend(points, edges, degree)
-    while edges.where("fresh").count() > settled_share * size * degree:
-        edges = _descend(points, edges, degree)
+    replaced = 1.0
+    while replaced > tolerance:
+        edges = _descend(points, edges, degree, settled=1 - replaced)
+        replaced = edges.where("fresh").count() / max(size * degree, 1)
 
     near = _neighbourhoods(edges, degree).groupBy(F.col("centre").alias("node"))
     near = near.agg(F.collect_list("node").alias("near"))
@@ -177,28 +181,55 @@ def _advance(searches: DataFrame, graph: NeighbourGraph, beam_width: int) -> Dat
         "search", "target", radius.alias("radius"), F.explode("frontier").alias("node")
     )
     # Hashing the graph's side spares sorting the visits, each of which carries its target.
-    measured = visits.join(graph.table.hint("shuffle_hash"), "node").select(
+    measured = visits.join(graph.table.drop("links").hint("shuffle_hash"), "node").select(
         "search",
         "radius",
         "node",
-        "links",
         F.explode(F.array(euclidean("target", "vector"))).alias("distance"),
     )
-    closer = measured.where("distance < radius").drop("radius").groupBy("search")
-    found = closer.agg(F.collect_list(F.struct("distance", "node", "links")).alias("found"))
-
-    entries = F.transform("found", lambda one: one.dropFields("links"))
-    beam = F.slice(F.sort_array(F.array_union("beam", F.coalesce(entries, "beam"))), 1, beam_width)
-    entered = F.filter("found", lambda one: one["distance"] <= F.col("radius"))
+    closer = measured.where("distance < radius").select("search", "distance", "node", F.lit(True))
+    kept = searches.select("search", F.inline("beam"), F.lit(False).alias("fresh"))
+    beams = _first(kept.union(closer), beam_width, ["search"], ["distance", "node"])
+    gathered = (
+        beams.join(graph.table.drop("vector"), "node")
+        .groupBy("search")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("distance", "node"))).alias("beam"),
+            F.flatten(F.collect_list(F.when(F.col("fresh"), F.col("links")))).alias("reached"),
+        )
+    )
     return (
-        searches.join(found, "search", "left")
-        .withColumns({"beam": beam, "visited": F.concat("visited", "frontier")})
-        .withColumn("radius", radius)
-        .withColumn("frontier", F.array_except(F.flatten(entered["links"]), "visited"))
+        searches.select("search", "target", F.concat("visited", "frontier").alias("visited"))
+        .join(gathered, "search")
+        .withColumn("frontier", F.array_except("reached", "visited"))
         .select(*searches.columns)
     )
 
 
+def _start(targets: DataFrame, graph: NeighbourGraph) -> DataFrame:
+    """A search per target, from random nodes and from the target's own node if it has one."""
+    own_nodes = graph.table.select(F.col("vector").alias("target"), "node")
+    drawn = _random_nodes(F.col("target"), _ENTRY_POINTS, graph.size)
+    return targets.join(own_nodes, "target", "left").select(
+        F.monotonically_increasing_id().alias("search"),
+        "target",
+        F.array().cast("array<struct<distance double, node long>>").alias("beam"),
+        F.array().cast("array<long>").alias("visited"),
+        F.array_distinct(F.array_compact(F.array_append(drawn, F.col("node")))).alias("frontier"),
+    )
+
+
+def _answers(ended: DataFrame, graph: NeighbourGraph, count: int) -> DataFrame:
+    """Each ``target`` with the nearest ``count`` ids among those of its beam's nodes."""
+    smallest_ids = _first(graph.members, count, ["vector"], ["id"])
+    holders = smallest_ids.join(graph.table, "vector").select("node", "id")
+    nearest = ended.select("search", F.inline("beam")).join(holders, "node")
+    nearest = nearest.groupBy("search", "id").agg(F.min("distance").alias("distance"))
+    answers = _first(nearest, count, ["search"], ["distance", "id"]).groupBy("search")
+    answers = answers.agg(F.collect_list(F.struct("id", "distance")).alias("answers"))
+    return ended.select("search", "target").join(answers, "search")
+
+
 def search(
     graph: NeighbourGraph,
     queries: DataFrame,
@@ -216,59 +247,45 @@ def search(
     """
     asked = usable_vectors(queries, id_column, vector).where(F.size("vector") == graph.dimensions)
     asked = materialize(asked.distinct().toDF("query_id", "target"))
-    own_nodes = graph.table.select(F.col("vector").alias("target"), "node")
-    entries = F.array_append(_random_nodes(F.col("target"), _ENTRY_POINTS, graph.size), F.col("node"))
-    searches = materialize(
-        asked.select("target").distinct().join(own_nodes, "target", "left").select(
-            F.monotonically_increasing_id().alias("search"),
-            "target",
-            F.array().cast("array<struct<distance double, node long>>").alias("beam"),
-            F.array().cast("array<long>").alias("visited"),
-            F.array_distinct(F.array_compact(entries)).alias("frontier"),
-        )
-    )
-    going = F.coalesce(F.array_size("frontier"), F.lit(0)) > 0
+    searches = materialize(_start(asked.select("target").distinct(), graph))
+    going = F.size("frontier") > 0
     ended = searches.where(~going)
     while not searches.where(going).isEmpty():
         searches = _finish_round(_advance(searches.where(going), graph, max(beam_width, k + 1)))
         ended = ended.union(searches.where(~going))
 
-    holders = materialize(_first(graph.members, k + 1, ["vector"], ["id"]).join(graph.table, "vector").select("node", "id"))
-    nearest = ended.select("search", F.inline("beam")).join(holders, "node")
-    nearest = nearest.groupBy("search", "id").agg(F.min("distance").alias("distance"))
-    answers = _first(nearest, k + 1, ["search"], ["distance", "id"]).groupBy("search")
-    answers = answers.agg(F.collect_list(F.struct("id", "distance")).alias("answers"))
-    answers = materialize(ended.select("search", "target").join(answers, "search"))
-    return _ranked(asked.join(answers, "target").select("query_id", F.inline("answers")), k, id_column)
-
-
-def _ranked(found: DataFrame, k: int, id_column: str) -> DataFrame:
+    answers = materialize(_answers(ended, graph, k + 1))
+    found = asked.join(answers, "target").select("query_id", F.inline("answers"))
     others = found.where("id != query_id").groupBy("query_id", "id")
     scores = others.agg(F.min("distance").alias("score"))
     best = _first(scores, k, ["query_id"], ["score", "id"])
     return best.select("query_id", "rank", F.col("id").alias(id_column), "score")
 
 
-def measure_recall(graph: NeighbourGraph, result: DataFrame, k: int = 10, probes: int = 200) -> float:
+def measure_recall(
+    graph: NeighbourGraph, result: DataFrame, k: int = 10, probes: int = 200
+) -> float:
     """The share of the true ``k`` nearest that a :func:`search` for indexed rows has found.
 
     At most ``probes`` of its queries are held against every indexed row, batch by batch. A found
     row is right if it is no farther than the true k-th. Without any neighbours the recall is 1.
     """
     chosen = result.select(F.col("query_id").alias("id")).distinct().orderBy(F.xxhash64("id"))
-    asked = graph.members.join(F.broadcast(chosen.limit(probes)), "id").dropDuplicates(["id"]).collect()
+    probed = graph.members.join(F.broadcast(chosen.limit(probes)), "id")
+    asked = probed.dropDuplicates(["id"]).collect()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = batch["vector"].flatten().to_numpy().reshape(len(batch), -1).astype(np.float64)
             ids = batch["id"].to_numpy(zero_copy_only=False)
             for number, (own_id, target) in enumerate(asked):
-                distances = np.sort(np.linalg.norm(points[ids != own_id] - target, axis=1))[:k]
-                yield pa.record_batch({"probe": np.full(len(distances), number), "distance": distances})
+                least = np.sort(np.linalg.norm(points[ids != own_id] - target, axis=1))[:k]
+                yield pa.record_batch({"probe": np.full(len(least), number), "distance": least})
 
     distances = map_partitions(scan, graph.members, "probe long, distance double")
-    truth = _first(distances, k, ["probe"], ["distance"]).groupBy("probe")
-    limits = {asked[n].id: rest for n, *rest in truth.agg(F.max("distance"), F.count("*")).collect()}
+    nearest = _first(distances, k, ["probe"], ["distance"])
+    truth = nearest.groupBy("probe").agg(F.max("distance"), F.count("*"))
+    limits = {asked[number].id: rest for number, *rest in truth.collect()}
     found = result.where(F.col("query_id").isin(list(limits)) & (F.col("rank") <= k)).collect()
     right = sum(row.score <= limits[row.query_id][0] * (1 + 1e-12) for row in found)
     return right / sum(count for _, count in limits.values()) if limits else 1.0

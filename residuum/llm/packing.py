@@ -74,7 +74,8 @@ def cut_into_pieces(
     pieces = docs.withColumn(
         one, F.explode_outer(map_texts(cut, text_of(text), f"array<struct<{fields}>>"))
     )
-    return pieces.drop(text).withColumns({name: F.col(one)[name] for name in _PIECE_FIELDS}).drop(one)
+    columns = {name: F.col(one)[name] for name in _PIECE_FIELDS}
+    return pieces.drop(text).withColumns(columns).drop(one)
 
 
 def _slots(plan: Counter) -> Iterator[tuple[int, ...]]:
@@ -149,7 +150,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, length: str = "leng
 
 
 def assemble_sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``doc_ids`` and ``offsets`` to mask attention by."""
+    """One row per sequence: its ``ids``, and ``doc_ids`` and ``offsets`` to mask attention by."""
     parts = F.struct("offset", column(id_column).alias("doc_id"), "ids")
     gathered = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(parts)).alias("parts"))
     return gathered.select(

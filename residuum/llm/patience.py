@@ -26,8 +26,8 @@ def longest_increasing(matches: Sequence[Match]) -> list[Match]:
 
 def _rarest_common(ours: Sequence[Hashable], theirs: Sequence[Hashable]) -> list[Match]:
     """The items that occur once on each side, or failing those, the rarest that both sides have."""
-    our_counts, their_counts = Counter(ours), Counter(theirs)
-    totals = {item: n + their_counts[item] for item, n in our_counts.items() if item in their_counts}
+    here, there = Counter(ours), Counter(theirs)
+    totals = {item: n + there[item] for item, n in here.items() if item in there}
     fewest = min(totals.values(), default=0)
     places: dict[Hashable, list[int]] = {item: [] for item, n in totals.items() if n == fewest}
     for place in range(len(theirs) - 1, -1, -1):

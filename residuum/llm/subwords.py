@@ -26,7 +26,7 @@ _SEGMENTS_PER_CALL = 256
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
-    """A file in ``folder``, by default ``$TOKENIZER_DIR``. Every executor must be able to open it."""
+    """A file in ``folder``, by default ``$TOKENIZER_DIR``, which every executor must have too."""
     return os.path.join(folder or os.environ[FOLDER_VARIABLE], name)
 
 

@@ -39,15 +39,16 @@ _NEWTON_STEPS = 200
 
 
 def _sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` documents that have a label, chosen by a hash of the id."""
+    """At most ``size`` ids that have a label, chosen by their hash, each with one text."""
     verdicts = labels.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
     present = verdicts.join(docs.select("id").distinct(), "id", "left_semi")
     chosen = present.orderBy(F.xxhash64("id")).limit(size)
-    return materialize(docs.join(F.broadcast(chosen), "id"))
+    labelled = docs.join(F.broadcast(chosen), "id")
+    return materialize(labelled.groupBy("id", "toxic").agg(F.max("text").alias("text")))
 
 
 def _without_copies(sample: DataFrame) -> DataFrame:
-    """Drop texts that share a min-hash with an earlier one, lest copies vote for all their words."""
+    """Drop texts that share a min-hash with an earlier one, lest copies vote for their words."""
 
     def families(texts: pa.Array) -> pa.ListArray:
         hashes, offsets = shingle_hashes(texts, 5)
@@ -103,7 +104,7 @@ class _Lexicon:
         return math.log(_PRIOR_ODDS) + self.toxic_use * toxic + self.clean_use * clean
 
     def weights(self, exact: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Misspellings count less, and hardly at all where they are ordinary words of clean texts."""
+        """Misspellings count less, and hardly at all if they are ordinary words of clean texts."""
         weight = np.exp(-np.logaddexp(0, -self.log_odds(*exact.T)))
         toxic, clean = near.T
         return weight, 0.9 * weight * ((toxic + 1) / (toxic + clean + 1)) ** 3
@@ -148,7 +149,8 @@ def fit_toxicity(
 
     That bound and ``max_terms`` limit everything that is broadcast or collected. Labels with a null
     id or value, or without a document, are ignored; an id with conflicting labels is toxic. A null
-    text is empty. Without toxic examples the lexicon is empty, and every text then scores 0.
+    text is empty, and of an id's several texts the last in sort order counts. Without toxic
+    examples the lexicon is empty, and every text then scores 0.
     """
     sample = _sample(
         docs.select(column(id_column).alias("id"), text_of(text).alias("text")),
@@ -161,7 +163,7 @@ def fit_toxicity(
     lexicon = _Lexicon(examples, max_terms, max_edits)
 
     features = map_columns(lexicon.held_out_features, ["text", "toxic"], "array<double>")
-    table = examples.groupBy("id", "toxic").agg(F.max(features).alias("features")).toArrow()
+    table = examples.select("toxic", features.alias("features")).toArrow()
     values, _ = from_lists(table["features"].combine_chunks())
     calibration = calibrate(values.reshape(-1, len(DEFAULT_CALIBRATION)), table["toxic"].to_numpy())
     weights = (part.tolist() for part in lexicon.weights(lexicon.exact, lexicon.near))

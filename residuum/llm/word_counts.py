@@ -67,7 +67,7 @@ class WordCounts:
 
     @classmethod
     def of(cls, texts: DataFrame, common_words: int = COMMON_WORDS) -> WordCounts:
-        """Count over a frame of non-null texts. Each batch is summed before anything is shuffled."""
+        """Count over a frame of non-null texts. Each batch is summed before the shuffle."""
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

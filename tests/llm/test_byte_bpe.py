@@ -57,7 +57,8 @@ def test_odd_rows_survive_the_round_trip(odd_docs, ranks_path, expected_ids):
     assert [row[:2] for row in rows] == ODD_ROWS
     for row in rows:
         text = row.text or ""
-        assert (row.ids, row.decoded, row.decoded_bytes) == (expected_ids(text), text, text.encode())
+        assert row.ids == expected_ids(text)
+        assert (row.decoded, row.decoded_bytes) == (text, text.encode())
 
 
 def test_split_characters_and_unknown_ids(spark, ranks_path):

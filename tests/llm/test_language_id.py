@@ -31,7 +31,7 @@ def test_posteriors_equal_those_of_plain_naive_bayes(spark):
         return [framed[at : at + n] for n in range(1, 5) for at in range(len(framed) - n + 1)]
 
     rows, hashing = [("Abba bab", "a"), ("", "a"), ("cäb ca", "b")], NgramHashing(bits=20)
-    counts = {name: Counter(g for text, y in rows if y == name for g in ngrams(text)) for name in "ab"}
+    counts = {name: Counter(g for x, y in rows if y == name for g in ngrams(x)) for name in "ab"}
     texts = ["b", "Ca", "ä", "zz"]
     fitted = fit_languages(literal_table(spark, rows, SCHEMA), hashing=hashing, smoothing=1.0)
     for text, found in zip(texts, fitted.classify(pa.array(texts)).to_pylist()):

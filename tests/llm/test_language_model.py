@@ -10,7 +10,6 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from residuum.llm.arrays import offsets_of
 from residuum.llm.attention import Adam, Architecture, Network, cut_windows
@@ -28,7 +27,8 @@ def _weights():
 
 
 def _windows(*texts):
-    return cut_windows(np.concatenate(texts).astype(int), offsets_of(list(map(len, texts))), 8, SMALL)
+    offsets = offsets_of(list(map(len, texts)))
+    return cut_windows(np.concatenate(texts).astype(int), offsets, 8, SMALL)
 
 
 def _unigram_scores(training, texts):
@@ -61,7 +61,8 @@ def test_batched_attention_equals_one_position_at_a_time():
     found = network.log_probabilities(windows.read, windows.predicted)
     for (window, step), target in np.ndenumerate(windows.predicted):
         visible = network.embeddings[windows.read[window, : SMALL.overlap + step + 1]][::-1]
-        odds = np.exp(visible @ (visible[0] @ network.query) + network.distance_bias[: len(visible)])
+        query = visible[0] @ network.query
+        odds = np.exp(visible @ query + network.distance_bias[: len(visible)])
         hidden = np.concatenate([visible[0], odds @ visible / odds.sum()])
         logits = network.output @ hidden + network.output_bias[:, 0]
         assert found[window, step] == pytest.approx(logits[target] - np.logaddexp.reduce(logits))
@@ -74,7 +75,8 @@ def test_the_gradient_equals_finite_differences():
         return -Network(SMALL, some).log_probabilities(read, predicted)[counted].sum()
 
     expected = [(loss(weights + h) - loss(weights - h)) / 2e-6 for h in 1e-6 * np.eye(len(weights))]
-    assert Network(SMALL, weights).gradient(read, predicted, counted) == pytest.approx(expected, abs=1e-6)
+    found = Network(SMALL, weights).gradient(read, predicted, counted)
+    assert found == pytest.approx(expected, abs=1e-6)
 
 
 def test_attention_learns_what_the_previous_id_cannot_tell():
@@ -102,17 +104,19 @@ def test_base_scores_of_all_documents_equal_brute_force(spark, data_dir):
     training = [row.text for row, apart in zip(docs, held_out) if not apart]
     found = sorted(language_model_scores(spark, data_dir).collect())
     assert [row.held_out for row in found] == held_out
-    assert list(map(_base_columns, found)) == list(_unigram_scores(training, [r.text for r in docs]))
+    expected = _unigram_scores(training, [row.text for row in docs])
+    assert list(map(_base_columns, found)) == list(expected)
 
 
 @pytest.mark.parametrize("learned", [0, 9])
-def test_odd_rows_with_few_common_words_or_no_training_texts(odd_docs, no_docs, ranks_path, learned):
+def test_odd_rows_with_few_common_words_or_no_training(odd_docs, no_docs, ranks_path, learned):
     training = [text for doc_id, text in ODD_ROWS if doc_id in range(learned)]
-    model = fit_language_model(odd_docs.where(F.col("doc_id") < learned), ranks_path, common_words=20)
-    numbered = odd_docs.withColumns({"score": F.lit("old"), "word": F.monotonically_increasing_id()})
+    model = fit_language_model(odd_docs.where(f"doc_id < {learned}"), ranks_path, common_words=20)
+    numbered = odd_docs.selectExpr("*", "'old' AS score", "monotonically_increasing_id() AS word")
     found = sorted(score_texts(numbered, model).collect(), key=lambda row: row.word)
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in ODD_ROWS]
-    assert list(map(_base_columns, found)) == list(_unigram_scores(training, [t for _, t in ODD_ROWS]))
+    expected = _unigram_scores(training, [text for _, text in ODD_ROWS])
+    assert list(map(_base_columns, found)) == list(expected)
     assert all(-math.inf < row.score < 0 for row in found)
     assert found[0].score == pytest.approx(found[1].score)
     assert score_texts(no_docs, model).collect() == []

@@ -65,8 +65,8 @@ def test_moved_and_repeated_long_lines_are_all_found(later, earlier):
 
 def test_long_repetitive_texts_are_aligned_whole():
     size = 20_000
-    everything = list(range(size))
-    for later, earlier in [([1] * size, [1]), ([1] * size, [1] * size), (everything, everything[::-1])]:
+    everything, same = list(range(size)), [1] * size
+    for later, earlier in [(same, [1]), (same, same), (everything, everything[::-1])]:
         assert common_lines(later, [30] * size, earlier, 20) == everything
 
 
@@ -75,7 +75,8 @@ def test_planted_passages_agree_with_brute_force(spark):
     passages = [prose(1, 60), "\n".join(prose(2, 60).split()), f"{prose(3, 30)}\n\n{prose(4, 30)}"]
 
     def text(number):
-        parts = [prose(100 + 3 * number + n, 12) for n in range(3)] + draw.sample(passages, number % 3)
+        parts = [prose(100 + 3 * number + n, 12) for n in range(3)]
+        parts += draw.sample(passages, number % 3)
         return "\n".join([*draw.sample(parts, len(parts)), prose(number + 5000, 8), "Yes."])
 
     rows = [(number, text(number)) for number in range(90)]
@@ -91,7 +92,8 @@ def test_all_documents_agree_with_brute_force(spark, data_dir):
 def test_odd_rows_and_clashing_columns(spark, odd_docs):
     first, second = prose(1, 10), prose(2, 10)
     copy = f"own\n\n  {first}\r\n\n{second}\n\nend\n"
-    rows = [(20, f"{first}\n{second}")] * 2 + [(21, copy)] * 2 + [(None, first), (22, ODD_ROWS[8][1])]
+    rows = [(20, f"{first}\n{second}")] * 2 + [(21, copy)] * 2
+    rows += [(None, first), (22, ODD_ROWS[8][1])]
     clashing = dict.fromkeys(["lines_removed", "document"], F.lit("old"))
     found = remove_repeated_lines(odd_docs.union(documents(spark, rows)).withColumns(clashing))
     changed = [(21, "own\n\n\nend\n", 3)] * 2 + [(None, "", 1), (22, "", 1)]

@@ -50,7 +50,13 @@ def _brute_force(rows):
 
 @pytest.mark.parametrize(
     ("a", "b"),
-    [([1], [3]), ([5], [7]), ([1, 1, 1, 0], [0, 1, 1, 1]), ([1000, 3, 70], [600, 90, 70]), ([10**6], [777_777])],
+    [
+        ([1], [3]),
+        ([5], [7]),
+        ([1, 1, 1, 0], [0, 1, 1, 1]),
+        ([1000, 3, 70], [600, 90, 70]),
+        ([10**6], [777_777]),
+    ],
 )
 def test_components_agree_as_often_as_the_weighted_jaccard(a, b):
     def bags(weights):
@@ -104,7 +110,7 @@ def test_odd_rows_and_clashing_columns(spark, odd_docs):
     clashing = dict.fromkeys(["class_id", "document"], F.lit("old"))
     docs = odd_docs.union(documents(spark, more)).withColumns(clashing)
     classes = [0, 0, 0, 3, 4, 5, 6, 7, 8, 4, 4, None, 4, 8]
-    labelled = [(*row, class_id, "old") for row, class_id in zip(ODD_ROWS + more, classes, strict=True)]
+    labelled = [(*row, own, "old") for row, own in zip(ODD_ROWS + more, classes, strict=True)]
     assert Counter(label_near_duplicates(docs).collect()) == Counter(labelled)
     kept = [(*ODD_ROWS[place], "old", "old") for place in (0, 3, 4, 5, 6, 7, 8, 10, 11)]
     assert Counter(remove_near_duplicates(docs).collect()) == Counter(kept)

@@ -25,13 +25,14 @@ def _brute_force(rows, queries, k):
 
 def test_a_narrow_beam_on_clustered_data_reaches_the_recall_that_is_measured(spark):
     random = np.random.default_rng(0)
-    points = random.normal(size=(2000, 6)) + 8 * random.integers(0, 2, size=(2000, 6)) * [1, 1, 0, 0, 0, 0]
+    points = random.normal(size=(2000, 6))
+    points += 8 * random.integers(0, 2, size=(2000, 6)) * [1, 1, 0, 0, 0, 0]
     rows = list(enumerate(points.tolist()))
     table = literal_table(spark, rows, SCHEMA)
     graph = build_graph(table, degree=8)
 
     links = dict(graph.table.select("node", "links").collect())
-    nodes = np.array([vector for _, vector in sorted(graph.table.select("node", "vector").collect())])
+    nodes = np.array([row.vector for row in sorted(graph.table.collect())])
     nearest = [np.linalg.norm(nodes - vector, axis=1).argsort()[1] for vector in nodes]
     assert np.mean([other in links[node] for node, other in enumerate(nearest)]) > 0.95
 
@@ -49,11 +50,13 @@ def test_a_narrow_beam_on_clustered_data_reaches_the_recall_that_is_measured(spa
 def test_all_embeddings_give_the_exact_neighbours(spark, data_dir):
     rows = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding").collect()
     expected = _brute_force(rows, [row for row in rows if row.vec_id % 100 == 0], 10)
-    assert [tuple(row) for row in sorted(nearest_neighbours(spark, data_dir).collect())] == list(expected)
+    found = sorted(nearest_neighbours(spark, data_dir).collect())
+    assert [tuple(row) for row in found] == list(expected)
 
 
 def test_copies_ties_and_unusable_vectors(spark):
-    usable = [(n, [1.0, 1.0]) for n in range(10, 60)] + [(1, [2.0, 1.0]), (2, [3.0, 1.0]), (3, [9.0, 0.0])]
+    usable = [(n, [1.0, 1.0]) for n in range(10, 60)]
+    usable += [(1, [2.0, 1.0]), (2, [3.0, 1.0]), (3, [9.0, 0.0])]
     broken = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, 1.0, 1.0]]
     rows = [*usable, usable[-1], (None, [1.0, 1.0]), *((-1 - n, v) for n, v in enumerate(broken))]
     table = literal_table(spark, rows, SCHEMA).withColumns({"rank": F.lit(0), "vector": F.lit(0)})

@@ -26,7 +26,7 @@ DEMANDS = st.lists(st.sampled_from([0, 0, 1, 2, 7, 1000, 10**10]), min_size=1, m
 
 
 def _covered(plan, size):
-    return sum((count * np.bincount(p, minlength=size) for p, count in plan.items()), np.zeros(size))
+    return sum((n * np.bincount(p, minlength=size) for p, n in plan.items()), np.zeros(size))
 
 
 def _expected_pieces(rows, capacity):
@@ -74,7 +74,8 @@ def test_the_program_beats_best_fit_where_that_is_known_to_fail():
 
 
 def test_odd_rows_are_cut_packed_and_assembled(odd_docs):
-    clashing = odd_docs.withColumns(dict.fromkeys(["length", "offset", "rank", "row"], F.lit("old")))
+    names = ["length", "offset", "rank", "row"]
+    clashing = odd_docs.withColumns(dict.fromkeys(names, F.lit("old")))
     packed = pack(cut_into_pieces(clashing, vocabulary_path(PACKING_TOKENIZER), 64), 64)
     rows = packed.collect()
     found = [(row.doc_id, row.piece, row.start, row.length, row.ids) for row in rows]

@@ -13,16 +13,18 @@ CLASHING = ("score", "lang_pred", "toxic", "lines_removed", "class_id", "documen
 
 def _corpus(spark, folder, texts, labels):
     rows = [(n, text, None if n == 3 else "en", None, len(text or "")) for n, text in texts]
-    docs = literal_table(spark, rows, "doc_id long, text string, lang string, source string, n_chars long")
-    docs = docs.withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = literal_table(spark, rows, schema).withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
     docs.coalesce(2).write.parquet(f"{folder}/documents.parquet")
     literal_table(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
-    clean = [(n, prose(n, 200)) for n in range(40)] + [(40, prose(40, 20_000)), (None, prose(41, 50))]
-    toxic = [(n, f"{prose(n, 30)} dimwit {prose(n + 50, 30)} numbskull dimwit") for n in range(100, 110)]
+    clean = [(n, prose(n, 200)) for n in range(40)]
+    clean += [(40, prose(40, 20_000)), (None, prose(41, 50))]
+    abuse = "{} dimwit {} numbskull dimwit"
+    toxic = [(n, abuse.format(prose(n, 30), prose(n + 50, 30))) for n in range(100, 110)]
     unreadable = [(200, None), (201, ""), (202, "1 2 3")]
     borrowing = [(300, f"{prose(300, 40)}\n{clean[0][1]}")]
     copies = [(400, clean[1][1] + " more"), clean[2], (401, clean[5][1]), (402, clean[5][1])]
@@ -51,4 +53,4 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     _corpus(spark, tmp_path, [], [])
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.collect() == []
-    assert result.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert result.columns == "doc_id piece start length ids_crc32 sequence_id offset".split()

@@ -43,7 +43,7 @@ def test_odd_rows_match_the_definition(odd_docs, scheme, symbol):
 def test_a_passage_has_the_same_anchors_in_any_context(spark):
     passage = prose(1, 200)
     first, second = f"{prose(2, 30)} {passage}", f"{prose(3, 100)}\n{passage} {prose(4, 70)}"
-    pairs = literal_table(spark, [(first, second), (first, first), (first, "")], "a string, b string")
+    pairs = literal_table(spark, [(first, b) for b in (second, first, "")], "a string, b string")
     a, b = F.col("a"), F.col("b")
     shared, same, unrelated = (
         pairs.withColumns({"a": anchors(a), "b": anchors(b)})

@@ -30,7 +30,8 @@ def test_many_nested_rules_agree_with_brute_force(spark):
 
     def address(most):
         labels = draw.choices(["a", "b", "ab", "a-", "é"], k=draw.randint(1, most))
-        return ".".join(labels), "/" + "".join(draw.choices("/a!\U0010ffff", k=draw.randint(0, most)))
+        steps = draw.choices("/a!\U0010ffff", k=draw.randint(0, most))
+        return ".".join(labels), "/" + "".join(steps)
 
     def expected(host, path):
         fitting = [r for r in rules if f".{host}".endswith(f".{r[0]}") and path.startswith(r[1])]
@@ -58,7 +59,8 @@ def test_odd_urls_and_rules(spark):
         "ftp://any.test": ("any.test", "", "test", "block"),
         f"http://{long_host}/en/": (long_host, "/en/", "example.net/en/", "allow"),
     }
-    odd_rules = [("TEST", None, "block"), ("test", "", "allow"), (None, "/", "block"), ("net", "/e", None)]
+    odd_rules = [("TEST", None, "block"), ("test", "", "allow")]
+    odd_rules += [(None, "/", "block"), ("net", "/e", None)]
     assert _judge(spark, [*cases] * 2, [*URL_RULES * 2, *odd_rules]) == [*cases.values()] * 2
 
 
