@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +20,8 @@ from residuum.llm.batches import map_partitions
 from residuum.operators.ordering import sort_into_blocks
 from residuum.sources.scratch import materialize
 
-# While nearly anything is an improvement, a member of a neighbourhood is offered only this many of
-# the others. The number rises with the share of the edges that the last round left in place.
-_FEWEST_OFFERS = 4
+# A member of a neighbourhood is offered at most this many of the others per round.
+_OFFERS = 4
 # Every node also keeps this many random links, which lead out of closed clusters.
 _LONG_LINKS = 3
 _ENTRY_POINTS = 32
@@ -61,7 +59,7 @@ def _finish_round(df: DataFrame) -> DataFrame:
     return stored
 
 
-def _local_join(offers: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Offer each member of a neighbourhood the nearest others in its radius, if either is fresh."""
     for batch in batches:
         members = batch["members"].flatten()
@@ -80,7 +78,7 @@ def _local_join(offers: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         squares = norms[:, :, None] + norms[:, None, :] - 2 * (points @ points.swapaxes(1, 2))
         eligible = (fresh[:, :, None] | fresh[:, None, :]) & (node[:, :, None] != node[:, None, :])
         squares[~(eligible & present[:, None, :])] = np.inf
-        for _ in range(offers):
+        for _ in range(_OFFERS):
             nearest = squares.argmin(2)[:, :, None]
             distance = np.sqrt(np.take_along_axis(squares, nearest, 2)[:, :, 0].clip(0))
             np.put_along_axis(squares, nearest, np.inf, 2)
@@ -94,21 +92,26 @@ def _local_join(offers: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 
 def _neighbourhoods(edges: DataFrame, size: int) -> DataFrame:
-    """For each ``centre``, its neighbours and the nearest nodes that have it as a neighbour."""
+    """For each ``centre``, its neighbours and as many nodes again that have it as a neighbour.
+
+    Those are drawn by a hash, fresh ones first. Taking the nearest would leave outlying nodes out
+    of every neighbourhood.
+    """
     ends = "stack(2, node, neighbour, false, neighbour, node, true) AS (centre, node, inward)"
-    both = edges.selectExpr(ends, "distance", "fresh")
-    nearest = _first(both, 2 * size, ["centre"], ["inward", "distance", "node"])
-    return nearest.groupBy("centre", "node").agg(F.max("fresh").alias("fresh"))
+    both = edges.selectExpr(ends, "fresh")
+    order = ["inward", F.desc("fresh"), F.xxhash64("centre", "node")]
+    drawn = _first(both, 2 * size, ["centre"], order)
+    return drawn.groupBy("centre", "node").agg(F.max("fresh").alias("fresh"))
 
 
-def _descend(points: DataFrame, edges: DataFrame, degree: int, settled: float) -> DataFrame:
+def _descend(points: DataFrame, edges: DataFrame, degree: int) -> DataFrame:
     """One round: neighbours of neighbours are compared, and each node keeps its nearest."""
     radii = edges.where(F.col("rank") == degree).select("node", F.col("distance").alias("radius"))
     reach = materialize(points.join(radii, "node", "left").fillna({"radius": float("inf")}))
     members = _neighbourhoods(edges, degree).join(reach, "node").groupBy("centre")
     member = F.struct("node", "fresh", "radius", "vector")
     offers = map_partitions(
-        partial(_local_join, max(_FEWEST_OFFERS, round(2 * degree * settled))),
+        _local_join,
         members.agg(F.sort_array(F.collect_list(member)).alias("members")),
         "node long, neighbour long, distance double",
     )
@@ -162,7 +165,7 @@ def build_graph(
     )
     replaced = 1.0
     while replaced > tolerance:
-        edges = _descend(points, edges, degree, settled=1 - replaced)
+        edges = _descend(points, edges, degree)
         replaced = edges.where("fresh").count() / max(size * degree, 1)
 
     near = _neighbourhoods(edges, degree).groupBy(F.col("centre").alias("node"))
