@@ -20,6 +20,11 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
+def has_number(name: str) -> Column:
+    """Whether a column is neither null nor NaN, in a form that a scan can use."""
+    return column(name).isNotNull() & ~F.isnan(column(name))
+
+
 def double(value: float | None) -> Column:
     """A double literal that keeps its type when it is null."""
     return F.lit(None).cast("double") if value is None else F.lit(float(value))

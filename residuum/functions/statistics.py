@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Apache Commons Math ships with Spark, so p-values need no Python worker.
-_BETA_FUNCTIONS = "org.apache.commons.math3.special.Beta"
+_SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
 
 _ROUNDING = 2.0**-51
 
@@ -77,12 +77,21 @@ def sample_deviation(squares: Column, n: Column) -> Column:
 
 
 def f_tail(statistic: Column, between_df: Column, within_df: Column) -> Column:
-    """The upper tail of the F distribution."""
-    point = within_df / (within_df + between_df * statistic)
-    tail = F.reflect(
-        F.lit(_BETA_FUNCTIONS), F.lit("regularizedBeta"), point, within_df / 2.0, between_df / 2.0
-    )
-    return F.when(statistic.isNotNull(), tail.cast("double"))
+    """The upper tail of the F distribution.
+
+    With very many rows, the beta function's argument is too close to 1 to keep its digits. By then
+    the chi-square limit with Bartlett's correction is the more exact of the two.
+    """
+
+    def special(function: str, *arguments: Column) -> Column:
+        owner, _, method = f"{_SPECIAL_FUNCTIONS}.{function}".rpartition(".")
+        return F.reflect(F.lit(owner), F.lit(method), *arguments).cast("double")
+
+    a, b, odds = within_df / 2.0, between_df / 2.0, between_df * statistic / within_df
+    exact = special("Beta.regularizedBeta", 1 / (1 + odds), a, b)
+    limit = special("Gamma.regularizedGammaQ", b, (a + (b - 1) / 2) * F.log1p(odds))
+    is_huge = within_df > F.greatest(F.lit(1e7), 1e4 * F.pow(between_df, 1.5))
+    return F.when(statistic.isNotNull(), F.when(is_huge, limit).otherwise(exact))
 
 
 def t_two_sided(statistic: Column, df: Column) -> Column:

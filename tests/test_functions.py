@@ -100,3 +100,13 @@ def test_f_tail_matches_its_closed_form_far_into_the_tail(apply):
     ratios = [0.1, 3.0, 500.0]
     found = apply(lambda x: statistics.f_tail(x, F.lit(2.0), F.lit(4000.0)), ratios)
     assert found == pytest.approx([(1 + f / 2000) ** -2000 for f in ratios], rel=1e-9, abs=0)
+
+
+@pytest.mark.parametrize("rows", [9e6, 2e7, 1e12, 1e18])
+def test_p_values_keep_their_digits_on_huge_samples(apply, rows):
+    ratios = [0.1, 3.0, 500.0]
+    found = apply(lambda x: statistics.f_tail(x, F.lit(2.0), F.lit(rows)), ratios)
+    expected = [math.exp(-rows / 2 * math.log1p(2 * f / rows)) for f in ratios]
+    assert found == pytest.approx(expected, rel=1e-7, abs=0)
+    [both_tails] = apply(lambda x: statistics.t_two_sided(x, F.lit(rows)), [1.96])
+    assert both_tails == pytest.approx(math.erfc(1.96 / math.sqrt(2)), rel=1e-6)
