@@ -1,0 +1,61 @@
+"""The task-side half of :func:`residuum.operators.seeding.seed_centres`.
+
+The distances to hundreds of candidates are far beyond what Spark compiles well as an expression.
+On Arrow batches they are one matrix product.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+# Ship this code with the tasks, so that executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_DISTANCES_AT_ONCE = 2**17
+
+# A squared distance below this share of the squared coordinates is lost in the matrix product.
+_CANCELLATION = 1e-12
+
+
+def _nearest(points: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    norms = (candidates**2).sum(axis=1)
+    nearest = (norms - points @ (2 * candidates.T)).argmin(axis=1)
+    distances = ((points - candidates[nearest]) ** 2).sum(axis=1)
+    unsure = (distances > 0) & (distances < _CANCELLATION * norms[nearest])
+    nearest[unsure] = ((points[unsure, None] - candidates) ** 2).sum(axis=2).argmin(axis=1)
+    return nearest
+
+
+def sweep(
+    candidates: np.ndarray, draws: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Reduce a partition of (weight, waiting time, coordinates) to rows of four kinds of columns.
+
+    They are an order, a weight, a cost and coordinates. Each candidate has a negative order, and
+    the sums of weight, cost and offset over the points nearest to it. Each drawn point has its
+    waiting time divided by its cost as order, so that the first ones are a sample by cost.
+    """
+    width = candidates.shape[1]
+    sums, drawn = np.zeros((len(candidates), width + 3)), np.zeros((0, width + 3))
+    sums[:, 0] = np.arange(-len(candidates), 0)
+    for batch in batches:
+        rows = np.column_stack([values.to_numpy() for values in batch.columns])
+        weight, wait, points = rows[:, 0], rows[:, 1], rows[:, 2:]
+        cost = weight
+        if len(candidates):
+            parts = np.array_split(points, 1 + len(points) * len(candidates) // _DISTANCES_AT_ONCE)
+            nearest = np.concatenate([_nearest(part, candidates) for part in parts])
+            offsets = points - candidates[nearest]
+            cost = weight * (offsets**2).sum(axis=1)
+            for total, amounts in zip(sums.T[1:], [weight, cost, *(weight * offsets.T)]):
+                total += np.bincount(nearest, amounts, len(candidates))
+        entrants = np.column_stack([wait, np.ones(len(wait)), cost, points])[cost > 0]
+        entrants[:, 0] /= entrants[:, 2]
+        drawn = np.vstack([drawn, entrants])
+        drawn = drawn[drawn[:, 0].argsort()[:draws]]
+    yield pa.record_batch({f"c{n}": values for n, values in enumerate(np.vstack([sums, drawn]).T)})

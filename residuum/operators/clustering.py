@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from residuum.functions.columns import column, prefix_label, quoted, sql_double
 from residuum.operators.histograms import value_ranges
 from residuum.operators.scaling import Scaler
-from residuum.operators.seeding import seed_centres
+from residuum.operators.seeding import WEIGHT, seed_centres
 from residuum.sources.scratch import cached, literal_table
 
 LABEL_PREFIX = "cluster_"
@@ -114,21 +114,22 @@ class _Assignment(NamedTuple):
 
 def _assign(points: DataFrame, models: Mapping[int, _Model]) -> dict[int, _Assignment]:
     """Give every row to its nearest centre, in all models at once."""
-    axes = [quoted(name) for name in points.columns]
+    axes, names = [quoted(name) for name in points.columns], points.drop(WEIGHT).columns
+    totals = [F.expr(f"sum({WEIGHT} * {x})") for x in ["1", "_distance", *map(quoted, names)]]
     distances = [f"{model.distances_sql()} AS _d{key}" for key, model in models.items()]
     choices = ", ".join(f"{key}, {_nearest_sql(f'_d{key}')}, array_min(_d{key})" for key in models)
     clusters = (
         points.selectExpr(*axes, *distances)
         .selectExpr(*axes, f"stack({len(models)}, {choices}) AS (_model, _cluster, _distance)")
         .groupBy("_model", "_cluster")
-        .agg(F.count("*"), F.sum("_distance"), *map(F.avg, axes))
+        .agg(*totals)
     )
     sizes = {key: [0] * len(model.centres) for key, model in models.items()}
     means = {key: model.centres.copy() for key, model in models.items()}
     inertia = dict.fromkeys(models, 0.0)
-    for key, cluster, size, distance, *mean in clusters.collect():
+    for key, cluster, size, distance, *sums in clusters.collect():
         sizes[key][cluster] = size
-        means[key][cluster] = [mean[points.columns.index(name)] for name in models[key].features]
+        means[key][cluster] = [sums[names.index(name)] / size for name in models[key].features]
         inertia[key] += distance
     return {key: _Assignment(sizes[key], means[key], inertia[key]) for key in models}
 
@@ -144,27 +145,29 @@ def fit_clusterings(
     counts: Sequence[int],
     seed: int,
     scale: bool = True,
+    tolerance: float = TOLERANCE,
 ) -> list[Clustering]:
     """Fit one model for each feature set and, within it, each number of clusters in ``counts``.
 
     Rows with a null in any of the features are left out. With ``scale``, features are first mapped
     onto 0 to 1. No cluster is empty, so a model has fewer than asked for if there are fewer
-    distinct points. Clusters are numbered by ascending centre, first feature first.
+    distinct points. Clusters are numbered by ascending centre, first feature first. A fit that has
+    not settled within ``tolerance`` after ``MAX_STEPS`` is an error.
     """
     names = list(dict.fromkeys(name for features in feature_sets for name in features))
     ranges = value_ranges(df.dropna(subset=names), names)
     scaler = Scaler.from_ranges(ranges) if scale else Scaler.identity(names)
     if ranges[names[0]][0] is None:
         return [Clustering(scaler.select(f), [], [], 0.0) for f in feature_sets for _ in counts]
-    lowest = {name: 0.0 if scale else low for name, (low, _) in ranges.items()}
     width = 1.0 if scale else max(high - low for low, high in ranges.values()) or 1.0
 
-    with cached(_scaled_points(df, scaler)) as points:
+    distinct = _scaled_points(df, scaler).groupBy(*map(column, names))
+    with cached(distinct.agg(F.count("*").alias(WEIGHT))) as points:
         starts = []
         for features in feature_sets:
-            seeds = seed_centres(points, {n: lowest[n] for n in features}, width, counts, seed)
+            seeds = seed_centres(points, features, counts, seed)
             starts += [_Model(features, centres) for centres in seeds]
-        fitted = _converge(points, starts, TOLERANCE * width)
+        fitted = _converge(points, starts, tolerance * width)
 
     def in_order(model: _Model, found: _Assignment) -> Clustering:
         centres, sizes = zip(*sorted(zip(model.centres.tolist(), found.sizes)))
@@ -193,8 +196,8 @@ def _converge(
                 continue
             moving[key] = model._replace(centres=found.means)
         if not moving:
-            break
-    return list(latest.values())
+            return list(latest.values())
+    raise RuntimeError(f"K-means did not converge in {MAX_STEPS} steps")
 
 
 def _farthest_point(points: DataFrame, model: _Model) -> Sequence[float]:
@@ -215,7 +218,7 @@ def refine_clustering(
         return Clustering(scaler, [], [], 0.0)
     model = previous = _Model(scaler.columns, np.array(start, dtype=float))
     previous_sizes = None
-    with cached(_scaled_points(df, scaler)) as points:
+    with cached(_scaled_points(df, scaler).withColumn(WEIGHT, F.lit(1))) as points:
         for _ in range(max_steps):
             found = _assign(points, {0: model})[0]
             if found.sizes == previous_sizes and _agree(points, previous, model):

@@ -35,6 +35,7 @@ _COLLINEAR = 1e-12
 
 _LASSO_TOLERANCE = 1e-13
 _LASSO_MAX_SWEEPS = 100_000
+_TWEEDIE_STEPS = 100
 
 
 @dataclass(frozen=True)
@@ -158,8 +159,8 @@ class Design:
                 pull = moment[j] - gram[j] @ weights + gram[j, j] * weights[j]
                 weights[j] = (pull - np.clip(pull, -alpha, alpha)) / gram[j, j]
             if np.abs(weights - previous).max() <= _LASSO_TOLERANCE * np.abs(weights).max():
-                break
-        return self._model(self.terms, weights)
+                return self._model(self.terms, weights)
+        raise RuntimeError(f"The lasso did not converge in {_LASSO_MAX_SWEEPS} sweeps")
 
     def up_to_degree(self, degree: int) -> Design:
         """The same rows with only the terms of at most that many factors."""
@@ -191,6 +192,11 @@ class Design:
         return RegressionModel(self.scaler, tuple(terms), tuple(weights.tolist()), intercept)
 
 
+def rmse_on(rows: Covariance, model: RegressionModel) -> float:
+    """A linear model's RMSE on rows of which only the unscaled covariance is known."""
+    return Design.from_covariance(rows, model.scaler).rmse(model)
+
+
 class Errors(NamedTuple):
     """A model's RMSE on the rows it was fitted on and on held-out ones; ``None`` without rows."""
 
@@ -210,9 +216,7 @@ def fit_and_score(
     model = fit(design)
     if model is None:
         return Errors(None, None)
-    if held_out is None:
-        return Errors(design.rmse(model), None)
-    return Errors(design.rmse(model), Design.from_covariance(held_out, design.scaler).rmse(model))
+    return Errors(design.rmse(model), held_out and rmse_on(held_out, model))
 
 
 def linear_design(df: DataFrame, features: Sequence[str], target: str) -> Design | None:
@@ -255,10 +259,12 @@ def fit_tweedie(
         assembler = VectorAssembler(inputCols=[name for (name,) in used], outputCol="features")
         examples = assembler.transform(scaled).select("features", column(target).alias("label"))
         estimator = GeneralizedLinearRegression(
-            family="tweedie", variancePower=power, linkPower=0.0, maxIter=100, tol=1e-7
+            family="tweedie", variancePower=power, linkPower=0.0, maxIter=_TWEEDIE_STEPS, tol=1e-7
         )
         with cached(examples):
             fitted = estimator.fit(examples)
+        if fitted.summary.numIterations >= _TWEEDIE_STEPS:
+            raise RuntimeError(f"The Tweedie model did not converge in {_TWEEDIE_STEPS} steps")
         intercept, weights = fitted.intercept, dict(zip(used, fitted.coefficients.tolist()))
     every_weight = tuple(weights.get(term, 0.0) for term in design.terms)
     return RegressionModel(design.scaler, design.terms, every_weight, intercept, log_link=True)

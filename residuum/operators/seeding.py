@@ -1,83 +1,72 @@
-"""Good starting centres for k-means, from one pass over the rows.
+"""Good starting centres for k-means, by k-means|| (Bahmani et al., 2012).
 
 A single random start often ends in a poor local optimum, and many starts on all rows cost hundreds
-of passes. So Spark sums all rows into a grid with a bounded number of cells, and the starts compete
-on those weighted cells. The winner is close enough to need only a few passes over the real rows.
+of passes. So a few passes draw candidates from all rows, each with odds that follow its squared
+distance from the candidates so far, and sum every row into its nearest one. The starts then
+compete on those sums. Draws come from a hash of the row, so partitioning does not affect them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
+from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from residuum.functions import statistics
 from residuum.functions.columns import column
+from residuum.operators import _seeding_kernel
 
-MAX_CELLS = 8192
-STARTS = 8
+WEIGHT = "_weight"
+STARTS = 12
 
-# The grid is fine enough once its cells hide less than this share of the clusters' spread.
-_HIDDEN_SHARE = 0.05
-_MAX_DIVISIONS = 2**50
-_MAX_GRID_FEATURES = 5
+# A pass draws this many candidates per centre, and some more, which saves passes of Lloyd's later.
+_DRAWS_PER_CENTRE, _EXTRA_DRAWS = 8, 128
+# Drawing goes on while a pass cuts the cost by this factor, which shows that clusters were missed.
+_LARGE_GAIN = 4
 _CANDIDATES_PER_CENTRE = 4
 _MIN_GAIN = 1e-5
 
 
 def seed_centres(
-    points: DataFrame, origin: dict[str, float], width: float, counts: Sequence[int], seed: int
+    points: DataFrame, features: Sequence[str], counts: Sequence[int], seed: int
 ) -> list[np.ndarray]:
-    """Starting centres for each number of clusters in ``counts``; fewer if points run out.
+    """Starting centres for each number of clusters in ``counts``.
 
-    ``points`` lie in the cube of side ``width`` whose lowest corner is ``origin``. If far outliers
-    squeeze most of them into a few cells, the occupied cells are divided and the pass is repeated.
-    With too many features for a grid, the starts compete on a sample of the points.
+    ``points`` are distinct rows with their ``WEIGHT``. There are fewer centres than asked for only
+    if every point is one.
     """
-
-    def compete(stand_ins: np.ndarray, weights: np.ndarray) -> tuple[float, list[np.ndarray]]:
-        random = np.random.default_rng(seed)
-        trials = [_best_start(stand_ins, weights, min(k, len(weights)), random) for k in counts]
-        return min(cost for cost, _ in trials), [centres for _, centres in trials]
-
-    if len(origin) > _MAX_GRID_FEATURES:
-        sample = _sample_points(points, list(origin), seed)
-        return compete(sample, np.ones(len(sample)))[1]
-    divisions = occupied = 1
-    while (finer := int((MAX_CELLS / occupied) ** (1 / len(origin)))) > 1:
-        divisions *= finer
-        means, weights, hidden = _summarize_cells(points, origin, width / divisions)
-        cost, seeds = compete(means, weights)
-        occupied = len(weights)
-        if hidden <= _HIDDEN_SHARE * cost or divisions > _MAX_DIVISIONS:
+    candidates, cost = np.zeros((0, len(features))), np.inf
+    draws = _DRAWS_PER_CENTRE * max(counts) + _EXTRA_DRAWS
+    for number in count():
+        sums, drawn = _sweep(points, features, candidates, draws, f"{seed}:{number}")
+        previous, cost = cost, sums[:, 1].sum() if number else np.inf
+        if not len(drawn) or (len(candidates) >= max(counts) and _LARGE_GAIN * cost > previous):
             break
-    return seeds
-
-
-def _as_matrix(df: DataFrame) -> np.ndarray:
-    return np.array([values.to_numpy() for values in df.toArrow().columns], dtype=float).T
-
-
-def _summarize_cells(
-    points: DataFrame, origin: dict[str, float], side: float
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """Each occupied cell's mean point and row count, and the spread left inside all cells."""
-    axes = [column(name) for name in origin]
-    cell = [F.floor((x - low) / side) for x, low in zip(axes, origin.values())]
-    hidden = sum(statistics.squared_deviations(x) for x in axes)
-    cells = _as_matrix(points.groupBy(*cell).agg(*map(statistics.mean, axes), F.count("*"), hidden))
-    cells = cells[np.lexsort(cells.T[: len(axes)])]
-    return cells[:, len(axes) : -2], cells[:, -2], cells[:, -1].sum()
-
-
-def _sample_points(points: DataFrame, names: Sequence[str], seed: int) -> np.ndarray:
-    """Distinct points, each drawn with odds that follow its number of rows."""
-    axes = [column(name) for name in names]
-    priority = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *axes), 1) / F.count("*")
-    ranked = points.groupBy(*axes).agg(priority.alias("_priority")).orderBy("_priority")
-    return _as_matrix(ranked.limit(MAX_CELLS).drop("_priority"))
+        candidates = np.unique(np.vstack([candidates, drawn]), axis=0)
+
+    weights, random = sums[:, 0], np.random.default_rng(seed)
+    means = candidates + sums[:, 2:] / weights[:, None]
+    return [_best_start(means, weights, min(k, len(means)), random)[1] for k in counts]
+
+
+def _sweep(
+    points: DataFrame, features: Sequence[str], candidates: np.ndarray, draws: int, salt: str
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each candidate's sums of weight, cost and offsets, and the newly drawn points."""
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(salt), *map(column, points.columns)), 11)
+    wait = -F.log((bits + 0.5) / 2.0**53)
+    names = [f"c{place}" for place in range(len(features) + 3)]
+    inputs = points.select(F.col(WEIGHT).cast("double"), wait, *map(column, features))
+    parts = inputs.toDF(*names[1:]).mapInArrow(
+        partial(_seeding_kernel.sweep, candidates, draws), ", ".join(f"{n} double" for n in names)
+    )
+    first = parts.groupBy("c0").sum(*names[1:]).orderBy("c0").limit(len(candidates) + draws)
+    rows = np.array(first.collect())[:, 1:]
+    sums, drawn = rows[: len(candidates)], rows[len(candidates) :]
+    return sums, drawn[:, 2:] / drawn[:, :1]
 
 
 def _best_start(

@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from residuum.operators import covariance
+from residuum.operators import covariance, regression
 from residuum.operators.evaluation import MetricsLog, score_predictions, tweedie_deviance
 from residuum.operators.regression import (
     RegressionModel,
@@ -112,6 +112,15 @@ def test_too_many_groups_are_an_error_and_not_a_partial_result(line, monkeypatch
         covariance.group_covariances(line, ["twin", "y"], by=["x"])
 
 
+def test_fits_that_do_not_settle_are_errors(line, monkeypatch):
+    monkeypatch.setattr(regression, "_LASSO_MAX_SWEEPS", 1)
+    monkeypatch.setattr(regression, "_TWEEDIE_STEPS", 1)
+    with pytest.raises(RuntimeError, match="lasso did not converge"):
+        linear_design(line, ["x"], "y").lasso(0.1)
+    with pytest.raises(RuntimeError, match="Tweedie model did not converge"):
+        fit_tweedie(line, ["x"], "y", 1.5)
+
+
 def test_only_r2_minds_a_bias_and_scores_are_only_appended(spark, line, tmp_path):
     [score] = score_predictions(line, "y", {"x": F.col("x")})
     assert score[1:] == pytest.approx((5, 4.472136, 0.667925, 0.056604), abs=1e-6)
