@@ -27,7 +27,7 @@ _CANCELLATION = 1e-5
 
 
 def partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce a partition of double columns to one row for each pair of them."""
+    """Reduce a partition of row weights and double columns to one row per pair of columns."""
     parts = (_moments(batch) for batch in batches if batch.num_rows)
     if (first := next(parts, None)) is None:
         return
@@ -39,29 +39,31 @@ def partition_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _moments(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """Matrices whose entry [a, b] describes column a on the rows where b is present too."""
-    x = np.array([values.to_numpy(zero_copy_only=False) for values in batch.columns])
+    columns = np.array([values.to_numpy(zero_copy_only=False) for values in batch.columns])
+    counts, x = columns[0], columns[1:]
     present = ~np.isnan(x)
-    weights = present.T.astype(float)
+    weights = (present * counts).T
     pivot = np.nan_to_num(np.take_along_axis(x, present.argmax(axis=1, keepdims=True), axis=1))
     offsets = np.where(present, x - pivot, 0.0)
-    n = weights.T @ weights
-    shift = offsets @ weights / np.maximum(n, 1)
+    n = present.astype(float) @ weights
+    shift = offsets @ weights / np.where(n > 0, n, 1)
     uncentred = offsets**2 @ weights
     mean, squares = pivot + shift, uncentred - n * shift**2
-    products = offsets @ offsets.T - n * shift * shift.T
+    products = (offsets * counts) @ offsets.T - n * shift * shift.T
     for a, b in np.argwhere(squares < _CANCELLATION * uncentred):
-        own, other = x[[a, b]][:, present[a] & present[b]]
-        mean[a, b] = own[0] + (own - own[0]).mean()
+        count, own, other = columns[[0, a + 1, b + 1]][:, present[a] & present[b]]
+        mean[a, b] = own[0] + np.average(own - own[0], weights=count)
         centred = own - mean[a, b]
-        squares[a, b] = centred @ centred
-        products[a, b] = products[b, a] = centred @ (other - other.mean())
+        squares[a, b] = (count * centred) @ centred
+        other = other - np.average(other, weights=count)
+        products[a, b] = products[b, a] = (count * centred) @ other
     return n, mean, squares, products
 
 
 def _merge(first: tuple[np.ndarray, ...], second: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
     """Combine the moments of two sets of rows (Chan, Golub and LeVeque, 1979)."""
     (n1, mean1, squares1, products1), (n2, mean2, squares2, products2) = first, second
-    share, gap = n2 / np.maximum(n1 + n2, 1), mean2 - mean1
+    share, gap = n2 / np.where(n2 > 0, n1 + n2, 1), mean2 - mean1
     return (
         n1 + n2,
         np.where(n1 == 0, mean2, mean1 + share * gap),

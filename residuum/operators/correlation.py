@@ -28,22 +28,26 @@ def _pearson() -> Column:
     return F.when(F.expr("squares_a > 0 AND squares_b > 0"), snapped).alias("r")
 
 
-def _upper_triangle(df: DataFrame, names: Sequence[str]) -> DataFrame:
+def _upper_triangle(df: DataFrame, names: Sequence[str], weight: str | None = None) -> DataFrame:
     places = combinations_with_replacement(range(len(names)), 2)
     pairs = literal_table(
         df.sparkSession,
         [(a, b, names[a], names[b]) for a, b in places],
         "a int, b int, column_a string, column_b string",
     )
-    moments = pairwise_moments(df, [column(name) for name in names])
+    moments = pairwise_moments(df, [column(name) for name in names], weight)
     joined = pairs.join(moments, ["a", "b"], "left").fillna({"n": 0})
     return joined.select("column_a", "column_b", "n", _pearson())
 
 
-def correlate_all(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The full matrix as ``column_a``, ``column_b``, ``n`` and ``r``, from a single scan."""
+def correlate_all(df: DataFrame, names: Sequence[str], weight: str | None = None) -> DataFrame:
+    """The full matrix as ``column_a``, ``column_b``, ``n`` and ``r``, from a single scan.
+
+    ``weight`` names a column that says for how many rows each one stands.
+    """
     both_orders = "array_distinct(array(array(column_a, column_b), array(column_b, column_a)))"
-    mirrored = _upper_triangle(df, names).selectExpr(f"explode({both_orders}) AS pair", "n", "r")
+    triangle = _upper_triangle(df, names, weight)
+    mirrored = triangle.selectExpr(f"explode({both_orders}) AS pair", "n", "r")
     return mirrored.selectExpr("pair[0] AS column_a", "pair[1] AS column_b", "n", "r")
 
 

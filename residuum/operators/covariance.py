@@ -9,21 +9,41 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from residuum.functions.columns import quoted
+from residuum.functions import statistics
+from residuum.functions.columns import column, double, quoted
 from residuum.operators import _moment_kernel
 
 # Covariances are fetched for at most this many groups; more is an error, not a partial result.
 MAX_GROUPS = 10_000
 
 
-def pairwise_moments(df: DataFrame, values: Sequence[Column]) -> DataFrame:
+def equivalent_values(value: Column) -> Column:
+    """Aggregate: at most three pairs of value and weight with the sample's moments and nulls.
+
+    Two of them lie one deviation either side of the mean. Next to columns that are constant in the
+    sample, they give the same :func:`pairwise_moments` as its rows would.
+    """
+    n, mean = F.count(value), statistics.mean(value)
+    deviation = F.sqrt(F.try_divide(statistics.squared_deviations(value), n))
+    half = F.when(deviation > 0, n / 2).otherwise(0.0)
+    nulls = F.count("*") - n
+    pairs = [(mean - deviation, half), (mean + deviation, n - half), (double(None), nulls)]
+    entries = [F.struct(x.alias("value"), w.cast("double").alias("weight")) for x, w in pairs]
+    return F.filter(F.array(*entries), lambda entry: entry["weight"] > 0)
+
+
+def pairwise_moments(
+    df: DataFrame, values: Sequence[Column], weight: str | None = None
+) -> DataFrame:
     """The moments of every two expressions over the rows where both are present.
 
     One row per places ``a <= b`` that have such rows: ``n``, ``mean_a``, ``mean_b``, the centred
     sums ``squares_a`` and ``squares_b``, which are exactly 0 for a constant, and ``products``.
-    Each partition contributes one row per pair to the shuffle, whatever its size.
+    Each partition contributes one row per pair to the shuffle, whatever its size. A positive
+    ``weight`` column says for how many rows each one stands.
     """
-    doubles = df.select(*(value.cast("double").alias(f"x{i}") for i, value in enumerate(values)))
+    inputs = [column(weight) if weight else F.lit(1), *values]
+    doubles = df.select(*(value.cast("double").alias(f"x{i}") for i, value in enumerate(inputs)))
     parts = doubles.mapInArrow(_moment_kernel.partition_moments, _moment_kernel.SCHEMA)
     pair = Window.partitionBy("a", "b")
 

@@ -7,8 +7,9 @@ for windows. So hot keys are salted here.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
 from residuum.functions.columns import column, quoted
-from residuum.operators.shaping import columns_of_type
+from residuum.operators.shaping import columns_of_type, union_all
 from residuum.sources.scratch import literal_table
 
 # A lookup table of up to this size is broadcast even where automatic broadcasts are turned off.
@@ -56,13 +57,25 @@ def hot_keys(df: DataFrame, key: str) -> dict[object, int]:
     There is room for only about four per shuffle partition, so their list may be broadcast. A table
     that is small enough to be broadcast itself has none.
     """
-    keys = df.select(column(key).alias("key"))
-    if _will_broadcast(df) or not (rows := keys.count()):
-        return {}
-    hot_from = rows / (_HOT_KEYS_PER_PARTITION * _settings(df).numShufflePartitions())
-    probe = keys.sample(min(_SIGHTINGS / hot_from, 1.0), seed=0).dropna()
-    seen = probe.groupBy("key").count().where(F.col("count") >= _SIGHTINGS)
-    return {value: math.ceil(_PIECES_PER_HOT_KEY * n / _SIGHTINGS) for value, n in seen.collect()}
+    return hot_keys_of_each([df], key)[0]
+
+
+def hot_keys_of_each(frames: Sequence[DataFrame], key: str) -> list[dict[object, int]]:
+    """The :func:`hot_keys` of several tables, which share one count and one probe."""
+    found: list[dict[object, int]] = [{} for _ in frames]
+    keys = {
+        side: df.select(F.lit(side).alias("side"), column(key).alias("key"))
+        for side, df in enumerate(frames)
+        if not _will_broadcast(df)
+    }
+    if not keys or not (sizes := union_all(keys.values()).groupBy("side").count().collect()):
+        return found
+    wanted = _SIGHTINGS * _HOT_KEYS_PER_PARTITION * _settings(frames[0]).numShufflePartitions()
+    probe = union_all(keys[side].sample(min(wanted / rows, 1.0), seed=0) for side, rows in sizes)
+    seen = probe.dropna().groupBy("side", "key").count().where(F.col("count") >= _SIGHTINGS)
+    for side, value, n in seen.collect():
+        found[side][value] = math.ceil(_PIECES_PER_HOT_KEY * n / _SIGHTINGS)
+    return found
 
 
 @dataclass(frozen=True)
@@ -149,10 +162,31 @@ def skew_join(
     """
     if _will_broadcast(right) or (how == "inner" and _will_broadcast(left)):
         return left.join(right, key, how)
-    salting = Salting(key, hot_keys(left, key), {} if right_is_even else hot_keys(right, key), how)
+    pieces = [hot_keys(left, key), {}] if right_is_even else hot_keys_of_each([left, right], key)
+    salting = Salting(key, *pieces, how)
     return salting.join(salting.salt_left(left), right)
 
 
+@dataclass(frozen=True)
+class StandingTable:
+    """A table that batch after batch is joined to. Its hot keys are looked for only once."""
+
+    rows: DataFrame
+    key: str
+
+    @cached_property
+    def _pieces(self) -> dict[object, int]:
+        return hot_keys(self.rows, self.key)
+
+    def join(self, batch: DataFrame, batch_is_even: bool = False) -> DataFrame:
+        """The inner :func:`skew_join` with a batch."""
+        if _will_broadcast(batch) or _will_broadcast(self.rows):
+            return batch.join(self.rows, self.key)
+        batch_pieces = {} if batch_is_even else hot_keys(batch, self.key)
+        salting = Salting(self.key, batch_pieces, self._pieces)
+        return salting.join(salting.salt_left(batch), self.rows)
+
+
 def lookup_join(df: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join a table that is expected to be small: broadcast if it is, salted if it is not."""
     if estimated_bytes(lookup) <= SMALL_LOOKUP_BYTES:

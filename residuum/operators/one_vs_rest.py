@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from residuum.functions import statistics
 from residuum.functions.columns import double
 from residuum.operators.joins import lookup_join
-from residuum.operators.ordering import position_in_group, running_sum, sort_into_blocks
+from residuum.operators.ordering import add_earlier_blocks, running_sum, sort_with_groups
 from residuum.operators.shaping import group_and_value
 from residuum.sources.scratch import cached, settle
 
@@ -24,10 +24,12 @@ def one_vs_rest_levene(df: DataFrame, group: str, value: str) -> DataFrame:
     order, and the rest's sums are those of all rows minus the group's.
     """
     with cached(group_and_value(df, group, value)) as values:
-        ordered = sort_into_blocks(values, [F.col("value")])
-    [(everyone,)] = ordered.agg(statistics.summarize(F.col("value"))).collect()
+        stored = sort_with_groups(values, [F.col("value")], "group")
+    cells = _cells(stored)
+    everyone = _pooled(cells)
+    ordered = add_earlier_blocks(stored, "position", cells.groupBy("block").sum("n"))
     ordered = ordered.withColumn("centred", F.col("value") - double(everyone.mean))
-    groups = _with_middle_of_rest(ordered, _own_figures(ordered, everyone.n))
+    groups = _with_middle_of_rest(ordered, _own_figures(ordered, cells, everyone.n))
     own, rest = _distance_samples(everyone)
     outcome = statistics.two_sample_anova(F.col("own"), F.col("rest"))
     return groups.withColumns({"own": own, "rest": rest}).select(
@@ -41,14 +43,32 @@ def one_vs_rest_levene(df: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
-def _own_figures(ordered: DataFrame, total: int) -> DataFrame:
+def _cells(stored: DataFrame) -> DataFrame:
+    """One scan's summary per block and group, from which all sizes, offsets and moments follow."""
+    summary = statistics.summarize(F.col("value")).alias("summary")
+    cells = stored.groupBy("block", "group").agg(summary, F.max("slot").alias("last_slot"))
+    n, in_group = F.col("summary.n"), Window.partitionBy("group")
+    shift = F.sum(n).over(in_group.orderBy("block")) - F.col("last_slot")
+    sizes = F.sum(n).over(in_group).alias("n_group"), shift.alias("slot_to_place")
+    return settle(cells.select("block", "group", "summary.*", *sizes))
+
+
+def _pooled(cells: DataFrame) -> Row:
+    """The summary of all values. Pooling distances from one of the means keeps its digits."""
+    origin = next((row.mean for row in cells.take(1)), 0.0)
+    shifted = F.struct("n", (F.col("mean") - origin).alias("mean"), "squares")
+    [(whole,)] = cells.agg(statistics.pool(shifted)).collect()
+    return Row(n=whole.n or 0, mean=origin + (whole.mean or 0.0), squares=whole.squares)
+
+
+def _own_figures(ordered: DataFrame, cells: DataFrame, total: int) -> DataFrame:
     """What a group's rows tell about itself and about the positions of its rest's middle values.
 
     A row has a ``position`` among all rows and a ``place`` in its group, so their difference is the
     number of rows of the rest that precede it.
     """
-    own = ordered.where("group IS NOT NULL")
-    sizes = settle(own.groupBy("group").agg(F.count("*").alias("n_group")))
+    cell = F.struct("block", "group").alias("cell")
+    own = ordered.where("group IS NOT NULL").select("*", cell)
     # A row precedes the k-th row of the rest if fewer than k rows of the rest precede it.
     before_lower = "position - place < (n_rest + 1) div 2"
     before_upper = "position - place < n_rest div 2 + 1"
@@ -62,7 +82,8 @@ def _own_figures(ordered: DataFrame, total: int) -> DataFrame:
         "upper_middle": f"n_rest div 2 + 1 + count_if({before_upper})",
     }
     return settle(
-        lookup_join(position_in_group(own, "group", "place"), sizes, "group", "inner")
+        lookup_join(own, cells.select(cell, "n_group", "slot_to_place"), "cell", "inner")
+        .withColumn("place", F.col("slot") + F.col("slot_to_place"))
         .withColumn("n_rest", total - F.col("n_group"))
         .groupBy("group", "n_group", "n_rest")
         .agg(*(F.expr(f"{formula} AS {name}") for name, formula in figures.items()))

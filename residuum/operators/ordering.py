@@ -39,15 +39,33 @@ def sort_into_blocks(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
     blocks. Block boundaries are sampled and may differ between runs, which is why the sorted rows
     are stored before they are counted.
     """
-    stored = materialize(
+    stored = materialize(_blocks(df, order_by))
+    return add_earlier_blocks(stored, "position", stored.groupBy("block").count())
+
+
+def sort_with_groups(df: DataFrame, order_by: Sequence[Column], group: str) -> DataFrame:
+    """Store the rows with their ``block``, and two numbers from 1 that count within the block.
+
+    ``position`` follows the order. ``slot`` follows it group by group, so a row's place among its
+    group in the block is its distance from the group's first slot. That takes no second shuffle.
+    """
+    by_group = _blocks(df, order_by).sortWithinPartitions(group, "position")
+    return materialize(by_group.withColumn("slot", _row_in_partition()))
+
+
+def _row_in_partition() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(_ROW_COUNTER_MASK) + 1
+
+
+def _blocks(df: DataFrame, order_by: Sequence[Column]) -> DataFrame:
+    return (
         df.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*order_by, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order_by)
         .withColumn("block", F.spark_partition_id())
-        .withColumn("position", F.monotonically_increasing_id().bitwiseAND(_ROW_COUNTER_MASK) + 1)
+        .withColumn("position", _row_in_partition())
     )
-    return _add_earlier_blocks(stored, "position", stored.groupBy("block").count())
 
 
 def running_sum(blocks: DataFrame, value: str, name: str, first: int, last: int) -> DataFrame:
@@ -58,26 +76,14 @@ def running_sum(blocks: DataFrame, value: str, name: str, first: int, last: int)
     amount, position = F.coalesce(value, F.lit(0)), F.col("position")
     block = F.when(position < first, -1).otherwise(F.col("block"))
     totals = blocks.groupBy(block).agg(F.sum(amount))
-    within = F.sum(amount).over(_up_to_row(["block"], "position"))
+    in_block = Window.partitionBy("block").orderBy("position")
+    within = F.sum(amount).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
     rows = blocks.where(position.between(first, last)).withColumn(name, within)
-    return _add_earlier_blocks(rows, name, totals)
-
-
-def position_in_group(blocks: DataFrame, group: str, name: str) -> DataFrame:
-    """Add to the result of :func:`sort_into_blocks` each row's position in its non-null group."""
-    through_block = F.sum("count").over(_up_to_row([group], "block"))
-    sizes = blocks.groupBy(group, "block").count()
-    earlier = sizes.select(group, "block", (through_block - F.col("count")).alias("_earlier"))
-    within = F.row_number().over(_up_to_row([group, "block"], "position"))
-    numbered = blocks.join(earlier, [group, "block"]).withColumn(name, F.col("_earlier") + within)
-    return numbered.drop("_earlier")
-
-
-def _up_to_row(scope: Sequence[str], order: str):
-    return Window.partitionBy(*scope).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return add_earlier_blocks(rows, name, totals)
 
 
-def _add_earlier_blocks(rows: DataFrame, name: str, block_totals: DataFrame) -> DataFrame:
+def add_earlier_blocks(rows: DataFrame, name: str, block_totals: DataFrame) -> DataFrame:
+    """Make a running figure within blocks global, given each block's total of it."""
     totals = dict(sorted(block_totals.collect()))
     earlier = literal_table(
         rows.sparkSession,

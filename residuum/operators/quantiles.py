@@ -16,8 +16,10 @@ from __future__ import annotations
 import math
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -158,12 +160,24 @@ def quantiles(
 
     An expression without values gets ``None`` for each probability.
     """
+    ranks = partial(_ranks_around, probabilities)
+    found = order_statistics(df, [value.cast("double") for value in series], ranks)
+    return [[ranked.quantile(p) for p in probabilities] for ranked in found]
 
-    def neighbours(n: int) -> list[int]:
-        return [side((n - 1) * p) for p in probabilities for side in (math.floor, math.ceil)]
 
-    found = order_statistics(df, [value.cast("double") for value in series], neighbours)
-    return [[ranked.quantile(p) for p in probabilities] for ranked in found]
+def _ranks_around(probabilities: Sequence[float], n: int) -> list[int]:
+    return [side((n - 1) * p) for p in probabilities for side in (math.floor, math.ceil) if n]
+
+
+def weighted_quantiles(
+    values: np.ndarray, counts: np.ndarray, probabilities: Sequence[float]
+) -> list[float | None]:
+    """:func:`quantiles` of values that have been counted already. NaN stands for null."""
+    order = np.argsort(values)[: np.count_nonzero(~np.isnan(values))]
+    through, n = counts[order].cumsum(), int(counts[order].sum())
+    ranks = _ranks_around(probabilities, n)
+    picked = values[order][through.searchsorted(ranks, side="right")].astype(float).tolist()
+    return [Ranked(n, dict(zip(ranks, picked))).quantile(p) for p in probabilities]
 
 
 def estimate_quantiles(
@@ -191,27 +205,42 @@ _HOLDS_RANK = "rank >= below AND rank < below + size"
 _REVEALS_RANK = "low = high OR rank = below OR rank = below + size - 1"
 
 
-def grouped_quantiles(
-    df: DataFrame, group: str, value: str, probabilities: Mapping[str, float]
-) -> DataFrame:
-    """Per non-null group with values: ``n`` and an interpolated quantile per named probability."""
-    values = group_and_value(df, group, value).dropna()
-    places = {name: (F.col("n") - 1) * p for name, p in probabilities.items()}
-    ranks = F.array(*(side(place) for place in places.values() for side in (F.floor, F.ceil)))
+def grouped_order_statistics(df: DataFrame, group: str, value: str, ranks: Column) -> DataFrame:
+    """Per non-null ``group`` with values: ``n``, and the ``value`` at each zero-based ``rank``.
 
+    ``ranks`` is an array that may depend on the column ``n``.
+    """
+    coarse = leading_bits(F.col("value"), FIRST_PASS_BITS)
+    values = group_and_value(df, group, value).dropna()
     targets = settle(
-        _count_buckets(values, ["group"], leading_bits(F.col("value"), FIRST_PASS_BITS))
+        _count_buckets(values, ["group"], coarse)
         .withColumn("below", _before(["group"]))
         .withColumn("n", F.sum("size").over(Window.partitionBy("group")))
         .withColumn("rank", F.explode(F.array_distinct(ranks)))
         .where(_HOLDS_RANK)
-        .drop("bucket")
+        .withColumn("origin", F.struct("group", "bucket"))
+        .drop("group", "bucket")
     )
+    values = values.select(F.struct("group", coarse.alias("bucket")).alias("origin"), "value")
     while not (pending := targets.where(f"NOT ({_REVEALS_RANK})")).isEmpty():
-        targets = settle(targets.where(_REVEALS_RANK).unionByName(_narrow_groups(values, pending)))
+        inside = _in_pending_buckets(values, pending)
+        if not pending.where(F.col("size") > BUCKETS_PER_PASS).isEmpty():
+            inside = materialize(inside)
+            values = inside.select("origin", "value")
+        targets = settle(targets.where(_REVEALS_RANK).unionByName(_narrow_groups(inside, pending)))
+    return targets.selectExpr("origin.group", "n", "rank", "if(rank = below, low, high) AS value")
+
+
+def grouped_quantiles(
+    df: DataFrame, group: str, value: str, probabilities: Mapping[str, float]
+) -> DataFrame:
+    """Per non-null group with values: ``n`` and an interpolated quantile per named probability."""
+    places = {name: (F.col("n") - 1) * p for name, p in probabilities.items()}
+    ranks = F.array(*(side(place) for place in places.values() for side in (F.floor, F.ceil)))
+    targets = grouped_order_statistics(df, group, value, ranks)
 
     def value_at(rank: Column) -> Column:
-        return F.max(F.when(F.col("rank") == rank, F.expr("if(rank = below, low, high)")))
+        return F.max(F.when(F.col("rank") == rank, F.col("value")))
 
     def interpolated(place: Column) -> Column:
         lower, upper = value_at(F.floor(place)), value_at(F.ceil(place))
@@ -226,17 +255,27 @@ def _before(scope: Sequence[str]) -> Column:
     return F.sum("size").over(Window.partitionBy(*scope).orderBy("low")) - F.col("size")
 
 
-def _narrow_groups(values: DataFrame, pending: DataFrame) -> DataFrame:
-    """Move each pending rank from its bucket into the part of that bucket that holds it."""
-    searches = pending.withColumnsRenamed(
-        {"below": "skipped", "size": "span", "low": "start", "high": "stop"}
+def _in_pending_buckets(values: DataFrame, pending: DataFrame) -> DataFrame:
+    """Each value that lies in the bucket of a pending rank, once, however many ranks share it.
+
+    The join is on the first pass's bucket as ``origin``, so most values meet nothing.
+    """
+    buckets = pending.selectExpr(
+        "origin", "below AS skipped", "size AS span", "low AS start", "high AS stop"
     )
-    inside = lookup_join(values, searches, "group", "inner").where("value BETWEEN start AND stop")
+    met = lookup_join(values, buckets.distinct(), "origin", "inner")
+    return met.where("value BETWEEN start AND stop")
+
+
+def _narrow_groups(inside: DataFrame, pending: DataFrame) -> DataFrame:
+    """Move each pending rank from its bucket into the part of that bucket that holds it."""
     even_part = F.floor(F.expr("(value - start) / (stop - start)") * BUCKETS_PER_PASS)
     part = F.when(F.col("span") > BUCKETS_PER_PASS, even_part).otherwise(F.col("value"))
+    scope = ["origin", "skipped"]
     return (
-        _count_buckets(inside, ["group", "n", "rank", "skipped"], part)
-        .withColumn("below", F.col("skipped") + _before(["group", "rank"]))
+        _count_buckets(inside, scope, part)
+        .withColumn("below", F.col("skipped") + _before(scope))
+        .join(pending.selectExpr("origin", "below AS skipped", "n", "rank"), scope)
         .where(_HOLDS_RANK)
         .select(pending.columns)
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from residuum.catalog import job
 from residuum.operators import correlation
+from residuum.operators.covariance import equivalent_values
 from residuum.operators.joins import skew_join
 from residuum.operators.ordering import head
 from residuum.operators.shaping import numeric_columns
@@ -20,11 +21,17 @@ SUSPECTED_FEATURES = (*housing.LOCATION, "sq_footage", "bedrooms")
 
 @job
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the error and all numeric facts of the raw roll over all sales, pair by pair."""
+    """Correlate the error and all numeric facts of the raw roll over all sales, pair by pair.
+
+    Before the join, a parcel's sales become at most three weighted rows with the same moments.
+    """
     tables = SourceTables(spark, data_dir)
     roll = tables.properties()
-    sales = skew_join(tables.sales(), roll.select(numeric_columns(roll, ["id"])), "parcelid")
-    return correlation.correlate_all(sales, numeric_columns(sales, exclude=["parcelid"]))
+    facts = roll.select(numeric_columns(roll, ["id"]))
+    sold = tables.sales().groupBy("parcelid").agg(equivalent_values(F.col(ERROR)).alias("errors"))
+    listings = skew_join(facts, sold, "parcelid", right_is_even=True)
+    sales = listings.select("*", F.inline_outer("errors").alias(ERROR, "weight"))
+    return correlation.correlate_all(sales, [ERROR, *facts.drop("parcelid").columns], "weight")
 
 
 @job
@@ -51,7 +58,8 @@ def check_suspected_features(train: DataFrame) -> DataFrame:
     """The rows of :func:`correlation_test` for the given homes."""
     level = housing.SIGNIFICANCE_LEVEL
     tests = correlation.correlation_significance(train, SUSPECTED_FEATURES, ERROR, level)
-    return tests.withColumnRenamed("column_name", "feature")
+    rows = F.lit(train.count()).cast("bigint")
+    return tests.withColumn("n", rows).withColumnRenamed("column_name", "feature")
 
 
 @job

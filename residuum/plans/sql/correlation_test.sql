@@ -6,4 +6,6 @@ WITH numbers AS (
     FROM ({pairwise_correlations})
     WHERE column_b = 'logerror' AND column_a <> 'logerror'
 )
-SELECT feature, n, r, t AS t_statistic, p_value, p_value < 0.05 AS rejected FROM ({f_tails})
+SELECT feature, (SELECT count(*) FROM numbers) AS n, r, t AS t_statistic, p_value,
+       p_value < 0.05 AS rejected
+FROM ({f_tails})

@@ -66,12 +66,13 @@ def settle(summary: DataFrame) -> DataFrame:
     """Compute a per-group summary now, so that later plans can reuse it.
 
     A small summary becomes a literal table, which later plans read without touching storage. One
-    that turns out to have more than ``SMALL_SUMMARY_ROWS`` rows is computed anew, whole, into a
-    scratch table.
+    that turns out to have more than ``SMALL_SUMMARY_ROWS`` rows goes from the executors' cache into
+    a scratch table. Either way it is computed once.
     """
-    rows = summary.limit(SMALL_SUMMARY_ROWS + 1).toArrow()
-    if rows.num_rows > SMALL_SUMMARY_ROWS:
-        return materialize(summary)
+    with cached(summary):
+        rows = summary.limit(SMALL_SUMMARY_ROWS + 1).toArrow()
+        if rows.num_rows > SMALL_SUMMARY_ROWS:
+            return materialize(summary)
     return summary.sparkSession.createDataFrame(rows, summary.schema)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from residuum.definitions import definition
 from residuum.operators import sampling
-from residuum.operators.ordering import head, position_in_group, running_sum, sort_into_blocks
+from residuum.operators.ordering import head, running_sum, sort_into_blocks, sort_with_groups
 from residuum.operators.sampling import exact_split, sample_per_group
 from residuum.plans.charts import scatter_sample
 from residuum.plans.features import split_exact_sizes
@@ -41,8 +41,16 @@ def test_running_totals_carry_over_between_blocks(spark):
         blocks = sort_into_blocks(df, [F.col("x")])
     sums = running_sum(blocks, "x", "total", 101, 250).orderBy("position").select("total")
     assert [total for (total,) in rows_of(sums)] == list(accumulate(range(300)))[100:250]
-    places = position_in_group(blocks, "g", "place").orderBy("g", "x").select("g", "place")
-    assert rows_of(places) == [(group, place) for group in (1, 4) for place in range(1, 121)]
+
+
+def test_slots_number_a_block_group_by_group(spark):
+    df = spark.range(300).selectExpr("id AS x", "nullif(id * id % 5, 0) AS g")
+    with settings(spark, MANY_BLOCKS):
+        stored = sort_with_groups(df, [F.col("x")], "g")
+    positions = rows_of(stored.orderBy("x").select("block", "position"))
+    assert rows_of(stored.orderBy("block", "g", "x").select("block", "slot")) == positions
+    sizes = sorted(Counter(block for block, _ in positions).items())
+    assert len(sizes) > 1 and positions == [(b, n + 1) for b, size in sizes for n in range(size)]
 
 
 @pytest.mark.parametrize(
