@@ -128,10 +128,11 @@ def student_t_test(
 
 
 @job
-def levene_test(spark: SparkSession, data_dir: str, factor: str = "fips") -> DataFrame:
-    """Test whether the error varies equally in all counties, or in the groups of another column."""
-    sales = SourceTables(spark, data_dir).scored_sales(factor)
-    with cached(sales.select(factor, ERROR)) as errors:
+def levene_test(spark: SparkSession, data_dir: str, factor: str = "county") -> DataFrame:
+    """Test whether the error varies equally in the three counties, or by a column of the roll."""
+    source, group = ("fips", housing.county()) if factor == "county" else (factor, F.col(factor))
+    sales = SourceTables(spark, data_dir).scored_sales(source)
+    with cached(sales.select(group.alias(factor), ERROR)) as errors:
         return group_tests.levene(errors, factor, ERROR)
 
 
