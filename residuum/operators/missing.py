@@ -5,15 +5,16 @@ Key columns are passed as ``keys``. They always stay and never count towards a t
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from residuum.functions.columns import column, count_present, quoted
 from residuum.operators.quantiles import medians
 from residuum.operators.shaping import without
+from residuum.sources.scratch import materialize
 
 _FLAGS_PER_NUMBER = 63
 
@@ -23,16 +24,27 @@ def required_count(share: float, total: int) -> int:
     return round(share * total)
 
 
-def _dense(df: DataFrame, is_present: Mapping[str, str], share: float) -> list[str]:
-    counts = ", ".join(f"count_if({condition})" for condition in is_present.values())
-    [(rows, present)] = df.selectExpr("count(*)", f"array({counts})").collect()
-    return [name for name, n in zip(is_present, present) if n >= required_count(share, rows)]
+def _census(is_present: Iterable[str]) -> Column:
+    """Aggregate: the number of rows, followed by how many meet each condition."""
+    return F.expr(f"array({', '.join(['count(*)', *(f'count_if({c})' for c in is_present)])})")
+
+
+def _dense(names: Sequence[str], census: Sequence[int], share: float) -> list[str]:
+    rows, *present = census
+    return [name for name, n in zip(names, present) if n >= required_count(share, rows)]
+
+
+def filled_columns(df: DataFrame, names: Sequence[str]) -> list[str]:
+    """Those of the named columns that have any value."""
+    [counts] = df.agg(*(F.count(column(name)) for name in names)).collect()
+    return [name for name, count in zip(names, counts) if count]
 
 
 def drop_sparse_columns(df: DataFrame, share: float, keys: Collection[str] = ()) -> DataFrame:
     """Keep the columns that have a value in at least ``share`` of the rows."""
-    is_present = {name: f"{quoted(name)} IS NOT NULL" for name in without(df.columns, keys)}
-    kept = {*keys, *_dense(df, is_present, share)}
+    names = without(df.columns, keys)
+    [(census,)] = df.agg(_census(f"{quoted(name)} IS NOT NULL" for name in names)).collect()
+    kept = {*keys, *_dense(names, census, share)}
     return df.selectExpr(*(quoted(name) for name in df.columns if name in kept))
 
 
@@ -88,11 +100,21 @@ class PresenceFlags:
         masks = {word: sum(bits.get(n, 0) for n in names) for word, bits in self._words().items()}
         return F.expr(" + ".join(f"bit_count({word} & {mask}L)" for word, mask in masks.items()))
 
-    def dense_columns(self, df: DataFrame, share: float) -> list[str]:
-        """The flagged columns that have a value in at least ``share`` of the rows."""
-        words = self._words().items()
-        is_present = {name: f"{word} & {bits[name]}L > 0" for word, bits in words for name in bits}
-        return _dense(df, is_present, share)
+    def store(self, df: DataFrame, counted: Column | None = None) -> tuple[DataFrame, list[int]]:
+        """Write flagged rows to a scratch table, and take their census on the way.
+
+        The census is the number of rows that meet ``counted``, followed by how many of them have
+        each column.
+        """
+        marked = df.withColumn("_counted", F.lit(True) if counted is None else counted)
+        words, seen = self._words().items(), Observation()
+        tests = [f"_counted AND {word} & {bits[n]}L > 0" for word, bits in words for n in bits]
+        watched = marked.observe(seen, _census(["_counted", *tests]).alias("census"))
+        return materialize(watched.drop("_counted")), list(seen.get["census"])[1:]
+
+    def dense_columns(self, census: Sequence[int], share: float) -> list[str]:
+        """The flagged columns that have a value in at least ``share`` of a census's rows."""
+        return _dense(self.names, census, share)
 
     def _words(self) -> dict[str, dict[str, int]]:
         """Each number's columns, with the value of their bits."""

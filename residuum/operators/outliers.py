@@ -1,7 +1,8 @@
 """Remove outliers column by column with the interquartile-range rule.
 
 Each column's bounds come from the rows that passed the earlier columns, so the order of columns
-matters. Bounds are strict: nulls fail, and equal quartiles leave no rows.
+matters. Bounds are strict: nulls fail, and equal quartiles leave no rows. NaN counts as null here,
+so the rows can come straight from a scan, which then applies the bounds itself.
 """
 
 from __future__ import annotations
@@ -11,14 +12,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from residuum.functions.columns import all_of, column, double
-from residuum.operators.quantiles import estimate_quantiles, quantiles
+from residuum.functions.columns import all_of, any_of, column, double
+from residuum.operators.quantiles import estimate_quantiles, quantiles, weighted_quantiles
 from residuum.operators.shaping import aggregate_each
 
 _OUTER_QUARTILES = (0.25, 0.75)
+_MAX_COMBINATIONS = 2**15
 
 
 @dataclass(frozen=True)
@@ -63,8 +66,10 @@ def sweep_fences(
     """
     chains: list[tuple[Fence, ...]] = [() for _ in factors]
     for name in names:
-        survivors = {chain: F.when(inside(chain), column(anchor or name)) for chain in chains}
-        found = dict(zip(survivors, _quartiles(df, list(survivors.values()), rank_error)))
+        value = F.nanvl(column(anchor or name), double(None))
+        survivors = {chain: F.when(inside(chain), value) for chain in chains}
+        reached = df.where(any_of(map(inside, survivors)))
+        found = dict(zip(survivors, _quartiles(reached, list(survivors.values()), rank_error)))
         chains = [(*chain, Fence(name, k, *found[chain])) for chain, k in zip(chains, factors)]
     return chains
 
@@ -80,6 +85,26 @@ def fit_fences(
     return sweep_fences(df, names, [factor], anchor, rank_error)[0]
 
 
+def fit_count_fences(df: DataFrame, names: Sequence[str], factor: float) -> tuple[Fence, ...]:
+    """:func:`fit_fences` in one pass, for columns with few values, such as numbers of rooms.
+
+    If their combinations turn out to be many, each column takes its own passes after all.
+    """
+    if not names:
+        return ()
+    combinations = df.groupBy(*map(column, names)).count().limit(_MAX_COMBINATIONS + 1).toArrow()
+    if len(combinations) > _MAX_COMBINATIONS:
+        return fit_fences(df, names, factor)
+    *columns, weights = (values.to_numpy() for values in combinations.columns)
+    fences = []
+    for name, values in zip(names, columns):
+        fence = Fence(name, factor, *weighted_quantiles(values, weights, _OUTER_QUARTILES))
+        fences.append(fence)
+        lower, upper = np.array([fence.lower, fence.upper], float)
+        weights = weights * (values > lower) * (values < upper)
+    return tuple(fences)
+
+
 def remove_outliers(
     df: DataFrame, names: Sequence[str], factor: float, anchor: str | None = None
 ) -> DataFrame:

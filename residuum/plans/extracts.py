@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from residuum.catalog import job
-from residuum.operators.joins import Salting, hot_keys, skew_join
+from residuum.operators.joins import Salting, hot_keys_of_each, skew_join
 from residuum.operators.per_key import join_latest
 from residuum.plans import housing
 from residuum.plans.sales import first_per_parcel
@@ -21,21 +21,21 @@ SALE_FACTS = ("logerror", "transactiondate")
 def with_latest_sales(tables: SourceTables, properties: DataFrame) -> DataFrame:
     """Rows of the roll with all sales on their parcel's latest date. Unsold ones are left out."""
     sales, listed = tables.sales(), tables.properties().select("parcelid")
-    salting = Salting("parcelid", hot_keys(sales, "parcelid"), hot_keys(listed, "parcelid"))
+    salting = Salting("parcelid", *hot_keys_of_each([sales, listed], "parcelid"))
     return join_latest(sales, properties, "transactiondate", salting)
 
 
-def first_sales_extract(tables: SourceTables, roll: DataFrame, sales: DataFrame) -> DataFrame:
-    """The rows of :func:`extract_year` for some parcels of the roll and some sales.
+def first_sales_extract(tables: SourceTables, located: DataFrame, sales: DataFrame) -> DataFrame:
+    """The rows of :func:`extract_year` for some located parcels of the roll and some sales.
 
-    Each parcel's listing and sale are chosen on narrow rows. The wide rows are then fetched by
-    their unique id, so neither join has a hot key.
+    Each task reduces its parcels to one listing or sale before the shuffle, so no key is hot. The
+    join reuses both partitionings.
     """
-    located = roll.where(housing.is_located())
-    listings = located.groupBy("parcelid").agg(F.min("id").alias("id"))
+    place = F.row_number().over(Window.partitionBy("parcelid").orderBy("id"))
+    listings = located.withColumn("_place", place).where("_place = 1")
     first_sales = first_per_parcel(sales.where(housing.sold_within(housing.STUDY_YEAR)))
-    chosen = listings.join(first_sales, "parcelid").select("id", *SALE_FACTS)
-    return tables.describe_codes(located.join(chosen, "id"))
+    sold = listings.join(first_sales, "parcelid").selectExpr(*located.columns, *SALE_FACTS)
+    return tables.describe_codes(sold)
 
 
 @job
@@ -48,7 +48,8 @@ def extract_year(spark: SparkSession, data_dir: str, output_dir: str | None = No
     tables = SourceTables(spark, data_dir)
     saved = SavedTable(spark, f"{output_dir or tables.extract_folder()}/extract_year")
     if not saved.exists():
-        saved.replace(first_sales_extract(tables, tables.properties(), tables.sales()))
+        located = tables.properties(housing.is_located())
+        saved.replace(first_sales_extract(tables, located, tables.sales()))
     return saved.read()
 
 
@@ -59,7 +60,7 @@ def extract_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     Sales that tie on the latest date all stay, so an id may appear more than once.
     """
     tables = SourceTables(spark, data_dir)
-    located = tables.properties().where(housing.is_located())
+    located = tables.properties(housing.is_located())
     return tables.describe_codes(with_latest_sales(tables, located))
 
 
@@ -108,7 +109,7 @@ def date_window_extract(
 
     months = F.col("sale_month").between(*(housing.month_name(F.lit(day)) for day in period))
     sales = store.read().where(months & housing.sold_within(period))
-    homes = tables.properties().where(housing.has_single_unit_use() & housing.is_located())
+    homes = tables.properties(housing.has_single_unit_use() & housing.is_located())
     homes = homes.select("id", "parcelid", "propertylandusetypeid", *housing.LOCATION)
     return skew_join(sales, homes, "parcelid").select(*homes.columns, *SALE_FACTS, "sale_month")
 
@@ -138,7 +139,7 @@ def entity_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = tables.sales().withColumn("has_transaction", F.lit(True))
     roll = tables.properties().select("id", "parcelid")
     listed = skew_join(roll, register, "parcelid", "left", right_is_even=True)
-    salting = Salting("parcelid", hot_keys(roll, "parcelid"), hot_keys(sales, "parcelid"), "left")
+    salting = Salting("parcelid", *hot_keys_of_each([roll, sales], "parcelid"), "left")
     return (
         salting.join(salting.salt_left(listed), sales)
         .fillna(False)

@@ -49,8 +49,8 @@ def cleaning_funnel(spark: SparkSession, data_dir: str, recipe: Recipe = STUDY_R
     """
     filtered = ["propertylandusetypeid", "unitcnt", "bedroomcnt", "bathroomcnt", housing.AREA]
     columns = ["id", housing.ERROR, *filtered, *recipe.outlier_columns]
-    rows, flags = narrow_extract(SourceTables(spark, data_dir), F.lit(True), columns)
-    stages = _stages(Cleaning.fit(rows.where(housing.is_single_unit_home()), flags, recipe))
+    rows, census, flags = narrow_extract(SourceTables(spark, data_dir), columns, homes_only=False)
+    stages = _stages(Cleaning.fit(rows.where(housing.is_single_unit_home()), census, flags, recipe))
 
     failures = [F.when(stage.keeps, None).otherwise(place) for place, stage in enumerate(stages)]
     last_survived = F.coalesce(*failures, F.lit(len(stages)))

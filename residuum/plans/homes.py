@@ -21,7 +21,7 @@ from residuum.plans.extracts import SALE_FACTS, with_latest_sales
 from residuum.plans.preparation import PREPARED_COLUMNS, STUDY_RECIPE, Cleaning
 from residuum.plans.tables import SourceTables
 from residuum.sources.saved import SavedTable
-from residuum.sources.scratch import materialize, new_folder
+from residuum.sources.scratch import new_folder
 
 STUDY_FOLDER_SETTING = "spark.residuum.studyDir"
 
@@ -41,6 +41,7 @@ def prepared_homes(spark: SparkSession, data_dir: str, columns: Sequence[str]) -
     tables, study_dir = SourceTables(spark, data_dir), spark.conf.get(STUDY_FOLDER_SETTING, None)
     if not study_dir:
         return _from_sources(tables, columns)
+    tables.claim(study_dir)
     saved = SavedTable(spark, f"{study_dir}/exploration_splits")
     return saved.read_or_build(lambda: _from_sources(tables, EXPLORED_COLUMNS)).selectExpr(*columns)
 
@@ -57,27 +58,36 @@ def add_bands_and_split(homes: DataFrame) -> DataFrame:
 
 
 def narrow_extract(
-    tables: SourceTables, wanted: Column, columns: Sequence[str]
-) -> tuple[DataFrame, PresenceFlags]:
-    """A scratch copy of some columns of the extract, flagged for all, for the wanted properties.
+    tables: SourceTables, columns: Sequence[str], homes_only: bool = True
+) -> tuple[DataFrame, list[int], PresenceFlags]:
+    """A scratch copy of some columns of the extract, flagged for all of them.
 
-    ``split`` may be among the columns, which saves hashing the ids again in every later pass.
+    It comes with the census of its single-unit homes. ``split`` may be among the columns, which
+    saves hashing the ids again in every later pass.
     """
-    properties = tables.describe_codes(tables.properties().where(housing.is_located() & wanted))
+    is_home = housing.is_single_unit_home()
+    wanted = housing.is_located() & is_home if homes_only else housing.is_located()
+    properties = tables.describe_codes(tables.properties(wanted))
     flags = PresenceFlags((*without(properties.columns, ["id"]), *SALE_FACTS))
     columns = list(dict.fromkeys([*flags.columns, *columns]))
     before_join = [name for name in columns if name not in (*SALE_FACTS, "parcelid")]
     flagged = flags.add_to(properties).withColumn("split", _split())
     sold = with_latest_sales(tables, flagged.selectExpr("parcelid", *before_join))
-    return materialize(flags.add_to(sold).selectExpr(*columns)), flags
+    narrow = flags.add_to(sold).selectExpr(*columns)
+    return *flags.store(narrow, None if homes_only else is_home), flags
+
+
+def clean_sources(tables: SourceTables, columns: Sequence[str]) -> tuple[Cleaning, DataFrame]:
+    """The study's recipe fitted to the source tables, and some columns of the homes it leaves."""
+    needed = [*(_SOURCE_COLUMN.get(name, name) for name in columns), *STUDY_RECIPE.outlier_columns]
+    candidates, census, flags = narrow_extract(tables, needed)
+    cleaning = Cleaning.fit(candidates, census, flags, STUDY_RECIPE)
+    return cleaning, cleaning.apply(candidates, columns)
 
 
 def _from_sources(tables: SourceTables, columns: Sequence[str]) -> DataFrame:
     prepared = list(dict.fromkeys(_DERIVED_FROM.get(name, name) for name in columns))
-    needed = [*(_SOURCE_COLUMN.get(name, name) for name in prepared), *STUDY_RECIPE.outlier_columns]
-    candidates, flags = narrow_extract(tables, housing.is_single_unit_home(), needed)
-    homes = Cleaning.fit(candidates, flags, STUDY_RECIPE).apply(candidates, prepared)
-    return _with_bands(homes, columns)
+    return _with_bands(clean_sources(tables, prepared)[1], columns)
 
 
 def _split() -> Column:

@@ -1,4 +1,7 @@
-"""The study's vocabulary: which homes it covers, how it groups them and what it models."""
+"""The study's vocabulary: which homes it covers, how it groups them and what it models.
+
+The conditions treat NaN as missing, so they also work on the stored columns, where scans use them.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from residuum.functions.binning import Bands
-from residuum.functions.columns import map_codes
+from residuum.functions.columns import all_of, has_number, map_codes
 
 # The valuation error: the log of the estimate minus the log of the sale price.
 ERROR = "logerror"
@@ -60,6 +63,7 @@ READABLE_NAMES = {
 # Outliers are removed from these columns in this order, beyond this many interquartile ranges.
 OUTLIER_COLUMNS = (AREA, "taxvaluedollarcnt", "bedroomcnt", "bathroomcnt")
 OUTLIER_FACTOR = 2.99
+ROOM_COUNTS = ("bedroomcnt", "bathroomcnt")
 
 # The edges of the bands of living area, in square feet, and of the month of sale.
 AREA_BANDS = Bands((0, 1000, 2000, 3000, 4000, 10000))
@@ -76,7 +80,7 @@ SIGNIFICANCE_LEVEL = 0.05
 
 def is_located() -> Column:
     """Whether a property has both coordinates."""
-    return F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    return all_of(map(has_number, LOCATION))
 
 
 def has_single_unit_use() -> Column:
@@ -86,8 +90,9 @@ def has_single_unit_use() -> Column:
 
 def is_one_dwelling() -> Column:
     """Whether a property has rooms and space to live in, and is not known to hold several units."""
-    has_rooms = (F.col("bedroomcnt") > 0) & (F.col("bathroomcnt") > 0)
-    return has_rooms & (F.coalesce("unitcnt", F.lit(1.0)) <= 1) & (F.col(AREA) > MIN_AREA)
+    least = {"bedroomcnt": 0, "bathroomcnt": 0, AREA: MIN_AREA}
+    is_habitable = all_of(has_number(name) & (F.col(name) > bound) for name, bound in least.items())
+    return is_habitable & ~(has_number("unitcnt") & (F.col("unitcnt") > 1))
 
 
 def is_single_unit_home() -> Column:

@@ -16,19 +16,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import dropwhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from residuum.catalog import job
 from residuum.operators.missing import PresenceFlags, fill_missing, required_count
-from residuum.operators.outliers import Fence, fit_fences, inside
+from residuum.operators.outliers import Fence, fit_count_fences, fit_fences, inside
 from residuum.operators.shaping import without
 from residuum.plans import housing
 from residuum.plans.extracts import extract_latest
 from residuum.plans.tables import SourceTables
 from residuum.sources.saved import SavedTable
-from residuum.sources.scratch import materialize
 
 PREPARED_COLUMNS = (
     "id",
@@ -87,14 +87,27 @@ class Cleaning:
     fences: Sequence[Fence] = ()
 
     @classmethod
-    def fit(cls, candidates: DataFrame, flags: PresenceFlags, recipe: Recipe) -> Cleaning:
-        """Find the dense columns and the outlier bounds, from the flags and outlier columns."""
+    def from_dict(cls, saved: Mapping) -> Cleaning:
+        recipe, flags = Recipe(**saved["recipe"]), PresenceFlags(tuple(saved["flags"]["names"]))
+        fences = [Fence(**fence) for fence in saved["fences"]]
+        return cls(recipe, flags, saved["dense_columns"], saved["kept_columns"], fences)
+
+    @classmethod
+    def fit(
+        cls, candidates: DataFrame, census: Sequence[int], flags: PresenceFlags, recipe: Recipe
+    ) -> Cleaning:
+        """Find the dense columns and the outlier bounds, from what ``flags.store`` returned."""
         wanted = without(flags.names, recipe.drop)
-        dense = flags.dense_columns(candidates, recipe.column_share)
+        dense = flags.dense_columns(census, recipe.column_share)
         cleaning = cls(recipe, flags, dense, [name for name in dense if name in wanted])
         fenced = [name for name in recipe.outlier_columns if name in cleaning.kept_columns]
         filled = cleaning._dense_and_filled(candidates)
-        return replace(cleaning, fences=fit_fences(filled, fenced, recipe.outlier_factor))
+
+        measures = list(dropwhile(housing.ROOM_COUNTS.__contains__, reversed(fenced)))[::-1]
+        first = fit_fences(filled, measures, recipe.outlier_factor)
+        counts, reached = fenced[len(measures) :], filled.where(inside(first))
+        last = fit_count_fences(reached, counts, recipe.outlier_factor)
+        return replace(cleaning, fences=first + last)
 
     def is_filled_enough(self) -> Column:
         """Whether a row has values in enough of the dense columns."""
@@ -116,17 +129,20 @@ class Cleaning:
             homes = homes.withColumn("county", housing.county())
         return homes.withColumnsRenamed(housing.READABLE_NAMES).selectExpr(*columns)
 
+    def fill(self, rows: DataFrame) -> DataFrame:
+        """The rows with the recipe's defaults in place of nulls."""
+        return fill_missing(rows, {n: v for n, v in self.recipe.fills.items() if n in rows.columns})
+
     def _dense_and_filled(self, candidates: DataFrame) -> DataFrame:
-        fills = {name: v for name, v in self.recipe.fills.items() if name in candidates.columns}
-        return fill_missing(candidates.where(self.is_filled_enough()), fills)
+        return self.fill(candidates.where(self.is_filled_enough()))
 
 
 def clean_extract(extract: DataFrame, recipe: Recipe = STUDY_RECIPE) -> DataFrame:
     """The prepared homes of a saved extract, which is read twice."""
     flags = PresenceFlags(tuple(without(extract.columns, ["id"])))
     candidates = flags.add_to(extract.where(housing.is_single_unit_home()))
-    narrow = materialize(candidates.select(*flags.columns, *recipe.outlier_columns))
-    return Cleaning.fit(narrow, flags, recipe).apply(candidates, PREPARED_COLUMNS)
+    narrow, census = flags.store(candidates.select(*flags.columns, *recipe.outlier_columns))
+    return Cleaning.fit(narrow, census, flags, recipe).apply(candidates, PREPARED_COLUMNS)
 
 
 @job

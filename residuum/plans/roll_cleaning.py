@@ -11,9 +11,9 @@ from residuum.catalog import job
 from residuum.functions.columns import count_present
 from residuum.operators import outliers
 from residuum.operators.missing import drop_sparse, fill_missing, fit_medians
-from residuum.operators.shaping import without
+from residuum.operators.shaping import nan_to_null, without
 from residuum.plans import housing
-from residuum.plans.tables import SourceTables
+from residuum.plans.tables import PROPERTIES, SourceTables
 from residuum.sources.saved import SavedTable
 from residuum.sources.scratch import new_folder
 
@@ -22,7 +22,7 @@ from residuum.sources.scratch import new_folder
 def single_unit_homes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The located single-unit homes on the roll, with their county and with defaults filled in."""
     tables = SourceTables(spark, data_dir)
-    homes = tables.properties().where(housing.is_located() & housing.is_single_unit_home())
+    homes = tables.properties(housing.is_located() & housing.is_single_unit_home())
     described = tables.describe_codes(homes, ["propertylandusetype", "heatingorsystemtype"])
     filled = fill_missing(described, housing.DEFAULTS).withColumnsRenamed(housing.READABLE_NAMES)
     return filled.select(
@@ -82,7 +82,7 @@ def iqr_filter(
     factor: float = housing.OUTLIER_FACTOR,
 ) -> DataFrame:
     """Keep the properties that are no outliers in area, value, bedrooms and bathrooms, in turn."""
-    values = SourceTables(spark, data_dir).properties().select("id", *columns)
+    values = SourceTables(spark, data_dir).stored(PROPERTIES).select("id", *columns)
     return outliers.remove_outliers(values, columns, factor)
 
 
@@ -90,8 +90,8 @@ def iqr_filter(
 def iqr_filter_anchored(spark: SparkSession, data_dir: str, factor: float = 1.5) -> DataFrame:
     """Keep the properties whose building and land values lie within the total value's bounds."""
     anchor, parts = "taxvaluedollarcnt", ["structuretaxvaluedollarcnt", "landtaxvaluedollarcnt"]
-    values = SourceTables(spark, data_dir).properties().select("id", anchor, *parts)
-    return outliers.remove_outliers(values, parts, factor, anchor)
+    values = SourceTables(spark, data_dir).stored(PROPERTIES).select("id", anchor, *parts)
+    return nan_to_null(outliers.remove_outliers(values, parts, factor, anchor))
 
 
 @job
@@ -113,10 +113,10 @@ def approx_iqr_filter(
 
     Saves the surviving rows as the table ``inliers``. The reported counts are exact.
     """
-    roll = SourceTables(spark, data_dir).properties()
+    roll = SourceTables(spark, data_dir).stored(PROPERTIES)
     fences = outliers.fit_fences(
         roll, housing.OUTLIER_COLUMNS, housing.OUTLIER_FACTOR, rank_error=rank_error
     )
     inliers = SavedTable(spark, f"{output_dir or new_folder(spark)}/inliers")
-    inliers.replace(roll.where(outliers.inside(fences)))
+    inliers.replace(nan_to_null(roll.where(outliers.inside(fences))))
     return outliers.fence_report(roll, [fences]).drop("k")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from residuum.functions import statistics
+from residuum.functions.columns import has_number
 from residuum.operators.joins import lookup_join, skew_join
 from residuum.operators.shaping import nan_to_null
 from residuum.sources import filesystem
@@ -61,13 +62,18 @@ class SourceTables:
     def path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 
-    def read(self, table: str) -> DataFrame:
-        """A table with its declared schema, and with NaN turned into null."""
-        return nan_to_null(self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table)))
+    def stored(self, table: str) -> DataFrame:
+        """A table with its declared schema and its NaNs, so that filters on it reach the scan."""
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
-    def properties(self) -> DataFrame:
+    def read(self, table: str, where: Column | None = None) -> DataFrame:
+        """A table with NaN turned into null. ``where`` is applied first, and so must mind NaN."""
+        rows = self.stored(table)
+        return nan_to_null(rows if where is None else rows.where(where))
+
+    def properties(self, where: Column | None = None) -> DataFrame:
         """The roll. ``id`` is unique, but a parcel may be listed more than once."""
-        return self.read(PROPERTIES)
+        return self.read(PROPERTIES, where)
 
     def sales(self) -> DataFrame:
         """The reported sales. They have no key, and one parcel may account for many of them."""
@@ -75,7 +81,7 @@ class SourceTables:
 
     def scored_sales(self, *facts: str) -> DataFrame:
         """Every sale with a valuation error, once per listing of its parcel, with those facts."""
-        scored = self.sales().where(F.col("logerror").isNotNull())
+        scored = self.read(SALES, has_number("logerror"))
         return skew_join(scored, self.properties().select("parcelid", *facts), "parcelid")
 
     def error_summaries(self, *facts: str) -> DataFrame:
@@ -83,7 +89,7 @@ class SourceTables:
 
         The sales of a parcel add up before they are shuffled, however many there are.
         """
-        scored = self.sales().dropna(subset=["parcelid", "logerror"])
+        scored = self.read(SALES, F.col("parcelid").isNotNull() & has_number("logerror"))
         errors = statistics.summarize(F.col("logerror")).alias("errors")
         by_parcel = scored.groupBy("parcelid").agg(errors)
         roll = self.properties().select("parcelid", *facts)
@@ -98,5 +104,21 @@ class SourceTables:
 
     def extract_folder(self) -> str:
         """Where this application keeps extracts of the tables, until one of them changes."""
-        state = filesystem.fingerprint(self.spark, map(self.path, [PROPERTIES, SALES, *LOOKUPS]))
-        return f"{application_folder(self.spark)}/extracts-{state}"
+        return f"{application_folder(self.spark)}/extracts-{self._fingerprint()}"
+
+    def claim(self, study_dir: str) -> None:
+        """Tie a study folder to these tables as they are now; fail if it belongs to other data.
+
+        Only file sizes and times are looked at. A study can go on after its sources are gone.
+        """
+        if not filesystem.exists(self.spark, self.path(PROPERTIES)):
+            return
+        stamp = f"{study_dir}/_source-{self._fingerprint()}"
+        if filesystem.exists(self.spark, stamp):
+            return
+        if any(filesystem.glob(self.spark, f"{study_dir}/_source-*")):
+            raise ValueError(f"{study_dir} was built from other data; use a new folder")
+        filesystem.write_text(self.spark, stamp, "")
+
+    def _fingerprint(self) -> str:
+        return filesystem.fingerprint(self.spark, map(self.path, [PROPERTIES, SALES, *LOOKUPS]))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -18,10 +18,18 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is such a file or folder."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def glob(spark: SparkSession, pattern: str, reverse: bool = False) -> Iterator[str]:
+    """The names that match a glob pattern, sorted. Each is fetched only when it is needed."""
     system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
+    matches = system.globStatus(location) or []
+    for place in sorted(range(len(matches)), reverse=reverse):
+        yield matches[place].getPath().getName()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -64,6 +72,7 @@ def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     for path in paths:
         system, location = _locate(spark, path)
         content = system.getContentSummary(location)
-        modified = system.getFileStatus(location).getModificationTime()
-        digest.update(repr((path, content.getLength(), content.getFileCount(), modified)).encode())
+        status = system.getFileStatus(location)
+        name, modified = status.getPath().toString(), status.getModificationTime()
+        digest.update(repr((name, content.getLength(), content.getFileCount(), modified)).encode())
     return digest.hexdigest()[:16]

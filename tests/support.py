@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-import io
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from residuum.definitions import definition
 from residuum.plans.tables import SCHEMAS
@@ -27,9 +29,36 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
 
 def plan_of(df: DataFrame) -> str:
     """The physical plan as ``explain`` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
-    return printed.getvalue()
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
+def unscalable_steps(plan: str) -> list[str]:
+    """The parts of a plan that pair all rows, gather a group or a table, or run Python per row."""
+    steps = r"Cartesian|NestedLoop|BatchEvalPython|collect_list|percentile\("
+    unpartitioned_window = r"windowspecdefinition\((?:specifiedwindowframe|[^,]* (?:ASC|DESC) )"
+    return re.findall(f"{steps}|{unpartitioned_window}", plan)
+
+
+@contextmanager
+def recorded_plans(wanted: Callable[[DataFrame], object] = bool) -> Iterator[list[tuple]]:
+    """The plans of the frames that are fetched or written, each with a label from ``wanted``."""
+    plans = []
+
+    def recording(action: Callable, frame_of: Callable) -> Callable:
+        def record_and_run(owner, *arguments, **options):
+            if label := wanted(frame_of(owner)):
+                plans.append((label, plan_of(frame_of(owner))))
+            return action(owner, *arguments, **options)
+
+        return record_and_run
+
+    fetches = ("collect", "toArrow", "count", "isEmpty")
+    actions = [(ClassicDataFrame, name, lambda df: df) for name in fetches]
+    actions += [(DataFrameWriter, name, lambda writer: writer._df) for name in ("save", "parquet")]
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, name, frame_of in actions:
+            patch.setattr(owner, name, recording(getattr(owner, name), frame_of))
+        yield plans
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:

@@ -58,7 +58,7 @@ def test_presence_flags_outlive_their_columns(spark):
     left = flags.add_to(frame(spark, [(1, None), (1, 2), (3, None)], "a int, b int")).drop("a", "b")
     both = flags.add_to(left.withColumn("c", F.lit("")))
     assert sorted(rows_of(both.select(flags.count(["b", "c"])))) == [(1,), (1,), (2,)]
-    assert flags.dense_columns(both, 0.5) == ["a", "c"]
+    assert flags.dense_columns(flags.store(both)[1], 0.5) == ["a", "c"]
 
 
 def test_presence_flags_cover_tables_of_any_width(spark):
@@ -66,7 +66,8 @@ def test_presence_flags_cover_tables_of_any_width(spark):
     flags = missing.PresenceFlags(names)
     row = [None if place % 3 == 0 else place for place in range(130)]
     df = flags.add_to(frame(spark, [row], ", ".join(f"{name} int" for name in names)))
-    assert flags.dense_columns(df.select(flags.columns), 1) == [f"c{x}" for x in row if x]
+    _, census = flags.store(df.select(flags.columns))
+    assert flags.dense_columns(census, 1) == [f"c{x}" for x in row if x]
     assert rows_of(df.select(flags.count(names[60:]))) == [(46,)]
 
 
@@ -146,3 +147,11 @@ def test_the_worst_errors_are_found_behind_orphans_and_ties(spark, tmp_path):
     folder = write_tables(tmp_path, {PROPERTIES: roll, SALES: sales})
     expected = run_sql(folder, definition("extreme_error_head"))
     assert_same_table(extreme_error_head(spark, folder).toArrow(), expected)
+
+
+@pytest.mark.parametrize("most_combinations", [1000, 3])
+def test_fences_from_counts_equal_those_from_rows(spark, monkeypatch, most_combinations):
+    monkeypatch.setattr(outliers, "_MAX_COMBINATIONS", most_combinations)
+    rows = [(n * n % 7, n % 4 + n // 30 * 9.5) for n in range(41)]
+    df = frame(spark, [*rows, (90, 1.0), (None, 2.0), (1, None)], "a int, b double")
+    assert outliers.fit_count_fences(df, "ab", 0.7) == outliers.fit_fences(df, "ab", 0.7)

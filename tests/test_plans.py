@@ -6,9 +6,11 @@ import re
 
 import pytest
 
-from residuum.plans import extracts, roll_cleaning, sales
-from residuum.plans.tables import LOOKUPS, SourceTables
-from tests.support import NO_BROADCASTS, plan_of, settings
+from residuum.plans import extracts, housing, roll_cleaning, sales
+from residuum.plans.tables import LOOKUPS, PROPERTIES, SourceTables
+from residuum.sources.scratch import materialize
+from tests.odd_tables import write_tables
+from tests.support import NO_BROADCASTS, plan_of, recorded_plans, settings, unscalable_steps
 
 
 @pytest.fixture(autouse=True)
@@ -34,9 +36,51 @@ def test_dates_are_filtered_in_the_scan_and_parcels_are_reduced_before_the_shuff
     assert "partial_max_by" in plan and shuffles(plan) == 1
 
 
-def test_land_use_is_filtered_in_the_scan(spark, odd_dir):
-    plan = plan_of(roll_cleaning.single_unit_homes(spark, odd_dir))
-    assert re.search(r"PushedFilters: .*In\(propertylandusetypeid", plan)
+def pushed(df):
+    return " ".join(re.findall(r"PushedFilters: .*", plan_of(df)))
+
+
+def test_land_use_place_rooms_and_area_are_filtered_in_the_scan(spark, odd_dir):
+    filters = pushed(roll_cleaning.single_unit_homes(spark, odd_dir))
+    assert "In(propertylandusetypeid" in filters
+    assert all(f"IsNotNull({name})" in filters for name in housing.LOCATION)
+    assert all(f"GreaterThan({name}," in filters for name in (*housing.ROOM_COUNTS, housing.AREA))
+
+
+def test_outlier_bounds_are_applied_in_the_scan(spark, odd_dir):
+    filters = pushed(roll_cleaning.iqr_filter(spark, odd_dir))
+    for name in housing.OUTLIER_COLUMNS:
+        assert f"GreaterThan({name}," in filters and f"LessThan({name}," in filters
+
+
+def test_nan_counts_as_missing_in_the_pushed_filters(spark, tmp_path):
+    names = [*housing.LOCATION, *housing.OUTLIER_COLUMNS, "unitcnt"]
+    homes = [
+        dict.fromkeys(names, 400.0 + n % 3) | {"id": n, "propertylandusetypeid": 261, "unitcnt": 1}
+        for n in range(20)
+    ]
+    for home, name in zip(homes, names):
+        home[name] = float("nan")
+    folder = write_tables(tmp_path, {PROPERTIES: homes})
+
+    def dropped(job):
+        return {names[n] for n in set(range(20)) - {row.id for row in job(spark, folder).collect()}}
+
+    assert dropped(roll_cleaning.single_unit_homes) == set(names) - {"taxvaluedollarcnt", "unitcnt"}
+    assert dropped(roll_cleaning.iqr_filter) == set(housing.OUTLIER_COLUMNS)
+
+
+def test_the_year_extract_scans_and_shuffles_each_table_once(spark, odd_dir):
+    tables = SourceTables(spark, odd_dir)
+    plan = plan_of(extracts.first_sales_extract(tables, tables.properties(), tables.sales()))
+    assert plan.count(f"{PROPERTIES}.parquet") == 1 and shuffles(plan) == 2
+
+
+def test_a_cross_join_in_an_eager_step_is_noticed(spark):
+    with recorded_plans() as plans:
+        result = materialize(spark.range(3).crossJoin(spark.range(3).toDF("other")))
+    assert not unscalable_steps(plan_of(result))
+    assert any(unscalable_steps(plan) for _, plan in plans)
 
 
 def test_lookups_never_shuffle_the_roll(spark, odd_dir):
