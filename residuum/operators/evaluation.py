@@ -12,7 +12,7 @@ from residuum.functions import statistics
 from residuum.functions.columns import column
 from residuum.operators.joins import lookup_join
 from residuum.operators.shaping import long_form
-from residuum.sources.saved import SavedTable
+from residuum.sources.saved import Batch, SavedTable
 from residuum.sources.scratch import literal_table, settle
 
 SCORE_SCHEMA = "model string, n bigint, rmse double, explained_variance double, r2 double"
@@ -73,13 +73,12 @@ class MetricsLog:
 
     table: SavedTable
 
-    def record(self, scores: Sequence[Row]) -> None:
-        """Append scores, creating the table if need be. Earlier entries are never changed."""
+    def record(self, scores: Sequence[Row], batch: Batch | None = None) -> None:
+        """Append scores, unless the table has that ``batch``. Earlier entries never change."""
         recorded = self.read().count() if self.table.exists() else 0
         entries = [(number, *score) for number, score in enumerate(scores, start=recorded + 1)]
-        self.table.append(
-            literal_table(self.table.spark, entries, f"entry_no int, {SCORE_SCHEMA}").coalesce(1)
-        )
+        rows = literal_table(self.table.spark, entries, f"entry_no int, {SCORE_SCHEMA}")
+        self.table.append(rows.coalesce(1), batch)
 
     def read(self) -> DataFrame:
         return self.table.read()

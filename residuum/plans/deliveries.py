@@ -65,7 +65,8 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_sales_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that :func:`latest_transaction_upsert` keeps current."""
-    return KeyedTable(spark, f"{output_dir}/last_sales", combine=last_per_parcel)
+    path = f"{output_dir}/last_sales"
+    return KeyedTable(spark, path, key=["parcelid"], combine=last_per_parcel, picks=True)
 
 
 @job
@@ -76,13 +77,13 @@ def latest_transaction_upsert(
 
     The table is first loaded from the reported sales, unless it exists. A stored sale gives way
     only to a later one, or to a greater error on the same day, so late and resent lines and
-    repeated merges change nothing. ``outcome`` compares each row with the first load.
+    repeated merges change nothing. ``outcome`` compares each row with the stored first load.
     """
     tables = SourceTables(spark, data_dir)
-    first_load = last_per_parcel(tables.sales())
     table = last_sales_table(spark, output_dir or new_folder(spark))
     if not table.exists():
-        first_load = table.replace(first_load).read()
+        table.replace(last_per_parcel(tables.sales()))
+    first_load = table.read_first()
     delivered = check_deliveries(tables.read(CSV_LINES))
     table.upsert(last_per_parcel(accepted_sales(delivered)))
 

@@ -2,7 +2,8 @@
 
 Every write goes to a new numbered subfolder and ends by creating a marker file in it. Readers see
 only marked subfolders. Nothing is ever overwritten, renamed or deleted, so the scheme also holds
-on object stores, and a rerun simply ignores what an interrupted attempt left behind.
+on object stores, and a rerun simply ignores what an interrupted attempt left behind. Each subfolder
+has a manifest of the versions that are live as of then, so a reader opens only the newest.
 """
 
 from __future__ import annotations
@@ -15,17 +16,27 @@ from dataclasses import dataclass, field
 from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from residuum.operators.joins import estimated_bytes
 from residuum.sources import filesystem
+from residuum.sources.scratch import materialize
 
 MARKER_FILE = "_COMPLETE"
+MANIFEST_FILE = "_manifest.json"
 SCHEMA_FILE = "_schema.json"
 MODEL_FILE = "model.json"
 
 # A "full" version supersedes all earlier ones, "more" adds rows, and "changes" must be merged in.
 FULL, MORE, CHANGES = "full", "more", "changes"
 
+# So many appends of one generation are rewritten as a single version of the next.
+APPENDS_PER_MERGE = 16
+
+# Up to this size, the keys that have changed are broadcast to pick their rows from the table.
+SMALL_CHANGES_BYTES = 32 * 2**20
+
 Model = TypeVar("Model")
 
 
@@ -40,49 +51,72 @@ class FileFormat:
 PARQUET = FileFormat("parquet")
 
 
-class _Version(NamedTuple):
+class Batch(NamedTuple):
+    """A write's ``number``, which must rise from write to write, and the ``stream`` it is from."""
+
     number: int
+    stream: str | None = None
+
+
+class _Version(NamedTuple):
+    name: str
     kind: str
-    folder: str
+    generation: int = 0
+
+
+class _Manifest(NamedTuple):
+    """The last batch, and the newest full version with what was added after it, oldest first."""
+
+    last: Batch = Batch(-1)
+    live: Sequence[_Version] = ()
 
+    def next_batch(self, path: str, batch: Batch | None) -> Batch | None:
+        """The batch to write under, or ``None`` if the given one was written before."""
+        if batch is None:
+            return self.last._replace(number=self.last.number + 1)
+        if batch.stream and self.last.stream not in (None, batch.stream):
+            raise ValueError(f"{path} belongs to another stream; was its checkpoint lost?")
+        if 0 < batch.number < self.last.number:
+            raise ValueError(f"{path} is past batch {batch.number}; was the checkpoint lost?")
+        return batch if batch.number > self.last.number else None
 
-def _current_versions(spark: SparkSession, path: str) -> list[_Version]:
-    """The newest full version and what was added after it, oldest first."""
-    current: dict[int, _Version] = {}
-    for marker in filesystem.glob(spark, f"{path}/*/{MARKER_FILE}"):
-        folder = marker.rpartition("/")[0]
-        number, kind, _ = folder.rpartition("/")[2].split("-")
-        if kind == FULL:
-            current.clear()
-        current.setdefault(int(number), _Version(int(number), kind, folder))
-    return list(current.values())
+
+def _manifest(spark: SparkSession, path: str, newest: bool = True) -> _Manifest:
+    for name in filesystem.glob(spark, f"{path}/[0-9]*", reverse=newest):
+        if filesystem.exists(spark, f"{path}/{name}/{MARKER_FILE}"):
+            last, live = json.loads(filesystem.read_text(spark, f"{path}/{name}/{MANIFEST_FILE}"))
+            return _Manifest(Batch(*last), [_Version(*version) for version in live])
+    return _Manifest()
 
 
 def is_saved(spark: SparkSession, path: str) -> bool:
     """Whether any write of a table or model under ``path`` has been completed."""
-    return bool(_current_versions(spark, path))
+    return bool(_manifest(spark, path).live)
 
 
-def _write_version(
-    spark: SparkSession, path: str, kind: str, number: int | None, write: Callable[[str], None]
+def _commit(
+    spark: SparkSession,
+    path: str,
+    batch: Batch,
+    write: Callable[[str], None],
+    kept: Sequence[_Version] = (),
+    kind: str = FULL,
+    generation: int = 0,
 ) -> None:
-    """Write the next version, or the one with the given number unless it was written before."""
-    last = max((version.number for version in _current_versions(spark, path)), default=-1)
-    number = last + 1 if number is None else number
-    if 0 < number < last:
-        raise ValueError(f"{path} is past batch {number}; was the stream's checkpoint lost?")
-    if number > last:
-        folder = f"{path}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-        write(folder)
-        filesystem.write_text(spark, f"{folder}/{MARKER_FILE}", "")
+    """Write a version that is live together with the ``kept`` ones."""
+    version = _Version(f"{batch.number:010d}-{kind}-{uuid.uuid4().hex[:12]}", kind, generation)
+    folder, manifest = f"{path}/{version.name}", _Manifest(batch, [*kept, version])
+    write(folder)
+    filesystem.write_text(spark, f"{folder}/{MANIFEST_FILE}", json.dumps(manifest))
+    filesystem.write_text(spark, f"{folder}/{MARKER_FILE}", "")
 
 
 @dataclass(frozen=True)
 class SavedTable:
     """A table under ``path``, written by one job at a time.
 
-    The writing methods take an optional ``batch`` number that must rise from write to write. A
-    repeat of the last one is skipped, which makes a replayed micro-batch harmless. Batch 0 is
+    The writing methods take an optional ``batch``. A repeat of the last one is skipped, which makes
+    a replayed micro-batch harmless, and one from another stream than before is an error. Batch 0 is
     written only if the table does not exist yet.
     """
 
@@ -96,19 +130,32 @@ class SavedTable:
 
     def read(self) -> DataFrame:
         """The rows stored now, with the schema they were written with."""
-        versions = _current_versions(self.spark, self.path)
-        rows = self._read(versions)
-        return self._merged(rows) if any(version.kind == CHANGES for version in versions) else rows
+        live = _manifest(self.spark, self.path).live
+        return self._merged(live) if live and live[-1].kind == CHANGES else self._read(live)
+
+    def read_first(self) -> DataFrame:
+        """The rows of the first write, whatever has happened to the table since."""
+        return self._read(_manifest(self.spark, self.path, newest=False).live)
 
     def replace(
-        self, rows: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()
+        self, rows: DataFrame, batch: Batch | None = None, partition_by: Sequence[str] = ()
     ) -> SavedTable:
         """Make ``rows`` the whole content of the table."""
-        return self._write(rows, FULL, batch, partition_by)
+        if batch := _manifest(self.spark, self.path).next_batch(self.path, batch):
+            _commit(self.spark, self.path, batch, self._writer(rows, partition_by))
+        return self
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> SavedTable:
-        """Add ``rows`` without touching the stored ones."""
-        return self._write(rows, MORE, batch)
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> SavedTable:
+        """Add ``rows``. Merging recent appends now and then keeps the live versions few."""
+        manifest = _manifest(self.spark, self.path)
+        if batch := manifest.next_batch(self.path, batch):
+            kept, generation, others = manifest.live, 0, APPENDS_PER_MERGE - 1
+            while [version[1:] for version in kept[-others:]] == [(MORE, generation)] * others:
+                rows = self._read(kept[-others:]).unionByName(rows)
+                kept, generation = kept[:-others], generation + 1
+            write = self._writer(rows.hint("rebalance") if generation else rows)
+            _commit(self.spark, self.path, batch, write, kept, MORE, generation)
+        return self
 
     def read_or_build(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The saved rows. ``build`` is called, and its result saved, only if there are none."""
@@ -116,54 +163,71 @@ class SavedTable:
             self.replace(build())
         return self.read()
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
+    def _merged(self, versions: Sequence[_Version]) -> DataFrame:
         raise ValueError(f"{self.path} holds upserts, so it must be read as a KeyedTable")
 
     def _read(self, versions: Sequence[_Version]) -> DataFrame:
         if not versions:
             raise FileNotFoundError(f"No complete table under {self.path}")
-        described = filesystem.read_text(self.spark, f"{versions[-1].folder}/{SCHEMA_FILE}")
+        folders = [f"{self.path}/{version.name}" for version in versions]
+        described = filesystem.read_text(self.spark, f"{folders[-1]}/{SCHEMA_FILE}")
         schema = StructType.fromJson(json.loads(described))
-        folders = [version.folder for version in versions]
         reader = self.spark.read.options(**self.file_format.options)
         return reader.load(folders, self.file_format.name, schema)
 
-    def _write(
-        self, rows: DataFrame, kind: str, batch: int | None, partition_by: Sequence[str] = ()
-    ) -> SavedTable:
+    def _writer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Callable[[str], None]:
         def write(folder: str) -> None:
             writer = rows.write.options(**self.file_format.options)
             writer.save(folder, self.file_format.name, partitionBy=list(partition_by) or None)
             filesystem.write_text(self.spark, f"{folder}/{SCHEMA_FILE}", rows.schema.json())
 
-        _write_version(self.spark, self.path, kind, batch, write)
-        return self
+        return write
 
 
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(SavedTable):
-    """A saved table with one row per key, kept current by upserts.
+    """A saved table with one row per non-null ``key``, kept current by upserts.
 
     ``combine`` reduces rows to one per key. It must not care how its input was divided or
     ordered, like a maximum or a sum. An upsert then only has to store the rows of the keys that
-    changed, and readers combine them with the rest. After ``max_pending`` such upserts the next
-    one rewrites the table, so that reading stays cheap.
+    changed, and readers combine just those keys. After ``max_pending`` such upserts the next one
+    rewrites the table. If ``combine`` only ever ``picks`` one of its rows, as a maximum does, a
+    change that loses to the stored row is not stored at all.
     """
 
+    key: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
+    picks: bool = False
     max_pending: int = 16
 
-    def upsert(self, changes: DataFrame, batch: int | None = None) -> SavedTable:
+    def upsert(self, changes: DataFrame, batch: Batch | None = None) -> SavedTable:
         """Merge in ``changes``, which has at most one row per key."""
-        versions = _current_versions(self.spark, self.path)
-        if not versions:
+        manifest = _manifest(self.spark, self.path)
+        if not (live := manifest.live):
             return self.replace(changes, batch)
-        if len(versions) <= self.max_pending:
-            return self._write(changes, CHANGES, batch)
-        return self.replace(self.combine(self._read(versions).unionByName(changes)), batch)
+        if len(live) > self.max_pending:
+            return self.replace(self.combine(self._read(live).unionByName(changes)), batch)
+        if batch := manifest.next_batch(self.path, batch):
+            news = self._winners(materialize(changes), self._read(live)) if self.picks else changes
+            _commit(self.spark, self.path, batch, self._writer(news), live, CHANGES)
+        return self
+
+    def _changed_keys(self, changes: DataFrame) -> DataFrame | None:
+        """The keys, marked for broadcast, unless they are too many."""
+        keys = changes.select(*self.key)
+        return F.broadcast(keys) if estimated_bytes(keys) <= SMALL_CHANGES_BYTES else None
+
+    def _winners(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
+        keys = self._changed_keys(changes) or changes
+        rivals = materialize(stored.join(keys, list(self.key), "left_semi").select(stored.columns))
+        return self.combine(rivals.unionByName(changes)).subtract(rivals)
 
-    def _merged(self, rows: DataFrame) -> DataFrame:
-        return self.combine(rows)
+    def _merged(self, versions: Sequence[_Version]) -> DataFrame:
+        base, changes = self._read(versions[:1]), self._read(versions[1:])
+        if (keys := self._changed_keys(changes)) is None:
+            return self.combine(base.unionByName(changes))
+        touched, others = (base.join(keys, list(self.key), how) for how in ("semi", "anti"))
+        return self.combine(changes.unionByName(touched)).unionByName(others)
 
 
 def save_model(spark: SparkSession, path: str, model) -> None:
@@ -173,13 +237,13 @@ def save_model(spark: SparkSession, path: str, model) -> None:
     def write(folder: str) -> None:
         filesystem.write_text(spark, f"{folder}/{MODEL_FILE}", text)
 
-    _write_version(spark, path, FULL, None, write)
+    _commit(spark, path, _manifest(spark, path).next_batch(path, None), write)
 
 
 def load_model(spark: SparkSession, path: str, model_type: type[Model]) -> Model:
     """The model that :func:`save_model` saved last under ``path``."""
-    versions = _current_versions(spark, path)
+    versions = _manifest(spark, path).live
     if not versions:
         raise FileNotFoundError(f"No complete model under {path}")
-    text = filesystem.read_text(spark, f"{versions[-1].folder}/{MODEL_FILE}")
+    text = filesystem.read_text(spark, f"{path}/{versions[-1].name}/{MODEL_FILE}")
     return model_type.from_dict(json.loads(text))

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from residuum.operators.shaping import nan_to_null
 from residuum.plans.tables import SCHEMAS, SourceTables
+from residuum.sources import filesystem
+from residuum.sources.saved import Batch
 from residuum.sources.scratch import literal_table
 
 # A backlog is taken in batches of about this size, which bounds the work that a stop can lose.
@@ -31,24 +34,26 @@ def arrivals(tables: SourceTables, table: str) -> DataFrame:
 def drain(
     stream: DataFrame,
     output_dir: str,
-    store: Callable[[DataFrame, int], object],
+    store: Callable[[DataFrame, Batch], object],
     output_mode: str = "append",
 ) -> None:
     """Pass all that has arrived to ``store`` with each batch's number, and then stop.
 
     After a failure Spark replays the last batch under the same number. Saved tables skip a number
     that they already hold, so every row takes effect exactly once. Batches count from 1. If nothing
-    has arrived, an empty batch 0 creates the tables that do not exist yet.
+    has arrived, an empty batch 0 creates the tables that do not exist yet. Every other batch
+    carries the id in the checkpoint, so a table refuses a stream that has lost it and starts over.
     """
-    handled = []
+    spark, checkpoint, handled = stream.sparkSession, f"{output_dir}/checkpoint", []
 
     def handle(rows: DataFrame, batch_id: int) -> None:
-        store(rows, batch_id + 1)
+        stream_id = json.loads(filesystem.read_text(spark, f"{checkpoint}/metadata"))["id"]
+        store(rows, Batch(batch_id + 1, stream_id))
         handled.append(batch_id)
 
     query = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .foreachBatch(handle)
         .start()
@@ -58,4 +63,4 @@ def drain(
     finally:
         query.stop()
     if not handled:
-        store(literal_table(stream.sparkSession, [], stream.schema), 0)
+        store(literal_table(spark, [], stream.schema), Batch(0))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from residuum.catalog import job
-from residuum.operators.joins import prefilter, skew_join
+from residuum.operators.joins import StandingTable, prefilter
 from residuum.plans import housing
 from residuum.plans.deliveries import accepted_sales, check_deliveries, rejected_lines
 from residuum.plans.extracts import first_sales_extract
@@ -18,7 +18,7 @@ from residuum.plans.roll_cleaning import single_unit_homes
 from residuum.plans.sales import first_per_parcel
 from residuum.plans.tables import CSV_LINES, SALES, SourceTables
 from residuum.sources.csv_files import ACCEPTED, REJECTED, SKIPPED
-from residuum.sources.saved import KeyedTable, SavedTable
+from residuum.sources.saved import Batch, KeyedTable, SavedTable
 from residuum.sources.scratch import cached, new_folder
 from residuum.streaming.feeds import arrivals, drain
 
@@ -42,9 +42,10 @@ def stream_csv_ingest(
     Appends to the tables ``accepted`` and ``quarantine``, and returns the table ``tally``.
     """
     folder = output_dir or new_folder(spark)
-    tally = KeyedTable(spark, f"{folder}/tally", combine=_add_up_files, max_pending=0)
+    path = f"{folder}/tally"
+    tally = KeyedTable(spark, path, key=["file_name"], combine=_add_up_files, max_pending=0)
 
-    def store(lines: DataFrame, batch: int) -> None:
+    def store(lines: DataFrame, batch: Batch) -> None:
         ones = {f"num_{status}": (F.col("status") == status).cast("int") for status in _STATUSES}
         days = dict.fromkeys(["first_day", "last_day"], F.col("transactiondate"))
         with cached(check_deliveries(lines)) as checked:
@@ -74,7 +75,8 @@ def _keep_latest_day(days: DataFrame) -> DataFrame:
 
 def latest_sales_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that :func:`stream_latest_transactions` keeps current."""
-    return KeyedTable(spark, f"{output_dir}/latest_sales", combine=_keep_latest_day)
+    path = f"{output_dir}/latest_sales"
+    return KeyedTable(spark, path, key=["parcelid"], combine=_keep_latest_day)
 
 
 @job
@@ -88,7 +90,7 @@ def stream_latest_transactions(
     folder = output_dir or new_folder(spark)
     table = latest_sales_table(spark, folder)
 
-    def store(sales: DataFrame, batch: int) -> None:
+    def store(sales: DataFrame, batch: Batch) -> None:
         days = sales.groupBy("parcelid", "transactiondate").agg(
             F.count("*").alias("num_tied"),
             F.count("*").alias("num_transactions"),
@@ -104,7 +106,8 @@ def stream_latest_transactions(
 
 def first_sales_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that :func:`stream_year_extract` keeps current."""
-    return KeyedTable(spark, f"{output_dir}/first_sales", combine=first_per_parcel)
+    path = f"{output_dir}/first_sales"
+    return KeyedTable(spark, path, key=["parcelid"], combine=first_per_parcel, picks=True)
 
 
 @job
@@ -118,8 +121,8 @@ def stream_year_extract(
     folder, tables = output_dir or new_folder(spark), SourceTables(spark, data_dir)
     extract = first_sales_table(spark, folder)
 
-    def store(sales: DataFrame, batch: int) -> None:
-        roll = prefilter(tables.properties(), sales, "parcelid")
+    def store(sales: DataFrame, batch: Batch) -> None:
+        roll = prefilter(tables.properties(housing.is_located()), sales, "parcelid")
         extract.upsert(first_sales_extract(tables, roll, sales), batch)
 
     drain(arrivals(tables, SALES).where(housing.sold_within(housing.STUDY_YEAR)), folder, store)
@@ -137,9 +140,11 @@ def stream_single_unit_enrich(
     folder, tables = output_dir or new_folder(spark), SourceTables(spark, data_dir)
     homes, enriched = single_unit_homes(spark, data_dir), SavedTable(spark, f"{folder}/enriched")
     columns = dict.fromkeys(["id", "parcelid", "transactiondate", "logerror", *homes.columns])
+    standing = StandingTable(homes, "parcelid")
 
-    def store(sales: DataFrame, batch: int) -> None:
-        enriched.append(skew_join(sales, homes, "parcelid").select(*columns), batch)
+    def store(sales: DataFrame, batch: Batch) -> None:
+        with cached(sales):
+            enriched.append(standing.join(sales).select(*columns), batch)
 
     drain(arrivals(tables, SALES), folder, store)
     return enriched.read()

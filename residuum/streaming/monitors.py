@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from residuum.catalog import job
 from residuum.functions import statistics
-from residuum.functions.columns import double
-from residuum.operators.joins import skew_join
+from residuum.operators.joins import StandingTable
 from residuum.operators.regression import RegressionModel, linear_design
 from residuum.plans import housing
 from residuum.plans.homes import training_homes
 from residuum.plans.housing import ERROR, MODEL_FEATURES
 from residuum.plans.models import predicted
 from residuum.plans.tables import SALES, SourceTables
-from residuum.sources.saved import KeyedTable, SavedTable, is_saved, load_model, save_model
+from residuum.sources.saved import Batch, KeyedTable, SavedTable, is_saved, load_model, save_model
 from residuum.sources.scratch import new_folder
 from residuum.streaming.feeds import arrivals, drain
 
@@ -24,8 +23,17 @@ def _dated_errors(tables: SourceTables) -> DataFrame:
     return arrivals(tables, SALES).dropna(subset=[ERROR, "transactiondate"])
 
 
+def _by_listing_and_month(sales: DataFrame, roll: StandingTable) -> DataFrame:
+    """A batch summed per parcel and month, which leaves no key hot, and then joined to the roll."""
+    error = F.col(ERROR)
+    months = sales.groupBy("parcelid", housing.month_start().alias("month_start")).agg(
+        statistics.summarize(error).alias("errors"), F.avg(F.abs(error)).alias("mean_abs")
+    )
+    return roll.join(months, batch_is_even=True).select("*", "errors.*")
+
+
 def _pool_county_months(parts: DataFrame) -> DataFrame:
-    """Merge summaries of the same county and month. A single sale is a summary with n = 1."""
+    """Merge summaries of the same county and month."""
     squares = F.expr("coalesce(std * std, 0) * (n - 1) AS squares")
     pooled = statistics.pool(F.struct("n", "mean", squares))
     return parts.groupBy("county", "month_start").agg(
@@ -47,19 +55,15 @@ def stream_monthly_county_error(
     """
     folder, tables = output_dir or new_folder(spark), SourceTables(spark, data_dir)
     path = f"{folder}/monthly_error"
-    summary = KeyedTable(spark, path, combine=_pool_county_months, max_pending=0)
-
-    def store(sales: DataFrame, batch: int) -> None:
-        roll = tables.properties().select("parcelid", "fips")
-        single_sales = skew_join(sales, roll, "parcelid").select(
-            housing.county().alias("county"),
-            housing.month_start().alias("month_start"),
-            F.lit(1).alias("n"),
-            F.col(ERROR).alias("mean"),
-            double(None).alias("std"),
-            F.abs(ERROR).alias("mean_abs"),
-        )
-        summary.upsert(_pool_county_months(single_sales), batch)
+    key = ["county", "month_start"]
+    summary = KeyedTable(spark, path, key=key, combine=_pool_county_months, max_pending=0)
+    roll = StandingTable(tables.properties().select("parcelid", "fips"), "parcelid")
+
+    def store(sales: DataFrame, batch: Batch) -> None:
+        spread = statistics.sample_deviation(F.col("squares"), F.col("n"))
+        parts = _by_listing_and_month(sales, roll)
+        parts = parts.withColumns({"county": housing.county(), "std": spread})
+        summary.upsert(_pool_county_months(parts), batch)
 
     drain(_dated_errors(tables), folder, store)
     return summary.read()
@@ -102,7 +106,7 @@ def _frozen_models(tables: SourceTables, folder: str) -> dict[str, RegressionMod
 
 
 def _pool_months(parts: DataFrame) -> DataFrame:
-    """Merge scores of the same month. A single sale's RMSE is its absolute residual."""
+    """Merge scores of the same month."""
     scores = [name for name in parts.columns if name.startswith("rmse_")]
     pooled = [F.expr(f"sqrt(sum(n * {rmse} * {rmse}) / sum(n)) AS {rmse}") for rmse in scores]
     return parts.groupBy("month_start").agg(F.sum("n").alias("n"), *pooled)
@@ -118,17 +122,17 @@ def stream_model_monitor(
     """
     folder, tables = output_dir or new_folder(spark), SourceTables(spark, data_dir)
     models = _frozen_models(tables, folder)
-    metrics = KeyedTable(spark, f"{folder}/monthly_rmse", combine=_pool_months, max_pending=0)
+    path = f"{folder}/monthly_rmse"
+    metrics = KeyedTable(spark, path, key=["month_start"], combine=_pool_months, max_pending=0)
     roll = tables.properties().withColumnsRenamed(housing.READABLE_NAMES)
-    inputs = roll.select("parcelid", *MODEL_FEATURES).dropna()
-
-    def store(sales: DataFrame, batch: int) -> None:
-        single_sales = skew_join(sales, inputs, "parcelid").select(
-            housing.month_start().alias("month_start"),
-            F.lit(1).alias("n"),
-            *(F.abs(F.col(ERROR) - predicted(m)).alias(f"rmse_{n}") for n, m in models.items()),
-        )
-        metrics.upsert(_pool_months(single_sales), batch)
+    predictions = [predicted(model).alias(name) for name, model in models.items()]
+    scored = roll.dropna(subset=MODEL_FEATURES).select("parcelid", *predictions)
+    standing = StandingTable(scored, "parcelid")
+
+    def store(sales: DataFrame, batch: Batch) -> None:
+        errors = [f"sqrt(squares / n + pow(mean - {name}, 2)) AS rmse_{name}" for name in models]
+        parts = _by_listing_and_month(sales, standing).selectExpr("month_start", "n", *errors)
+        metrics.upsert(_pool_months(parts), batch)
 
     drain(_dated_errors(tables), folder, store)
     return metrics.read()

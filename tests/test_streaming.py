@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import shutil
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from residuum.definitions import definition
+from residuum.operators import joins
+from residuum.operators.regression import RegressionModel
+from residuum.plans.housing import MODEL_FEATURES, READABLE_NAMES
 from residuum.plans.tables import CSV_LINES, SALES
 from residuum.sources import filesystem
-from residuum.sources.saved import MARKER_FILE, SavedTable
+from residuum.sources.saved import MARKER_FILE, SavedTable, load_model
 from residuum.streaming import ingest, monitors
 from residuum.streaming.feeds import BATCH_BYTES_SETTING
 from tests.odd_tables import deliver, odd_tables, write_tables
-from tests.support import assert_same_table, run_sql, settings
+from tests.support import NO_BROADCASTS, assert_same_table, run_sql, settings
 
 
 def stop_after_next_write(patch):
@@ -27,6 +32,28 @@ def stop_after_next_write(patch):
     patch.setattr(filesystem, "write_text", write_and_fail)
 
 
+def expected(spark, job, folder, output):
+    """The job's SQL definition. For the model monitor, it is made from the saved models."""
+    if job is not monitors.stream_model_monitor:
+        return run_sql(folder, definition(job.__name__))
+    stored_names, scores = {new: old for old, new in READABLE_NAMES.items()}, []
+    for name in ("model", "baseline"):
+        model = load_model(spark, f"{output}/{name}", RegressionModel).in_original_units()
+        weights = {"intercept": 0.0} | dict.fromkeys(MODEL_FEATURES, 0.0) | model.coefficients()
+        inputs = ["1", *(stored_names.get(feature, feature) for feature in MODEL_FEATURES)]
+        value = " + ".join(f"{weight:.17e} * {x}" for weight, x in zip(weights.values(), inputs))
+        scores.append(f"logerror - ({value}) AS {name}")
+    return run_sql(
+        folder,
+        f"""
+        SELECT date_trunc('month', transactiondate)::DATE AS month_start, count(*) AS n,
+               sqrt(avg(model ** 2)) AS rmse_model, sqrt(avg(baseline ** 2)) AS rmse_baseline
+        FROM (SELECT transactiondate, {", ".join(scores)} FROM ({definition("scored_sales")}))
+        WHERE model IS NOT NULL AND transactiondate IS NOT NULL GROUP BY ALL
+        """,
+    )
+
+
 @pytest.mark.parametrize(
     ("job", "source"),
     [
@@ -36,16 +63,17 @@ def stop_after_next_write(patch):
         (ingest.stream_single_unit_enrich, SALES),
         (monitors.stream_monthly_county_error, SALES),
         (monitors.stream_half_year_t_test, SALES),
+        (monitors.stream_model_monitor, SALES),
     ],
 )
 def test_no_row_is_lost_or_doubled_by_a_stop(spark, tmp_path, monkeypatch, job, source):
     tables, output = odd_tables(homes=200), f"{tmp_path}/output"
     first, *later = (tables[source][start::3] for start in range(3))
     folder = write_tables(tmp_path / "data", tables | {source: first})
-    sql = definition(job.__name__)
 
     with settings(spark, {BATCH_BYTES_SETTING: "1"}):
-        assert_same_table(job(spark, folder, output).toArrow(), run_sql(folder, sql))
+        begun = job(spark, folder, output).toArrow()
+        assert_same_table(begun, expected(spark, job, folder, output))
         for rows in later:
             deliver(tmp_path / "data", source, rows)
         with monkeypatch.context() as patch:
@@ -54,7 +82,7 @@ def test_no_row_is_lost_or_doubled_by_a_stop(spark, tmp_path, monkeypatch, job,
                 job(spark, folder, output)
         resumed = job(spark, folder, output).toArrow()
 
-    assert_same_table(resumed, run_sql(folder, sql))
+    assert_same_table(resumed, expected(spark, job, folder, output))
     assert len(list((tmp_path / "output/checkpoint/commits").glob("[0-9]"))) == 3
     if source == CSV_LINES:
         for table, tally in {"accepted": "num_accepted", "quarantine": "num_rejected"}.items():
@@ -68,3 +96,28 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path):
     assert ingest.stream_latest_transactions(spark, *folders).isEmpty()
     deliver(tmp_path, SALES, odd_tables(homes=200)[SALES])
     assert not ingest.stream_latest_transactions(spark, *folders).isEmpty()
+
+
+def test_a_table_refuses_a_stream_that_has_lost_its_checkpoint(spark, tmp_path):
+    sales = odd_tables(homes=200)[SALES]
+    deliver(tmp_path, SALES, sales[:50])
+    ingest.stream_latest_transactions(spark, str(tmp_path), f"{tmp_path}/output")
+    shutil.copytree(tmp_path / "output/latest_sales", tmp_path / "restored/latest_sales")
+    deliver(tmp_path, SALES, sales[50:])
+    with pytest.raises(StreamingQueryException, match="another stream"):
+        ingest.stream_latest_transactions(spark, str(tmp_path), f"{tmp_path}/restored")
+
+
+@pytest.mark.parametrize(
+    "job", [monitors.stream_monthly_county_error, ingest.stream_single_unit_enrich]
+)
+def test_the_roll_is_probed_once_per_run(spark, odd_dir, monkeypatch, job):
+    def probe(df, key):
+        probed.append(df.columns)
+        return hot_keys(df, key)
+
+    probed, hot_keys = [], joins.hot_keys
+    monkeypatch.setattr(joins, "hot_keys", probe)
+    with settings(spark, NO_BROADCASTS | {BATCH_BYTES_SETTING: "1"}):
+        assert_same_table(job(spark, odd_dir).toArrow(), run_sql(odd_dir, definition(job.__name__)))
+    assert sum("logerror" not in columns for columns in probed) == 1
