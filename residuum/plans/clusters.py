@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from residuum.catalog import job
+from residuum.functions.columns import all_of, has_number, quoted
+from residuum.operators.cluster_regression import ClusterRegression
 from residuum.operators.clustering import (
+    LABEL_PREFIX,
     Clustering,
     fit_clustering,
     fit_clusterings,
@@ -17,12 +21,12 @@ from residuum.operators.clustering import (
 from residuum.operators.covariance import Covariance, group_covariances
 from residuum.operators.group_tests import anova_of_summaries, mean_deviation, summarize_groups
 from residuum.operators.histograms import Grid
-from residuum.operators.regression import Design, fit_and_score
+from residuum.operators.regression import Design, fit_and_score, rmse_on
 from residuum.operators.sampling import TEST, TRAIN, VALIDATE, only
 from residuum.operators.scaling import fit_min_max
 from residuum.operators.shaping import stack, union_labelled
 from residuum.plans.homes import EXPLORED_COLUMNS, prepared_homes, training_homes
-from residuum.plans.housing import CLUSTER_SEED, ERROR, LOCATION, MODEL_FEATURES, is_located
+from residuum.plans.housing import CLUSTER_SEED, ERROR, LOCATION, MODEL_FEATURES
 from residuum.plans.tables import SourceTables
 from residuum.sources.saved import SavedTable, load_model, save_model
 from residuum.sources.scratch import literal_table, new_folder
@@ -36,26 +40,41 @@ FEATURE_SETS = (
     PLACE_AND_SIZE,
     ("sq_footage",),
 )
+HOME_PROFILE = (
+    *PLACE_AND_SIZE,
+    "bedrooms",
+    "bathrooms",
+    "lotsizesquarefeet",
+    "tax_value",
+    "yr_built",
+)
+
+# Centres of a search over many clusterings settle to this share of the features' range.
+_SEARCH_TOLERANCE = 0.008
 
 
-def _located(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SourceTables(spark, data_dir).properties().where(is_located())
+def _having(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
+    return SourceTables(spark, data_dir).properties(all_of(map(has_number, features)))
 
 
 @job
 def kmeans_assign(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = CLUSTERS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    k: int = CLUSTERS,
+    features: Sequence[str] = LOCATION,
 ) -> DataFrame:
-    """Label every located property with its geographic cluster and that cluster's centroid.
+    """Label every property that has the features, by default a place, with cluster and centroid.
 
     Saves the fitted ``clustering``, which includes its scaler, and the table ``centroids``.
     """
     folder = output_dir or new_folder(spark)
-    located = _located(spark, data_dir).select("id", *LOCATION)
-    model = fit_clustering(located, LOCATION, k, CLUSTER_SEED)
+    points = _having(spark, data_dir, features).select("id", *features)
+    model = fit_clustering(points, features, k, CLUSTER_SEED)
     save_model(spark, f"{folder}/clustering", model)
     SavedTable(spark, f"{folder}/centroids").replace(model.centroid_table(spark).coalesce(1))
-    return model.label(located, with_centroid=True).drop(*LOCATION)
+    return model.label(points, with_centroid=True).drop(*features)
 
 
 @job
@@ -72,22 +91,25 @@ def kmeans_centroids(
 
 @job
 def kmeans_elbow(
-    spark: SparkSession, data_dir: str, counts: Sequence[int] = range(2, 12)
+    spark: SparkSession,
+    data_dir: str,
+    counts: Sequence[int] = range(2, 12),
+    features: Sequence[str] = LOCATION,
 ) -> DataFrame:
-    """The centroids, sizes and inertia of 2 to 11 clusters of unscaled coordinates.
+    """The centroids, sizes and inertia of 2 to 11 clusters of unscaled features, by default place.
 
     The number of clusters at which the inertia stops falling steeply is the one to choose.
     """
-    located = _located(spark, data_dir)
-    models = fit_clusterings(located, [LOCATION], counts, CLUSTER_SEED, scale=False)
+    points = _having(spark, data_dir, features)
+    models = fit_clusterings(points, [features], counts, CLUSTER_SEED, scale=False)
     rows = [
         (k, number, *centre, size, model.inertia)
         for k, model in zip(counts, models)
         if len(model.centres) == k
         for number, (centre, size) in enumerate(zip(model.centres, model.sizes))
     ]
-    schema = "k int, cluster int, latitude double, longitude double, n bigint, inertia double"
-    return literal_table(spark, rows, schema)
+    axes = ", ".join(f"{quoted(name)} double" for name in features)
+    return literal_table(spark, rows, f"k int, cluster int, {axes}, n bigint, inertia double")
 
 
 @job
@@ -96,7 +118,7 @@ def kmeans_warm_start(spark: SparkSession, data_dir: str, k: int = CLUSTERS) ->
 
     Nothing here is random, so every run gives the same centroids.
     """
-    located = _located(spark, data_dir)
+    located = _having(spark, data_dir, LOCATION)
     scaler = fit_min_max(located, LOCATION)
     largest = (
         scaler.transform(located.where(F.col("regionidcity").isNotNull()))
@@ -169,20 +191,71 @@ def cluster_target_test(spark: SparkSession, data_dir: str, k: int = CLUSTERS) -
         ],
         "feature_set string, cluster int, latitude double, longitude double, sq_footage double",
     )
-    numbered = train.withColumns({name: model.number() for name, model in models.items()})
-    clusters = stack("feature_set", {name: [numbered[name].alias("cluster")] for name in models})
-    groups = summarize_groups(numbered.select(clusters, ERROR), ["feature_set", "cluster"], ERROR)
+    groups = _errors_by_cluster(train, "feature_set", models)
     tests = anova_of_summaries(groups, "feature_set").drop("n", "num_groups")
-    described = centroids.join(groups.drop("rows", "squares"), ["feature_set", "cluster"])
-    return described.join(tests, "feature_set")
+    sizes = groups.selectExpr("feature_set", "cluster", "rows AS n", "mean")
+    return centroids.join(sizes, ["feature_set", "cluster"]).join(tests, "feature_set")
+
+
+def _errors_by_cluster(homes: DataFrame, key: str, models: Mapping) -> DataFrame:
+    """The error summarised per model ``key`` and ``cluster``, from one scan for all models."""
+    numbered = homes.withColumns({f"in {name}": model.number() for name, model in models.items()})
+    clusters = stack(key, {name: [numbered[f"in {name}"].alias("cluster")] for name in models})
+    return summarize_groups(numbered.select(clusters, ERROR), [key, "cluster"], ERROR)
 
 
 @job
-def cluster_overlay(spark: SparkSession, data_dir: str, k: int = CLUSTERS) -> DataFrame:
-    """The map of geographic clusters: a count per grid cell and cluster, and the centroids."""
-    located = _located(spark, data_dir).select(*LOCATION)
-    model, grid = fit_clustering(located, LOCATION, k, CLUSTER_SEED), Grid.fit(located, LOCATION)
-    axes = {"x_bin": "longitude", "y_bin": "latitude"}
+def cluster_search(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    feature_sets: Sequence[Sequence[str]] = (PLACE_AND_SIZE, HOME_PROFILE),
+    counts: Sequence[int] = range(2, 12),
+    chosen_set: int = 0,
+    chosen_k: int = CLUSTERS,
+) -> DataFrame:
+    """Cluster the training homes on any feature sets for 2 to 11 clusters, to pick a clustering.
+
+    A number above that of the distinct points is left out. For the set at place ``chosen_set`` and
+    ``chosen_k`` it saves the ``clustering`` with its scaler, and the table ``clustered_train``.
+    """
+    if chosen_k not in counts or chosen_set not in range(len(feature_sets)):
+        raise ValueError("The chosen feature set and k must be among those searched")
+    folder, rows = output_dir or new_folder(spark), []
+    names = dict.fromkeys(["id", *(name for features in feature_sets for name in features), ERROR])
+    train = training_homes(spark, data_dir, list(names))
+    for place, features in enumerate(feature_sets):
+        fitted = fit_clusterings(train, [features], counts, CLUSTER_SEED, True, _SEARCH_TOLERANCE)
+        models = dict(zip(counts, fitted))
+        if place == chosen_set:
+            save_model(spark, f"{folder}/clustering", models[chosen_k])
+            SavedTable(spark, f"{folder}/clustered_train").replace(models[chosen_k].label(train))
+        rows += [
+            ("+".join(features), g.k, g.cluster, *coordinate, g.rows, g.mean, models[g.k].inertia)
+            for g in _errors_by_cluster(train.dropna(subset=features), "k", models).collect()
+            if len(models[g.k].centres) == g.k
+            for coordinate in models[g.k].centroids()[g.cluster].items()
+        ]
+    schema = """
+        feature_set string, k int, cluster int, feature string, centroid double, n bigint,
+        mean double, inertia double
+    """
+    return literal_table(spark, rows, schema)
+
+
+@job
+def cluster_overlay(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = CLUSTERS,
+    features: Sequence[str] = LOCATION,
+    x: str = "longitude",
+    y: str = "latitude",
+) -> DataFrame:
+    """A map of clusters along two of their features: a count per cell and cluster, and centroids."""
+    located = _having(spark, data_dir, features).select(*features)
+    model, grid = fit_clustering(located, features, k, CLUSTER_SEED), Grid.fit(located, [x, y])
+    axes = {"x_bin": x, "y_bin": y}
     placed = grid.locate(model.label(located), **axes)
     centroids = grid.locate(model.centroid_table(spark), **axes)
     layers = {
@@ -206,11 +279,12 @@ def per_cluster_regression(spark: SparkSession, data_dir: str, k: int = CLUSTERS
     parts = group_covariances(labelled, [*MODEL_FEATURES, ERROR], by=["split", "cluster"])
     trains = [part for (split, _), part in parts.items() if split == TRAIN]
     overall = Covariance.pooled(trains) if trains else None
+    counts = {row[:2]: row[2] for row in labelled.groupBy("split", "cluster").count().collect()}
 
     rows = []
     for cluster, *centroid, _ in model.centroid_table(spark).collect():
         train, validate = parts.get((TRAIN, cluster)), parts.get((VALIDATE, cluster))
-        sizes = [part.n if part else 0 for part in (train, validate)]
+        sizes = [counts.get((split, cluster), 0) for split in (TRAIN, VALIDATE)]
         own = fit_and_score(Design.unique_least_squares, train, validate)
         shared = fit_and_score(Design.unique_least_squares, overall, validate)
         rows.append((cluster, *centroid, *sizes, own.held_out, shared.held_out))
@@ -219,3 +293,49 @@ def per_cluster_regression(spark: SparkSession, data_dir: str, k: int = CLUSTERS
         rmse_cluster double, rmse_overall double
     """
     return literal_table(spark, rows, schema)
+
+
+@job
+def cluster_feature_regression(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = CLUSTERS
+) -> DataFrame:
+    """Give the error model an intercept per cluster, and compare it with plain model and baseline.
+
+    Scores are given for train and validate, per cluster of place and size and for ``all``. Saves
+    the ``model``, which holds the scaler, the clustering and the coefficients together.
+    """
+    figures = [
+        *(f"centroid_{name}" for name in PLACE_AND_SIZE),
+        "intercept",
+        *(f"weight_{name}" for name in MODEL_FEATURES),
+    ]
+    schema = f"""
+        split string, cluster string, {", ".join(f"{name} double" for name in figures)}, n bigint,
+        rmse double, rmse_ols double, rmse_baseline double
+    """
+    homes = prepared_homes(spark, data_dir, [*MODEL_FEATURES, ERROR, "split"])
+    clustering = fit_clustering(only(homes, TRAIN), PLACE_AND_SIZE, k, CLUSTER_SEED)
+    numbered = homes.where(F.col("split") != TEST).withColumn("cluster", clustering.number())
+    parts = group_covariances(numbered, [*MODEL_FEATURES, ERROR], by=["split", "cluster"])
+    trains = [parts[split, number] for split, number in sorted(parts) if split == TRAIN]
+    if not trains:
+        return literal_table(spark, [], schema)
+    model = ClusterRegression.fit(clustering, trains)
+    save_model(spark, f"{output_dir or new_folder(spark)}/model", model)
+    plain = Design.from_covariance(Covariance.pooled(trains))
+    rivals = (model.within, lambda _: plain.least_squares(), lambda _: plain.baseline())
+
+    def scores(split: str, numbers: Sequence[int]) -> list:
+        own = {number: parts[split, number] for number in numbers if (split, number) in parts}
+        n = sum(part.n for part in own.values())
+        squares = [sum(p.n * rmse_on(p, rival(i)) ** 2 for i, p in own.items()) for rival in rivals]
+        return [n, *(math.sqrt(total / n) if n else None for total in squares)]
+
+    weights, rows = model.slopes.in_original_units().weights, []
+    for split in (TRAIN, VALIDATE):
+        for number, centroid in enumerate(clustering.centroids()):
+            own = (*centroid.values(), model.within(number).in_original_units().intercept, *weights)
+            rows.append((split, f"{LABEL_PREFIX}{number}", *own, *scores(split, [number])))
+        shared = (*[None] * (len(PLACE_AND_SIZE) + 1), *weights)
+        rows.append((split, "all", *shared, *scores(split, range(len(trains)))))
+    return literal_table(spark, rows, schema)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import combinations
@@ -17,6 +18,7 @@ from residuum.operators.covariance import Covariance, group_covariances
 from residuum.operators.evaluation import SCORE_SCHEMA, MetricsLog, score_predictions
 from residuum.operators.group_tests import summarize_groups
 from residuum.operators.histograms import value_ranges
+from residuum.operators.missing import filled_columns
 from residuum.operators.regression import (
     Design,
     RegressionModel,
@@ -26,10 +28,11 @@ from residuum.operators.regression import (
     polynomial_design,
 )
 from residuum.operators.sampling import TEST, TRAIN, VALIDATE, only
+from residuum.operators.trees import fit_tree
 from residuum.plans.homes import prepared_homes, training_homes
 from residuum.plans.housing import ERROR, MODEL_FEATURES, READABLE_NAMES
 from residuum.plans.tables import SourceTables
-from residuum.sources.saved import SavedTable, load_model, save_model
+from residuum.sources.saved import Batch, SavedTable, load_model, save_model
 from residuum.sources.scratch import cached, literal_table, new_folder
 
 LASSO_PENALTY = 0.001
@@ -45,6 +48,7 @@ CANDIDATE_FEATURES = (
     "tax_value",
     "yr_built",
 )
+MAX_CANDIDATES = 16
 
 BASELINE = "baseline"
 _TIE = 1e-12
@@ -144,8 +148,10 @@ def polynomial_regression(
     return held_out.select("id", "split", *predictions)
 
 
-def _score(homes: DataFrame, models: Mapping[str, RegressionModel | None]) -> list[Row]:
-    return score_predictions(homes, ERROR, {name: predicted(m) for name, m in models.items()})
+def _score(homes: DataFrame, rows: int, models: Mapping[str, RegressionModel | None]) -> list[Row]:
+    """The scores with all ``rows`` of the split as ``n``, even where nothing could be scored."""
+    scores = score_predictions(homes, ERROR, {name: predicted(m) for name, m in models.items()})
+    return [Row(**score.asDict() | {"n": rows}) for score in scores]
 
 
 def _lowest(errors: Mapping[Choice, float | None]) -> Choice:
@@ -155,19 +161,22 @@ def _lowest(errors: Mapping[Choice, float | None]) -> Choice:
     return min([choice for choice, error in known.items() if error <= limit] or errors)
 
 
-def select_model(homes: DataFrame, output_dir: str) -> DataFrame:
-    """The rows and saved outputs of :func:`model_selection` for homes that have their split."""
-    spark = homes.sparkSession
+def select_model(homes: DataFrame, output_dir: str, batch: Batch | None = None) -> DataFrame:
+    """The rows and saved outputs of :func:`model_selection` for homes that have their split.
+
+    Scores are appended only once for the same ``batch``.
+    """
+    spark, sizes = homes.sparkSession, Counter(dict(homes.groupBy("split").count().collect()))
     design = polynomial_design(only(homes, TRAIN), MODEL_FEATURES, ERROR, degree=3)
     models = {name: fit(design) if design else None for name, fit in CONTENDERS.items()}
 
-    on_validate = _score(only(homes, VALIDATE), models)
-    MetricsLog(SavedTable(spark, f"{output_dir}/validate_metrics")).record(on_validate)
+    on_validate = _score(only(homes, VALIDATE), sizes[VALIDATE], models)
+    MetricsLog(SavedTable(spark, f"{output_dir}/validate_metrics")).record(on_validate, batch)
     winner = _lowest({score.model: score.rmse for score in on_validate if score.model != BASELINE})
     if models[winner]:
         save_model(spark, f"{output_dir}/model", models[winner])
 
-    on_test = _score(only(homes, TEST), {name: models[name] for name in (BASELINE, winner)})
+    on_test = _score(only(homes, TEST), sizes[TEST], {m: models[m] for m in (BASELINE, winner)})
     scores = {VALIDATE: on_validate, TEST: on_test}
     rows = [(split, *score, score.model == winner) for split in scores for score in scores[split]]
     return literal_table(spark, rows, f"split string, {SCORE_SCHEMA}, is_winner boolean")
@@ -185,10 +194,9 @@ def model_selection(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _train_and_validate(
-    spark: SparkSession, data_dir: str, features: Sequence[str]
+    homes: DataFrame, features: Sequence[str]
 ) -> tuple[Covariance | None, Covariance | None]:
     """Both splits, summarised by one scan, to fit and score any number of linear models."""
-    homes = prepared_homes(spark, data_dir, [*features, ERROR, "split"])
     parts = group_covariances(homes.where(F.col("split") != TEST), [*features, ERROR], by=["split"])
     return parts.get((TRAIN,)), parts.get((VALIDATE,))
 
@@ -198,7 +206,8 @@ def penalty_search(
     spark: SparkSession, data_dir: str, alphas: Sequence[float] = PENALTY_GRID
 ) -> DataFrame:
     """Try a grid of penalties for the lasso and the power-0 Tweedie model; mark each one's best."""
-    splits, rows = _train_and_validate(spark, data_dir, MODEL_FEATURES), []
+    homes = prepared_homes(spark, data_dir, [*MODEL_FEATURES, ERROR, "split"])
+    splits, rows = _train_and_validate(homes, MODEL_FEATURES), []
     for name, fit in {"lasso": Design.lasso, "tweedie": Design.ridge}.items():
         errors = {alpha: fit_and_score(partial(fit, alpha=alpha), *splits) for alpha in alphas}
         best = _lowest({alpha: found.held_out for alpha, found in errors.items()})
@@ -211,16 +220,54 @@ def penalty_search(
 def feature_subset_search(
     spark: SparkSession, data_dir: str, candidates: Sequence[str] = CANDIDATE_FEATURES
 ) -> DataFrame:
-    """Score least squares on every subset of eight candidate features, from a single scan."""
-    splits, rows = _train_and_validate(spark, data_dir, candidates), []
+    """Score least squares on every subset of eight candidate features, from one summary.
+
+    A candidate that was dropped as sparse leaves only the subsets with it unscored.
+    """
+    if len(candidates) > MAX_CANDIDATES:
+        raise ValueError(f"More than {MAX_CANDIDATES} candidates make too many subsets")
+    homes = prepared_homes(spark, data_dir, [*candidates, ERROR, "split"])
+    usable = filled_columns(homes, candidates)
+    splits, rows = _train_and_validate(homes, usable), []
     for size in range(1, len(candidates) + 1):
         for subset in combinations(candidates, size):
             fit = partial(Design.least_squares, terms=[(feature,) for feature in subset])
-            rows.append(("+".join(subset), size, *fit_and_score(fit, *splits)))
+            errors = fit_and_score(fit, *splits) if set(subset) <= set(usable) else (None, None)
+            rows.append(("+".join(subset), size, *errors))
     schema = "features string, num_features int, train_rmse double, validate_rmse double"
     return literal_table(spark, rows, schema)
 
 
+@job
+def error_segment_tree(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    candidates: Sequence[str] = CANDIDATE_FEATURES,
+    depth: int = 4,
+    min_share: float = 0.01,
+) -> DataFrame:
+    """Grow a tree on train whose segments show error drivers that act together or past a threshold.
+
+    Each node has its split and its rows' number and mean error, on train and on validate. Saves the
+    fitted ``tree``.
+    """
+    homes = prepared_homes(spark, data_dir, [*candidates, ERROR, "split"])
+    train, rows = only(homes, TRAIN), []
+    if tree := fit_tree(train, filled_columns(train, candidates), ERROR, depth, min_share):
+        save_model(spark, f"{output_dir or new_folder(spark)}/tree", tree)
+        segments = tree.with_nodes(homes.where(F.col("split") != TEST)).groupBy("node", "split")
+        found = {row[:2]: row[2:] for row in segments.agg(F.count("*"), F.avg(ERROR)).collect()}
+        for node in sorted(tree.means):
+            figures = (*found[node, TRAIN], *found.get((node, VALIDATE), (0, None)))
+            rows.append((node, *tree.splits.get(node, (None, None)), *figures))
+    schema = """
+        node int, feature string, threshold double, n_train bigint, mean_train double,
+        n_validate bigint, mean_validate double
+    """
+    return literal_table(spark, rows, schema)
+
+
 @job
 def regression_metrics(
     spark: SparkSession,

@@ -16,7 +16,8 @@ from residuum.plans.extracts import extract_latest
 from residuum.plans.homes import add_bands_and_split
 from residuum.plans.models import select_model
 from residuum.plans.preparation import clean_extract
-from residuum.sources.saved import SavedTable
+from residuum.plans.tables import SourceTables
+from residuum.sources.saved import Batch, SavedTable
 from residuum.sources.scratch import literal_table, new_folder
 
 _log = logging.getLogger(__name__)
@@ -40,7 +41,7 @@ def _stages(
         "error_driver_report": lambda: compare_error_cohorts(homes()),
         "correlation_test": lambda: check_suspected_features(only(homes(), TRAIN)),
         "cluster_error_report": lambda: report_cluster_errors(only(homes(), TRAIN), output_dir),
-        "model_selection": lambda: select_model(homes(), output_dir),
+        "model_selection": lambda: select_model(homes(), output_dir, Batch(0)),
     }
 
 
@@ -49,12 +50,13 @@ def run_study(
 ) -> DataFrame:
     """Save each stage as a table under ``output_dir``, skipping those that are complete already.
 
-    Returns each stage's ``position``, its ``num_rows`` and whether it was ``reused``. For new
-    source data, use a new folder.
+    Returns each stage's ``position``, its ``num_rows`` and whether it was ``reused``. A folder
+    that was begun from other source data is refused.
     """
     stages, report = _stages(spark, data_dir, output_dir), []
     if stop_after not in (None, *stages):
         raise ValueError(f"Unknown stage {stop_after!r}; the stages are {', '.join(stages)}")
+    SourceTables(spark, data_dir).claim(output_dir)
     for position, (name, build) in enumerate(stages.items(), start=1):
         table = SavedTable(spark, f"{output_dir}/{name}")
         reused = table.exists()

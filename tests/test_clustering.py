@@ -6,11 +6,13 @@ import numpy as np
 import pytest
 
 from residuum.operators import clustering
+from residuum.operators.cluster_regression import ClusterRegression
 from residuum.operators.clustering import Clustering, fit_clustering, refine_clustering
 from residuum.operators.scaling import Scaler
 from residuum.plans import clusters
 from residuum.plans.housing import LOCATION, MODEL_FEATURES
 from residuum.sources.saved import SavedTable, load_model
+from residuum.sources.scratch import materialize
 from tests.support import assert_same_rows, defined_rows, frame, rows_of
 
 PLACE, PLACE_AND_SIZE = list(LOCATION), list(clusters.PLACE_AND_SIZE)
@@ -73,18 +75,31 @@ def test_there_are_no_more_clusters_than_distinct_points(spark):
     assert_same_rows(model.label(df).drop("y"), labels)
 
 
-@pytest.mark.parametrize("features", [2, 8])
-def test_blobs_are_found_next_to_a_far_outlier(spark, features):
-    random = np.random.default_rng(5)
-    blobs = np.repeat(10 * np.arange(4), 50)[:, None] + random.normal(0, 0.3, (200, features))
+@pytest.mark.parametrize(("features", "far"), [(2, 1e6), (5, 1e6), (6, 1e6), (8, 1e6), (3, -1e10)])
+def test_blobs_are_found_next_to_a_far_outlier(spark, features, far):
+    noise = np.random.default_rng(5).normal(0, 0.3, (100_000, features))
+    blobs = np.repeat(10 * np.arange(4), 25_000)[:, None] + noise
     names = [f"x{place}" for place in range(features)]
-    df = frame(spark, [*blobs.tolist(), [1e6] * features], ", ".join(f"{n} double" for n in names))
+    df = frame(spark, [*blobs.tolist(), [far] * features], ", ".join(f"{n} double" for n in names))
+    df = materialize(df)
     model = fit_clustering(df, names, k=5, seed=1)
-    assert model.sizes == [50, 50, 50, 50, 1]
+    assert sorted(model.sizes) == [1, 25_000, 25_000, 25_000, 25_000]
     again = fit_clustering(df.repartition(7), names, k=5, seed=1)
     np.testing.assert_allclose(again.centres, model.centres, atol=1e-12)
 
 
+def test_a_large_k_is_kept_while_distinct_points_remain(spark):
+    df = spark.range(60).selectExpr("pow(0.5, id) AS x")
+    assert len(fit_clustering(df, ["x"], k=50, seed=1).sizes) == 50
+
+
+def test_a_fit_that_does_not_settle_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "seed_centres", lambda *_: [np.array([[0.0], [0.01]])])
+    monkeypatch.setattr(clustering, "MAX_STEPS", 2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_clustering(spark.range(100), ["id"], k=2, seed=1)
+
+
 def test_an_empty_cluster_gets_a_new_home(spark, monkeypatch):
     monkeypatch.setattr(clustering, "seed_centres", lambda *_: [np.array([[0.5], [9.0]])])
     model = fit_clustering(frame(spark, [[0], [0], [1], [10]], "x int"), ["x"], k=2, seed=1)
@@ -173,6 +188,9 @@ def test_each_feature_set_is_clustered_and_tested(run, train):
         residual = ((errors.transform("mean") - train.logerror) ** 2).sum()
         np.testing.assert_allclose(model[["n", "mean"]], errors.agg(["size", "mean"]))
         np.testing.assert_allclose(model.f_statistic, explained / 4 / residual * (len(train) - 5))
+        # The F distribution's tail has a closed form for four degrees of freedom.
+        share, half = residual / (residual + explained), (len(train) - 5) / 2
+        np.testing.assert_allclose(model.p_value, share**half * (1 + half * (1 - share)))
 
 
 @pytest.mark.runs(job=clusters.cluster_overlay)
@@ -214,3 +232,56 @@ def test_each_cluster_gets_its_own_model(run, homes, train):
         assert (row.n_train, row.n_validate) == (len(own), len(scored))
         expected = rmse(own, scored), rmse(train, scored)
         assert (row.rmse_cluster, row.rmse_overall) == pytest.approx(expected, rel=1e-9)
+
+
+@pytest.mark.runs(job=clusters.cluster_search)
+def test_the_search_follows_from_its_centroids_and_saves_the_choice(run, spark, train):
+    found = table(run.result, "cluster").groupby(["feature_set", "k"])
+    assert len(found) == 20
+    for (name, k), model in found:
+        features, each = name.split("+"), model.groupby("cluster").first()
+        centroids = model.pivot(index="cluster", columns="feature", values="centroid")
+        errors = train.logerror.groupby(checked_labels(train, centroids, features))
+        np.testing.assert_allclose(each[["n", "mean"]], errors.agg(["size", "mean"]))
+        unit = np.ptp(train[features].to_numpy(), axis=0)
+        inertia = distances(train[features] / unit, centroids[features] / unit).min(axis=1).sum()
+        np.testing.assert_allclose(each.inertia, [inertia] * k)
+    saved = load_model(spark, f"{run.output_dir}/clustering", Clustering)
+    labelled = SavedTable(spark, f"{run.output_dir}/clustered_train").read()
+    assert saved.features == PLACE_AND_SIZE and len(saved.sizes) == 5
+    assert table(labelled.groupBy("cluster").count(), "cluster")["count"].tolist() == saved.sizes
+
+
+def test_the_maps_and_the_elbow_take_other_features(spark, odd_dir):
+    features = ["yearbuilt", "roomcnt", "latitude"]
+    rows = len(defined_rows(odd_dir, "roll").dropna(subset=features))
+    elbow = table(clusters.kmeans_elbow(spark, odd_dir, [3], features), "cluster")
+    assert elbow.columns[2:5].tolist() == features and elbow.n.sum() == rows
+    overlay = clusters.cluster_overlay(spark, odd_dir, 2, features, x="yearbuilt")
+    assert table(overlay, "kind").groupby("kind").num_rows.sum().tolist() == [rows, rows]
+    assert clusters.kmeans_assign(spark, odd_dir, k=2, features=features).count() == rows
+
+
+@pytest.mark.runs(job=clusters.cluster_feature_regression)
+def test_the_cluster_is_a_feature_of_the_error_model(run, spark, homes, train):
+    found, features = table(run.result, "split", "cluster"), list(MODEL_FEATURES)
+    own = found[found.cluster != "all"].drop_duplicates("cluster")
+    centroids = own.rename(columns=lambda name: name.removeprefix("centroid_"))
+    checked_labels(train, centroids, PLACE_AND_SIZE)
+    unit = np.ptp(train[PLACE_AND_SIZE].to_numpy(), axis=0)
+    labels = distances(homes[PLACE_AND_SIZE] / unit, centroids[PLACE_AND_SIZE] / unit).argmin(1)
+
+    scaled = ((homes[features] - train[features].mean()) / train[features].std()).to_numpy()
+    ones, fitted_on = np.ones((len(homes), 1)), (homes.split == "train").to_numpy()
+    designs = [np.c_[np.eye(5)[labels], scaled], np.c_[ones, scaled], ones]
+    fits = np.array([x @ np.linalg.lstsq(x[fitted_on], train.logerror)[0] for x in designs])
+    slopes = homes[features].to_numpy() @ own[[f"weight_{name}" for name in features]].iloc[0]
+    np.testing.assert_allclose(own.intercept.to_numpy()[labels] + slopes, fits[0], atol=1e-9)
+    for row in found.itertuples():
+        inside = row.cluster == "all" or labels == int(row.cluster[-1])
+        residuals = (fits - homes.logerror.to_numpy())[:, (homes.split == row.split) & inside]
+        assert row[-4:] == pytest.approx((residuals.shape[1], *(residuals**2).mean(axis=1) ** 0.5))
+
+    saved = load_model(spark, f"{run.output_dir}/model", ClusterRegression)
+    first = frame(spark, homes[features].values[:1], ", ".join(f"{n} double" for n in features))
+    assert first.select(saved.prediction()).first()[0] == pytest.approx(fits[0, 0])

@@ -9,14 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from residuum.definitions import definition
-from residuum.plans import deliveries, extracts, preparation, study
+from residuum.operators.group_tests import mean_deviation
+from residuum.plans import deliveries, extracts, models, preparation, study
 from residuum.plans.comparisons import county_error_summary
 from residuum.plans.homes import STUDY_FOLDER_SETTING
 from residuum.plans.models import mean_baseline
 from residuum.plans.tables import SALES
-from residuum.sources import scratch
+from residuum.sources import saved, scratch
 from residuum.sources.csv_files import CSV, read_csv, write_csv
-from residuum.sources.saved import KeyedTable, SavedTable
+from residuum.sources.saved import Batch, KeyedTable, SavedTable
 from tests.odd_tables import AWKWARD_TEXTS, deliver, odd_tables, write_tables
 from tests.support import (
     assert_same_rows,
@@ -49,9 +50,9 @@ def test_a_table_is_replaced_and_appended_to(spark, tmp_path):
 def test_a_replayed_batch_is_stored_once(spark, tmp_path):
     table = SavedTable(spark, str(tmp_path))
     for batch in (1, 2, 2, 0):
-        table.append(spark.range(batch, batch + 1), batch)
+        table.append(spark.range(batch, batch + 1), Batch(batch))
     with pytest.raises(ValueError, match="checkpoint lost"):
-        table.append(spark.range(1, 2), batch=1)
+        table.append(spark.range(1, 2), Batch(1))
     assert sorted(rows_of(table.read())) == [(1,), (2,)]
 
 
@@ -67,11 +68,11 @@ def test_upserts_are_merged_on_reading_and_folded_in_time(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    table = KeyedTable(spark, str(tmp_path), combine=add_up, max_pending=2)
+    table = KeyedTable(spark, str(tmp_path), key=["key"], combine=add_up, max_pending=2)
     folders = []
     for batch, key in enumerate("aabac"):
         for _ in range(2):
-            table.upsert(frame(spark, [(key, 1)], "key string, n long"), batch)
+            table.upsert(frame(spark, [(key, 1)], "key string, n long"), Batch(batch))
         folders.append(len({path.rpartition("/")[0] for path in table.read().inputFiles()}))
     assert sorted(rows_of(table.read())) == [("a", 3), ("b", 1), ("c", 1)]
     assert folders == [1, 2, 3, 1, 2]
@@ -79,6 +80,48 @@ def test_upserts_are_merged_on_reading_and_folded_in_time(spark, tmp_path):
         SavedTable(spark, str(tmp_path)).read()
 
 
+@pytest.mark.parametrize("small_bytes", [saved.SMALL_CHANGES_BYTES, -1])
+def test_only_winning_changes_are_stored_and_combined(spark, tmp_path, monkeypatch, small_bytes):
+    def greatest(rows):
+        combined.append(sorted(rows_of(rows)))
+        return rows.groupBy("key").agg(F.max("n").alias("n"))
+
+    monkeypatch.setattr(saved, "SMALL_CHANGES_BYTES", small_bytes)
+    combined, schema = [], "key string, n long"
+    table = KeyedTable(spark, str(tmp_path), key=["key"], combine=greatest, picks=True)
+    table.upsert(frame(spark, [("a", 5), ("b", 5), ("c", 5)], schema))
+    for _ in range(2):
+        table.upsert(frame(spark, [("a", 6), ("b", 4), ("d", 1)], schema))
+    assert [spark.read.parquet(str(v)).count() for v in sorted(tmp_path.iterdir())] == [3, 2, 0]
+    assert sorted(rows_of(table.read())) == [("a", 6), ("b", 5), ("c", 5), ("d", 1)]
+    assert small_bytes < 0 or combined[-1] == [("a", 5), ("a", 6), ("d", 1)]
+
+
+def test_appends_are_merged_in_generations(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(saved, "APPENDS_PER_MERGE", 3)
+    table, folders = SavedTable(spark, str(tmp_path)), []
+    for number in range(10):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        folders.append(len({path.rpartition("/")[0] for path in table.read().inputFiles()}))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert sorted(rows_of(table.read())) == [(number,) for number in range(10)]
+
+
+def test_a_summary_of_very_many_groups_scans_its_rows_once(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    groups = scratch.SMALL_SUMMARY_ROWS + 5000
+    sales = spark.range(2 * groups).selectExpr("id div 2 AS region", "double(id) AS error")
+    summary = mean_deviation(sales.mapInArrow(watch, sales.schema), "region", "error")
+    assert summary.count() == groups
+    assert scanned.value == 2 * groups
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark, monkeypatch):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert shared in scratch.materialize(spark.range(5)).inputFiles()[0]
@@ -108,9 +151,9 @@ def test_csv_keeps_every_value_but_the_empty_string(spark, tmp_path):
     rows = [(text, 0.1 + 0.2, 2**63 - 1, date(1, 1, 1), text) for text in texts]
     rows += [("", 5e-324, None, date(1582, 10, 10), "x"), (None, None, None, None, None)]
     df = frame(spark, rows, "text string, x double, n long, day date, last string")
-    saved = SavedTable(spark, str(tmp_path), CSV).replace(df).read()
-    assert saved.dtypes == df.dtypes
-    assert_same_rows(saved, [[None if v == "" else v for v in row] for row in rows], tolerance=0)
+    copy = SavedTable(spark, str(tmp_path), CSV).replace(df).read()
+    assert copy.dtypes == df.dtypes
+    assert_same_rows(copy, [[None if v == "" else v for v in row] for row in rows], tolerance=0)
 
 
 def test_csv_types_are_inferred_from_all_rows(spark, tmp_path):
@@ -177,6 +220,35 @@ def test_merging_the_same_lines_again_changes_nothing(spark, odd_dir, tmp_path):
     assert_same_table(again.toArrow(), run_sql(odd_dir, definition("latest_transaction_upsert")))
 
 
+def test_outcomes_stay_with_the_first_load_when_the_reported_sales_grow(spark, tmp_path):
+    folders = write_tables(tmp_path, odd_tables(homes=200)), f"{tmp_path}/output"
+    before = deliveries.latest_transaction_upsert(spark, *folders).collect()
+    kept = next(row for row in before if row.outcome == "kept")
+    deliver(tmp_path, SALES, [kept.asDict() | {"transactiondate": date(2030, 1, 1)}])
+    assert sorted(deliveries.latest_transaction_upsert(spark, *folders).collect()) == sorted(before)
+
+
+def test_a_stop_in_the_last_stage_doubles_no_metrics(spark, odd_dir, tmp_path, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(models, "save_model", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            study.study_run_resumable(spark, odd_dir, str(tmp_path))
+    report = study.study_run_resumable(spark, odd_dir, str(tmp_path)).collect()
+    assert [row.reused for row in report] == [True] * 6 + [False]
+    assert [row.num_rows for row in report[3:]] == [18, 4, 5, 8]
+    assert SavedTable(spark, f"{tmp_path}/validate_metrics").read().count() == 6
+
+
+def test_a_study_folder_refuses_other_data(spark, odd_dir, data_dir, tmp_path):
+    study.run_study(spark, odd_dir, str(tmp_path), stop_after="extract_latest")
+    study.run_study(spark, f"{odd_dir}/", str(tmp_path), stop_after="extract_latest")
+    with pytest.raises(ValueError, match="other data"):
+        study.run_study(spark, data_dir, str(tmp_path))
+    with settings(spark, {STUDY_FOLDER_SETTING: str(tmp_path)}):
+        with pytest.raises(ValueError, match="other data"):
+            county_error_summary(spark, data_dir)
+
+
 def test_the_study_resumes_from_its_saved_stages_alone(spark, odd_dir, tmp_path):
     with pytest.raises(ValueError, match="Unknown stage"):
         study.run_study(spark, odd_dir, str(tmp_path), stop_after="lunch")
@@ -187,9 +259,9 @@ def test_the_study_resumes_from_its_saved_stages_alone(spark, odd_dir, tmp_path)
     assert [(row.position, row.reused) for row in report] == [(n, n <= 2) for n in range(1, 8)]
     assert [row.num_rows for row in report[3:]] == [18, 4, 5, 8]
     for row in report[:5]:
-        saved = SavedTable(spark, f"{tmp_path}/{row.stage}").read().toArrow()
-        assert_same_table(saved, run_sql(odd_dir, definition(row.stage)))
-        assert saved.num_rows == row.num_rows
+        stage = SavedTable(spark, f"{tmp_path}/{row.stage}").read().toArrow()
+        assert_same_table(stage, run_sql(odd_dir, definition(row.stage)))
+        assert stage.num_rows == row.num_rows
 
 
 def test_analyses_can_share_the_homes_of_a_study_folder(spark, odd_dir, tmp_path):
