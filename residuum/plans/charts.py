@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from residuum.catalog import job
+from residuum.functions.binning import Bands
 from residuum.operators import histograms
 from residuum.operators.distributions import box_summary, density_curves
-from residuum.operators.sampling import sample_per_group
+from residuum.operators.ordering import sort_into_blocks
+from residuum.operators.sampling import TRAIN, only, sample_per_group
 from residuum.operators.shaping import stack, union_labelled
 from residuum.plans import housing
-from residuum.plans.homes import training_homes
+from residuum.plans.homes import prepared_homes, training_homes
 from residuum.plans.housing import AREA, ERROR
 from residuum.plans.tables import SourceTables
-from residuum.sources.scratch import materialize
+from residuum.sources.scratch import materialize, settle
 
 HISTOGRAM_COLUMNS = ("bathroomcnt", "bedroomcnt", "buildingqualitytypeid", AREA, "fips")
 
+_VIOLIN = {"points": 100, "overhang": 2.0, "by_share": False}
+
 # The x axis and the facets of each scatter plot of the error.
 SCATTER_PLOTS = (
     ("sq_footage", "month_bins"),
@@ -102,8 +106,55 @@ def violin_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violin outlines of the training homes' error per area band and per three-month band."""
     bands = ("sq_footage_bins", "month_bins")
     errors = _in_every_grouping(training_homes(spark, data_dir, [*bands, ERROR]), bands)
-    curves = density_curves(errors, "group", ERROR, points=100, overhang=2.0, by_share=False)
-    return _ungrouped(curves).drop("n")
+    return _ungrouped(density_curves(errors, "group", ERROR, **_VIOLIN)).drop("n")
+
+
+@job
+def exploration_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared homes' histograms and bar counts, and the error's violin per number of bedrooms.
+
+    A chart is a ``kind``, a ``scope`` of all homes or those of train, and a ``column_name``.
+    """
+    measures = [housing.READABLE_NAMES.get(name, name) for name in HISTOGRAM_COLUMNS]
+    homes = prepared_homes(spark, data_dir, [*measures, "transactiondate", "month", ERROR, "split"])
+    train = only(homes, TRAIN)
+    charts = {
+        "histogram": {
+            "all": histograms.equal_width_counts(homes, measures),
+            TRAIN: histograms.equal_width_counts(train, ["bedrooms", "transactiondate"]),
+        },
+        "bar": {
+            "all": _bars(homes, "sq_footage", housing.AREA_BANDS),
+            TRAIN: _bars(train, "month", housing.MONTH_BANDS),
+        },
+        "violin": {TRAIN: _violins(train, "bedrooms")},
+    }
+    kinds = {kind: union_labelled("scope", scopes) for kind, scopes in charts.items()}
+    return union_labelled("kind", kinds).withColumnRenamed("bin", "position")
+
+
+def _bars(homes: DataFrame, name: str, bands: Bands) -> DataFrame:
+    edges = F.lit([float(edge) for edge in bands.edges])
+    return histograms.band_counts(homes, F.col(name), bands).select(
+        F.lit(name).alias("column_name"),
+        "bin",
+        edges[F.col("bin")].alias("lower_edge"),
+        edges[F.col("bin") + 1].alias("upper_edge"),
+        "num_rows",
+    )
+
+
+def _violins(homes: DataFrame, name: str) -> DataFrame:
+    curves = settle(density_curves(homes, name, ERROR, **_VIOLIN))
+    return sort_into_blocks(curves, [F.col(name), F.col("point")]).select(
+        F.lit(name).alias("column_name"),
+        F.expr("int(position - 1) AS bin"),
+        F.col(name).alias("lower_edge"),
+        F.col(name).alias("upper_edge"),
+        F.col("n").alias("num_rows"),
+        "x",
+        "density",
+    )
 
 
 @job
