@@ -5,17 +5,22 @@ The odd tables are treated as too large to broadcast, so that they take the salt
 
 from __future__ import annotations
 
-import re
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from residuum.catalog import all_jobs
 from residuum.definitions import definition, has_definition
-from tests.support import NO_BROADCASTS, assert_same_table, plan_of, run_sql
+from tests.support import (
+    NO_BROADCASTS,
+    assert_same_table,
+    recorded_plans,
+    run_sql,
+    unscalable_steps,
+)
 
 JOBS = all_jobs()
 DEFINED = [name for name in JOBS if has_definition(name)]
@@ -32,30 +37,38 @@ ROWS_WHEN_EMPTY = {
 }
 
 
+# A session's setting that tells whose plans it runs, even in the threads of a stream.
+JOB_SETTING = "tests.job"
+
+
 class Outcome(NamedTuple):
-    frame: DataFrame
+    plans: list[str]
     rows: pa.Table
 
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark):
     """The selected tests' job runs by folder and name. Tiny jobs mostly wait, so they overlap."""
-    as_if_large = spark.newSession()
-    for key, value in NO_BROADCASTS.items():
-        as_if_large.conf.set(key, value)
 
-    def run(session: SparkSession, folder: str, name: str) -> Outcome:
-        result = JOBS[name](session, folder)
-        return Outcome(result, result.toArrow())
+    def run(tables: str, folder: str, name: str) -> Outcome:
+        session = spark.newSession() if tables == "odd_dir" else spark
+        if tables == "odd_dir":
+            for key, value in (NO_BROADCASTS | {JOB_SETTING: name}).items():
+                session.conf.set(key, value)
+        rows = JOBS[name](session, folder).toArrow()
+        return Outcome([plan for job, plan in plans if job == name], rows)
+
+    def job_of(df: DataFrame) -> str | None:
+        return df.sparkSession.conf.get(JOB_SETTING, None)
 
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
     runs: dict[tuple[str, str], Future] = {}
     pool = ThreadPoolExecutor(max_workers=6)
-    for tables, name in dict.fromkeys((case["tables"], case["name"]) for case in cases):
-        session = as_if_large if tables == "odd_dir" else spark
-        runs[tables, name] = pool.submit(run, session, request.getfixturevalue(tables), name)
-    yield runs
-    pool.shutdown(cancel_futures=True)
+    with recorded_plans(job_of) as plans:
+        for tables, name in dict.fromkeys((case["tables"], case["name"]) for case in cases):
+            runs[tables, name] = pool.submit(run, tables, request.getfixturevalue(tables), name)
+        yield runs
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -71,10 +84,8 @@ def test_job_without_definition_copes_with_empty_tables(outcomes, tables, name):
     assert outcomes[tables, name].result().rows.num_rows == ROWS_WHEN_EMPTY.get(name, 0)
 
 
-@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("tables", ["odd_dir"])
-def test_plan_has_no_step_that_cannot_scale(outcomes, tables, name):
-    plan = plan_of(outcomes[tables, name].result().frame)
-    assert not re.search(r"Cartesian|NestedLoop|BatchEvalPython|collect_list|percentile\(", plan)
-    unpartitioned_window = r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )"
-    assert not re.search(unpartitioned_window, plan)
+def test_no_executed_plan_has_a_step_that_cannot_scale(outcomes, tables, name):
+    plans = outcomes[tables, name].result().plans
+    assert plans and [step for plan in plans for step in unscalable_steps(plan)] == []
