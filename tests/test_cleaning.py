@@ -155,3 +155,16 @@ def test_fences_from_counts_equal_those_from_rows(spark, monkeypatch, most_combi
     rows = [(n * n % 7, n % 4 + n // 30 * 9.5) for n in range(41)]
     df = frame(spark, [*rows, (90, 1.0), (None, 2.0), (1, None)], "a int, b double")
     assert outliers.fit_count_fences(df, "ab", 0.7) == outliers.fit_fences(df, "ab", 0.7)
+
+
+@pytest.mark.parametrize("job", [features.min_max_scale, features.standard_scale])
+def test_the_saved_scaler_is_that_of_the_train_split(spark, odd_dir, tmp_path, job):
+    job(spark, odd_dir, str(tmp_path))
+    scaler = load_model(spark, f"{tmp_path}/scaler", Scaler)
+    train = run_sql(odd_dir, definition("training_homes")).to_pandas()[scaler.columns]
+    if job is features.min_max_scale:
+        offsets, scales = train.min(), train.max() - train.min()
+    else:
+        offsets, scales = train.mean(), train.std(ddof=0)
+    assert scaler.offsets == pytest.approx(offsets.to_dict())
+    assert scaler.scales == pytest.approx(scales.replace(0, 1).to_dict())
