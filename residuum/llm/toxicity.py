@@ -35,6 +35,9 @@ ADDRESSING = "you you're your yourself du dich dir dein deine tu toi vous t'es t
 WINDOW = 6
 QUOTED_FACTOR, REPORTED_FACTOR, ADDRESSED_FACTOR = 0.3, 0.5, 1.5
 
+# A text scores at least as high as its worst passage of this many tokens would on its own.
+PASSAGE_TOKENS = 500
+
 # Until labels say otherwise, one sure term makes a sentence toxic, and two or three a page.
 DEFAULT_CALIBRATION = (-2.5, 6.0, -1.5)
 
@@ -53,6 +56,7 @@ class Hits(NamedTuple):
     """One entry per term found, and the number of ``tokens`` in each text."""
 
     text: np.ndarray
+    place: np.ndarray
     term: np.ndarray
     misspelled: np.ndarray
     context: np.ndarray
@@ -61,8 +65,21 @@ class Hits(NamedTuple):
     def features(self, weights: np.ndarray) -> np.ndarray:
         """Per text: 1, the log of the evidence that hits of these weights give, and of length."""
         evidence = np.bincount(self.text, weights * self.context, len(self.tokens))
-        ones = np.ones(len(self.tokens))
-        return np.column_stack([ones, np.log1p(evidence), np.log1p(self.tokens / 100)])
+        return _features(evidence, self.tokens)
+
+    def passage_features(self, weights: np.ndarray) -> np.ndarray:
+        """The :meth:`features` of each text's passage with the most evidence."""
+        apart = self.place + PASSAGE_TOKENS * self.text
+        ends = np.searchsorted(apart, apart + PASSAGE_TOKENS)
+        bounds = np.column_stack([np.arange(len(apart)), ends]).ravel()
+        sums = np.add.reduceat(np.append(weights * self.context, 0), bounds)[::2]
+        evidence = np.zeros(len(self.tokens))
+        np.maximum.at(evidence, self.text, sums)
+        return _features(evidence, np.minimum(self.tokens, PASSAGE_TOKENS))
+
+
+def _features(evidence: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(tokens)), np.log1p(evidence), np.log1p(tokens / 100)])
 
 
 def _context_factors(tokens: Words, places: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -103,7 +120,7 @@ def find_hits(texts: pa.Array, words: tuple[str, ...], max_edits: int) -> Hits:
     places = np.repeat(places, counts[codes])
     rows = np.searchsorted(tokens.offsets, places, side="right") - 1
     context = _context_factors(tokens, places, rows)
-    return Hits(rows, terms[found], distances[found] > 0, context, tokens.lengths)
+    return Hits(rows, places, terms[found], distances[found] > 0, context, tokens.lengths)
 
 
 @dataclass(frozen=True)
@@ -121,9 +138,10 @@ class ToxicityModel:
         """The probability that each text is toxic. It is 0 if there is no evidence at all."""
         hits = find_hits(texts, tuple(term.word for term in self.terms), self.max_edits)
         weights = np.array([term[1:] for term in self.terms]).reshape(-1, 2)
-        features = hits.features(weights[hits.term, hits.misspelled.astype(int)])
-        scores = np.exp(-np.logaddexp(0, -features @ self.calibration))
-        return pa.array(np.where(features[:, 1] > 0, scores, 0.0))
+        found = weights[hits.term, hits.misspelled.astype(int)]
+        whole, passage = hits.features(found), hits.passage_features(found)
+        logits = (np.stack([whole, passage]) * self.calibration).sum(2).max(0)
+        return pa.array(np.where(whole[:, 1] > 0, np.exp(-np.logaddexp(0, -logits)), 0.0))
 
     def prediction(self, text: str = "text") -> Column:
         """:meth:`score` as a column. The lexicon reaches each executor once."""

@@ -74,6 +74,12 @@ def test_quotation_counts_less_than_abuse():
     assert addressed > plain >= between >= THRESHOLD > quoted > reported
 
 
+def test_an_abusive_passage_is_not_diluted_by_a_long_text():
+    filler = prose(1, 4000)
+    together, apart = _scores(f"{filler} " * 5 + "oaf " * 4, " oaf ".join([filler] * 5))
+    assert together >= THRESHOLD > apart
+
+
 def test_odd_rows_and_clashing_columns(spark, odd_docs, no_docs):
     late_abuse = documents(spark, [(50, prose(1, 20_000) + " you oaf" * 20)])
     docs = odd_docs.union(late_abuse).withColumn("score", F.lit("old"))
