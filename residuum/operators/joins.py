@@ -200,4 +200,6 @@ def prefilter(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     It spares a large table its shuffles when only a small batch is going to be joined to it.
     """
     keys = other.select(column(key))
-    return df.join(keys, key, "left_semi") if _will_broadcast(keys) else df
+    if not _will_broadcast(keys):
+        return df
+    return df.join(keys, key, "left_semi").selectExpr(*map(quoted, df.columns))
