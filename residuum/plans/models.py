@@ -247,7 +247,7 @@ def error_segment_tree(
     depth: int = 4,
     min_share: float = 0.01,
 ) -> DataFrame:
-    """Grow a tree on train whose segments show error drivers that act together or past a threshold.
+    """Grow a tree on train whose segments show features that act only together or past a threshold.
 
     Each node has its split and its rows' number and mean error, on train and on validate. Saves the
     fitted ``tree``.

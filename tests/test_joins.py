@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from residuum.operators import joins
 from residuum.operators.joins import Salting, hot_keys, lookup_join, skew_join
+from residuum.operators.one_vs_rest import one_vs_rest_levene
 from residuum.operators.per_key import (
     first_per_key,
     join_latest,
@@ -16,8 +17,9 @@ from residuum.operators.per_key import (
     latest_per_key,
     nulls_last,
 )
+from residuum.operators.quantiles import grouped_quantiles
 from residuum.sources.scratch import literal_table
-from tests.support import NO_BROADCASTS, frame, plan_of, rows_of, settings
+from tests.support import NO_BROADCASTS, assert_same_rows, frame, plan_of, rows_of, settings
 
 HOT = 7
 FACTS = [
@@ -152,3 +154,15 @@ def test_one_row_per_key_follows_the_order_of_nulls(spark):
     assert sorted(rows_of(first_per_key(df, "key", ["day"]))) == [rows[1], rows[3]]
     counted = last_per_key(df, "key", ["day"], F.count("*").alias("n"))
     assert sorted(rows_of(counted)) == [(*rows[2], 3), (*rows[3], 1)]
+
+
+def test_group_figures_are_the_same_when_their_lookups_are_salted(spark, monkeypatch):
+    def figures():
+        medians = grouped_quantiles(df, "g", "x", {"median": 0.5})
+        return one_vs_rest_levene(df, "g", "x").join(medians, "g").toArrow()
+
+    df = spark.range(4000).selectExpr("least(id % 5, 2) AS g", "1000 + sqrt(id) / 100 AS x")
+    expected = rows_of(figures())
+    monkeypatch.setattr("residuum.operators.joins.SMALL_LOOKUP_BYTES", -1)
+    with settings(spark, NO_BROADCASTS):
+        assert_same_rows(figures(), expected)
