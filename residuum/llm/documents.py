@@ -43,7 +43,7 @@ def attach(docs: DataFrame, key: Column, findings: DataFrame, name: str) -> Data
     found = findings.select(F.col("document").alias(found_key), F.struct("*").alias(name))
     if estimated_bytes(findings) <= SMALL_FINDINGS_BYTES:
         found = F.broadcast(found)
-    return docs.join(found, key == F.col(found_key), "left").drop(found_key)
+    return docs.withColumn(found_key, key).join(found, found_key, "left").drop(found_key)
 
 
 def in_fold(folds: int, fold: int, id_column: str = "doc_id") -> Column:

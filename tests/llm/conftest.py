@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pytest
 from pyspark.sql import DataFrame
 
 from residuum.llm.jobs import BYTE_RANKS
 from residuum.llm.subwords import vocabulary_path
 from tests.llm.corpus import ODD_ROWS, documents
+from tests.support import NO_BROADCASTS, settings
 
 
 @pytest.fixture(scope="session")
@@ -26,3 +29,12 @@ def no_docs(spark) -> DataFrame:
 def ranks_path() -> str:
     """The byte-level vocabulary."""
     return vocabulary_path(BYTE_RANKS)
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch) -> Iterator[None]:
+    """No table passes a size check, so every join takes its shuffled and salted path."""
+    monkeypatch.setattr("residuum.llm.documents.SMALL_FINDINGS_BYTES", -1)
+    monkeypatch.setattr("residuum.operators.joins.SMALL_LOOKUP_BYTES", -1)
+    with settings(spark, NO_BROADCASTS):
+        yield

@@ -70,7 +70,7 @@ def test_long_repetitive_texts_are_aligned_whole():
         assert common_lines(later, [30] * size, earlier, 20) == everything
 
 
-def test_planted_passages_agree_with_brute_force(spark):
+def test_planted_passages_agree_with_brute_force(spark, as_if_large):
     draw = random.Random(0)
     passages = [prose(1, 60), "\n".join(prose(2, 60).split()), f"{prose(3, 30)}\n\n{prose(4, 30)}"]
 

@@ -81,7 +81,7 @@ def test_components_of_a_long_path_and_a_hub(spark):
     assert sorted(found) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
 
 
-def test_groups_around_the_threshold_agree_with_brute_force(spark):
+def test_groups_around_the_threshold_agree_with_brute_force(spark, as_if_large):
     draw = random.Random(0)
 
     def edited(words, edits):

@@ -25,7 +25,7 @@ def _judge(spark, urls, rules, **options):
     return [(r.host, r.path, r.rule, r.verdict) for r in sorted(judged.collect())]
 
 
-def test_many_nested_rules_agree_with_brute_force(spark):
+def test_many_nested_rules_agree_with_brute_force(spark, as_if_large):
     draw = random.Random(1)
 
     def address(most):
