@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,9 @@ BATCH_BYTES = 4 * 2**20
 
 _PACKAGE = Path(__file__).parents[1]
 _supplied_applications: set[str] = set()
+_resident: dict[tuple, object] = {}
+
+Built = TypeVar("Built")
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -44,6 +49,19 @@ def prepare_workers(spark: SparkSession) -> None:
         _supplied_applications.add(context.applicationId)
 
 
+def resident(build: Callable[..., Built], *arguments: Hashable) -> Built:
+    """``build(*arguments)``, kept in this process until something else is asked for.
+
+    A worker thus builds its tokenizer or automaton once for many tasks, but does not carry those of
+    earlier stages along.
+    """
+    if (built := _resident.get((build, arguments))) is None:
+        _resident.clear()
+        gc.collect()
+        built = _resident[build, arguments] = build(*arguments)
+    return built
+
+
 def chunks(texts: pa.Array, size: int) -> Iterator[pa.Array]:
     """Consecutive slices of about ``size`` bytes. No text is cut, and even a short one counts."""
     weights = np.maximum(pc.binary_length(texts).to_numpy(), 256)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Sequence
 
 import numpy as np
@@ -18,6 +19,9 @@ CHARACTERS_PER_EDIT = 4
 # Beyond this many transitions the automaton forgets its states and builds them again as needed.
 _MAX_TRANSITIONS = 2**23
 
+# A state packs each node with its edits, which must be fewer than this.
+_EDIT_CODES = 8
+
 _DEAD, _START, _UNBUILT = 0, 1, -1
 
 
@@ -30,6 +34,8 @@ class FuzzyLexicon:
     """
 
     def __init__(self, terms: Sequence[str], max_edits: int = 1) -> None:
+        if not 0 <= max_edits < _EDIT_CODES:
+            raise ValueError(f"max_edits must be from 0 to {_EDIT_CODES - 1}")
         plain = [term.translate(str.maketrans(LOOK_ALIKES)) for term in terms]
         symbols = {letter: n for n, letter in enumerate(sorted(set("".join(plain))), start=1)}
         self._symbols = np.zeros(0x110000, np.int32)
@@ -57,8 +63,8 @@ class FuzzyLexicon:
         self._endings.setdefault(path[-1], (number, tolerated))
 
     def _forget(self) -> None:
-        self._numbers: dict[tuple, int] = {}
-        self._states: list[tuple] = []
+        self._numbers: dict[bytes, int] = {}
+        self._states: list[bytes] = []
         self._table = np.full((256, self._width), _UNBUILT, np.int32)
         self._accepted = np.full((256, 2), -1, np.int32)
         self._state([])
@@ -72,8 +78,8 @@ class FuzzyLexicon:
                 fewest[node] = edits
                 if edits < self._most_edits[node]:
                     reached.extend((child, edits + 1) for child in self._children[node].values())
-        nodes = tuple(sorted(fewest))
-        state = (nodes, bytes(map(fewest.get, nodes)))
+        nodes = sorted(fewest)
+        state = array("I", [node * _EDIT_CODES + fewest[node] for node in nodes]).tobytes()
         number = self._numbers.setdefault(state, len(self._states))
         if number == len(self._states):
             self._states.append(state)
@@ -87,7 +93,8 @@ class FuzzyLexicon:
 
     def _build(self, state: int, symbol: int) -> None:
         reached = []
-        for node, edits in zip(*self._states[state]):
+        for code in array("I", self._states[state]):
+            node, edits = divmod(code, _EDIT_CODES)
             children = self._children[node]
             if symbol in children:
                 reached.append((children[symbol], edits))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from residuum.llm.arrays import (
     to_lists,
     to_struct,
 )
-from residuum.llm.batches import map_texts
+from residuum.llm.batches import map_texts, resident
 from residuum.llm.cutting_stock import plan_bins
 from residuum.llm.documents import spare_name, text_of
 from residuum.llm.subwords import BatchEncoder
@@ -34,7 +33,6 @@ SEQUENCE_TOKENS = 2048
 _PIECE_FIELDS = {"piece": "int", "start": "long", "length": "long", "ids": "binary"}
 
 
-@lru_cache(maxsize=1)
 def _load_encoder(tokenizer_path: str) -> BatchEncoder:
     return BatchEncoder(Tokenizer.from_file(tokenizer_path))
 
@@ -55,7 +53,7 @@ def cut_into_pieces(
     """
 
     def cut(texts: pa.Array) -> pa.ListArray:
-        ids, offsets = from_lists(_load_encoder(tokenizer_path).encode(texts))
+        ids, offsets = from_lists(resident(_load_encoder, tokenizer_path).encode(texts))
         ended = np.insert(ids, offsets[1:], end_id).astype("<u4")
         sizes = np.diff(offsets) + 1
         counts = -(-sizes // capacity)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from residuum.llm.arrays import offsets_of, runs
-from residuum.llm.batches import map_texts
+from residuum.llm.batches import map_texts, resident
 from residuum.llm.documents import text_of
 from residuum.llm.fuzzy_lexicon import FuzzyLexicon
 from residuum.llm.words import Words, split_words
@@ -41,8 +40,6 @@ PASSAGE_TOKENS = 500
 # Until labels say otherwise, one sure term makes a sentence toxic, and two or three a page.
 DEFAULT_CALIBRATION = (-2.5, 6.0, -1.5)
 
-_automaton = lru_cache(maxsize=1)(FuzzyLexicon)
-
 
 class Term(NamedTuple):
     """A lower-case word, and the evidence from 0 to 1 that it and its misspellings give."""
@@ -110,7 +107,8 @@ def find_hits(texts: pa.Array, words: tuple[str, ...], max_edits: int) -> Hits:
     """All places where the texts have one of the words, or something within a few edits of it."""
     tokens = split_words(pc.utf8_lower(texts))
     parts = pc.split_pattern_regex(tokens.distinct, BETWEEN_WORDS)
-    terms, distances = _automaton(words, max_edits).match(pc.utf8_trim(parts.flatten(), "*"))
+    lexicon = resident(FuzzyLexicon, words, max_edits)
+    terms, distances = lexicon.match(pc.utf8_trim(parts.flatten(), "*"))
     matched = np.flatnonzero(terms >= 0)
     counts = np.bincount(parts.value_parent_indices().to_numpy()[matched], minlength=len(parts))
 
