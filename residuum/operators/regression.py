@@ -158,7 +158,9 @@ class Design:
             for j in np.flatnonzero(gram.diagonal()):
                 pull = moment[j] - gram[j] @ weights + gram[j, j] * weights[j]
                 weights[j] = (pull - np.clip(pull, -alpha, alpha)) / gram[j, j]
-            if np.abs(weights - previous).max() <= _LASSO_TOLERANCE * np.abs(weights).max():
+            # A weight that barely survives the penalty still carries the moments' rounding error.
+            size = np.abs([weights, moment]).max()
+            if np.abs(weights - previous).max() <= _LASSO_TOLERANCE * size:
                 return self._model(self.terms, weights)
         raise RuntimeError(f"The lasso did not converge in {_LASSO_MAX_SWEEPS} sweeps")
 
