@@ -1,13 +1,13 @@
-"""The task-side half of :func:`residuum.operators.seeding.seed_centres`.
+"""The task-side half of fitting k-means: the passes that draw seeds, and Lloyd's steps.
 
-The distances to hundreds of candidates are far beyond what Spark compiles well as an expression.
-On Arrow batches they are one matrix product.
+The distances to dozens of centres are beyond what Spark compiles well as an expression, and every
+step would compile them anew. On Arrow batches they are a few array operations.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +34,9 @@ def _nearest(points: np.ndarray, candidates: np.ndarray) -> np.ndarray:
 def sweep(
     candidates: np.ndarray, draws: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Reduce a partition of (weight, waiting time, coordinates) to rows of four kinds of columns.
+    """Reduce a partition of (weight, waiting time, coordinates) to one row per candidate or draw.
 
-    They are an order, a weight, a cost and coordinates. Each candidate has a negative order, and
+    Those have an order, a weight, a cost and coordinates. Each candidate has a negative order, and
     the sums of weight, cost and offset over the points nearest to it. Each drawn point has its
     waiting time divided by its cost as order, so that the first ones are a sample by cost.
     """
@@ -59,3 +59,25 @@ def sweep(
         drawn = np.vstack([drawn, entrants])
         drawn = drawn[drawn[:, 0].argsort()[:draws]]
     yield pa.record_batch({f"c{n}": values for n, values in enumerate(np.vstack([sums, drawn]).T)})
+
+
+def assign(
+    models: Sequence[tuple[list[int], np.ndarray]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Reduce a partition of (weight, coordinates) to one row per centre of each model in turn.
+
+    A model is the places of its coordinates, and its centres. A row has the centre's running number
+    and the sums of weight, squared distance and coordinates. The earlier centre wins a tie.
+    """
+    sums = None
+    for batch in batches:
+        weight, *axes = (values.to_numpy() for values in batch.columns)
+        weighted, parts = [weight * axis for axis in axes], []
+        for places, centres in models:
+            distances = sum((axes[n] - along[:, None]) ** 2 for n, along in zip(places, centres.T))
+            nearest, amounts = distances.argmin(axis=0), [weight, weight * distances.min(axis=0)]
+            parts.append([np.bincount(nearest, x, len(centres)) for x in amounts + weighted])
+        sums = np.hstack(parts) + (0 if sums is None else sums)
+    if sums is not None:
+        columns = [np.arange(sums.shape[1], dtype=float), *sums]
+        yield pa.record_batch({f"c{n}": values for n, values in enumerate(columns)})

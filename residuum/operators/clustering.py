@@ -1,7 +1,7 @@
-"""K-means as DataFrame aggregations.
+"""K-means on DataFrames.
 
-One step of Lloyd's algorithm is a projection to the nearest centre and a grouped mean, so only k
-sums per task are shuffled. Unlike with MLlib's ``KMeans``, several models share each pass, given
+In one step of Lloyd's algorithm each task sums its rows by their nearest centre, so only k sums
+per task are shuffled. Unlike with MLlib's ``KMeans``, several models share each pass, given
 centres can be the start, and the result does not depend on how the rows are partitioned.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from residuum.functions.columns import column, prefix_label, quoted, sql_double
+from residuum.operators import _kmeans_kernel
 from residuum.operators.histograms import value_ranges
 from residuum.operators.scaling import Scaler
 from residuum.operators.seeding import WEIGHT, seed_centres
@@ -114,24 +116,22 @@ class _Assignment(NamedTuple):
 
 def _assign(points: DataFrame, models: Mapping[int, _Model]) -> dict[int, _Assignment]:
     """Give every row to its nearest centre, in all models at once."""
-    axes, names = [quoted(name) for name in points.columns], points.drop(WEIGHT).columns
-    totals = [F.expr(f"sum({WEIGHT} * {x})") for x in ["1", "_distance", *map(quoted, names)]]
-    distances = [f"{model.distances_sql()} AS _d{key}" for key, model in models.items()]
-    choices = ", ".join(f"{key}, {_nearest_sql(f'_d{key}')}, array_min(_d{key})" for key in models)
-    clusters = (
-        points.selectExpr(*axes, *distances)
-        .selectExpr(*axes, f"stack({len(models)}, {choices}) AS (_model, _cluster, _distance)")
-        .groupBy("_model", "_cluster")
-        .agg(*totals)
+    names = points.drop(WEIGHT).columns
+    placed = [(list(map(names.index, model.features)), model.centres) for model in models.values()]
+    figures = [f"c{place}" for place in range(len(names) + 3)]
+    inputs = points.select(F.col(WEIGHT).cast("double"), *map(column, names)).toDF(*figures[2:])
+    parts = inputs.mapInArrow(
+        partial(_kmeans_kernel.assign, placed), ", ".join(f"{name} double" for name in figures)
     )
-    sizes = {key: [0] * len(model.centres) for key, model in models.items()}
-    means = {key: model.centres.copy() for key, model in models.items()}
-    inertia = dict.fromkeys(models, 0.0)
-    for key, cluster, size, distance, *sums in clusters.collect():
-        sizes[key][cluster] = size
-        means[key][cluster] = [sums[names.index(name)] / size for name in models[key].features]
-        inertia[key] += distance
-    return {key: _Assignment(sizes[key], means[key], inertia[key]) for key in models}
+    ends = np.cumsum([len(centres) for _, centres in placed])
+    totals, found = np.zeros((ends[-1], len(names) + 2)), {}
+    for number, *sums in parts.groupBy("c0").sum(*figures[1:]).collect():
+        totals[int(number)] = sums
+    for key, (places, centres), own in zip(models, placed, np.split(totals, ends)):
+        sizes, sums = own[:, :1], own[:, 2:][:, places]
+        means = np.divide(sums, sizes, out=centres.copy(), where=sizes > 0)
+        found[key] = _Assignment(sizes.ravel().astype(int).tolist(), means, float(own[:, 1].sum()))
+    return found
 
 
 def _scaled_points(df: DataFrame, scaler: Scaler) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from residuum.functions.columns import column
-from residuum.operators import _seeding_kernel
+from residuum.operators import _kmeans_kernel
 
 WEIGHT = "_weight"
 STARTS = 12
@@ -61,7 +61,7 @@ def _sweep(
     names = [f"c{place}" for place in range(len(features) + 3)]
     inputs = points.select(F.col(WEIGHT).cast("double"), wait, *map(column, features))
     parts = inputs.toDF(*names[1:]).mapInArrow(
-        partial(_seeding_kernel.sweep, candidates, draws), ", ".join(f"{n} double" for n in names)
+        partial(_kmeans_kernel.sweep, candidates, draws), ", ".join(f"{n} double" for n in names)
     )
     first = parts.groupBy("c0").sum(*names[1:]).orderBy("c0").limit(len(candidates) + draws)
     rows = np.array(first.collect())[:, 1:]
