@@ -13,16 +13,20 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from residuum.llm.arrays import offsets_of, owners, runs
 
-# Logits are clipped to this size. That keeps every softmax finite without a search for its maximum.
-_LARGEST_LOGIT = 25
+# Logits are kept in bits, as powers of 2 are cheaper than those of e.
+_BITS_PER_NAT = math.log2(math.e)
+
+# Products over this many windows at a time are small enough for BLAS to skip repacking them.
+_WINDOWS_PER_BLOCK = 16
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """A window has ``window`` positions. It predicts at its last ``stride`` and only reads the rest."""
+    """Of a window's ``window`` positions, the last ``stride`` predict and the rest are context."""
 
     inputs: int = 4096
     outputs: int = 64
@@ -30,6 +34,10 @@ class Architecture:
     window: int = 32
     stride: int = 24
 
+    def __post_init__(self) -> None:
+        if self.width % 2 or not 0 < self.stride <= self.window:
+            raise ValueError("The width must be even, and the stride within the window")
+
     @property
     def overlap(self) -> int:
         """The positions that a window shares with the one before."""
@@ -37,7 +45,7 @@ class Architecture:
 
     @property
     def shapes(self) -> list[tuple[int, ...]]:
-        """Of the embeddings, the query matrix, the distance bias, the output matrix and its bias."""
+        """Of the embeddings, query matrix, distance bias, output matrix and output bias."""
         return [
             (self.inputs, self.width),
             (self.width, self.width),
@@ -47,7 +55,7 @@ class Architecture:
         ]
 
     def initial_weights(self, output_shares: np.ndarray, seed: int) -> np.ndarray:
-        """All weights as one vector. They start out favouring near positions and frequent outputs."""
+        """All weights as one vector, at first favouring near positions and frequent outputs."""
         random = np.random.default_rng(seed)
         embeddings, query, _, output, _ = (random.normal(size=shape) for shape in self.shapes)
         nearness = -0.7 * np.abs(np.arange(self.window) - 1).clip(max=8)
@@ -64,7 +72,9 @@ class Windows(NamedTuple):
     row: np.ndarray
 
 
-def cut_windows(ids: np.ndarray, offsets: np.ndarray, boundary: int, shape: Architecture) -> Windows:
+def cut_windows(
+    ids: np.ndarray, offsets: np.ndarray, boundary: int, shape: Architecture
+) -> Windows:
     """Overlapping windows that predict each id of each text, and then ``boundary``, exactly once.
 
     Before its start, a text reads as a run of ``boundary``.
@@ -76,7 +86,7 @@ def cut_windows(ids: np.ndarray, offsets: np.ndarray, boundary: int, shape: Arch
     padded[runs(starts[:-1] + shape.overlap + 1, lengths)] = ids
 
     row, advance = owners(counts), runs(0, counts) * shape.stride
-    spans = np.lib.stride_tricks.sliding_window_view(padded, shape.window + 1)[starts[row] + advance]
+    spans = sliding_window_view(padded, shape.window + 1)[starts[row] + advance]
     counted = np.arange(shape.stride) <= (lengths[row] - advance)[:, None]
     return Windows(spans[:, :-1], spans[:, shape.overlap + 1 :], counted, row)
 
@@ -90,60 +100,102 @@ class Network:
         self.embeddings, self.query, self.distance_bias, self.output, self.output_bias = (
             part.reshape(dimensions) for part, dimensions in zip(parts, shape.shapes)
         )
-        # Attention is laid out as keys by queries, as NumPy sums fastest across rows.
+        # Attention is laid out as keys by queries.
         self._distances = shape.overlap + np.arange(shape.stride) - np.arange(shape.window)[:, None]
+        self._pairs = np.arange(self.embeddings.size // 2).reshape(shape.inputs, -1)
+
+    def _by_window(self, blocks: np.ndarray) -> np.ndarray:
+        """A view of each block's features by positions as one such matrix per window."""
+        return blocks.reshape(*blocks.shape[:2], -1, self.shape.stride).swapaxes(1, 2)
 
     def _forward(self, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Figures per position are kept in blocks of long rows, on which NumPy's loops are fastest.
+
+        The rows of ``hidden`` are the own embedding, what attention gathered, and a 1 for the bias.
+        Attention and odds stay unnormalised, and come with their totals.
+        """
+        width, overlap = self.shape.width, self.shape.overlap
+        symbols = symbols.reshape(-1, math.gcd(len(symbols), _WINDOWS_PER_BLOCK), self.shape.window)
         keys = self.embeddings.take(symbols, axis=0)
-        own = self.embeddings.take(symbols[:, self.shape.overlap :], axis=0)
-        queries = (own.reshape(-1, self.shape.width) @ self.query).reshape(own.shape)
-        attention = _clipped_exp(keys @ queries.swapaxes(1, 2))
-        attention *= np.exp(self.distance_bias[self._distances]) * (self._distances >= 0)
-        attention *= 1 / (np.ones((1, self.shape.window), keys.dtype) @ attention)
-        gathered = attention.swapaxes(1, 2) @ keys
-        hidden = np.concatenate([own, gathered], axis=2).reshape(-1, 2 * self.shape.width)
-        logits = self.output @ hidden.T
-        logits += self.output_bias
-        return keys, queries, attention, hidden, _clipped_exp(logits)
+        own = self.embeddings.take(symbols[..., overlap:].reshape(len(symbols), -1), axis=0)
+        hidden = np.empty((len(own), 2 * width + 1, own.shape[1]), keys.dtype)
+        hidden[:, :width], hidden[:, -1] = own.mT, 1
+
+        scores = keys @ self._by_window(_BITS_PER_NAT * self.query.T @ hidden[:, :width])
+        mask = np.exp(self.distance_bias)[self._distances] * (self._distances >= 0)
+        attention, attention_totals = _odds(scores, mask)
+        attention_totals = attention_totals.reshape(len(own), 1, -1)
+        np.matmul(keys.mT, attention, out=self._by_window(hidden[:, width:-1]))
+        hidden[:, width:-1] *= 1 / attention_totals
+
+        logits = _BITS_PER_NAT * np.hstack([self.output, self.output_bias]) @ hidden
+        return keys, own, attention, attention_totals, hidden, *_odds(logits)
 
     def log_probabilities(self, symbols: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log of each target's probability, for a batch of windows."""
-        odds = self._forward(symbols)[-1]
-        chosen = odds[targets.ravel(), np.arange(targets.size)]
-        return np.log(chosen / odds.sum(0)).reshape(targets.shape)
+        *_, odds, totals = self._forward(symbols)
+        shares = odds.take(_cells(targets, odds)) / totals.ravel()
+        return np.log(np.maximum(shares, np.finfo(shares.dtype).tiny)).reshape(targets.shape)
 
     def gradient(self, symbols: np.ndarray, targets: np.ndarray, counted: np.ndarray) -> np.ndarray:
         """Of the negative sum of the counted log probabilities, laid out like the weights."""
-        width, overlap = self.shape.width, self.shape.overlap
-        keys, queries, attention, hidden, d_logits = self._forward(symbols)
-        d_logits *= counted.ravel() / d_logits.sum(0)
-        d_logits[targets.ravel(), np.arange(targets.size)] -= counted.ravel()
-
-        d_own = d_logits.T @ self.output[:, :width]
-        d_gathered = (d_logits.T @ self.output[:, width:]).reshape(queries.shape)
-        d_scores = keys @ d_gathered.swapaxes(1, 2)
-        d_scores -= np.ones((1, self.shape.window), keys.dtype) @ (d_scores * attention)
+        keys, own, attention, attention_totals, hidden, d_logits, totals = self._forward(symbols)
+        width, counted = self.shape.width, counted.reshape(totals.shape).astype(keys.dtype)
+        d_logits *= counted / totals
+        d_logits.ravel()[_cells(targets, d_logits)] -= counted.ravel()
+        d_output = (d_logits @ hidden.mT).sum(0)
+
+        d_hidden = self.output.T @ d_logits
+        d_gathered = d_hidden[:, width:] * (1 / attention_totals)
+        d_scores = keys @ self._by_window(d_gathered)
+        d_scores -= self._by_window((d_gathered * hidden[:, width:-1]).sum(1, keepdims=True))
         d_scores *= attention
-        d_queries = (d_scores.swapaxes(1, 2) @ keys).reshape(-1, width)
-        d_keys = attention @ d_gathered + d_scores @ queries
-        d_keys[:, overlap:] += (d_own + d_queries @ self.query.T).reshape(queries.shape)
-
-        d_embeddings = np.zeros(self.embeddings.size, keys.dtype)
-        cells = np.add.outer(symbols.astype(np.intp) * width, np.arange(width))
-        np.add.at(d_embeddings, cells.ravel(), d_keys.ravel())
-        by_distance = np.bincount(self._distances.clip(0).ravel(), d_scores.sum(0).ravel())
+        d_queries = d_hidden[:, width:]
+        np.matmul(keys.mT, d_scores, out=self._by_window(d_queries))
+
+        itself, positions = np.eye(width, dtype=keys.dtype), (*keys.shape[:2], -1, width)
+        d_keys = attention @ (d_gathered.mT @ itself).reshape(positions)
+        d_keys += d_scores @ (own @ self.query).reshape(positions)
+        d_own = d_hidden.mT @ np.vstack([itself, self.query.T])
+        d_keys[..., self.shape.overlap :, :] += d_own.reshape(positions)
         parts = [
-            d_embeddings,
-            hidden[:, :width].T @ d_queries,
-            by_distance,
-            d_logits @ hidden,
-            d_logits.sum(1),
+            self._sum_by_symbol(symbols, d_keys),
+            (d_queries @ own).sum(0).T,
+            np.bincount(self._distances.clip(0).ravel(), d_scores.sum((0, 1)).ravel()),
+            d_output[:, :-1],
+            d_output[:, -1],
         ]
         return np.concatenate([part.ravel() for part in parts], dtype=keys.dtype)
 
+    def _sum_by_symbol(self, symbols: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Reading two numbers as one complex one halves the scattered additions."""
+        sums = np.zeros(self._pairs.size, np.result_type(rows, np.complex64))
+        np.add.at(sums, self._pairs.take(symbols, axis=0).ravel(), rows.view(sums.dtype).ravel())
+        return sums.view(rows.dtype)
+
 
-def _clipped_exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+def _cells(targets: np.ndarray, odds: np.ndarray) -> np.ndarray:
+    """Where each position's target lies in the flattened blocks of outputs by positions."""
+    blocks, outputs, length = odds.shape
+    rows = targets.reshape(blocks, length) + outputs * np.arange(blocks)[:, None]
+    return (rows * length + np.arange(length)).ravel()
+
+
+def _odds(bits: np.ndarray, mask: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The numerators and denominators of a softmax down each column.
+
+    Each column's maximum is sought and subtracted only if the plain powers leave the safe range.
+    """
+    ones = np.ones((1, bits.shape[-2]), bits.dtype)
+    with np.errstate(over="ignore", invalid="ignore"):
+        odds = np.exp2(bits)
+        totals = ones @ (odds if mask is None else np.multiply(odds, mask, out=odds))
+    if not 1e-18 < totals.min() <= totals.max() < 1e18:
+        with np.errstate(divide="ignore"):
+            masked = bits if mask is None else bits + np.log2(mask)
+        odds = np.exp2(masked - masked.max(-2, keepdims=True))
+        totals = ones @ odds
+    return odds, totals
 
 
 class Adam:
@@ -151,15 +203,22 @@ class Adam:
 
     def __init__(self, weights: np.ndarray, rate: float) -> None:
         self._weights, self._rate, self._steps = weights, rate, 0
-        self._mean, self._square = np.zeros_like(weights), np.zeros_like(weights)
+        self._sum, self._squares = np.zeros_like(weights), np.zeros_like(weights)
 
     def step(self, gradient: np.ndarray) -> None:
         """Move against the gradient. The rate falls with the root of the steps taken."""
         self._steps += 1
         # The offset keeps the moments of unused embeddings from decaying into slow subnormals.
-        gradient = gradient + 1e-12
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
+        work = gradient + 1e-12
+        self._sum *= 0.9
+        self._sum += work
+        self._squares *= 0.99
+        self._squares += np.square(work, out=work)
+
+        # The moments are kept as decayed sums. Their factors 0.1 and sqrt(0.01) cancel.
         unbiasing = math.sqrt(1 - 0.99**self._steps) / (1 - 0.9**self._steps)
-        rate = self._rate * unbiasing / math.sqrt(1 + self._steps / 200)
-        self._weights -= rate * self._mean / (np.sqrt(self._square) + 1e-2)
+        np.sqrt(self._squares, out=work)
+        work += 0.1
+        np.divide(self._sum, work, out=work)
+        work *= self._rate * unbiasing / math.sqrt(1 + self._steps / 200)
+        self._weights -= work

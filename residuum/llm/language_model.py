@@ -24,7 +24,7 @@ from residuum.llm.attention import Adam, Architecture, Network, Windows, cut_win
 from residuum.llm.batches import BATCH_BYTES, chunks, map_partitions, map_texts
 from residuum.llm.byte_bpe import read_ranks
 from residuum.llm.documents import spare_name, text_of
-from residuum.llm.subwords import expand
+from residuum.llm.subwords import SegmentMemory, expand
 from residuum.llm.word_counts import COMMON_WORDS, END, TALLY_SCHEMA, WordCounts, lower_words
 from residuum.llm.words import Words
 
@@ -32,8 +32,7 @@ from residuum.llm.words import Words
 # weights can be averaged only while the tasks agree on what the embedding's directions mean.
 SCHEDULE = ((1, 0.03), (3, 0.02), (12, 0.01))
 
-_TRAINING_WINDOWS = 128
-_SCORING_WINDOWS = 64
+_WINDOWS_PER_STEP = 128
 
 
 class Speller:
@@ -47,6 +46,7 @@ class Speller:
         self._sizes, self.opens_word = np.zeros(self.boundary, int), np.zeros(self.boundary, bool)
         for token, number in ranks.items():
             self._sizes[number], self.opens_word[number] = len(token), token.startswith(b" ")
+        self.recall = SegmentMemory(self.spell).look_up
 
     def spell(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word."""
@@ -100,17 +100,21 @@ class SubwordModel:
     def windows(self, words: Words) -> Windows:
         """The overlapping windows over the ids of each text."""
         speller = load_speller(self.ranks_path)
-        ids = expand(speller.spell(words.distinct), words.codes, words.offsets)
+        ids = expand(speller.recall(words.distinct), words.codes, words.offsets)
         return cut_windows(*from_lists(ids), speller.boundary, self.shape)
 
+    def _examples(self, windows: Windows, some: slice | np.ndarray) -> tuple[np.ndarray, ...]:
+        return self.symbols.take(windows.read[some]), self.classes.take(windows.predicted[some])
+
     def score(self, words: Words) -> np.ndarray:
         """The log10 probability of each text, with its end."""
         network, windows = Network(self.shape, self.weights), self.windows(words)
         sums = np.zeros(len(windows.row))
-        for first in range(0, len(sums), _SCORING_WINDOWS):
-            read, predicted, counted, _ = (part[first : first + _SCORING_WINDOWS] for part in windows)
-            logs = network.log_probabilities(self.symbols[read], self.classes[predicted])
-            sums[first : first + len(read)] = (logs + self.log_shares[predicted]).sum(1, where=counted)
+        for first in range(0, len(sums), _WINDOWS_PER_STEP):
+            some = slice(first, first + _WINDOWS_PER_STEP)
+            logs = network.log_probabilities(*self._examples(windows, some))
+            shares = self.log_shares.take(windows.predicted[some])
+            sums[some] = np.einsum("ws,ws->w", logs + shares, windows.counted[some])
         return np.bincount(windows.row, sums) / math.log(10)
 
     def learn(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,13 +127,14 @@ class SubwordModel:
             for texts in chunks(batch["text"], BATCH_BYTES):
                 windows = self.windows(lower_words(texts))
                 order = random.permutation(len(windows.row))
-                for some in np.array_split(order, math.ceil(len(order) / _TRAINING_WINDOWS)):
-                    read, predicted, counted, _ = (part[some] for part in windows)
-                    optimiser.step(network.gradient(self.symbols[read], self.classes[predicted], counted))
+                for first in range(0, len(order), _WINDOWS_PER_STEP):
+                    some = order[first : first + _WINDOWS_PER_STEP]
+                    examples = self._examples(windows, some)
+                    optimiser.step(network.gradient(*examples, windows.counted[some]))
                 seen += windows.counted.sum()
         if seen:
-            index = np.arange(len(weights))
-            yield pa.record_batch({"index": index, "weight": weights, "seen": np.full_like(index, seen)})
+            index, sizes = np.arange(len(weights)), np.full(len(weights), seen)
+            yield pa.record_batch({"index": index, "weight": weights, "seen": sizes})
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ encoding the whole texts.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -51,25 +52,21 @@ def expand(pieces: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> pa.ListA
     return to_lists(values[runs(starts[codes], lengths)], offsets_of(lengths)[offsets])
 
 
-class BatchEncoder:
-    """Encodes with a tokenizer whose tokens never run on from other characters into white space."""
+class SegmentMemory:
+    """Remembers the ids that ``tokenize`` gave for the segments that came up most often."""
 
-    def __init__(self, tokenizer: Tokenizer, memory_bytes: int = MEMORY_BYTES) -> None:
-        self._tokenizer = tokenizer
+    def __init__(
+        self, tokenize: Callable[[pa.Array], pa.ListArray], memory_bytes: int = MEMORY_BYTES
+    ) -> None:
+        self._tokenize = tokenize
         self._memory_bytes = memory_bytes
-        self._segments = pa.array([], pa.binary())
+        self._segments = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
         self._uses = np.zeros(0)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each non-null text, with no special tokens added."""
-        data, offsets = from_bytes(texts)
-        starts = segment_starts(data, offsets)
-        coded = to_bytes(data, starts).dictionary_encode()
-        ids = self._look_up(coded.dictionary)
-        return expand(ids, coded.indices.to_numpy(), np.searchsorted(starts, offsets))
-
-    def _look_up(self, segments: pa.Array) -> pa.ListArray:
+    def look_up(self, segments: pa.Array) -> pa.ListArray:
+        """The ids of distinct strings."""
+        segments = segments.cast(pa.string())
         wanted = pc.index_in(self._segments, segments).fill_null(-1).to_numpy()
         rows = np.full(len(segments), -1)
         rows[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
@@ -88,8 +85,24 @@ class BatchEncoder:
             self._uses = self._uses[kept]
         return found
 
+
+class BatchEncoder:
+    """Encodes with a tokenizer whose tokens never run on from other characters into white space."""
+
+    def __init__(self, tokenizer: Tokenizer, memory_bytes: int = MEMORY_BYTES) -> None:
+        self._tokenizer = tokenizer
+        self._memory = SegmentMemory(self._tokenize, memory_bytes)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each non-null text, with no special tokens added."""
+        data, offsets = from_bytes(texts)
+        starts = segment_starts(data, offsets)
+        coded = to_bytes(data, starts).dictionary_encode()
+        ids = self._memory.look_up(coded.dictionary)
+        return expand(ids, coded.indices.to_numpy(), np.searchsorted(starts, offsets))
+
     def _tokenize(self, segments: pa.Array) -> pa.ListArray:
-        strings = segments.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        strings = segments.to_numpy(zero_copy_only=False).tolist()
         ids, lengths = [], np.zeros(len(strings), np.int64)
         for first in range(0, len(strings), _SEGMENTS_PER_CALL):
             some = strings[first : first + _SEGMENTS_PER_CALL]

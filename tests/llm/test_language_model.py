@@ -56,13 +56,15 @@ def test_windows_predict_each_id_once_from_the_ids_before_it():
             assert read.tolist() == ([8] * 3 + text + [8] * 6)[4 * place : 4 * place + 6]
 
 
-def test_batched_attention_equals_one_position_at_a_time():
-    network, windows = Network(SMALL, 2 * _weights()), _windows([3, 1, 4, 1, 5, 2, 6])
+@pytest.mark.parametrize("size", [2, 15])
+def test_batched_attention_equals_one_position_at_a_time(size):
+    network, windows = Network(SMALL, size * _weights()), _windows([3, 1, 4, 1, 5, 2, 6] * 3)
     found = network.log_probabilities(windows.read, windows.predicted)
     for (window, step), target in np.ndenumerate(windows.predicted):
         visible = network.embeddings[windows.read[window, : SMALL.overlap + step + 1]][::-1]
         query = visible[0] @ network.query
-        odds = np.exp(visible @ query + network.distance_bias[: len(visible)])
+        scores = visible @ query + network.distance_bias[: len(visible)]
+        odds = np.exp(scores - scores.max())
         hidden = np.concatenate([visible[0], odds @ visible / odds.sum()])
         logits = network.output @ hidden + network.output_bias[:, 0]
         assert found[window, step] == pytest.approx(logits[target] - np.logaddexp.reduce(logits))
