@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from residuum.functions.columns import column, count_present, quoted
@@ -101,16 +101,16 @@ class PresenceFlags:
         return F.expr(" + ".join(f"bit_count({word} & {mask}L)" for word, mask in masks.items()))
 
     def store(self, df: DataFrame, counted: Column | None = None) -> tuple[DataFrame, list[int]]:
-        """Write flagged rows to a scratch table, and take their census on the way.
+        """Write flagged rows to a scratch table, and take their census from it.
 
         The census is the number of rows that meet ``counted``, followed by how many of them have
         each column.
         """
-        marked = df.withColumn("_counted", F.lit(True) if counted is None else counted)
-        words, seen = self._words().items(), Observation()
-        tests = [f"_counted AND {word} & {bits[n]}L > 0" for word, bits in words for n in bits]
-        watched = marked.observe(seen, _census(["_counted", *tests]).alias("census"))
-        return materialize(watched.drop("_counted")), list(seen.get["census"])[1:]
+        stored, words = materialize(df), self._words().items()
+        tests = [f"{word} & {bits[name]}L > 0" for word, bits in words for name in bits]
+        rows = stored if counted is None else stored.where(counted)
+        [(census,)] = rows.agg(_census(tests)).collect()
+        return stored, census
 
     def dense_columns(self, census: Sequence[int], share: float) -> list[str]:
         """The flagged columns that have a value in at least ``share`` of a census's rows."""
