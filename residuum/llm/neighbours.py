@@ -144,8 +144,8 @@ def build_graph(
     """Index every row. Equal vectors share a node, so a flood of copies cannot crowd the graph.
 
     Each node starts with ``degree`` random neighbours. The descent ends with the first round that
-    replaces at most ``tolerance`` of the edges. A search needs no exact graph, and
-    :func:`measure_recall` tells whether it is good enough.
+    replaces at most ``tolerance`` of the edges. A :func:`search` needs no exact graph, as it makes
+    up for a rougher one with a wider beam.
 
     Rows without an id take no part, nor do vectors that are null, empty, zero, or hold a null or
     non-finite component, or whose length is not the most common one. An empty table gives an empty
@@ -233,6 +233,31 @@ def _answers(ended: DataFrame, graph: NeighbourGraph, count: int) -> DataFrame:
     return ended.select("search", "target").join(answers, "search")
 
 
+def _run_to_end(searches: DataFrame, graph: NeighbourGraph, beam_width: int) -> DataFrame:
+    """Advance every search until its frontier is empty."""
+    searches, going = materialize(searches), F.size("frontier") > 0
+    ended = searches.where(~going)
+    while not searches.where(going).isEmpty():
+        searches = _finish_round(_advance(searches.where(going), graph, beam_width))
+        ended = ended.union(searches.where(~going))
+    return ended
+
+
+def _restart(ended: DataFrame) -> DataFrame:
+    """Search again from each beam. Visits are forgotten, as a wider beam may keep those nodes."""
+    emptied = {name: F.slice(name, 1, 0) for name in ("beam", "visited")}
+    return ended.withColumn("frontier", F.col("beam.node")).withColumns(emptied)
+
+
+def _ranked(asked: DataFrame, ended: DataFrame, graph: NeighbourGraph, k: int) -> DataFrame:
+    """Each ``query_id`` with the ``k`` nearest other ids that the searches for it have found."""
+    answers = materialize(_answers(ended, graph, k + 1))
+    found = asked.join(answers, "target").select("query_id", F.inline("answers"))
+    others = found.where("id != query_id").groupBy("query_id", "id")
+    scores = others.agg(F.min("distance").alias("score"))
+    return materialize(_first(scores, k, ["query_id"], ["score", "id"]))
+
+
 def search(
     graph: NeighbourGraph,
     queries: DataFrame,
@@ -240,52 +265,65 @@ def search(
     id_column: str = "vec_id",
     vector: str = "embedding",
     beam_width: int = 400,
+    min_recall: float = 0.95,
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query, other than those with its own id.
 
-    Each search keeps the ``beam_width`` nearest nodes that it has seen, and follows their links
-    until none leads closer. The result has ``query_id``, ``rank`` from 1, the found id, and the
-    Euclidean distance as ``score``. Ties go to the smaller id, and repeated rows count once. If an
-    id has several vectors, the closest pair counts. Queries that could not be indexed get no rows.
+    Each search keeps a beam of the nearest nodes that it has seen, and follows their links until
+    none leads closer. The beam starts at ``beam_width`` and doubles until :func:`measure_recall`
+    gives ``min_recall``, or until it holds the whole graph and so is exact. The recall is estimated
+    on a sample of the queries; the default leaves a margin, so that all of them together reach 0.9.
+
+    The result has ``query_id``, ``rank`` from 1, the found id, and the Euclidean distance as
+    ``score``. Ties go to the smaller id, and repeated rows count once. If an id has several
+    vectors, the closest pair counts. Queries that could not be indexed get no rows.
     """
     asked = usable_vectors(queries, id_column, vector).where(F.size("vector") == graph.dimensions)
     asked = materialize(asked.distinct().toDF("query_id", "target"))
-    searches = materialize(_start(asked.select("target").distinct(), graph))
-    going = F.size("frontier") > 0
-    ended = searches.where(~going)
-    while not searches.where(going).isEmpty():
-        searches = _finish_round(_advance(searches.where(going), graph, max(beam_width, k + 1)))
-        ended = ended.union(searches.where(~going))
-
-    answers = materialize(_answers(ended, graph, k + 1))
-    found = asked.join(answers, "target").select("query_id", F.inline("answers"))
-    others = found.where("id != query_id").groupBy("query_id", "id")
-    scores = others.agg(F.min("distance").alias("score"))
-    best = _first(scores, k, ["query_id"], ["score", "id"])
-    return best.select("query_id", "rank", F.col("id").alias(id_column), "score")
+    searches, width = _start(asked.select("target").distinct(), graph), max(beam_width, k + 1)
+    while True:
+        ended = _run_to_end(searches, graph, width)
+        best = _ranked(asked, ended, graph, k)
+        if width >= graph.size or measure_recall(graph, best, k, targets=asked) >= min_recall:
+            return best.select("query_id", "rank", F.col("id").alias(id_column), "score")
+        searches, width = _restart(ended), 2 * width
 
 
 def measure_recall(
-    graph: NeighbourGraph, result: DataFrame, k: int = 10, probes: int = 200
+    graph: NeighbourGraph,
+    result: DataFrame,
+    k: int = 10,
+    probes: int = 200,
+    targets: DataFrame | None = None,
 ) -> float:
-    """The share of the true ``k`` nearest that a :func:`search` for indexed rows has found.
+    """The share of the true ``k`` nearest that a :func:`search` has found.
 
-    At most ``probes`` of its queries are held against every indexed row, batch by batch. A found
-    row is right if it is no farther than the true k-th. Without any neighbours the recall is 1.
+    At most ``probes`` of its queries are held against every indexed row, batch by batch. Their
+    vectors come from ``targets``, whose two columns are id and vector, or else from the indexed
+    rows. A found row is right if it is no farther than the true k-th id. Without any neighbours the
+    recall is 1.
     """
     chosen = result.select(F.col("query_id").alias("id")).distinct().orderBy(F.xxhash64("id"))
-    probed = graph.members.join(F.broadcast(chosen.limit(probes)), "id")
+    vectors = graph.members if targets is None else targets.toDF("id", "vector")
+    probed = vectors.join(F.broadcast(chosen.limit(probes)), "id")
     asked = probed.dropDuplicates(["id"]).collect()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = batch["vector"].flatten().to_numpy().reshape(len(batch), -1).astype(np.float64)
-            ids = batch["id"].to_numpy(zero_copy_only=False)
+            coded = batch["id"].dictionary_encode()
+            ids, owners = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
             for number, (own_id, target) in enumerate(asked):
-                least = np.sort(np.linalg.norm(points[ids != own_id] - target, axis=1))[:k]
-                yield pa.record_batch({"probe": np.full(len(least), number), "distance": least})
-
-    distances = map_partitions(scan, graph.members, "probe long, distance double")
+                closest = np.full(len(ids), np.inf)
+                np.minimum.at(closest, owners, np.linalg.norm(points - target, axis=1))
+                others = np.flatnonzero(ids != own_id)
+                least = others[closest[others].argsort()[:k]]
+                parts = [np.full(len(least), number), coded.dictionary.take(least), closest[least]]
+                yield pa.record_batch(parts, ["probe", "id", "distance"])
+
+    id_type = graph.members.schema["id"].dataType.simpleString()
+    scanned = map_partitions(scan, graph.members, f"probe long, id {id_type}, distance double")
+    distances = scanned.groupBy("probe", "id").agg(F.min("distance").alias("distance"))
     nearest = _first(distances, k, ["probe"], ["distance"])
     truth = nearest.groupBy("probe").agg(F.max("distance"), F.count("*"))
     limits = {asked[number].id: rest for number, *rest in truth.collect()}

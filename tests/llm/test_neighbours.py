@@ -47,6 +47,30 @@ def test_a_narrow_beam_on_clustered_data_reaches_the_recall_that_is_measured(spa
     assert measure_recall(graph, result) == pytest.approx(own)
 
 
+def test_a_beam_that_is_too_narrow_for_the_table_widens_until_the_recall_is_met(spark):
+    points = np.random.default_rng(0).normal(size=(1040, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    everything = list(enumerate(points.tolist()))
+    rows, strangers = everything[:1000], everything[1000:]
+    graph = build_graph(literal_table(spark, rows, SCHEMA), degree=8)
+    expected = {(one[0], one[2]) for one in _brute_force(rows, strangers, 10)}
+
+    def recall(**options):
+        result = search(graph, literal_table(spark, strangers, SCHEMA), beam_width=16, **options)
+        return len(expected & {(row.query_id, row.vec_id) for row in result.collect()}) / 400
+
+    assert recall() >= 0.95
+    assert recall(min_recall=0) < 0.9
+
+
+def test_recall_counts_an_id_with_several_vectors_once(spark):
+    rows = [(f"id{n}", [n + shift]) for n in range(1, 6) for shift in (0.0, 0.1)]
+    schema = "vec_id string, embedding array<double>"
+    graph = build_graph(literal_table(spark, [("id0", [0.5]), *rows], schema))
+    result = search(graph, literal_table(spark, [("id0", [0.5])], schema), k=4)
+    assert measure_recall(graph, result, k=4) == 1
+
+
 def test_all_embeddings_give_the_exact_neighbours(spark, data_dir):
     rows = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding").collect()
     expected = _brute_force(rows, [row for row in rows if row.vec_id % 100 == 0], 10)
