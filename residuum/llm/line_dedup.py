@@ -5,13 +5,16 @@ may do so, which is judged by its length; a shorter line is hashed together with
 Each such hash pairs its holders with the earliest of them and not with each other, so a passage in
 a million documents makes a million pairs. Each pair is then aligned by patience diff on its line
 hashes, and no text is shuffled for that.
+
+A short line on its own may match by chance, so it takes many holders to mark it as boilerplate.
+Those are counted over the whole corpus, which needs no pairs.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,6 +30,7 @@ from residuum.operators.joins import lookup_join, skew_join
 from residuum.sources.scratch import materialize
 
 MIN_BLOCK_CHARS = 20
+BOILERPLATE_HOLDERS = 10
 
 _OUTLINE = {"numbers": "int", "sizes": "int", "hashes": "long", "rare_hashes": "long"}
 
@@ -64,13 +68,14 @@ def common_lines(
     waiting = [place for place, line in enumerate(later) if line in shared]
     their_lines, doomed = [earlier[place] for place in theirs], set()
     while waiting:
-        settled, blocks = set(), set()
+        settled, aligned = set(), []
         for a, b in align([later[place] for place in waiting], their_lines):
             if waiting[a] not in settled:
                 block = _block_around(later, earlier, waiting[a], theirs[b])
                 settled.update(block)
-                blocks.add(tuple(later[block.start : block.stop]))
-        for block in _occurrences(later, blocks):
+                aligned.append(block)
+        blocks = {tuple(later[block.start : block.stop]) for block in aligned}
+        for block in chain(aligned, _occurrences(later, blocks)):
             settled.update(block)
             if sum(sizes[block.start : block.stop]) >= min_chars:
                 doomed.update(block)
@@ -132,8 +137,23 @@ def _overlapping_pairs(outlines: DataFrame) -> DataFrame:
     return materialize(later.select("row", F.col("first.row").alias("source")).distinct())
 
 
+def _short_boilerplate(outlines: DataFrame, min_chars: int, min_holders: int) -> DataFrame:
+    """The ``document`` and ``line`` of each much-held short line, except in its first holder."""
+    lines = outlines.select("document", F.inline(F.arrays_zip("numbers", "sizes", "hashes")))
+    short = lines.toDF("document", "line", "size", "hash").where(F.col("size") < min_chars)
+    holders = short.select("hash", "document").distinct().groupBy("hash")
+    firsts = holders.agg(F.min("document").alias("first"), F.count("*").alias("holders"))
+    common = materialize(firsts.where(F.col("holders") >= min_holders).select("hash", "first"))
+    later = lookup_join(short, common, "hash", "inner").where("document > first")
+    return later.select("document", "line")
+
+
 def find_repeated_lines(
-    docs: DataFrame, id_column: str = "doc_id", text: str = "text", min_chars: int = MIN_BLOCK_CHARS
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text: str = "text",
+    min_chars: int = MIN_BLOCK_CHARS,
+    min_holders: int = BOILERPLATE_HOLDERS,
 ) -> DataFrame:
     """For each ``document`` key that has any, the numbers from 0 of the ``lines`` to delete."""
     if min_chars < 1:
@@ -154,6 +174,7 @@ def find_repeated_lines(
     pairs = skew_join(pairs, sources, "source", right_is_even=True)
     lines = map_columns(align_pairs, ["numbers", "sizes", "hashes", "source_hashes"], "array<int>")
     doomed = pairs.select("document", F.explode_outer(lines).alias("line")).dropna(subset="line")
+    doomed = doomed.union(_short_boilerplate(outlines, min_chars, min_holders))
     return materialize(doomed.groupBy("document").agg(F.collect_set("line").alias("lines")))
 
 
@@ -163,9 +184,12 @@ def remove_repeated_lines(
     text: str = "text",
     min_chars: int = MIN_BLOCK_CHARS,
     report: str | None = "lines_removed",
+    min_holders: int = BOILERPLATE_HOLDERS,
 ) -> DataFrame:
     """Delete the blocks of ``min_chars`` or more characters that a smaller id's text has too.
 
+    A shorter line counts as such a block if at least ``min_holders`` documents hold it.
+
     Lines are compared without their outer white space. Blank lines are skipped in comparing, and go
     only from between two deleted lines. The first occurrence of every line stays.
 
@@ -176,7 +200,7 @@ def remove_repeated_lines(
     from each other. An empty table stays empty.
     """
     found = spare_name()
-    repeated = find_repeated_lines(docs, id_column, text, min_chars)
+    repeated = find_repeated_lines(docs, id_column, text, min_chars, min_holders)
     marked = attach(docs, document_key(id_column, text), repeated, found)
     doomed = F.col(found)["lines"]
 

@@ -6,12 +6,17 @@ import random
 from collections import Counter
 from itertools import combinations, pairwise
 
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from residuum.llm.jobs import deduplicated_lines
-from residuum.llm.line_dedup import MIN_BLOCK_CHARS, common_lines, remove_repeated_lines
+from residuum.llm.line_dedup import (
+    BOILERPLATE_HOLDERS,
+    MIN_BLOCK_CHARS,
+    common_lines,
+    remove_repeated_lines,
+)
 from residuum.llm.patience import align, longest_increasing
 from residuum.llm.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -20,14 +25,17 @@ LINES = st.lists(st.integers(0, 6), max_size=12)
 
 
 def _brute_force(rows):
-    """Delete every run of lines that is long enough and stands in any earlier text."""
-    seen = set()
+    """Delete every long enough run of lines, and every much-held line, of any earlier text."""
+    holders = Counter(line for _, text in rows for line in set(map(str.strip, text.split("\n"))))
+    seen, boilerplate = set(), set()
     for doc_id, text in sorted(rows):
         lines = [line.strip() for line in text.split("\n") if line.strip()]
         spans = combinations(range(len(lines) + 1), 2)
         runs = [(a, b) for a, b in spans if b - a <= MIN_BLOCK_CHARS <= sum(map(len, lines[a:b]))]
         doomed = {n for a, b in runs if tuple(lines[a:b]) in seen for n in range(a, b)}
+        doomed.update(number for number, line in enumerate(lines) if line in boilerplate)
         seen.update(tuple(lines[a:b]) for a, b in runs)
+        boilerplate.update(line for line in lines if holders[line] >= BOILERPLATE_HOLDERS)
         yield doc_id, [line for number, line in enumerate(lines) if number not in doomed]
 
 
@@ -58,6 +66,7 @@ def test_unique_lines_pin_the_alignment_before_frequent_ones():
 
 
 @given(LINES, LINES)
+@example([0, 0, 0], [0, 0])
 def test_moved_and_repeated_long_lines_are_all_found(later, earlier):
     expected = [place for place, line in enumerate(later) if line in earlier]
     assert common_lines(later, [30] * len(later), earlier, 20) == expected
@@ -84,6 +93,15 @@ def test_planted_passages_agree_with_brute_force(spark, as_if_large):
     assert _kept_lines(remove_repeated_lines(documents(spark, rows))) == list(_brute_force(rows))
 
 
+def test_a_lone_short_line_goes_once_many_documents_hold_it(spark):
+    many = [(n, f"{prose(n, 12)}\n Share this\n{prose(50 + n, 12)}") for n in range(10)]
+    few = [(n, f"The.\n{prose(n, 12)}\nThe.") for n in range(10, 19)] * 2
+    expected = [(*row, 0) for row in many[:1] + few]
+    expected += [(n, text.replace(" Share this\n", ""), 1) for n, text in many[1:]]
+    found = remove_repeated_lines(documents(spark, many + few))
+    assert Counter(found.collect()) == Counter(expected)
+
+
 def test_all_documents_agree_with_brute_force(spark, data_dir):
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text").collect()
     assert _kept_lines(deduplicated_lines(spark, data_dir)) == list(_brute_force(docs))
