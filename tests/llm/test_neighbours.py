@@ -12,6 +12,7 @@ from residuum.llm.jobs import nearest_neighbours
 from residuum.llm.neighbours import build_graph, measure_recall, search
 from residuum.llm.tables import read_table
 from residuum.sources.scratch import literal_table
+from tests.support import recorded_plans
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -63,6 +64,28 @@ def test_a_beam_that_is_too_narrow_for_the_table_widens_until_the_recall_is_met(
     assert recall(min_recall=0) < 0.9
 
 
+def test_many_hops_take_no_more_passes_than_few(spark):
+    def passes(size):
+        table = literal_table(spark, [(n, [n + 1.0]) for n in range(size)], SCHEMA)
+        queries = literal_table(spark, [(-1, [0.5])], SCHEMA)
+        with recorded_plans() as plans:
+            result = search(build_graph(table, degree=4), queries, k=2, beam_width=size)
+        assert sorted(result.collect()) == [(-1, 1, 0, 0.5), (-1, 2, 1, 1.5)]
+        return len(plans)
+
+    assert passes(1000) == passes(3)
+
+
+def test_shards_and_groups_of_queries_lose_no_neighbour(spark, monkeypatch):
+    monkeypatch.setattr("residuum.llm.neighbours.TASK_VECTORS", 50)
+    rows = list(enumerate(np.random.default_rng(0).integers(1, 7, (200, 3)).astype(float).tolist()))
+    table = literal_table(spark, rows, SCHEMA)
+    graph = build_graph(table)
+    assert graph.shards == 3
+    found = sorted(search(graph, table, k=5).collect())
+    assert [tuple(row) for row in found] == list(_brute_force(rows, rows, 5))
+
+
 def test_recall_counts_an_id_with_several_vectors_once(spark):
     rows = [(f"id{n}", [n + shift]) for n in range(1, 6) for shift in (0.0, 0.1)]
     schema = "vec_id string, embedding array<double>"
