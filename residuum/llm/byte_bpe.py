@@ -8,12 +8,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from residuum.functions.columns import column
-from residuum.llm.arrays import from_bytes, from_lists, owners, to_bytes, to_lists, to_struct
+from residuum.llm.arrays import from_bytes, from_lists, row_sums, to_bytes, to_lists, to_struct
 from residuum.llm.batches import map_columns, map_texts
 from residuum.llm.documents import text_of
 from residuum.llm.subwords import BatchEncoder
@@ -30,6 +31,7 @@ def _byte_table() -> dict[int, int]:
 
 BYTE_TO_CHARACTER = _byte_table()
 CHARACTER_TO_BYTE = {character: byte for byte, character in BYTE_TO_CHARACTER.items()}
+_CHARACTERS = np.array([BYTE_TO_CHARACTER[byte] for byte in range(256)], "<u2")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -50,7 +52,7 @@ def tokenizer_from_ranks(ranks: dict[bytes, int]) -> Tokenizer:
         for cut in range(1, len(token))
         if token[:cut] in vocabulary and token[cut:] in vocabulary
     ]
-    tokenizer = Tokenizer(models.BPE(vocabulary, merges, ignore_merges=True))
+    tokenizer = Tokenizer(models.BPE(vocabulary, merges, cache_capacity=0, ignore_merges=True))
     tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
         [
             pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated"),
@@ -60,16 +62,49 @@ def tokenizer_from_ranks(ranks: dict[bytes, int]) -> Tokenizer:
     return tokenizer
 
 
+class _WordEncoder(BatchEncoder):
+    """Hands plain words straight to the BPE model, as ``SPLIT_PATTERN`` leaves them whole.
+
+    The tokenizer's own splitting and tracking of offsets cost more than the merges do.
+    """
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Also cut between a letter and punctuation, so that a word is the same before any mark."""
+        starts = super()._cuts(data, offsets)
+        letter = (data | 32) - np.uint8(ord("a")) < 26
+        starts[1:-1] |= letter[:-1] & ~letter[1:] & (data[1:] < 128)
+        return starts
+
+    def _tokenize(self, segments: pa.Array) -> pa.ListArray:
+        plain = pc.match_substring_regex(segments, r"\A ?\p{L}+\z").to_numpy(zero_copy_only=False)
+        parts = [super()._tokenize(segments.filter(~plain)), self._merge(segments.filter(plain))]
+        return pa.concat_arrays(parts).take(plain.argsort(kind="stable").argsort(kind="stable"))
+
+    def _merge(self, words: pa.Array) -> pa.ListArray:
+        data, offsets = from_bytes(words)
+        spelled = np.insert(_CHARACTERS[data], offsets[1:], ord(" ")).tobytes().decode("utf-16-le")
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for word in spelled.split():
+            ids += [token.id for token in tokenize(word)]
+            ends.append(len(ids))
+        return to_lists(pa.array(ids, pa.int32()), ends)
+
+
 class ByteCodec:
     """Both directions for one vocabulary, on Arrow arrays."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self.encode = BatchEncoder(tokenizer).encode
+        self.encode = _WordEncoder(tokenizer).encode
         names = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
         self._tokens = pa.array(
             [name and name.translate(CHARACTER_TO_BYTE).encode("latin-1") for name in names],
             pa.binary(),
         )
+        # The number of characters that begin in each token, and the number that it touches.
+        data, starts = from_bytes(self._spell(np.arange(len(self._tokens))))
+        begins = data & 0xC0 != 0x80
+        self._begun = row_sums(begins, starts, np.int32)
+        self._touched = self._begun + ~begins[starts[:-1]]
 
     def _spell(self, ids: np.ndarray) -> pa.Array:
         known = (ids >= 0) & (ids < len(self._tokens))
@@ -82,19 +117,19 @@ class ByteCodec:
         data, token_starts = from_bytes(self._spell(ids))
         return to_bytes(data, token_starts[offsets])
 
+    def locate(self, id_lists: pa.Array) -> dict[str, pa.ListArray]:
+        """The code points from ``starts`` up to ``ends`` that each id of a whole text touches."""
+        ids, offsets = from_lists(id_lists)
+        begun = np.zeros(len(ids) + 1, np.int32)
+        np.cumsum(self._begun.take(ids), dtype=np.int32, out=begun[1:])
+        ends = begun[1:] - begun[offsets[:-1]].repeat(np.diff(offsets))
+        starts = ends - self._touched.take(ids)
+        return {"starts": to_lists(starts, offsets), "ends": to_lists(ends, offsets)}
+
     def encode_with_offsets(self, texts: pa.Array) -> pa.StructArray:
         """The ids, and for each the code points from ``starts`` up to ``ends`` that it touches."""
         id_lists = self.encode(texts)
-        ids, offsets = from_lists(id_lists)
-        data, token_starts = from_bytes(self._spell(ids))
-        begun = np.zeros(len(data) + 1, np.int32)
-        np.cumsum(data & 0xC0 != 0x80, out=begun[1:])
-        before_text = begun[token_starts[offsets[:-1]]][owners(np.diff(offsets))]
-        return to_struct(
-            ids=id_lists,
-            starts=to_lists(begun[token_starts[:-1] + 1] - 1 - before_text, offsets),
-            ends=to_lists(begun[token_starts[1:]] - before_text, offsets),
-        )
+        return to_struct(ids=id_lists, **self.locate(id_lists))
 
     def decode_each(self, id_lists: pa.Array) -> pa.ListArray:
         """A text per id. A split character goes to the token that completes it."""
@@ -118,12 +153,14 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text") -> DataFrame:
     special tokens are ordinary text. A null or empty text gives empty arrays. Columns of the same
     names are replaced. Rows are independent, so repeats stay and an empty table stays empty.
     """
-    found = map_texts(
-        lambda texts: load_codec(ranks_path).encode_with_offsets(texts),
-        text_of(text),
-        "ids array<int>, starts array<int>, ends array<int>",
+    ids = map_texts(lambda texts: load_codec(ranks_path).encode(texts), text_of(text), "array<int>")
+    # Offsets are twice the size of the ids. As a step of their own, they travel only when read.
+    spans = map_columns(
+        lambda lists: to_struct(**load_codec(ranks_path).locate(lists)),
+        [F.col("ids")],
+        "starts array<int>, ends array<int>",
     )
-    return docs.withColumns({name: found[name] for name in ("ids", "starts", "ends")})
+    return docs.withColumn("ids", ids).withColumns({end: spans[end] for end in ("starts", "ends")})
 
 
 def decode(rows: DataFrame, ranks_path: str, ids: str = "ids") -> DataFrame:

@@ -32,7 +32,7 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 def segment_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The starts of the texts and of each run of white space, followed by the end of the data.
+    """Marks the starts of the texts and of each run of white space, and the end of the data.
 
     A run is left uncut if the character before it might be white space outside ASCII.
     """
@@ -42,7 +42,7 @@ def segment_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     starts[2:-1] &= data[:-2] != 0xC2
     starts[3:-1] &= data[:-3] - np.uint8(0xE1) > 2
     starts[offsets] = True
-    return np.flatnonzero(starts)
+    return starts
 
 
 def expand(pieces: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
@@ -96,11 +96,14 @@ class BatchEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text, with no special tokens added."""
         data, offsets = from_bytes(texts)
-        starts = segment_starts(data, offsets)
+        starts = np.flatnonzero(self._cuts(data, offsets))
         coded = to_bytes(data, starts).dictionary_encode()
         ids = self._memory.look_up(coded.dictionary)
         return expand(ids, coded.indices.to_numpy(), np.searchsorted(starts, offsets))
 
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        return segment_starts(data, offsets)
+
     def _tokenize(self, segments: pa.Array) -> pa.ListArray:
         strings = segments.to_numpy(zero_copy_only=False).tolist()
         ids, lengths = [], np.zeros(len(strings), np.int64)

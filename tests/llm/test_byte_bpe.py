@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import struct
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -51,6 +52,15 @@ def test_forgetting_segments_changes_no_ids(tokenizer, expected_ids):
         assert encoder.encode(pa.array([text])).to_pylist() == [expected_ids(text)]
 
 
+def test_a_word_is_merged_once_whatever_mark_follows_it(tokenizer, expected_ids):
+    watched = Mock(wraps=tokenizer)
+    watched.id_to_token = tokenizer.id_to_token
+    text = " größer größer, größer. größer! größer's größer7"
+    assert byte_bpe.ByteCodec(watched).encode(pa.array([text])).to_pylist() == [expected_ids(text)]
+    assert [call.args[0] for call in watched.encode.call_args_list] == [[",", ".", "!", "'s", "7"]]
+    assert watched.model.tokenize.call_count == 1
+
+
 def test_odd_rows_survive_the_round_trip(odd_docs, ranks_path, expected_ids):
     clashing = odd_docs.withColumns({"ids": F.lit("old"), "decoded": F.lit(1)})
     rows = byte_bpe.decode(byte_bpe.encode(clashing, ranks_path), ranks_path).collect()
@@ -61,6 +71,11 @@ def test_odd_rows_survive_the_round_trip(odd_docs, ranks_path, expected_ids):
         assert (row.decoded, row.decoded_bytes) == (text, text.encode())
 
 
+def test_the_offset_columns_equal_the_librarys(odd_docs, ranks_path, tokenizer):
+    for row in byte_bpe.encode(odd_docs, ranks_path).collect():
+        assert list(zip(row.starts, row.ends)) == tokenizer.encode(row.text or "").offsets
+
+
 def test_split_characters_and_unknown_ids(spark, ranks_path):
     ranks = byte_bpe.read_ranks(ranks_path)
     smile = [ranks[bytes([byte])] for byte in "🙂".encode()]
