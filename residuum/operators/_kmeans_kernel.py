@@ -1,4 +1,4 @@
-"""The task-side half of fitting k-means: the passes that draw seeds, and Lloyd's steps.
+"""The task-side half of k-means: drawing seeds, Lloyd's steps, and labelling.
 
 The distances to dozens of centres are beyond what Spark compiles well as an expression, and every
 step would compile them anew. On Arrow batches they are a few array operations.
@@ -61,6 +61,22 @@ def sweep(
     yield pa.record_batch({f"c{n}": values for n, values in enumerate(np.vstack([sums, drawn]).T)})
 
 
+def _closest(axes: Sequence[np.ndarray], centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's nearest centre, the earlier one in a tie, and its squared distance.
+
+    One centre at a time is measured in the same few buffers, which stay in the processor's cache.
+    """
+    gap, distance = np.empty((2, len(axes[0])))
+    nearest, least = np.zeros(len(gap), np.int32), np.full(len(gap), np.inf)
+    for number, centre in enumerate(centres):
+        distance.fill(0)
+        for axis, along in zip(axes, centre):
+            distance += np.square(np.subtract(axis, along, out=gap), out=gap)
+        np.maximum(nearest, (distance < least) * np.int32(number), out=nearest)
+        np.minimum(least, distance, out=least)
+    return nearest.astype(np.intp), least
+
+
 def assign(
     models: Sequence[tuple[list[int], np.ndarray]], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -74,10 +90,27 @@ def assign(
         weight, *axes = (values.to_numpy() for values in batch.columns)
         weighted, parts = [weight * axis for axis in axes], []
         for places, centres in models:
-            distances = sum((axes[n] - along[:, None]) ** 2 for n, along in zip(places, centres.T))
-            nearest, amounts = distances.argmin(axis=0), [weight, weight * distances.min(axis=0)]
-            parts.append([np.bincount(nearest, x, len(centres)) for x in amounts + weighted])
+            nearest, distances = _closest([axes[n] for n in places], centres)
+            amounts = [weight, weight * distances, *weighted]
+            parts.append([np.bincount(nearest, x, len(centres)) for x in amounts])
         sums = np.hstack(parts) + (0 if sums is None else sums)
     if sums is not None:
         columns = [np.arange(sums.shape[1], dtype=float), *sums]
         yield pa.record_batch({f"c{n}": values for n, values in enumerate(columns)})
+
+
+def label(
+    models: Sequence[tuple[list[int], np.ndarray]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Turn rows of (coordinates, value) into the nearest centre in each model, and the value.
+
+    It is null where one of the model's coordinates is null or NaN, or if the model has no centres.
+    """
+    for batch in batches:
+        *coordinates, value = batch.columns
+        axes, numbers = [values.to_numpy(zero_copy_only=False) for values in coordinates], []
+        for places, centres in models:
+            nearest, distances = _closest([axes[n] for n in places], centres)
+            unplaced = np.isnan(distances) | (len(centres) == 0)
+            numbers.append(pa.array(nearest.astype(np.int32), mask=unplaced))
+        yield pa.record_batch({f"c{n}": values for n, values in enumerate([*numbers, value])})

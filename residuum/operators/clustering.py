@@ -82,6 +82,27 @@ class Clustering:
         return df.withColumn("cluster", self.number()).withColumns(added)
 
 
+def nearest_clusters(df: DataFrame, models: Mapping[str, Clustering], value: str) -> DataFrame:
+    """Each row's :meth:`Clustering.number` in a column per named model, and its ``value``.
+
+    As expressions, many models together make more code than the JVM runs well. So the distances
+    are taken on Arrow batches.
+    """
+    operands = [list(map(model.scaler.operand_sql, model.features)) for model in models.values()]
+    axes = list(dict.fromkeys(axis for own in operands for axis in own))
+    placed = [
+        (list(map(axes.index, own)), np.array(model.centres))
+        for own, model in zip(operands, models.values())
+    ]
+    inputs = df.selectExpr(*(f"double({axis})" for axis in axes), quoted(value))
+    kinds = ["int"] * len(models) + [inputs.dtypes[-1][1]]
+    numbered = inputs.toDF(*(f"c{n}" for n in range(len(axes) + 1))).mapInArrow(
+        partial(_kmeans_kernel.label, placed),
+        ", ".join(f"c{n} {kind}" for n, kind in enumerate(kinds)),
+    )
+    return numbered.toDF(*models, value)
+
+
 def _distances_sql(axes: Sequence[str], centres: Iterable[Sequence[float]]) -> str:
     """An array of the squared distances from a row to each centre."""
 

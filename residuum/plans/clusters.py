@@ -16,6 +16,7 @@ from residuum.operators.clustering import (
     Clustering,
     fit_clustering,
     fit_clusterings,
+    nearest_clusters,
     refine_clustering,
 )
 from residuum.operators.covariance import Covariance, group_covariances
@@ -199,7 +200,7 @@ def cluster_target_test(spark: SparkSession, data_dir: str, k: int = CLUSTERS) -
 
 def _errors_by_cluster(homes: DataFrame, key: str, models: Mapping) -> DataFrame:
     """The error summarised per model ``key`` and ``cluster``, from one scan for all models."""
-    numbered = homes.withColumns({f"in {name}": model.number() for name, model in models.items()})
+    numbered = nearest_clusters(homes, {f"in {name}": models[name] for name in models}, ERROR)
     clusters = stack(key, {name: [numbered[f"in {name}"].alias("cluster")] for name in models})
     return summarize_groups(numbered.select(clusters, ERROR), [key, "cluster"], ERROR)
 

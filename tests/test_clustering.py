@@ -13,7 +13,7 @@ from residuum.plans import clusters
 from residuum.plans.housing import LOCATION, MODEL_FEATURES
 from residuum.sources.saved import SavedTable, load_model
 from residuum.sources.scratch import materialize
-from tests.support import assert_same_rows, defined_rows, frame, rows_of
+from tests.support import assert_same_rows, defined_rows, frame, recorded_plans, rows_of
 
 PLACE, PLACE_AND_SIZE = list(LOCATION), list(clusters.PLACE_AND_SIZE)
 
@@ -112,6 +112,32 @@ def test_refining_gives_ties_to_the_earlier_centre_and_leaves_empty_ones(spark):
     assert (model.centres, model.sizes) == ([[0.5], [2], [50]], [2, 1, 0])
 
 
+def test_many_models_number_the_rows_as_each_does_alone(spark):
+    rows = [(0.0, 1), (1.0, 4), (2.0, None), (None, 9), (float("nan"), 2), (2.0, None)]
+    df = frame(spark, [(*row, n) for n, row in enumerate(rows)], "x double, y int, id long")
+    halved = Scaler.from_ranges({"y": (0.0, 2.0), "x": (0.0, 2.0)})
+    models = {
+        "tied": Clustering(Scaler.identity(["x"]), [[0.0], [2.0]], [1, 1], 0.0),
+        "scaled": Clustering(halved, [[0.0, 0.0], [2.0, 0.5], [9.0, 9.0]], [1, 1, 1], 0.0),
+        "unfitted": Clustering(Scaler.identity(["y"]), [], [], 0.0),
+    }
+    alone = df.select(*(model.number().alias(name) for name, model in models.items()), "id")
+    assert_same_rows(clustering.nearest_clusters(df, models, "id"), rows_of(alone))
+
+
+def test_the_plan_for_the_errors_by_cluster_does_not_grow_with_the_centres(spark):
+    homes = materialize(spark.range(40).selectExpr("double(id) AS x", "id / 2 AS logerror"))
+
+    def plan_size(k):
+        model = Clustering(Scaler.identity(["x"]), [[float(n)] for n in range(k)], [1] * k, 0.0)
+        with recorded_plans() as plans:
+            errors = table(clusters._errors_by_cluster(homes, "k", {k: model}), "cluster")
+        assert errors.rows.tolist() == [1] * (k - 1) + [41 - k]
+        return max(len(plan) for _, plan in plans)
+
+    assert plan_size(40) < 1.2 * plan_size(2)
+
+
 @pytest.mark.runs(job=clusters.kmeans_assign)
 def test_the_roll_is_labelled_by_its_saved_clustering(run, spark, located):
     found = table(run.result, "id")
