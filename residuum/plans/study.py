@@ -17,7 +17,7 @@ from residuum.plans.homes import add_bands_and_split
 from residuum.plans.models import select_model
 from residuum.plans.preparation import clean_extract
 from residuum.plans.tables import SourceTables
-from residuum.sources.saved import Batch, SavedTable
+from residuum.sources.saved import Batch, CountedTable, SavedTable
 from residuum.sources.scratch import literal_table, new_folder
 
 _log = logging.getLogger(__name__)
@@ -58,10 +58,11 @@ def run_study(
         raise ValueError(f"Unknown stage {stop_after!r}; the stages are {', '.join(stages)}")
     SourceTables(spark, data_dir).claim(output_dir)
     for position, (name, build) in enumerate(stages.items(), start=1):
-        table = SavedTable(spark, f"{output_dir}/{name}")
+        table = CountedTable(spark, f"{output_dir}/{name}")
         reused = table.exists()
         _log.info("%s stage %d, %s", "Reusing" if reused else "Building", position, name)
-        report.append((name, position, table.read_or_build(build).count(), reused))
+        table.read_or_build(build)
+        report.append((name, position, table.count(), reused))
         if name == stop_after:
             break
     schema = "stage string, position int, num_rows bigint, reused boolean"

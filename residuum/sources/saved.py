@@ -15,7 +15,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +26,7 @@ from residuum.sources.scratch import materialize
 MARKER_FILE = "_COMPLETE"
 MANIFEST_FILE = "_manifest.json"
 SCHEMA_FILE = "_schema.json"
+COUNT_FILE = "_count.json"
 MODEL_FILE = "model.json"
 
 # A "full" version supersedes all earlier ones, "more" adds rows, and "changes" must be merged in.
@@ -184,6 +185,29 @@ class SavedTable:
         return write
 
 
+@dataclass(frozen=True)
+class CountedTable(SavedTable):
+    """A saved table that counts its rows as it writes them, and keeps the number beside them."""
+
+    def count(self) -> int:
+        """The number of rows stored now. They are read only if some were saved without a count."""
+        live = _manifest(self.spark, self.path).live
+        files = [f"{self.path}/{version.name}/{COUNT_FILE}" for version in live]
+        if files and all(filesystem.exists(self.spark, file) for file in files):
+            return sum(int(filesystem.read_text(self.spark, file)) for file in files)
+        return self.read().count()
+
+    def _writer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Callable[[str], None]:
+        written = Observation()
+        write_rows = super()._writer(rows.observe(written, F.count("*").alias("n")), partition_by)
+
+        def write(folder: str) -> None:
+            write_rows(folder)
+            filesystem.write_text(self.spark, f"{folder}/{COUNT_FILE}", str(written.get["n"]))
+
+        return write
+
+
 @dataclass(frozen=True, kw_only=True)
 class KeyedTable(SavedTable):
     """A saved table with one row per non-null ``key``, kept current by upserts.

@@ -17,13 +17,14 @@ from residuum.plans.models import mean_baseline
 from residuum.plans.tables import SALES
 from residuum.sources import saved, scratch
 from residuum.sources.csv_files import CSV, read_csv, write_csv
-from residuum.sources.saved import Batch, KeyedTable, SavedTable
+from residuum.sources.saved import Batch, CountedTable, KeyedTable, SavedTable
 from tests.odd_tables import AWKWARD_TEXTS, deliver, odd_tables, write_tables
 from tests.support import (
     assert_same_rows,
     assert_same_table,
     frame,
     plan_of,
+    recorded_plans,
     rows_of,
     run_sql,
     settings,
@@ -64,6 +65,24 @@ def test_a_failed_write_changes_nothing_and_nothing_is_removed(spark, tmp_path):
     assert table.read().count() == 3 and leftover.exists()
 
 
+@pytest.mark.parametrize("rows", [[], [(1, "a"), (1, "a"), (None, None)]])
+def test_a_counted_table_knows_its_size_without_a_scan(spark, tmp_path, rows):
+    df = frame(spark, rows, "id int, name string")
+    CountedTable(spark, str(tmp_path)).append(df).replace(df).append(df)
+    with recorded_plans() as plans:
+        assert CountedTable(spark, str(tmp_path)).count() == 2 * len(rows)
+    assert not plans
+    assert_same_rows(SavedTable(spark, str(tmp_path)).read(), rows * 2)
+
+
+def test_rows_that_were_saved_without_a_count_are_counted_too(spark, tmp_path):
+    table = CountedTable(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        table.count()
+    SavedTable(spark, str(tmp_path)).replace(spark.range(3))
+    assert table.append(spark.range(2)).count() == 5
+
+
 def test_upserts_are_merged_on_reading_and_folded_in_time(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
@@ -239,6 +258,16 @@ def test_a_stop_in_the_last_stage_doubles_no_metrics(spark, odd_dir, tmp_path, m
     assert SavedTable(spark, f"{tmp_path}/validate_metrics").read().count() == 6
 
 
+def test_the_study_reads_no_stage_just_to_count_it(spark, odd_dir, tmp_path):
+    with recorded_plans() as building:
+        built = study.run_study(spark, odd_dir, str(tmp_path), stop_after="extract_latest")
+    with recorded_plans() as resuming:
+        reused = study.run_study(spark, odd_dir, str(tmp_path), stop_after="extract_latest")
+    assert not any(f"{tmp_path}/extract_latest" in plan for _, plan in building) and not resuming
+    expected = run_sql(odd_dir, definition("extract_latest")).num_rows
+    assert built.first().num_rows == reused.first().num_rows == expected
+
+
 def test_a_study_folder_refuses_other_data(spark, odd_dir, data_dir, tmp_path):
     study.run_study(spark, odd_dir, str(tmp_path), stop_after="extract_latest")
     study.run_study(spark, f"{odd_dir}/", str(tmp_path), stop_after="extract_latest")
