@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from residuum.catalog import job
 from residuum.operators.missing import PresenceFlags, fill_missing, required_count
 from residuum.operators.outliers import Fence, fit_count_fences, fit_fences, inside
-from residuum.operators.shaping import without
+from residuum.operators.shaping import drop_columns, without
 from residuum.plans import housing
 from residuum.plans.extracts import extract_latest
 from residuum.plans.tables import SourceTables
@@ -129,6 +129,14 @@ class Cleaning:
             homes = homes.withColumn("county", housing.county())
         return homes.withColumnsRenamed(housing.READABLE_NAMES).selectExpr(*columns)
 
+    def drop_unused(self, rows: DataFrame) -> DataFrame:
+        """Rows of the extract without the sparse columns that no rule or output looks at.
+
+        Flagging a column reads it, so rows that are flagged after the fit should lose these first.
+        """
+        used = {*self.dense_columns, *PREPARED_COLUMNS, *housing.READABLE_NAMES}
+        return drop_columns(rows, [name for name in rows.columns if name not in used])
+
     def fill(self, rows: DataFrame) -> DataFrame:
         """The rows with the recipe's defaults in place of nulls."""
         return fill_missing(rows, {n: v for n, v in self.recipe.fills.items() if n in rows.columns})
@@ -138,11 +146,13 @@ class Cleaning:
 
 
 def clean_extract(extract: DataFrame, recipe: Recipe = STUDY_RECIPE) -> DataFrame:
-    """The prepared homes of a saved extract, which is read twice."""
+    """The prepared homes of a saved extract. It is read whole to fit, and then in part to clean."""
     flags = PresenceFlags(tuple(without(extract.columns, ["id"])))
-    candidates = flags.add_to(extract.where(housing.is_single_unit_home()))
+    homes = extract.where(housing.is_single_unit_home())
+    candidates = flags.add_to(homes)
     narrow, census = flags.store(candidates.select(*flags.columns, *recipe.outlier_columns))
-    return Cleaning.fit(narrow, census, flags, recipe).apply(candidates, PREPARED_COLUMNS)
+    cleaning = Cleaning.fit(narrow, census, flags, recipe)
+    return cleaning.apply(flags.add_to(cleaning.drop_unused(homes)), PREPARED_COLUMNS)
 
 
 @job

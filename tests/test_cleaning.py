@@ -19,7 +19,7 @@ from residuum.plans.sales import extreme_error_head
 from residuum.plans.tables import PROPERTIES, SALES
 from residuum.sources.saved import SavedTable, load_model
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import assert_same_rows, assert_same_table, frame, rows_of, run_sql
+from tests.support import assert_same_rows, assert_same_table, frame, plan_of, rows_of, run_sql
 
 
 def numbers(spark, values):
@@ -112,6 +112,19 @@ def test_a_recipe_cannot_drop_what_the_extract_lacks(spark, odd_dir):
         preparation.clean_extract(extract_latest(spark, odd_dir), recipe)
 
 
+def test_fitted_cleaning_skips_the_sparse_columns_that_it_does_not_return(spark, tmp_path):
+    tables = odd_tables(homes=200)
+    for home in tables[PROPERTIES][:150]:
+        home.update(yearbuilt=None, fips=None, storytypeid=1)
+    tables[PROPERTIES] += tables[PROPERTIES][100:120]
+    tables[SALES].append({"parcelid": None, "logerror": 0.1, "transactiondate": date(2017, 5, 1)})
+    folder = write_tables(tmp_path, tables)
+
+    prepared = preparation.prepare_properties(spark, folder)
+    assert "storytypeid" in plan_of(prepared) and "buildingclassdesc" not in plan_of(prepared)
+    assert_same_table(prepared.toArrow(), run_sql(folder, definition("prepare_properties")))
+
+
 def test_splits_are_saved_as_three_tables(spark, odd_dir, tmp_path):
     together = homes.exploration_splits(spark, odd_dir, str(tmp_path))
     for split, rows in together.groupBy("split").count().collect():
