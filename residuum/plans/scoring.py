score_new_sales: flag only the columns that the learned rules use

Symptom: Preparing the listings for scoring was the job's costliest stage, three times the CPU of the similar scan that the fit makes.
Evidence: On 0.11 GB that stage took 12 s of JVM CPU. It rebuilt the presence flags of all columns, including the sparse ones that the saved scorer ignores. On small tables this made a generated method of 8,796 bytes, over the 8,000 that the JVM compiles.
Fix: Scoring drops the sparse columns that no rule or output uses before it flags the roll. Every lookup is still joined.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1080 -> 793 s, shuffle 1.33 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.97 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3584 -> 2340 s, shuffle 7.99 -> 7.92 GB, spill 0.00 -> 0.00 GB, read 18.81 -> 17.85 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1001 -> 838 s, shuffle 1.33 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.97 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -49,7 +49,8 @@ class SaleScorer:
         What depends on the property alone is decided before the join, which keeps its rows narrow.
         """
         flags = self.cleaning.flags
-        roll = flags.add_to(tables.describe_codes(tables.properties(housing.is_located())))
+        described = tables.describe_codes(tables.properties(housing.is_located()))
+        roll = flags.add_to(self.cleaning.drop_unused(described))
         listings = (
             self.cleaning.fill(roll.withColumn("is_home", housing.is_single_unit_home()))
             .withColumn("is_inside", inside(self.cleaning.fences))

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from datetime import date
 
 import numpy as np
+import pytest
 
 from residuum.definitions import definition
 from residuum.plans import housing
 from residuum.plans.scoring import SaleScorer, score_new_sales
-from residuum.plans.tables import PROPERTIES
+from residuum.plans.tables import PROPERTIES, SourceTables
 from residuum.sources.saved import load_model
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import assert_same_rows, defined_rows, run_sql
+from tests.support import assert_same_rows, defined_rows, frame, plan_of, run_sql
 
 FEATURES = list(housing.MODEL_FEATURES)
+NEW_SALE = "parcelid bigint, transactiondate date, logerror double"
+DAY = date(2017, 5, 1)
 
 
 def outcome(pair, dense, bounds):
@@ -78,3 +82,36 @@ def test_each_new_sale_is_scored_or_told_why_not(spark, tmp_path):
     assert_same_rows(score_new_sales(spark, folder, f"{tmp_path}/output"), expected)
     saved = load_model(spark, f"{tmp_path}/output/scorer", SaleScorer)
     assert set(saved.cleaning.dense_columns) == dense
+
+
+@pytest.fixture(scope="module")
+def scorer(spark, odd_dir):
+    return SaleScorer.fit(SourceTables(spark, odd_dir))
+
+
+@pytest.fixture(scope="module")
+def clean_home(odd_dir):
+    """A listing that passes every cleaning step."""
+    prepared = set(defined_rows(odd_dir, "prepare_properties").id)
+    return next(home for home in odd_tables()[PROPERTIES] if home["id"] in prepared)
+
+
+def test_scoring_reads_no_description_that_was_learned_as_sparse(spark, odd_dir, scorer):
+    sales = frame(spark, [(1, DAY, 0.1)], NEW_SALE)
+    plan = plan_of(scorer.score(SourceTables(spark, odd_dir), sales))
+    assert "propertylandusedesc" in plan and "storydesc" not in plan
+
+
+def test_a_sparse_unit_count_still_tells_what_is_a_single_unit(spark, tmp_path, clean_home):
+    tables = odd_tables()
+    tables[PROPERTIES] = [home | {"unitcnt": None} for home in tables[PROPERTIES]]
+    tables[PROPERTIES] += [clean_home | {"id": -n, "parcelid": -n, "unitcnt": n} for n in (1, 2, 2)]
+    sources = SourceTables(spark, write_tables(tmp_path, tables))
+    scorer = SaleScorer.fit(sources)
+    assert "unitcnt" not in scorer.cleaning.dense_columns
+
+    sales = [(-1, DAY, 0.1), (-1, None, 0.1), (-2, DAY, 0.1), (None, DAY, 0.1)]
+    found = scorer.score(sources, frame(spark, sales, NEW_SALE)).select("id", "outcome")
+    expected = [(-1, "scored"), (-1, "incomplete"), (None, "unmatched")]
+    assert_same_rows(found, expected + [(-2, "not_single_unit")] * 2)
+    assert scorer.score(sources, frame(spark, [], NEW_SALE)).isEmpty()
