score_new_sales: look for hot parcels before the lookups are joined

Symptom: Scoring joined the roll to all seven lookups three times, twice only to find the hot parcels of its join with the new sales.
Evidence: On 0.11 GB those two passes read 9 and 10 columns of the roll and caused 14 of the job's 33 broadcast joins, each with a scan of its own.
Fix: skew_join takes right_keys, a cheaper table to probe in place of its right side. Scoring passes the located roll as it is before the lookups, which has the same parcels.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1080 -> 793 s, shuffle 1.33 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.97 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3584 -> 2340 s, shuffle 7.99 -> 7.92 GB, spill 0.00 -> 0.00 GB, read 18.81 -> 17.85 GB, longest task 36 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1001 -> 838 s, shuffle 1.33 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 2.97 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -153,16 +153,23 @@ class Salting:
 
 
 def skew_join(
-    left: DataFrame, right: DataFrame, key: str, how: str = "inner", right_is_even: bool = False
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    how: str = "inner",
+    right_is_even: bool = False,
+    right_keys: DataFrame | None = None,
 ) -> DataFrame:
     """An ``inner`` or ``left`` join that salts hot keys, unless Spark is going to broadcast.
 
     Finding hot keys costs a scan of each side's key. ``right_is_even`` spares the right side's, if
-    that is known to have only a few rows per key.
+    that is known to have only a few rows per key. ``right_keys`` is a cheaper table to scan in its
+    place, such as the same rows before their lookups. It must have no key that ``right`` lacks.
     """
     if _will_broadcast(right) or (how == "inner" and _will_broadcast(left)):
         return left.join(right, key, how)
-    pieces = [hot_keys(left, key), {}] if right_is_even else hot_keys_of_each([left, right], key)
+    probed = [left, right if right_keys is None else right_keys]
+    pieces = [hot_keys(left, key), {}] if right_is_even else hot_keys_of_each(probed, key)
     salting = Salting(key, *pieces, how)
     return salting.join(salting.salt_left(left), right)
 

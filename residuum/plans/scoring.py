@@ -49,8 +49,8 @@ class SaleScorer:
         What depends on the property alone is decided before the join, which keeps its rows narrow.
         """
         flags = self.cleaning.flags
-        described = tables.describe_codes(tables.properties(housing.is_located()))
-        roll = flags.add_to(self.cleaning.drop_unused(described))
+        located = tables.properties(housing.is_located())
+        roll = flags.add_to(self.cleaning.drop_unused(tables.describe_codes(located)))
         listings = (
             self.cleaning.fill(roll.withColumn("is_home", housing.is_single_unit_home()))
             .withColumn("is_inside", inside(self.cleaning.fences))
@@ -67,7 +67,7 @@ class SaleScorer:
         }
         failures = [F.when(passed, None).otherwise(name) for name, passed in hurdles.items()]
         return (
-            flags.add_to(skew_join(sales, listings, "parcelid", "left"))
+            flags.add_to(skew_join(sales, listings, "parcelid", "left", right_keys=located))
             .withColumn("outcome", F.coalesce(*failures, F.lit("scored")))
             .withColumn("predicted_logerror", F.expr("if(outcome = 'scored', value, NULL)"))
             .select("id", *sales.columns, "outcome", "predicted_logerror")

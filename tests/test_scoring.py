@@ -14,7 +14,16 @@ from residuum.plans.scoring import SaleScorer, score_new_sales
 from residuum.plans.tables import PROPERTIES, SourceTables
 from residuum.sources.saved import load_model
 from tests.odd_tables import odd_tables, write_tables
-from tests.support import assert_same_rows, defined_rows, frame, plan_of, run_sql
+from tests.support import (
+    NO_BROADCASTS,
+    assert_same_rows,
+    defined_rows,
+    frame,
+    plan_of,
+    recorded_plans,
+    run_sql,
+    settings,
+)
 
 FEATURES = list(housing.MODEL_FEATURES)
 NEW_SALE = "parcelid bigint, transactiondate date, logerror double"
@@ -102,6 +111,21 @@ def test_scoring_reads_no_description_that_was_learned_as_sparse(spark, odd_dir,
     assert "propertylandusedesc" in plan and "storydesc" not in plan
 
 
+def test_hot_parcels_are_found_without_joining_the_lookups(spark, tmp_path, scorer, clean_home):
+    located = [clean_home | {"id": n, "parcelid": 1} for n in range(100)]
+    unlocated = [clean_home | {"id": n, "parcelid": 2, "latitude": None} for n in range(100, 200)]
+    keyless = [clean_home | {"id": n, "parcelid": None} for n in range(200, 300)]
+    folder = write_tables(tmp_path, odd_tables() | {PROPERTIES: located + unlocated + keyless})
+    sales = frame(spark, [(parcel, DAY, 0.1) for parcel in (1, 1, 2, None)], NEW_SALE)
+
+    with settings(spark, NO_BROADCASTS):
+        with recorded_plans() as probes:
+            found = scorer.score(SourceTables(spark, folder), sales).select("id", "outcome")
+        expected = [*((n, "scored") for n in range(100)), (None, "unmatched")]
+        assert_same_rows(found, expected * 2)
+    assert probes and not any("Join" in plan for _, plan in probes)
+
+
 def test_a_sparse_unit_count_still_tells_what_is_a_single_unit(spark, tmp_path, clean_home):
     tables = odd_tables()
     tables[PROPERTIES] = [home | {"unitcnt": None} for home in tables[PROPERTIES]]
