@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StructType
 
@@ -31,12 +31,28 @@ _PIECES_PER_HOT_KEY = 8
 # probe finds affects the balance of a join, never its result.
 _SIGHTINGS = 50
 
+# A probe whose size was a guess is taken again if it drew less than this share of the wanted keys.
+_ENOUGH_DRAWN = 0.9
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The planner's estimate of a frame's size. It starts no job."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _guessed_rows(df: DataFrame) -> int | None:
+    """The rows of a plain scan, going by the size of its files; ``None`` for any other plan.
+
+    Compression usually makes the guess too low, and a filter may make it too high.
+    """
+    plan = df._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    if plan.nodeName() != "LogicalRelation":
+        return None
+    return max(int(plan.stats().sizeInBytes()) // plan.schema().defaultSize(), 1)
+
+
 def _settings(df: DataFrame):
     """The session's settings with units and fallbacks resolved."""
     return df.sparkSession._jsparkSession.sessionState().conf()
@@ -61,23 +77,50 @@ def hot_keys(df: DataFrame, key: str) -> dict[object, int]:
 
 
 def hot_keys_of_each(frames: Sequence[DataFrame], key: str) -> list[dict[object, int]]:
-    """The :func:`hot_keys` of several tables, which share one count and one probe."""
+    """The :func:`hot_keys` of several tables, which share one probe.
+
+    Only tables whose size cannot be guessed from their files are counted first. A probe that turns
+    out larger than wanted is scaled down, and one that is too small is taken again.
+    """
     found: list[dict[object, int]] = [{} for _ in frames]
     keys = {
         side: df.select(F.lit(side).alias("side"), column(key).alias("key"))
         for side, df in enumerate(frames)
         if not _will_broadcast(df)
     }
-    if not keys or not (sizes := union_all(keys.values()).groupBy("side").count().collect()):
+    if not keys:
         return found
+    sizes = guessed = {side: rows for side, df in keys.items() if (rows := _guessed_rows(df))}
+    if others := [df for side, df in keys.items() if side not in guessed]:
+        sizes = guessed | dict(union_all(others).groupBy("side").count().collect())
     wanted = _SIGHTINGS * _HOT_KEYS_PER_PARTITION * _settings(frames[0]).numShufflePartitions()
-    probe = union_all(keys[side].sample(min(wanted / rows, 1.0), seed=0) for side, rows in sizes)
-    seen = probe.dropna().groupBy("side", "key").count().where(F.col("count") >= _SIGHTINGS)
-    for side, value, n in seen.collect():
-        found[side][value] = math.ceil(_PIECES_PER_HOT_KEY * n / _SIGHTINGS)
+    shares = {side: wanted / rows for side, rows in sizes.items()}
+    while shares:
+        drawn, frequent = _probe(keys, shares)
+        shares = {
+            side: share * 2 * wanted / max(drawn[side], 1)
+            for side, share in shares.items()
+            if side in guessed and share < 1 and drawn[side] < _ENOUGH_DRAWN * wanted
+        }
+        for side, value, n in frequent:
+            sightings = n * min(wanted / drawn[side], 1)
+            if side not in shares and sightings >= _SIGHTINGS:
+                found[side][value] = math.ceil(_PIECES_PER_HOT_KEY * sightings / _SIGHTINGS)
     return found
 
 
+def _probe(
+    keys: Mapping[int, DataFrame], shares: Mapping[int, float]
+) -> tuple[dict[int, int], list[Row]]:
+    """Draw a share of each side: how many keys that gave, and the counts of the frequent ones."""
+    probe = union_all(keys[side].sample(min(share, 1.0), seed=0) for side, share in shares.items())
+    totals = [F.sum(F.when(F.col("side") == s, F.col("count"))).alias(str(s)) for s in shares]
+    drawn = Observation()
+    counts = probe.dropna().groupBy("side", "key").count().observe(drawn, *totals)
+    frequent = counts.where(F.col("count") >= _SIGHTINGS).collect()
+    return {int(side): n or 0 for side, n in drawn.get.items()}, frequent
+
+
 @dataclass(frozen=True)
 class Salting:
     """How the :func:`hot_keys` of the two sides of a join are spread.

@@ -18,8 +18,16 @@ from residuum.operators.per_key import (
     nulls_last,
 )
 from residuum.operators.quantiles import grouped_quantiles
-from residuum.sources.scratch import literal_table
-from tests.support import NO_BROADCASTS, assert_same_rows, frame, plan_of, rows_of, settings
+from residuum.sources.scratch import literal_table, materialize
+from tests.support import (
+    NO_BROADCASTS,
+    assert_same_rows,
+    frame,
+    plan_of,
+    recorded_plans,
+    rows_of,
+    settings,
+)
 
 HOT = 7
 FACTS = [
@@ -57,6 +65,35 @@ def test_only_the_hot_key_is_found(tables):
     assert list(hot_keys(tables[0], "key")) == [HOT] and not hot_keys(tables[1], "key")
 
 
+def stored_keys(spark, key_sql):
+    """A Parquet table of 100,000 numbered rows."""
+    rows = spark.range(100_000, numPartitions=2)
+    return materialize(rows.selectExpr("id", f"bigint({key_sql}) AS key"))
+
+
+def test_a_stored_table_is_probed_in_a_single_scan(spark):
+    """The key with 2% of the rows is frequent in the probe, but too small to be hot."""
+    stored = stored_keys(spark, f"if(id % 5 = 0, {HOT}, if(id % 50 = 1, 0, -id))")
+    with settings(spark, NO_BROADCASTS):
+        with recorded_plans() as plans:
+            found = hot_keys(stored, "key")
+        after_counting = hot_keys(stored.repartition(2), "key")
+    assert len(plans) == 1 and list(found) == [HOT]
+    assert found == pytest.approx(after_counting, rel=0.2)
+
+
+def test_a_hot_key_is_found_behind_a_narrow_filter(spark, tables):
+    stored = stored_keys(spark, f"if(id % 5 = 0, {HOT}, -id)")
+    found = joins.hot_keys_of_each([stored.where("id < 500"), stored, tables[0]], "key")
+    assert [list(pieces) for pieces in found] == [[HOT]] * 3 and found[0][HOT] == 16
+
+
+@pytest.mark.parametrize(("key_sql", "kept"), [("NULL", "true"), (HOT, "id < 0"), (HOT, "false")])
+def test_a_stored_table_without_keys_has_no_hot_ones(spark, key_sql, kept):
+    with settings(spark, NO_BROADCASTS):
+        assert hot_keys(stored_keys(spark, key_sql).where(kept), "key") == {}
+
+
 def test_a_table_that_can_be_broadcast_is_not_probed(spark):
     assert not hot_keys(literal_table(spark, FACTS, "key long, day int, amount double"), "key")
 
